@@ -11,6 +11,9 @@ from cinelake.schema import ddl
 
 MALFORMED = "_malformed"
 
+# Only a doubled quote is special; Spark's defaults give a meaning to backslash and NUL as well.
+_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": MALFORMED}
+
 # A quote protects commas and line breaks only at the start of a field. The quantifiers are
 # possessive so that cells of any length match without backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -22,10 +25,12 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
-def parse_record(record: Column | str, fields: Iterable[str]) -> Column:
+def parse_record(record: Column, fields: Iterable[str]) -> Column:
     """One record as a struct of text fields, empty ones null.
 
-    Its extra field `MALFORMED` holds the record if it has too few or too many fields.
+    Its extra field `MALFORMED` holds the record if it has too few or too many fields, or if it
+    contains the non-character U+FFFF, at which Spark's parser would spill into the next record.
     """
     schema = ddl(dict.fromkeys([*fields, MALFORMED], "string"))
-    return F.from_csv(record, schema, {"escape": '"', "columnNameOfCorruptRecord": MALFORMED})
+    unparsed = F.from_csv(F.lit(""), schema, _OPTIONS).withField(MALFORMED, record)
+    return F.when(record.contains("\uffff"), unparsed).otherwise(F.from_csv(record, schema, _OPTIONS))

@@ -79,7 +79,7 @@ def read_records(exports: DataFrame, feed: Feed) -> DataFrame:
         "file_id",
         "exported_at",
         F.posexplode_outer(split_records("content")).alias("position", "record"),
-    ).withColumn("record", parse_record("record", feed.fields))
+    ).withColumn("record", parse_record(F.col("record"), feed.fields))
     fields = [
         convert(F.col(f"record.{name}"), "string", data_type).alias(name)
         for name, data_type in feed.fields.items()

@@ -9,6 +9,7 @@ import pytest
 
 from cinelake import settings
 from cinelake.session import start_session
+from cinelake.sources.location import Location
 from tests.hostile import write_hostile_extract
 from tests.support import configured, write_extract
 
@@ -59,3 +60,28 @@ def as_if_large(spark):
     }
     with configured(spark, options):
         yield
+
+
+@pytest.fixture
+def fail_publishing(monkeypatch):
+    """Stop a job just before it publishes a path that contains some text, a number of times."""
+    publish, planned = Location.publish_as, []
+
+    def publish_or_fail(self, target):
+        for text in list(planned):
+            if text in target.path:
+                planned.remove(text)
+                raise OSError(f"failure made up for the test at {text}")
+        publish(self, target)
+
+    monkeypatch.setattr(Location, "publish_as", publish_or_fail)
+    yield lambda text, times=1: planned.extend([text] * times)
+    assert not planned, "a planned failure never happened"
+
+
+@pytest.fixture(params=["sample", "hostile", "empty"])
+def folder(request) -> str:
+    """Each of the three catalogues in turn, the hostile one as if it were large."""
+    if request.param == "hostile":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

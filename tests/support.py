@@ -65,6 +65,11 @@ def export(file_id: int, dataset: str, content: str) -> dict:
     return {"file_id": file_id, "dataset": dataset, "exported_at": exported_at, "content": content}
 
 
+def files_below(folder) -> dict[Path, int]:
+    """Each file with the time it was last changed, to show that a job changed nothing."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_duckdb(folder: str, sql: str) -> pa.Table:
     """Run a statement over the tables of a flat extract."""
     with duckdb.connect() as connection:
