@@ -22,10 +22,11 @@ def genre_revenue(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue(spark, folder)
     films = views.films(catalogue).select("movie_id", reported("revenue"))
     takings = views.film_genres(catalogue).join(films, "movie_id")
-    all_genres = takings.agg(F.sum("revenue")).scalar()
+    figures = materialize(revenue_figures(takings, ["genre_id"]))
+    all_genres = figures.agg(F.sum("total_revenue")).scalar()
     return (
         views.names(catalogue.table(GENRES), "genre_id", "genre_name")
-        .join(revenue_figures(takings, ["genre_id"]), "genre_id", "right")
+        .join(figures, "genre_id", "right")
         .withColumn("revenue_share", F.col("total_revenue") / all_genres)
     )
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.analytics.revenue import revenue_figures
-from cinelake.functions.figures import is_reported, reported
+from cinelake.functions.figures import reported
 from cinelake.operators.dedupe import keep_greatest
 from cinelake.operators.merge import upsert
+from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
-from cinelake.plans.normalise import RECENCY, silver_rows, unpack
+from cinelake.plans.normalise import RECENCY, movie_id, silver_rows, unpack
 from cinelake.schema import CAST, CREDITS_FEED, GENRES, MISSING_ID, MOVIES, MOVIES_FEED
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
+from cinelake.sources.frames import union_all
 from cinelake.sources.scratch import materialize
 
 
@@ -21,7 +23,7 @@ def genre_revenue_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Report revenue by genre as a rebuild of movies and genres from bronze would show it."""
     bronze = Catalogue(spark, folder).bronze(MOVIES_FEED).where("id IS NOT NULL")
     genres = materialize(silver_rows(bronze, GENRES).where(F.col("id") != MISSING_ID))
-    revenues = _delivered_revenues(bronze).select("movie_id", reported("revenue"))
+    revenues = _delivered_revenues(bronze)
     takings = genres.selectExpr("movie_id", "id AS genre_id").distinct().join(revenues, "movie_id")
     names = views.names(genres, "genre_id", "genre_name")
     return names.join(revenue_figures(takings, ["genre_id"]), "genre_id", "right")
@@ -30,32 +32,41 @@ def genre_revenue_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def top_movie_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Report the actors whose highest-grossing film would change if both feeds were merged."""
     catalogue = Catalogue(spark, folder)
-    old_films = catalogue.table(MOVIES).select("movie_id", "revenue")
-    old_cast = catalogue.table(CAST).select(*CAST.merge_key, "id")
-    delivered_films = _delivered_revenues(catalogue.bronze(MOVIES_FEED))
-    roles = unpack(catalogue.bronze(CREDITS_FEED), CAST).select(*old_cast.columns, RECENCY)
-    delivered_cast = materialize(keep_greatest(roles, old_cast.columns, RECENCY))
-
-    by_film = HotKeys.find(old_cast.unionByName(delivered_cast.drop(RECENCY)), "movie_id")
-    new_films = old_films.join(delivered_films, "movie_id", "left_anti").unionByName(delivered_films)
-    new_cast = upsert(old_cast, delivered_cast, CAST.merge_key, prefer=RECENCY)
+    credits = catalogue.bronze(CREDITS_FEED)
+    stored = catalogue.table(CAST).select(*CAST.merge_key, "id")
+    delivered = unpack(credits, CAST).select(*stored.columns, RECENCY)
+    delivered = materialize(keep_greatest(delivered, stored.columns, RECENCY))
+
+    # The roles in films without new credits belong to both states and are ranked in one pass.
+    before, unconcerned = set_aside(stored, credits.select(movie_id(CREDITS_FEED)))
+    after = upsert(before, delivered, CAST.merge_key, prefer=RECENCY)
+    roles = union_all(
+        rows.select("movie_id", F.col("id").alias("person_id"), F.lit(state).alias("state"))
+        for state, rows in {"old": before, "new": after, "both": unconcerned}.items()
+    )
+    by_film = HotKeys.find(stored.unionByName(delivered.drop(RECENCY)), "movie_id")
     return (
-        _top_films(old_cast, old_films, by_film, "old")
-        .join(_top_films(new_cast, new_films, by_film, "new"), "person_id", "full")
+        by_film.join(roles.where("person_id IS NOT NULL"), _revenues_in_both_states(catalogue))
+        .groupBy("person_id")
+        .agg(*_top_film("old"), *_top_film("new"))
         .where("NOT old_movie_id <=> new_movie_id")
     )
 
 
 def _delivered_revenues(bronze: DataFrame) -> DataFrame:
     rows = unpack(bronze, MOVIES).select("movie_id", "revenue", RECENCY)
-    return keep_greatest(rows, ["movie_id"], RECENCY).drop(RECENCY)
+    return keep_greatest(rows, ["movie_id"], RECENCY).select("movie_id", reported("revenue"))
 
 
-def _top_films(cast: DataFrame, films: DataFrame, by_film: HotKeys, state: str) -> DataFrame:
-    actors = cast.where("id IS NOT NULL").select("movie_id", F.col("id").alias("person_id"))
-    best = F.min(F.struct(-F.col("revenue"), "movie_id"))
-    return (
-        by_film.join(actors, films.where(is_reported("revenue")))
-        .groupBy("person_id")
-        .agg(best["movie_id"].alias(f"{state}_movie_id"), F.max("revenue").alias(f"{state}_revenue"))
-    )
+def _revenues_in_both_states(catalogue: Catalogue) -> DataFrame:
+    """Each film's reported revenue before the merge, `old`, and after it, `new`."""
+    stored = views.films(catalogue).select("movie_id", reported("revenue").alias("old"))
+    delivered = _delivered_revenues(catalogue.bronze(MOVIES_FEED).where("id IS NOT NULL"))
+    both = stored.join(delivered.withColumn("is_delivered", F.lit(True)), "movie_id", "full")
+    return both.selectExpr("movie_id", "old", "IF(is_delivered, revenue, old) AS new")
+
+
+def _top_film(state: str) -> list[Column]:
+    revenue = F.when(F.col("state").isin(state, "both"), F.col(state))
+    best = F.min(F.when(revenue.isNotNull(), F.struct(-revenue, "movie_id")))
+    return [best["movie_id"].alias(f"{state}_movie_id"), F.max(revenue).alias(f"{state}_revenue")]

@@ -11,7 +11,6 @@ from cinelake.operators.overlaps import shared_items
 from cinelake.schema import CAST, CREW
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
-from cinelake.sources.scratch import materialize
 
 MIN_JOINT_FILMS = 2
 MIN_TEAM_FILMS = 3
@@ -22,20 +21,21 @@ def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Find the actors who appear together in two or more films, and what those films earned."""
     catalogue = Catalogue(spark, folder)
     cast = views.Credits(catalogue, CAST)
-    links = materialize(cast.links())
-    joint_films = shared_items(links, MIN_JOINT_FILMS).toDF("person_a", "person_b", "movie_id")
+    joint_films = shared_items(cast.links(), MIN_JOINT_FILMS).toDF("a", "b", "movie_id")
     revenues = views.films(catalogue).select("movie_id", reported("revenue"))
-    pairs = (
+    return (
         cast.by_film.join(joint_films, revenues, "left")
-        .groupBy("person_a", "person_b")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("n_films"), F.sum("revenue").alias("total_revenue"))
         .where(F.col("n_films") >= MIN_JOINT_FILMS)
+        .select(
+            F.col("a.owner").alias("person_a"),
+            F.col("b.owner").alias("person_b"),
+            "n_films",
+            jaccard("n_films", "a.size", "b.size").alias("jaccard"),
+            "total_revenue",
+        )
     )
-    careers = links.groupBy("person_id").count().where(F.col("count") >= MIN_JOINT_FILMS)
-    for person, films in (("person_a", "films_a"), ("person_b", "films_b")):
-        pairs = cast.by_person.named(person).join(pairs, careers.toDF(person, films))
-    similarity = jaccard("n_films", "films_a", "films_b").alias("jaccard")
-    return pairs.select("person_a", "person_b", "n_films", similarity, "total_revenue")
 
 
 def recurring_crew_teams(spark: SparkSession, folder: str) -> DataFrame:

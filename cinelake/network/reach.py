@@ -10,7 +10,6 @@ from cinelake.operators.skew import lookup
 from cinelake.schema import CAST, CREW
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
-from cinelake.sources.scratch import materialize
 
 RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85
@@ -22,20 +21,9 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
 
     A world is named after its smallest person id.
     """
-    links = materialize(views.Credits(Catalogue(spark, folder), CAST, CREW).links())
-    people = materialize(graph.connected_components(links).toDF("person_id", "component"))
-    # All people of a film are in one component, so any one of them can stand for the film.
-    stand_ins = links.groupBy("movie_id").agg(F.min("person_id").alias("person_id"))
-    components = (
-        people.join(stand_ins.groupBy("person_id").count(), "person_id", "left")
-        .groupBy("component")
-        .agg(
-            F.min("person_id").alias("component_id"),
-            F.count("*").alias("n_people"),
-            F.sum("count").alias("n_films"),
-        )
-    )
-    return lookup(people, components, "component").drop("component")
+    links = views.Credits(Catalogue(spark, folder), CAST, CREW).links()
+    people = graph.connected_components(links)
+    return people.toDF("person_id", "component_id", "n_people", "n_films")
 
 
 def actor_separation(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.loop import Loop
 from cinelake.operators.overlaps import shared_items
-from cinelake.operators.skew import lookup, meet
+from cinelake.operators.skew import HotKeys, lookup, meet
 from cinelake.sources.frames import union_all
-from cinelake.sources.scratch import materialize, materialize_counted
+from cinelake.sources.scratch import materialize
 
 
 def closed_groups(holdings: DataFrame, min_support: int, min_members: int) -> DataFrame:
@@ -26,47 +27,54 @@ def closed_groups(holdings: DataFrame, min_support: int, min_members: int) -> Da
 
     `holdings` is distinct rows of two columns, an owner and an item.
     """
-    company, found = _first_branches(holdings.toDF("owner", "item"), min_support), []
+    loop, found = Loop(holdings.sparkSession), []
+    pairs, _ = loop.advance(shared_items(holdings, min_support))
+    company = _first_branches(pairs)
     while True:
         tally = materialize(
             company.groupBy("branch", "rank").count().where(F.col("count") >= min_support)
         )
         groups = _close(tally)
         found.append(groups.select("members", "branch.support"))
-        optional = tally.where("count < branch.support")
-        still_open, remaining = materialize_counted(
-            lookup(company, lookup(optional, groups, "branch"), "branch", "rank")
-        )
+        still_open, remaining = loop.advance(_optional_company(company, tally, groups))
         if not remaining:
-            return union_all(found).where(F.size("members") >= min_members)
+            return loop.result(union_all(found).where(F.size("members") >= min_members))
         company = _extend(still_open)
 
 
-def _first_branches(holdings: DataFrame, min_support: int) -> DataFrame:
+def _first_branches(pairs: DataFrame) -> DataFrame:
     """One branch per owner, as rows (branch, item, rank): who else holds each of its items."""
-    holdings = materialize(holdings)
-    frequent = holdings.groupBy("owner").count().where(F.col("count") >= min_support)
-    ranked = lookup(holdings, frequent, "owner").select(F.struct("count", "owner").alias("rank"), "item")
-    both_ways = F.expr("inline(array((a AS pivot, b AS rank), (b AS pivot, a AS rank)))")
-    branch = "struct(array(pivot.owner) AS members, pivot, pivot.count AS support) AS branch"
-    pairs = shared_items(materialize(ranked), min_support).select("item", both_ways)
-    return pairs.selectExpr(branch, "item", "rank")
+    a, b = (F.struct(f"{side}.size", f"{side}.owner") for side in "ab")
+    both_ways = F.stack(F.lit(2), a, b, b, a).alias("pivot", "rank")
+    branch = "struct(array(pivot.owner) AS members, pivot, pivot.size AS support) AS branch"
+    return pairs.select("item", both_ways).selectExpr(branch, "item", "rank")
 
 
 def _close(tally: DataFrame) -> DataFrame:
     """Add whoever holds all of a branch's items; drop the branch if one ranks before its pivot."""
-    always_there = F.when(F.col("count") == F.col("branch.support"), F.col("rank"))
+    always_there = F.col("count") == F.col("branch.support")
     return (
         tally.groupBy("branch")
-        .agg(F.collect_list(always_there).alias("joining"))
+        .agg(
+            F.collect_list(F.when(always_there, F.col("rank"))).alias("joining"),
+            F.bool_or(~always_there & F.expr("rank > branch.pivot")).alias("can_grow"),
+        )
         .where("NOT exists(joining, rank -> rank < branch.pivot)")
-        .selectExpr("branch", "sort_array(array_union(branch.members, joining.owner)) AS members")
+        .withColumn("members", F.sort_array(F.array_union("branch.members", "joining.owner")))
+        .drop("joining")
     )
 
 
+def _optional_company(company: DataFrame, tally: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of the owners who hold enough, but not all, of the items of a group that can grow."""
+    optional = lookup(tally.where("count < branch.support"), groups.where("can_grow"), "branch")
+    rows = HotKeys.counted(tally, "branch", "rank").join(company, optional)
+    return rows.selectExpr("members", "item", "rank", "count", "rank > branch.pivot AS is_next")
+
+
 def _extend(still_open: DataFrame) -> DataFrame:
     """Start a branch for each optional owner that ranks after the pivot, on that owner's items."""
-    pivots = still_open.where("rank > branch.pivot").select("members", "item", "rank", "count")
+    pivots = still_open.where("is_next").drop("is_next")
     return meet(pivots, still_open.select("members", "item", "rank"), "members", "item").selectExpr(
         "struct(members, a.rank AS pivot, a.count AS support) AS branch", "item", "b.rank"
     )

@@ -1,8 +1,7 @@
-"""Graph algorithms on owners that are linked by the items they share.
+"""Graph algorithms on owners that are linked by the items they share, such as people and films.
 
 The input is distinct rows of two columns, an owner and an item. Values travel from owners to items
-and back, so an item with n owners costs n links, not n squared pairs. Iterations are written to
-shared scratch storage, so a lost executor costs only the current one.
+and back, so an item with n owners costs n links, not n squared pairs.
 """
 
 from __future__ import annotations
@@ -10,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.loop import Loop
 from cinelake.operators.skew import SALT, HotKeys, lookup
-from cinelake.session import side_by_side
 from cinelake.settings import SHUFFLE_PARTITIONS
 from cinelake.sources.frames import union_all
 from cinelake.sources.scratch import materialize, materialize_counted
@@ -25,28 +24,44 @@ class Bipartite:
     """The links, cached once by owner and once by item, so that only values are ever shuffled."""
 
     def __init__(self, links: DataFrame) -> None:
-        self.links = materialize(links.toDF("owner", "item"))
+        self.loop = Loop(links.sparkSession)
+        self.links = _enter(self.loop, links)
+        self._hot = {side: HotKeys.find(self.links, side) for side in self.links.columns}
 
     def __enter__(self) -> Bipartite:
-        sides = ["owner", "item"]
-        self._sides = dict(zip(sides, side_by_side(self.links.sparkSession, self._cache, sides)))
+        partitions = SHUFFLE_PARTITIONS.get(self.loop.spark)
+        self._cached = {
+            side: hot.scatter(self.links).repartition(partitions, *hot.join_columns).persist()
+            for side, hot in self._hot.items()
+        }
         return self
 
     def __exit__(self, *_: object) -> None:
-        for _, cached in self._sides.values():
+        for cached in self._cached.values():
             cached.unpersist()
 
+    def degrees(self) -> DataFrame:
+        """Each `owner` with its `degree`, the number of its items."""
+        return self._cached["owner"].groupBy("owner").agg(F.count("*").alias("degree"))
+
     def send(self, values: DataFrame, side: str) -> DataFrame:
         """Attach the `values` of some owners or some items, as `side` says, to all their links."""
-        hot, cached = self._sides[side]
-        return cached.join(hot.replicate(values).hint("shuffle_hash"), hot.join_columns).drop(SALT)
-
-    def _cache(self, side: str) -> tuple[HotKeys, DataFrame]:
-        hot = HotKeys.find(self.links, side)
-        partitions = SHUFFLE_PARTITIONS.get(self.links.sparkSession)
-        cached = hot.scatter(self.links).repartition(partitions, *hot.join_columns).persist()
-        cached.count()
-        return hot, cached
+        hot = self._hot[side]
+        copies = hot.replicate(values).hint("shuffle_hash")
+        return self._cached[side].join(copies, hot.join_columns).drop(SALT)
+
+    def most_votes(self, votes: DataFrame, side: str, weight: Column) -> DataFrame:
+        """Per owner or item, the `label` with the most weight, and all weights' `total`."""
+        if not self._hot[side]:
+            # One shuffle then serves both aggregates.
+            votes = votes.repartition(side)
+        winner = F.max(F.struct("votes", "label"))["label"]
+        return (
+            votes.groupBy(side, "label")
+            .agg(F.sum(weight).alias("votes"))
+            .groupBy(side)
+            .agg(winner.alias("label"), F.sum("votes").alias("total"))
+        )
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -54,18 +69,19 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     An owner divides its score among its items, and an item what it received among all its owners.
     """
+    owners_share = (F.col("score") / F.col("degree")).alias("share")
+    items_share = F.avg("share").alias("share")
+    degree = F.count("*").alias("degree")
+    score = (1 - damping + damping * F.sum("share")).alias("score")
     with Bipartite(links) as graph:
-        degrees = graph.links.groupBy("owner").agg(F.count("*").alias("degree"))
-        scores = degrees.withColumn("score", F.lit(1.0))
-        for done in range(1, iterations + 1):
-            shares = scores.select("owner", (F.col("score") / F.col("degree")).alias("share"))
-            returns = graph.send(shares, "owner").groupBy("item").agg(F.avg("share").alias("share"))
-            scores = graph.send(returns, "item").groupBy("owner").agg(
-                F.count("*").alias("degree"),
-                (1 - damping + damping * F.sum("share")).alias("score"),
-            )
-            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+        scores = graph.degrees().withColumn("score", F.lit(1.0))
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_WRITE == 0:
                 scores = materialize(scores)
+            given = graph.send(scores.select("owner", owners_share), "owner")
+            returned = graph.send(given.groupBy("item").agg(items_share), "item")
+            scores = returned.groupBy("owner").agg(degree, score)
+        scores = graph.loop.result(scores)
     return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
 
 
@@ -74,10 +90,10 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
 
     `via` is its smallest neighbour that is one step nearer.
     """
+    nearest = [F.min("distance").alias("distance"), F.min("via").alias("via")]
     with Bipartite(links) as graph:
-        owners = graph.links.groupBy("owner").count()
-        no_owner = F.lit(None).cast(owners.schema["owner"].dataType)
-        origin = owners.orderBy(F.desc("count"), "owner").limit(1)
+        no_owner = F.lit(None).cast(graph.links.schema["owner"].dataType)
+        origin = graph.degrees().orderBy(F.desc("degree"), "owner").limit(1)
         frontier = origin.select("owner", F.lit(0).alias("distance"), no_owner.alias("via"))
         levels = []
         while True:
@@ -85,16 +101,13 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
             levels.append(frontier)
             if not size:
                 break
-            items = graph.send(frontier.select("owner"), "owner").groupBy("item")
-            reached = graph.send(items.agg(F.min("owner").alias("via")), "item").select("owner", "via")
+            steps = frontier.selectExpr("owner", "distance + 1 AS distance", "owner AS via")
+            items = graph.send(steps, "owner").groupBy("item").agg(*nearest)
+            reached = graph.send(items, "item").groupBy("owner").agg(*nearest)
             # A neighbour of the frontier that was seen before is in one of the last two levels.
-            frontier = (
-                union_all([reached.withColumn("distance", F.lit(len(levels))), *levels[-2:]])
-                .groupBy("owner")
-                .agg(F.min("distance").alias("distance"), F.min("via").alias("via"))
-                .where(F.col("distance") == len(levels))
-            )
-    return owners.select("owner").join(union_all(levels), "owner", "left")
+            frontier = reached.join(union_all(levels[-2:]).hint("shuffle_hash"), "owner", "anti")
+        everyone = union_all([*levels, graph.degrees().select("owner")])
+        return graph.loop.result(everyone.groupBy("owner").agg(*nearest))
 
 
 def label_communities(links: DataFrame, iterations: int) -> DataFrame:
@@ -106,62 +119,78 @@ def label_communities(links: DataFrame, iterations: int) -> DataFrame:
     """
     with Bipartite(links) as graph:
         n_items = graph.links.agg(F.approx_count_distinct("item")).first()[0]
-        degree = F.col("count")
+        degree = F.col("degree")
         is_hub = degree > max(_HUB_DEGREE, _HUB_SHARE * n_items)
-        say = F.when(is_hub, 0.0).otherwise(1 - 0.99 / degree)
-        degrees = graph.links.groupBy("owner").count()
-        labels = degrees.withColumn("label", F.struct(say.alias("say"), "owner"))
+        # Whole numbers add up exactly, so a tie does not depend on the order of the rows.
+        say = F.when(is_hub, 0).otherwise(1000 - F.floor(990 / degree))
+        labels = graph.degrees().withColumn("label", F.struct(say.alias("say"), "owner"))
         for _ in range(iterations):
-            items = _most_votes(graph.send(labels, "owner"), "item", say).drop("count")
-            labels = _most_votes(graph.send(items, "item"), "owner", F.lit(1))
-        return materialize(labels.select("owner", F.col("label.owner").alias("community")))
+            items = graph.most_votes(graph.send(labels, "owner"), "item", say).drop("total")
+            owners = graph.most_votes(graph.send(items, "item"), "owner", F.lit(1))
+            labels = owners.withColumnRenamed("total", "degree")
+        return graph.loop.result(labels.select("owner", F.col("label.owner").alias("community")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `owner` with a `component`, which is one of the owners connected to it.
+    """Each `owner` with its component's smallest owner as `component`, `n_owners` and `n_items`."""
+    loop = Loop(links.sparkSession)
+    links = _enter(loop, links)
+    # An owner ties each of its items to one of them, its anchor. That leaves a graph of items.
+    anchors = links.groupBy("owner").agg(_lowest_hash("item", seed=0).alias("node"))
+    edges = lookup(links, anchors, "owner").selectExpr("item AS u", "node AS v")
+    nodes = union_all([anchors, links.selectExpr("item AS node").distinct()])
+    rooted = lookup(nodes, _roots(loop, edges), "node", how="left")
+    # An item's row has no owner.
+    members = loop.result(rooted.select("owner", F.coalesce("parent", "node").alias("root")))
+    components = members.groupBy("root").agg(
+        F.min("owner").alias("component"),
+        F.count("owner").alias("n_owners"),
+        F.count_if(F.col("owner").isNull()).alias("n_items"),
+    )
+    return lookup(members.where("owner IS NOT NULL"), components, "root").drop("root")
+
+
+def _enter(loop: Loop, links: DataFrame) -> DataFrame:
+    """The links in the loop's session. If all items spell numbers, they are joined as numbers."""
+    links, _ = loop.advance(links.toDF("owner", "item"))
+    number = F.col("item").try_cast("bigint")
+    is_exact = number.cast("string").eqNullSafe(F.col("item").cast("string"))
+    (all_numbers,) = links.agg(F.bool_and(is_exact)).first()
+    return links.withColumn("item", number) if all_numbers else links
+
+
+def _roots(loop: Loop, edges: DataFrame) -> DataFrame:
+    """Each `node` that has a neighbour, with a `parent` that stands for its whole component.
 
     Every node repeatedly joins the neighbour with the smallest hash, which shrinks the graph by a
     constant factor whatever its shape (Bögeholz, Brand and Todor, 2020). The number of steps is
     therefore logarithmic even for one long chain.
     """
-    links = links.toDF("owner", "item")
-    anchors = links.groupBy("item").agg(F.min("owner").alias("anchor"))
-    edges, remaining = materialize_counted(
-        lookup(links, anchors, "item").selectExpr("owner AS u", "anchor AS v")
-    )
     steps = []
+    edges, remaining = loop.advance(_simplified(edges))
     while remaining or not steps:
-        steps.append(materialize(_join_neighbours(edges, seed=len(steps))))
-        edges, remaining = materialize_counted(_contract(edges, steps[-1]))
+        options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
+        choice = _lowest_hash("option", seed=len(steps)).alias("parent")
+        steps.append(options.groupBy("node").agg(choice))
+        edges, remaining = loop.advance(_simplified(_contracted(edges, steps[-1])))
 
-    components = steps.pop()
+    roots = steps.pop()
     for earlier in reversed(steps):
-        followed = lookup(earlier, components.toDF("parent", "root"), "parent", how="left")
-        components = followed.select("node", F.coalesce("root", "parent").alias("parent"))
-    return components.toDF("owner", "component")
-
-
-def _most_votes(votes: DataFrame, node: str, weight: Column) -> DataFrame:
-    return (
-        votes.groupBy(node, "label")
-        .agg(F.sum(weight).alias("votes"))
-        .groupBy(node)
-        .agg(F.sum("votes").alias("count"), F.max(F.struct("votes", "label"))["label"].alias("label"))
-    )
+        followed = lookup(earlier, roots.toDF("parent", "root"), "parent", how="left")
+        roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
+    return roots
 
 
-def _join_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
-    choice = F.min_by("option", F.xxhash64(F.lit(seed), "option"))
-    return options.groupBy("node").agg(choice.alias("parent"))
+def _lowest_hash(name: str, seed: int) -> Column:
+    return F.min_by(name, F.xxhash64(F.lit(seed), name))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
     renamed = edges
     for end in edges.columns:
         renamed = HotKeys.find(edges, end).join(renamed, parents.toDF(end, f"new_{end}"))
-    return (
-        renamed.where("new_u != new_v")
-        .selectExpr("least(new_u, new_v) AS u", "greatest(new_u, new_v) AS v")
-        .distinct()
-    )
+    return renamed.selectExpr("new_u AS u", "new_v AS v")
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    return edges.where("u != v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v").distinct()

@@ -1,9 +1,10 @@
-"""Finding owners that share several items, without pairing everyone who shares one.
+"""Finding owners that share several items, without pairing everyone who shares a crowded one.
 
-The input is distinct rows of two columns, an owner and an item. Items are ordered by how many
-owners they have. Two owners that share k items must share one that is not among either's k - 1
-most crowded, their tail. Owners therefore meet only on their other items, and the tails are looked
-up afterwards. An item that almost everyone has is in every tail and makes no pairs at all.
+The input is distinct rows of two columns, an owner and an item. An owner's tail is its k - 1 most
+crowded items. Two owners that share k items must share one that is in neither tail, so owners meet
+only on their other items, and the tails are looked up afterwards for the pairs that met. An item
+that almost everyone has is in every tail and makes no pairs at all. Items with few owners are cheap
+to meet on and are never put in a tail.
 
 This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) with a bitmap filter (Sandes, Teodoro
 and Melo, 2020). Neither loses a pair.
@@ -11,76 +12,101 @@ and Melo, 2020). Neither loses a pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import HotKeys, lookup, meet
+from cinelake.operators.skew import as_side, lookup, meet
+from cinelake.settings import CROWD_SIZE
 from cinelake.sources.scratch import materialize
 
-# A join that repeats no row more often than this is cheap as it is.
-_SMALL_FAN_OUT = 16
-
 
 def shared_items(holdings: DataFrame, at_least: int) -> DataFrame:
-    """Rows (a, b, item), a below b, for all items of all pairs that share `at_least` of them.
+    """Rows (a, b, item) for all items of all pairs of owners that share `at_least` of them.
 
-    Some pairs that share fewer appear too, so callers count each pair's rows.
+    `a` and `b` are structs of an `owner` and its `size`, the number of its items; a's owner is the
+    smaller. Some pairs that share fewer items appear too, so callers count each pair's rows.
     """
-    holdings = holdings.toDF("owner", "item")
-    prefixes = _prefixes(holdings, holdings, at_least)
-    candidates = meet(prefixes, prefixes, "item").where("a.owner < b.owner")
-    return _complete(candidates, holdings, holdings, at_least)
-
-
-def shared_items_between(left: DataFrame, right: DataFrame, at_least: int) -> DataFrame:
-    """Like `shared_items`, with a from `left` and b from `right`."""
-    left, right = left.toDF("owner", "item"), right.toDF("owner", "item")
-    if left.groupBy("item").count().where(F.col("count") > _SMALL_FAN_OUT).isEmpty():
-        pairs = lookup(right.toDF("b", "item"), left.toDF("a", "item"), "item")
-        return pairs.select("a", "b", "item")
-    left, right = materialize(left), materialize(right)
-    both = left.unionByName(right)
-    candidates = meet(_prefixes(left, both, at_least), _prefixes(right, both, at_least), "item")
-    return _complete(candidates, left, right, at_least)
-
-
-def _prefixes(holdings: DataFrame, everyone: DataFrame, at_least: int) -> DataFrame:
-    """Each owner's items outside the tail, with the tail and a 64-bit summary of all its items."""
-    ranked = lookup(holdings, everyone.groupBy("item").count(), "item").select(
-        "owner", "item", F.struct("count", "item").alias("rank")
-    )
-    crowded_first = Window.partitionBy("owner").orderBy(F.desc("rank"))
-    tails = (
-        ranked.withColumn("place", F.row_number().over(crowded_first))
-        .where(F.col("place") < at_least)
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("rank")).alias("tail"))
-    )
+    holdings = materialize(holdings.toDF("owner", "item"))
+    # Each item sets one of 64 bits. `clashes` counts the items whose bit was set already.
     summaries = (
         holdings.groupBy("owner")
         .agg(F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, hash(item)))").alias("bits"))
         .where(F.col("size") >= at_least)
-        .select("owner", "bits", (F.col("size") - F.bit_count("bits")).alias("clashes"))
-        .join(tails, "owner")
+        .withColumn("clashes", F.col("size") - F.bit_count("bits"))
     )
-    summarised = HotKeys.find(holdings, "owner").join(ranked, summaries)
-    return materialize(summarised.where("rank < tail[0]").drop("rank"))
+    regulars = materialize(lookup(holdings, summaries, "owner"))
+    most_shared = F.expr("bit_count(a.bits & b.bits) + least(a.clashes, b.clashes)")
+    promising = F.expr("a.owner < b.owner") & (most_shared >= at_least)
 
+    crowded = _crowded_items(regulars)
+    if crowded.isEmpty():
+        met = as_side(regulars, "a", "item").join(as_side(regulars, "b", "item"), "item")
+        pairs = met.where(promising)
+    else:
+        pairs = _meet_outside_tails(regulars, regulars, crowded, at_least, promising)
+    return pairs.selectExpr("struct(a.owner, a.size) AS a", "struct(b.owner, b.size) AS b", "item")
 
-def _complete(candidates: DataFrame, left: DataFrame, right: DataFrame, at_least: int) -> DataFrame:
-    """Drop pairs whose summaries rule them out, and add what the others share in their tails."""
-    most_shared = F.expr("bit_count(a.bits & b.bits) + least(a.clashes, b.clashes)")
+
+def shared_items_between(left: DataFrame, right: DataFrame, at_least: int) -> DataFrame:
+    """Like `shared_items`, with plain owners: a from `left` and b from `right`.
+
+    `left` should be the side that has fewer owners per item.
+    """
+    left, right = left.toDF("owner", "item"), right.toDF("owner", "item")
+    crowded = _crowded_items(left)
+    if crowded.isEmpty():
+        pairs = lookup(as_side(right, "b", "item"), as_side(left, "a", "item"), "item")
+    else:
+        left, right = materialize(left), materialize(right)
+        pairs = _meet_outside_tails(left, right, crowded, at_least, F.lit(True))
+    return pairs.selectExpr("a.owner AS a", "b.owner AS b", "item")
+
+
+def _crowded_items(holdings: DataFrame) -> DataFrame:
+    crowds = holdings.groupBy("item").agg(F.count("*").alias("crowd"))
+    return crowds.where(F.col("crowd") > CROWD_SIZE.get(holdings.sparkSession))
+
+
+def _meet_outside_tails(
+    left: DataFrame, right: DataFrame, crowded: DataFrame, at_least: int, promising: Column
+) -> DataFrame:
+    """The promising pairs that meet outside their tails, with all the items they share."""
+    crowded = materialize(crowded)
+    held_a, prefixes_a = _cut_tails(left, crowded, at_least - 1)
+    held_b, prefixes_b = held_a, prefixes_a
+    if right is not left:
+        held_b, prefixes_b = _cut_tails(right, crowded, at_least - 1)
     met = materialize(
-        candidates.where(most_shared >= at_least).selectExpr(
-            "a.owner AS a",
-            "b.owner AS b",
+        meet(prefixes_a, prefixes_b, "item")
+        .where(promising)
+        .select(
+            F.col("a").dropFields("tail").alias("a"),
+            F.col("b").dropFields("tail").alias("b"),
             "item",
-            "a.tail <= b.tail AS ask_b",
-            "least(a.tail, b.tail).item AS tail",
+            F.array_union("a.tail", "b.tail").alias("tails"),
         )
     )
-    # Any further shared item lies in the tail that starts first; the other owner is asked for it.
-    questions = met.selectExpr("a", "b", "ask_b", "IF(ask_b, b, a) AS owner", "explode(tail) AS item")
-    held = left.withColumn("ask_b", F.lit(False)).unionByName(right.withColumn("ask_b", F.lit(True)))
-    confirmed = lookup(questions, held, "ask_b", "owner", "item", how="left_semi")
-    return met.select("a", "b", "item").unionByName(confirmed.select("a", "b", "item").distinct())
+    asked = materialize(met.select("a", "b", F.explode("tails").alias("item")).distinct())
+    for side, held in (("a", held_a), ("b", held_b)):
+        by_owner = asked.withColumn("owner", F.col(f"{side}.owner"))
+        asked = lookup(by_owner, held, "owner", "item", how="left_semi").drop("owner")
+    return met.drop("tails").unionByName(asked)
+
+
+def _cut_tails(holdings: DataFrame, crowded: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The holdings of crowded items; and those outside their owner's `tail`, with that tail."""
+    held = materialize(lookup(holdings.select("owner", "item"), crowded, "item"))
+    # Spark applies the filter on the place in each task before it shuffles by owner.
+    crowded_first = Window.partitionBy("owner").orderBy(F.desc("crowd"), "item")
+    tails = (
+        held.withColumn("place", F.row_number().over(crowded_first))
+        .where(F.col("place") <= length)
+        .groupBy("owner")
+        .agg(F.collect_list("item").alias("tail"))
+    )
+    prefixes = (
+        lookup(holdings, tails, "owner", how="left")
+        .withColumn("tail", F.coalesce("tail", F.array()))
+        .where(~F.array_contains("tail", F.col("item")))
+    )
+    return held, materialize(prefixes)

@@ -92,9 +92,8 @@ def _signatures(packed: DataFrame, share: float, min_shared: int, pairs_up_to: f
 
 
 def _large_overlaps(holdings: DataFrame, min_shared: int) -> DataFrame:
-    sized = materialize(holdings.select(F.struct("owner", "size").alias("owner"), "item"))
     return (
-        shared_items(sized, min_shared)
+        shared_items(holdings.select("owner", "item"), min_shared)
         .where(F.greatest("a.size", "b.size") > _PACKED_SET)
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_shared"))

@@ -8,20 +8,19 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES
-from cinelake.sources.location import Location
+from cinelake.operators.sizing import is_small
+from cinelake.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 SALT = "_salt"
 
 # How many of its rows a key at the threshold is expected to show in the estimate.
 _SIGHTINGS = 200
+# A row of a many-to-many join is taken to cost this many rows of an ordinary one.
 _PAIRING_COST = 20
-_FEW_FILES = 32
 
 
 @dataclass(frozen=True)
@@ -40,24 +39,31 @@ class HotKeys:
         shuffle partition are taken, so that any other key fills at most a quarter of an average
         partition. `row_cost` lowers the threshold for joins in which each row has many partners.
         """
-        spark = rows.sparkSession
-        if _is_small(rows):
+        if is_small(rows):
             return cls(columns)
-        threshold = max(HOT_KEY_ROWS.get(spark) // row_cost, 2)
-        partitions = SHUFFLE_PARTITIONS.get(spark)
+        threshold = max(HOT_KEY_ROWS.get(rows.sparkSession) // row_cost, 2)
         fraction = min(1.0, _SIGHTINGS / threshold)
-        largest = (
+        estimates = (
             rows.select(*columns)
             .sample(fraction=fraction, seed=0)
             .groupBy(F.xxhash64(*columns).alias("key"))
             .agg((F.count("*") / fraction).alias("rows"))
-            .where(F.col("rows") >= threshold)
-            .orderBy(F.desc("rows"))
-            .take(4 * partitions)
         )
+        return cls._largest(columns, estimates, threshold)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, *columns: str) -> HotKeys:
+        """Like `find`, for keys whose number of rows is known already, in the column `count`."""
+        sizes = counts.select(F.xxhash64(*columns).alias("key"), F.col("count").alias("rows"))
+        return cls._largest(columns, sizes, HOT_KEY_ROWS.get(counts.sparkSession))
+
+    @classmethod
+    def _largest(cls, columns: tuple[str, ...], sizes: DataFrame, threshold: int) -> HotKeys:
+        most = 4 * SHUFFLE_PARTITIONS.get(sizes.sparkSession)
+        largest = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(most)
         if not largest:
             return cls(columns)
-        splits = min(4 * partitions, 2 * math.ceil(largest[0].rows / threshold))
+        splits = min(most, 2 * math.ceil(largest[0].rows / threshold))
         return cls(columns, tuple(row.key for row in largest), splits)
 
     def __bool__(self) -> bool:
@@ -113,18 +119,14 @@ def meet(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
     partitions are fixed lest adaptive execution merge them again for being small.
     """
     hot = HotKeys.find(right, *columns, row_cost=_PAIRING_COST)
-    a = hot.replicate(left.select(*columns, F.struct(*left.drop(*columns).columns).alias("a")))
-    b = hot.scatter(right.select(*columns, F.struct(*right.drop(*columns).columns).alias("b")))
+    a, b = hot.replicate(as_side(left, "a", *columns)), hot.scatter(as_side(right, "b", *columns))
     if hot:
         partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
         a, b = (side.repartition(partitions, *hot.join_columns) for side in (a, b))
     return a.join(b, hot.join_columns).drop(SALT)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    if not files or len(files) > _FEW_FILES:
-        return False
-    spark = rows.sparkSession
-    sizes = [sum(Location(spark, unquote(uri)).file_sizes().values()) for uri in files]
-    return sum(sizes) < SMALL_INPUT_BYTES.get(spark)
+def as_side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """The join columns, and all others in one struct, so that a self-join can tell them apart."""
+    others = [other for other in rows.columns if other not in columns]
+    return rows.select(*columns, F.struct(*others).alias(name))

@@ -8,8 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cinelake.operators.dedupe import keep_greatest
+from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
 from cinelake.plans.normalise import RECENCY
+from cinelake.sources.frames import union_all
 from cinelake.sources.table import Table
 
 
@@ -34,14 +36,15 @@ def fold_into(
     touched = update.persist().select(*keys)
 
     def folded(stored: DataFrame) -> DataFrame:
-        hot = HotKeys.find(stored, *keys)
-        rivals = hot.join(stored, touched, "left_semi")
-        return reduce(update.unionByName(rivals)).unionByName(hot.join(stored, touched, "left_anti"))
+        concerned, unconcerned = set_aside(stored, touched.select(keys[0]))
+        hot = HotKeys.find(concerned, *keys)
+        rivals, others = (hot.join(concerned, touched, how) for how in ("left_semi", "left_anti"))
+        return union_all([reduce(update.unionByName(rivals)), others, unconcerned])
 
     try:
         # Counting fills the cache, so Spark plans the joins knowing the update's true size.
         if update.count() or mark:
-            table.rewrite(touched, folded, mark)
+            table.rewrite(touched.select(keys[0]), folded, mark)
     finally:
         update.unpersist()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.conversions import convert
 from cinelake.functions.csv_text import MALFORMED, parse_record, split_records
+from cinelake.operators.sizing import spread
 from cinelake.schema import CREDITS_FEED, MOVIES_FEED, Feed
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
@@ -52,7 +53,8 @@ def land_exports(
     if waiting.isEmpty():
         return
     record_no = F.monotonically_increasing_id() + (_last_record_no(lake, feed) + 1)
-    records = read_records(waiting, feed).withColumn("record_no", record_no).persist()
+    records = read_records(spread(waiting, "file_id"), feed).withColumn("record_no", record_no)
+    records.persist()
     accepted = (F.col("position") > 0) & F.col("raw_text").isNull()
     rejected = (F.col("position") > 0) & F.col("raw_text").isNotNull()
     ledger = records.groupBy("file_id").agg(

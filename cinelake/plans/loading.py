@@ -63,7 +63,7 @@ def merge_table(
         source_rows = source.count()
         if strict:
             merge.require_unambiguous(table.read(), source, spec.merge_key)
-        table.rewrite(source.select(*spec.merge_key), merged, mark)
+        table.rewrite(source.select("movie_id"), merged, mark)
     finally:
         source.unpersist()
     return MergeCounts(source_rows, **done.get)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.json_lists import parse_list
 from cinelake.operators.dedupe import keep_greatest
 from cinelake.operators.merge import shared_keys
-from cinelake.operators.skew import HotKeys
+from cinelake.operators.sizing import set_aside
+from cinelake.operators.skew import lookup
 from cinelake.plans.normalise import RECENCY, movie_id, recency, unpack
 from cinelake.quality.entries import ENTRY, entry_keys
 from cinelake.schema import FEEDS, LISTS, Feed, TableSpec
@@ -25,8 +28,7 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         entry_keys(unpack(bronze[spec.feed], spec).select(*spec.identity).distinct(), spec)
         for spec in specs
     )
-    stored = union_all(entry_keys(catalogue.table(spec), spec) for spec in specs)
-    conflicts = shared_keys(stored, delivered, ENTRY)
+    conflicts = shared_keys(_stored_entries(catalogue, specs, bronze), delivered, ENTRY)
     return conflicts.withColumn("blocks_merge", F.col("target_rows") > 0)
 
 
@@ -36,17 +38,28 @@ def stale_list_rows(spark: SparkSession, folder: str) -> DataFrame:
     A list that is absent or unreadable in that delivery proves nothing and is skipped.
     """
     catalogue = Catalogue(spark, folder)
-    stored = union_all(entry_keys(catalogue.table(spec), spec) for spec in LISTS)
-    held = stored.groupBy(*ENTRY, "is_placeholder").agg(F.count("*").alias("stored_rows"))
-    listed = union_all(_newest_lists(catalogue.bronze(feed), feed) for feed in FEEDS)
+    bronze = {feed: catalogue.bronze(feed) for feed in FEEDS}
+    stored = _stored_entries(catalogue, LISTS, bronze)
+    listed = union_all(_newest_lists(rows, feed) for feed, rows in bronze.items())
     return (
-        HotKeys.find(stored, "table_name", "movie_id")
-        .join(held, listed)
+        lookup(stored, listed, "table_name", "movie_id")
         .where(~F.array_contains("listed_keys", F.col("entry_key")))
+        .groupBy(*ENTRY, "is_placeholder")
+        .agg(F.count("*").alias("stored_rows"))
         .select(*ENTRY, "stored_rows", "is_placeholder")
     )
 
 
+def _stored_entries(
+    catalogue: Catalogue, specs: Iterable[TableSpec], bronze: Mapping[Feed, DataFrame]
+) -> DataFrame:
+    """The entries in the stored tables, at least those of all delivered films."""
+    stored = union_all(entry_keys(catalogue.table(spec), spec) for spec in specs)
+    films = union_all(rows.select(movie_id(feed)) for feed, rows in bronze.items())
+    concerned, _ = set_aside(stored, films)
+    return concerned
+
+
 def _newest_lists(bronze: DataFrame, feed: Feed) -> DataFrame:
     cells = bronze.select(movie_id(feed), recency(), *[spec.name for spec in feed.lists])
     newest = keep_greatest(cells.where("movie_id IS NOT NULL"), ["movie_id"], RECENCY)
@@ -60,8 +73,10 @@ def _listed_keys(spec: TableSpec) -> Column:
         parse_list(spec.name, spec.element_columns),
         lambda element: F.coalesce(element[spec.entry_key].cast("string"), placeholder),
     )
+
+    def or_placeholder(found: Column) -> Column:
+        return F.when(F.size(found) == 0, F.array(placeholder)).otherwise(found)
+
     # The one-element array gives the parsed list a name, so that it is parsed only once.
-    never_empty = F.transform(
-        F.array(keys), lambda found: F.when(F.size(found) == 0, F.array(placeholder)).otherwise(found)
-    )[0]
+    never_empty = F.transform(F.array(keys), or_placeholder)[0]
     return F.struct(F.lit(spec.name).alias("table_name"), never_empty.alias("listed_keys"))

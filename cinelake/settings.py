@@ -26,5 +26,11 @@ HOT_KEY_ROWS = Setting("spark.cinelake.hotKeyRows", 20_000)
 # Input files smaller than this in total fit one task and are not searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.cinelake.smallInputBytes", 4 << 20)
 
+# A merge with up to this many films broadcasts their ids and shuffles only their stored rows.
+BROADCAST_KEYS = Setting("spark.cinelake.broadcastKeys", 2_000_000)
+
+# Pair searches avoid pairing the people of a film that has more of them than this.
+CROWD_SIZE = Setting("spark.cinelake.crowdSize", 256)
+
 # Each merge also rewrites a table's smallest files, up to this total, so that they do not pile up.
 COMPACTION_BYTES = Setting("spark.cinelake.compactionBytes", 128 << 20)

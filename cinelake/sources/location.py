@@ -34,6 +34,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The size of a file in bytes."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's visible entries; none if it does not exist."""
         return sorted(uri.rpartition("/")[2] for uri, _ in self._entries())

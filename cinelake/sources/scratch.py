@@ -37,17 +37,22 @@ def discard_scratch() -> None:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back, with a short lineage and a known size."""
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and read them back, with a short lineage and a known size.
+
+    They are read in their own session unless another `reader` is given.
+    """
     folder = ScratchFolder(rows.sparkSession, "step")
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, reader: SparkSession | None = None
+) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), reader)
     return stored, written.get["rows"]
 
 

@@ -54,6 +54,7 @@ def as_if_large(spark):
     options = {
         settings.HOT_KEY_ROWS.key: 4,
         settings.SMALL_INPUT_BYTES.key: 0,
+        settings.CROWD_SIZE.key: 3,
         settings.COMPACTION_BYTES.key: 0,
         "spark.sql.shuffle.partitions": 2,
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -13,8 +13,9 @@ from cinelake.operators.closed_sets import closed_groups
 from cinelake.operators.order_stats import average_ranks, describe
 from cinelake.operators.sequences import in_sequence
 from cinelake.operators.skew import SALT, HotKeys
+from cinelake.settings import CROWD_SIZE
 from cinelake.sources.frames import literal_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 HOLDINGS = {"owner": "int", "item": "int"}
 
@@ -88,20 +89,28 @@ def test_copies_share_their_mean_rank(spark):
     assert_same_rows(average_ranks(frame, "amount"), expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 6, 1000])
 @pytest.mark.parametrize("at_least", [2, 3, 5])
-def test_shared_items(spark, at_least):
+def test_shared_items(spark, at_least, crowd):
     sets = random_sets(at_least, items=150, largest=40)
-    expected = [(a, b, item) for a, b in combinations(sets, 2) for item in sets[a] & sets[b]]
-    found = rows_of(overlaps.shared_items(holdings(spark, sets), at_least))
+    expected = [
+        (a, b, item, len(sets[a]), len(sets[b]))
+        for a, b in combinations(sets, 2)
+        for item in sets[a] & sets[b]
+    ]
+    with configured(spark, {CROWD_SIZE.key: crowd}):
+        pairs = overlaps.shared_items(holdings(spark, sets), at_least)
+    found = rows_of(pairs.selectExpr("a.owner a", "b.owner b", "item", "a.size m", "b.size n"))
     assert_same_rows(pairs_with(found, at_least), pairs_with(expected, at_least))
 
 
-@pytest.mark.parametrize("owners", [5, 40])
-def test_shared_items_between_two_sides(spark, owners):
+@pytest.mark.parametrize("owners, crowd", [(5, 16), (40, 16), (40, 0)])
+def test_shared_items_between_two_sides(spark, owners, crowd):
     left, right = random_sets(1, owners), random_sets(2)
     expected = [(a, b, item) for a, b in product(left, right) for item in left[a] & right[b]]
-    found = rows_of(overlaps.shared_items_between(holdings(spark, left), holdings(spark, right), 2))
-    assert_same_rows(pairs_with(found, 2), pairs_with(expected, 2))
+    with configured(spark, {CROWD_SIZE.key: crowd}):
+        found = overlaps.shared_items_between(holdings(spark, left), holdings(spark, right), 2)
+    assert_same_rows(pairs_with(rows_of(found), 2), pairs_with(expected, 2))
 
 
 def test_an_item_that_everyone_has_makes_no_pairs(spark):
