@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.figures import decade, is_reported, reported
 from cinelake.operators.sequences import in_sequence
+from cinelake.operators.skew import lookup
 from cinelake.schema import CAST, CREW
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
+from cinelake.sources.scratch import materialize
 
 
 def top_movie_per_actor(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Tell each actor's highest-grossing film, all of them on a tie; `name` asks for one actor."""
     catalogue = Catalogue(spark, folder)
-    cast = views.Credits(catalogue, CAST)
-    if name is not None:
-        cast.keep_people_named(name)
+    cast = views.Credits(catalogue, CAST, name=name)
     earning = views.films(catalogue).where(is_reported("revenue"))
-    roles = cast.by_film.join(cast.links(), earning.select("movie_id", "title", "revenue"))
+    roles = cast.with_films(earning.select("movie_id", "title", "revenue"))
     best = roles.groupBy("person_id").agg(
         F.max("revenue").alias("revenue"), F.count("*").alias("n_films")
     )
@@ -32,15 +32,11 @@ def top_movie_per_actor(spark: SparkSession, folder: str, name: str | None = Non
 def crew_career(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """List each crew member's films and roles in order of release; `name` asks for one person."""
     catalogue = Catalogue(spark, folder)
-    crew = views.Credits(catalogue, CREW)
-    if name is not None:
-        crew.keep_people_named(name)
-    engagements = crew.rows.groupBy("person_id", "movie_id").agg(
-        F.collect_set(F.struct("department", "job")).alias("roles")
-    )
+    crew = views.Credits(catalogue, CREW, name=name)
+    roles = F.collect_set(F.struct("department", "job")).alias("roles")
     films = views.films(catalogue).select("movie_id", "title", "release_date")
     order = [F.asc_nulls_last("release_date"), "movie_id"]
-    careers = in_sequence(crew.by_film.join(engagements, films, "left"), crew.by_person, order)
+    careers = in_sequence(crew.with_films(films, roles, how="left"), crew.by_person, order)
     return crew.by_person.join(careers, views.names(crew.rows, "person_id")).select(
         "person_id",
         "name",
@@ -56,17 +52,16 @@ def person_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up each career across cast and crew: films, main job, span, longest pause, box office."""
     catalogue = Catalogue(spark, folder)
     credits = views.Credits(catalogue, CAST, CREW)
-    engagements = credits.rows.groupBy("person_id", "movie_id").agg(
-        F.bool_or(F.col("table_name") == CAST.name).alias("acted"),
-        F.bool_or(F.col("table_name") == CREW.name).alias("crewed"),
-    )
+    acted = F.bool_or(F.col("table_name") == CAST.name).alias("acted")
+    crewed = F.bool_or(F.col("table_name") == CREW.name).alias("crewed")
     films = views.films(catalogue).select("movie_id", "release_date", reported("revenue"))
 
     # With one row per person and date, the calendar bounds even the busiest person's window.
-    previous_date = F.lag("release_date").over(Window.partitionBy("person_id").orderBy("release_date"))
+    career = Window.partitionBy("person_id").orderBy("release_date")
+    previous_date = F.lag("release_date").over(career)
     same_day = F.when(F.col("release_date").isNotNull() & (F.col("films") > 1), 0)
     days = (
-        credits.by_film.join(engagements, films, "left")
+        credits.with_films(films, acted, crewed, how="left")
         .groupBy("person_id", "release_date")
         .agg(
             F.count("*").alias("films"),
@@ -104,12 +99,44 @@ def person_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cast_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe each dated film's cast by what its actors had achieved before the release day.
+
+    An actor's record is the mean reported revenue of their earlier films. Nothing from the release
+    day or later enters, so the figures can serve to predict the film's own revenue.
+    """
+    catalogue = Catalogue(spark, folder)
+    cast = views.Credits(catalogue, CAST)
+    films = views.dated_films(catalogue).select("movie_id", "release_date", reported("revenue"))
+    roles = materialize(cast.with_films(films))
+
+    # With one row per person and date, the calendar bounds even the busiest person's window.
+    career = Window.partitionBy("person_id").orderBy("release_date")
+    earlier = career.rowsBetween(Window.unboundedPreceding, -1)
+    record = F.try_divide(F.sum("total").over(earlier), F.sum("reported").over(earlier))
+    records = (
+        roles.groupBy("person_id", "release_date")
+        .agg(F.sum("revenue").alias("total"), F.count("revenue").alias("reported"))
+        .withColumns({"record": record, "is_debut": F.row_number().over(career) == 1})
+    )
+    return (
+        lookup(roles, records, "person_id", "release_date")
+        .groupBy("movie_id", "release_date")
+        .agg(
+            F.count("*").alias("n_actors"),
+            F.count_if("is_debut").alias("n_debuts"),
+            F.avg("record").alias("mean_record"),
+            F.max("record").alias("best_record"),
+        )
+    )
+
+
 def crew_job_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Show how crew members move between jobs from one film to the next; staying counts too."""
     catalogue = Catalogue(spark, folder)
     crew = views.Credits(catalogue, CREW)
     engagements = (
-        crew.rows.where("job IS NOT NULL")
+        crew.film_wise.where("job IS NOT NULL")
         .groupBy("person_id", "movie_id")
         .agg(F.collect_set("job").alias("jobs"))
     )
@@ -144,7 +171,7 @@ def crew_gender_share(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue(spark, folder)
     crew = views.Credits(catalogue, CREW)
     known = F.when(F.col("gender").isin(1, 2), F.col("gender"))
-    engagements = crew.rows.groupBy("movie_id", "person_id", "department").agg(
+    engagements = crew.film_wise.groupBy("movie_id", "person_id", "department").agg(
         F.when(F.min(known) == F.max(known), F.min(known)).alias("code")
     )
     code = F.col("code")

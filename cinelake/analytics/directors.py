@@ -23,7 +23,7 @@ def director_crew_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalogue = Catalogue(spark, folder)
     crew = views.Credits(catalogue, CREW)
-    members = crew.links()
+    members = crew.film_wise.select("person_id", "movie_id").distinct()
     sizes = members.groupBy("movie_id").agg((F.count("*") - 1).alias("size"))
     films = views.dated_films(catalogue).select("movie_id", "release_date").join(sizes, "movie_id")
     filmographies = in_sequence(

@@ -37,7 +37,8 @@ SELECT movie_id, title, release_date, revenue,
        array(SELECT genre_id FROM genres WHERE movie_id = f.movie_id ORDER BY 1) AS genre_ids,
        array(SELECT code FROM countries WHERE movie_id = f.movie_id ORDER BY 1) AS country_codes,
        array(SELECT code FROM languages WHERE movie_id = f.movie_id ORDER BY 1) AS language_codes,
-       array(SELECT director_id FROM directed WHERE movie_id = f.movie_id ORDER BY 1) AS director_ids,
+       array(SELECT director_id FROM directed WHERE movie_id = f.movie_id ORDER BY 1)
+           AS director_ids,
        (SELECT count(*) FROM keywords WHERE movie_id = f.movie_id) AS n_keywords,
        (SELECT count(*) FROM companies WHERE movie_id = f.movie_id) AS n_companies,
        (SELECT count(*) FROM actors WHERE movie_id = f.movie_id) AS n_actors,
@@ -81,7 +82,8 @@ points AS (
     FROM films WHERE release_date IS NOT NULL AND earned IS NOT NULL
 )
 SELECT count(*) AS n_films, nullif(corr(x, y), 'NaN') AS pearson,
-       nullif(corr(x, ln(y)), 'NaN') AS pearson_log, nullif(corr(x_rank, y_rank), 'NaN') AS spearman,
+       nullif(corr(x, ln(y)), 'NaN') AS pearson_log,
+       nullif(corr(x_rank, y_rank), 'NaN') AS spearman,
        nullif(regr_slope(y, x), 'NaN') * 365.25 AS slope_per_year
 FROM points
 """
@@ -146,7 +148,8 @@ GROUP BY ALL
 
 CREW_CAREER = f"""{WITH_VIEWS}
 SELECT DISTINCT id AS person_id, min(name) OVER (PARTITION BY id) AS name,
-       (dense_rank() OVER (PARTITION BY id ORDER BY release_date NULLS LAST, movie_id))::INT AS film_no,
+       (dense_rank() OVER (PARTITION BY id ORDER BY release_date NULLS LAST, movie_id))::INT
+           AS film_no,
        movie_id, f.title, release_date, department, job
 FROM crew_rows LEFT JOIN films f USING (movie_id)
 """
@@ -173,7 +176,8 @@ SELECT *,
        total_revenue / (SELECT sum(earned) FROM taken WHERE release_year = c.release_year)
            AS share_of_year,
        total_revenue / (SELECT total_revenue FROM cells
-                        WHERE genre_id = c.genre_id AND release_year = c.release_year - 1) AS growth,
+                        WHERE genre_id = c.genre_id AND release_year = c.release_year - 1)
+           AS growth,
        (SELECT sum(total_revenue) / sum(n_films) FROM cells
         WHERE genre_id = c.genre_id AND c.release_year - release_year BETWEEN 0 AND 4)
            AS mean_revenue_5y
@@ -248,7 +252,8 @@ LEFT JOIN languages USING (movie_id) GROUP BY 1, 2
 
 KEYWORD_REVENUE_LIFT = f"""{WITH_VIEWS},
 taken AS (
-    SELECT movie_id, ln(earned) AS logged, sum(ln(earned)) OVER () AS total, count(*) OVER () AS size
+    SELECT movie_id, ln(earned) AS logged, sum(ln(earned)) OVER () AS total,
+           count(*) OVER () AS size
     FROM films WHERE earned IS NOT NULL
 )
 SELECT id AS keyword_id, (SELECT min(name) FROM stored_keywords WHERE id = k.id) AS keyword,
@@ -273,7 +278,8 @@ FROM genres JOIN scored USING (movie_id) QUALIFY position <= 10
 
 PERSON_CAREER_SUMMARY = f"""{WITH_VIEWS},
 engagements AS (
-    SELECT id, movie_id, bool_or(is_cast) AS acted, bool_or(NOT is_cast) AS crewed, min(name) AS name
+    SELECT id, movie_id, bool_or(is_cast) AS acted, bool_or(NOT is_cast) AS crewed,
+           min(name) AS name
     FROM (SELECT id, movie_id, name, true AS is_cast FROM cast_rows
           UNION ALL SELECT id, movie_id, name, false FROM crew_rows)
     GROUP BY ALL
@@ -291,6 +297,20 @@ SELECT id AS person_id, min(name) AS name, count(*) AS n_films, count(*) FILTER
 FROM dated d GROUP BY id
 """
 
+CAST_TRACK_RECORD = f"""{WITH_VIEWS},
+roles AS (FROM actors JOIN films USING (movie_id) WHERE release_date IS NOT NULL),
+records AS (
+    SELECT movie_id, release_date, count(*) OVER earlier = 0 AS is_debut,
+           avg(earned) OVER earlier AS record
+    FROM roles
+    WINDOW earlier AS (PARTITION BY id ORDER BY release_date
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT movie_id, release_date, count(*) AS n_actors, count(*) FILTER (is_debut) AS n_debuts,
+       avg(record) AS mean_record, max(record) AS best_record
+FROM records GROUP BY ALL
+"""
+
 CREW_GENDER_SHARE = f"""{WITH_VIEWS},
 engagements AS (
     SELECT movie_id, id, decade, department,

@@ -79,7 +79,7 @@ def company_market_share(spark: SparkSession, folder: str) -> DataFrame:
 def country_coproductions(spark: SparkSession, folder: str) -> DataFrame:
     """Show which countries produce films together, how closely, since when and with what revenue.
 
-    Films with the same set of countries are summed first, so pairs are formed per set, not per film.
+    Films with the same set of countries are summed first, so pairs are formed once per set.
     """
     catalogue = Catalogue(spark, folder)
     totals = [

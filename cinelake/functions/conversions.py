@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 # and refuse '162.0' as an integer.
 _DECIMAL = r"\A\s*([+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|[+-]?inf(?:inity)?))\s*\z"
 _INTEGER = r"\A\s*([+-]?\d+)(?:\.\d*)?\s*\z"
+_WHOLE_NUMBER = r"\A\s*([+-]?\d+)(?:\.0*)?\s*\z"
 _DATE = r"\A\s*(?!0000)(\d{4}-\d\d?-\d\d?(?=[ T]|\s*\z)|\d{4}(?:-\d\d?)?(?=\s*\z))"
 _READABLE = {
     "double": _DECIMAL,
     "float": _DECIMAL,
-    "bigint": _INTEGER,
+    "bigint": _WHOLE_NUMBER,
     "int": _INTEGER,
     "date": _DATE,
 }
@@ -22,8 +23,9 @@ _READABLE = {
 def convert(value: Column, from_type: str, to_type: str) -> Column:
     """Convert a delivered value to its declared type, or to null.
 
-    Text may have white space around it. Integers lose their fraction and are null when out of
-    range. A date may lack its day or month, and a time after a full date is ignored.
+    Text may have white space around it. An int loses its fraction, while a bigint, the type of
+    film ids, must not have one; both are null when out of range. A date may lack its day or month,
+    and a time after a full date is ignored.
     """
     if from_type == to_type:
         return value

@@ -32,5 +32,6 @@ def parse_record(record: Column, fields: Iterable[str]) -> Column:
     contains the non-character U+FFFF, at which Spark's parser would spill into the next record.
     """
     schema = ddl(dict.fromkeys([*fields, MALFORMED], "string"))
+    parsed = F.from_csv(record, schema, _OPTIONS)
     unparsed = F.from_csv(F.lit(""), schema, _OPTIONS).withField(MALFORMED, record)
-    return F.when(record.contains("\uffff"), unparsed).otherwise(F.from_csv(record, schema, _OPTIONS))
+    return F.when(record.contains("\uffff"), unparsed).otherwise(parsed)

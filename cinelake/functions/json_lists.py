@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cinelake.schema import Columns, ddl
 
-_STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
-_STRING_TAG = "s"
+# A space after every quote is white space outside a string and marks the start of one inside.
+_STRING_TAG = " "
+_QUOTES = ('"', "'")
+_BACKSLASH = "\\"
+
+# The start of an array, as far as it consists of whole objects, which may hold objects themselves.
+_FLAT_TEXT = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+_OBJECT = rf"\{{(?:{_FLAT_TEXT}|\{{(?:{_FLAT_TEXT})*+\}})*+\}}"
+_COMPLETE_ELEMENTS = rf"\A\s*+\[(?:\s*+,?\s*+(?:{_OBJECT}|null))*+"
 
 
 def parse_list(cell: Column | str, fields: Columns) -> Column:
@@ -19,18 +28,31 @@ def parse_list(cell: Column | str, fields: Columns) -> Column:
     return F.from_json(cell, f"array<struct<{ddl(fields)}>>")
 
 
+def with_parsed(cell: Column | str, fields: Columns, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of the parsed list. However often it looks at it, it is parsed only once."""
+    return F.transform(F.array(parse_list(cell, fields)), use)[0]
+
+
 def is_absent(cell: Column) -> Column:
     """Whether the source sent no list at all: null, blank or the word null."""
     return cell.isNull() | cell.rlike(r"\A\s*+(?:null)?\s*+\z")
 
 
+def close_cut_list(cell: Column) -> Column:
+    """The text of a cut-off array up to its last complete object, closed again."""
+    return F.concat(F.regexp_extract(cell, _COMPLETE_ELEMENTS, 0), F.lit("]"))
+
+
 def parse_untyped(cell: Column) -> Column:
     """The cell's elements as maps of all their fields, for `field_name` and `json_type`.
 
     Read as text, the number 7 and the string "7" would look alike, so every string literal gets a
     leading tag first. A field that an object repeats is in its map twice.
     """
-    tagged = F.regexp_replace(cell, _STRING_LITERAL, f"$1$3{_STRING_TAG}$2$4")
+    # Once escaped backslashes are spelt by their code, no plain text looks like a quote's code.
+    tagged = F.replace(cell, F.lit(2 * _BACKSLASH), F.lit(_by_code(_BACKSLASH)))
+    for quote in (*_QUOTES, *map(_by_code, _QUOTES)):
+        tagged = F.replace(tagged, F.lit(quote), F.lit(quote + _STRING_TAG))
     lone_object = F.array(F.from_json(tagged, "map<string,string>"))
     array = F.from_json(tagged, "array<map<string,string>>")
     return F.when(cell.rlike(r"\A\s*\{"), lone_object).otherwise(array)
@@ -38,7 +60,10 @@ def parse_untyped(cell: Column) -> Column:
 
 def field_name(key: Column) -> Column:
     """The name behind a map key of `parse_untyped`."""
-    return F.substr(key, F.lit(len(_STRING_TAG) + 1))
+    name = F.substr(key, F.lit(len(_STRING_TAG) + 1))
+    for quote in _QUOTES:
+        name = F.replace(name, F.lit(quote + _STRING_TAG), F.lit(quote))
+    return name
 
 
 def json_type(value: Column) -> Column:
@@ -52,3 +77,8 @@ def json_type(value: Column) -> Column:
         .when(value.try_cast("int").isNotNull(), "int")
         .otherwise("number")
     )
+
+
+def _by_code(character: str) -> str:
+    """A character as a JSON escape sequence."""
+    return f"{_BACKSLASH}u{ord(character):04x}"

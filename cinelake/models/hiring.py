@@ -119,7 +119,8 @@ def _peers(credits: DataFrame, hires: DataFrame, rosters: DataFrame) -> DataFram
     ties = materialize(ties.unionByName(fallback))
     lengths = rosters.where("position = 1").select("peer", "length")
     own_hires = lengths.select(F.col("peer").try_cast("int"), "length").toDF("director_id", "hired")
-    with_own = HotKeys.find(ties, "director_id").join(lookup(ties, lengths, "peer"), own_hires, "left")
+    with_lengths = lookup(ties, lengths, "peer")
+    with_own = HotKeys.find(ties, "director_id").join(with_lengths, own_hires, "left")
     return with_own.select(
         "director_id",
         "peer",

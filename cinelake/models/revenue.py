@@ -52,7 +52,8 @@ def revenue_forecast(spark: SparkSession, folder: str, cutoff: date = CUTOFF) ->
     )
     past = films.where("target IS NOT NULL")
     model = ridge.fit(past, F.col("terms"), F.col("target"), _FORECAST_PENALTY)
-    fitted = materialize(films.withColumn("fit", ridge.predict(model, F.col("terms"))).drop("terms"))
+    fit = ridge.predict(model, F.col("terms"))
+    fitted = materialize(films.withColumn("fit", fit).drop("terms"))
 
     forecast = F.col("fit") + F.zeroifnull("record")
     bounded = F.when(forecast.isNotNull(), F.least(forecast, F.lit(_LARGEST_LOG)))

@@ -33,7 +33,9 @@ def film_segments(spark: SparkSession, folder: str) -> DataFrame:
     if not n_films:
         return points.select("movie_id", F.lit(0).alias("segment"))
 
-    standard = [(F.col(axis) - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)]
+    standard = [
+        (F.col(axis) - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)
+    ]
     vectors = points.select("movie_id", array_to_vector(F.array(*standard)).alias("features"))
     k_means = KMeans(
         k=SEGMENTS, predictionCol="segment", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=1

@@ -66,7 +66,7 @@ def _close(tally: DataFrame) -> DataFrame:
 
 
 def _optional_company(company: DataFrame, tally: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of the owners who hold enough, but not all, of the items of a group that can grow."""
+    """For each group that can grow, the rows of who holds enough of its items but not all."""
     optional = lookup(tally.where("count < branch.support"), groups.where("can_grow"), "branch")
     rows = HotKeys.counted(tally, "branch", "rank").join(company, optional)
     return rows.selectExpr("members", "item", "rank", "count", "rank > branch.pivot AS is_next")

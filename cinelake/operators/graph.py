@@ -52,12 +52,11 @@ class Bipartite:
 
     def most_votes(self, votes: DataFrame, side: str, weight: Column) -> DataFrame:
         """Per owner or item, the `label` with the most weight, and all weights' `total`."""
-        if not self._hot[side]:
-            # One shuffle then serves both aggregates.
-            votes = votes.repartition(side)
         winner = F.max(F.struct("votes", "label"))["label"]
         return (
-            votes.groupBy(side, "label")
+            self._hot[side]
+            .cluster(votes)
+            .groupBy(side, "label")
             .agg(F.sum(weight).alias("votes"))
             .groupBy(side)
             .agg(winner.alias("label"), F.sum("votes").alias("total"))

@@ -32,6 +32,7 @@ class Loop:
 
     def __init__(self, spark: SparkSession) -> None:
         self._caller = spark
+        self._most_rows = 0
         self.spark = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         for key, value in _OPTIONS.items():
             self.spark.conf.set(key, value)
@@ -39,6 +40,16 @@ class Loop:
     def advance(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Write down the rows that the next steps work on, count them, and size those steps."""
         rows, n_rows = materialize_counted(rows, self.spark)
+        self._most_rows = max(self._most_rows, n_rows)
+        # Without rows the loop is over, and what follows gathers the outcome of all its steps.
+        self._fit(n_rows or self._most_rows)
+        return rows, n_rows
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute the outcome and hand it to the caller's session."""
+        return materialize(rows, self._caller)
+
+    def _fit(self, n_rows: int) -> None:
         cores = self.spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS))
         partitions = max(2, worthwhile, math.ceil(n_rows / _MOST_TASK_ROWS))
@@ -46,8 +57,3 @@ class Loop:
         # Salting costs a shuffle in every step, which only pays from half a partition on.
         hot_key_rows = max(HOT_KEY_ROWS.get(self._caller), n_rows // (2 * partitions))
         self.spark.conf.set(HOT_KEY_ROWS.key, hot_key_rows)
-        return rows, n_rows
-
-    def result(self, rows: DataFrame) -> DataFrame:
-        """Compute the outcome and hand it to the caller's session."""
-        return materialize(rows, self._caller)

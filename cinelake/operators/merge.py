@@ -31,7 +31,7 @@ def upsert(
 
     Target rows whose first key column has a value that the source lacks pass by without a shuffle.
     The others take a left join and the source an anti join: unlike one full outer join, both can
-    be split where a key is hot. The source is read several times and should be cached.
+    be split where a key is hot. The source is read several times and should be written down.
     """
     keys = list(keys)
     concerned, unconcerned = set_aside(target, source.select(keys[0]))

@@ -23,58 +23,61 @@ def describe(
 
     The median of an even number of values is the mean of the middle two. NaN is not a value here.
     """
-    sums = {"n_values": F.col(value).isNotNull().cast("bigint"), **(sums or {})}
-    totals = ["n_rows", *sums]
-    counts = _value_counts(rows, keys, value, sums)
+    sums = {"n_rows": F.lit(1), "n_values": F.col(value).isNotNull().cast("int"), **(sums or {})}
     group = Window.partitionBy("place.group")
     middle_bands = (
-        counts.groupBy("place")
-        .agg(*[F.sum(name).alias(f"band_{name}") for name in totals])
+        rows.groupBy(*keys, _band(value))
+        .agg(*[F.sum(term).alias(f"band_{name}") for name, term in sums.items()])
+        .withColumn("place", _place(keys, F.col("band")))
         .select(
-            "*",
+            "place",
+            "band_n_values",
             _preceding("band_n_values", group.orderBy("place.band")).alias("before"),
-            *[F.sum(f"band_{name}").over(group).alias(name) for name in totals],
+            *[F.sum(f"band_{name}").over(group).alias(name) for name in sums],
         )
         .where(_holds_middle("band_n_values"))
     )
     in_band = Window.partitionBy("place").orderBy("value")
     middle_values = (
-        counts.select("place", "value", F.col("n_rows").alias("copies"))
+        _value_counts(rows, keys, value)
         .join(middle_bands, "place")
         .withColumn("before", F.col("before") + _preceding("copies", in_band))
         .where(_holds_middle("copies"))
     )
     return (
         middle_values.groupBy("place.group")
-        .agg(*[F.max(name).alias(name) for name in totals], F.avg("value").alias("median"))
-        .select("group.*", *totals, "median")
+        .agg(*[F.max(name).alias(name) for name in sums], F.avg("value").alias("median"))
+        .select("group.*", *sums, "median")
     )
 
 
 def average_ranks(rows: DataFrame, value: str) -> DataFrame:
     """Each distinct `value` with its `rank` from 1; copies share the mean of their ranks."""
-    counts = _value_counts(rows, [], value, {})
+    counts = _value_counts(rows, [], value)
     across = Window.partitionBy("place.group").orderBy("place.band")
     bands = (
         counts.groupBy("place")
-        .agg(F.sum("n_rows").alias("band_rows"))
+        .agg(F.sum("copies").alias("band_rows"))
         .select("place", _preceding("band_rows", across).alias("before"))
     )
     in_band = Window.partitionBy("place").orderBy("value")
-    rank = F.col("before") + _preceding("n_rows", in_band) + (F.col("n_rows") + 1) / 2
+    rank = F.col("before") + _preceding("copies", in_band) + (F.col("copies") + 1) / 2
     return counts.join(bands, "place").select(F.col("value").alias(value), rank.alias("rank"))
 
 
-def _value_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, Column]
-) -> DataFrame:
-    """One row per group and value. Group and band form a struct, which joins even with nulls."""
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
-    place = F.struct(F.struct(*keys).alias("group"), band.alias("band"))
-    counts = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("n_rows"), *[F.sum(term).alias(name) for name, term in sums.items()]
-    )
-    return counts.select(place.alias("place"), F.col(value).alias("value"), "n_rows", *sums)
+def _band(value: str) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION).alias("band")
+
+
+def _place(keys: Sequence[str], band: Column) -> Column:
+    """Group and band as one struct, which joins even where it holds nulls."""
+    return F.struct(F.struct(*keys).alias("group"), band).alias("place")
+
+
+def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row (place, value, copies) per group and value."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return counts.select(_place(keys, _band(value)), F.col(value).alias("value"), "copies")
 
 
 def _preceding(count: str, window: WindowSpec) -> Column:

@@ -28,7 +28,7 @@ def in_sequence(
         return _windowed(rows, keys, order, carry)
     rows = materialize(rows)
     ordinary = _windowed(rows.where(~groups.is_hot), keys, order, carry)
-    return ordinary.unionByName(_in_ranges(rows.where(groups.is_hot), keys, order, carry))
+    return ordinary.unionByName(_in_ranges(rows.where(groups.is_hot), groups, order, carry))
 
 
 def _windowed(
@@ -47,10 +47,13 @@ def _windowed(
 
 
 def _in_ranges(
-    rows: DataFrame, keys: list[str], order: Sequence[Column | str], carry: Sequence[str]
+    rows: DataFrame, groups: HotKeys, order: Sequence[Column | str], carry: Sequence[str]
 ) -> DataFrame:
+    keys = list(groups.columns)
+    most_ranges = 4 * SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    n_ranges = min(groups.splits * len(groups.hashes), most_ranges)
     # Spark picks new range boundaries on every evaluation, so the assignment is written down.
-    ranges = rows.repartitionByRange(4 * SHUFFLE_PARTITIONS.get(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(n_ranges, *keys, *order)
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     within = _windowed(ranged, [*keys, "_range"], order, carry)
 

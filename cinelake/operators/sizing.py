@@ -24,7 +24,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out by `columns` before costly work, if their scan would leave cores idle.
+    """Deal rows out, evenly or by `columns`, before costly work whose scan leaves cores idle.
 
     A large input has enough row groups for every core and is not shuffled.
     """

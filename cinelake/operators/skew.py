@@ -83,6 +83,13 @@ class HotKeys:
         """What a scattered side and a replicated side are joined on."""
         return [*self.columns, SALT] if self else list(self.columns)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by the columns if no key is hot, so that later steps share one shuffle.
+
+        With a hot key the rows stay where they are, and aggregates reduce them before shuffling.
+        """
+        return rows if self else rows.repartition(*self.columns)
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of its salts.
 

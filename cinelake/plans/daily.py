@@ -151,9 +151,11 @@ def _marks(lake: Lake, feed: Feed, day: date) -> tuple[str, str]:
 
 
 def _with_retry(task: Callable[[Feed], None], feed: Feed, pause: float) -> None:
+    label = f"{task.__name__} {feed.name}"
     try:
         task(feed)
     except Exception as error:
-        log.warning("%s %s failed, trying again in %s s: %s", task.__name__, feed.name, pause, error)
+        log.warning("%s failed, trying again in %s s: %s", label, pause, error)
         time.sleep(pause)
         task(feed)
+    log.info("%s is done", label)

@@ -21,7 +21,8 @@ class ListTable(NamedTuple):
 
 
 def _by_id() -> ListTable:
-    return ListTable("bronze_movies", "id", "movie_id, id, name", "movie_id, id, name", "id", "-9999")
+    columns = "movie_id, id, name"
+    return ListTable("bronze_movies", "id", columns, columns, "id", "-9999")
 
 
 def _by_code(code: str) -> ListTable:
@@ -175,20 +176,26 @@ def _load(table: str) -> str:
            (SELECT count(*) FROM stored_{table}) + (SELECT count(*) FROM inserted) AS rows_after"""
 
 
+def csv_records(feed: str) -> str:
+    """Every record of a feed's files as a list of `cells`, with its `place`; the header's is 1."""
+    return rf"""
+    SELECT file_id, exported_at, place,
+           [nullif(IF(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell), '')
+            FOR cell IN regexp_extract_all(record || ',', '((?:"[^"]*"|[^",])*),', 1)] AS cells
+    FROM (SELECT file_id, exported_at, unnest(records) AS record,
+                 generate_subscripts(records, 1) AS place
+          FROM (SELECT *, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS records
+                FROM csv_exports WHERE dataset = '{feed}'))"""
+
+
 def _ingest(feed: str) -> str:
     fields = ", ".join(
         f'TRY_CAST(cells[{number}] AS {SOURCE_NUMBERS.get(name, "varchar")}) AS "{name}"'
         for number, name in enumerate(SOURCE_FIELDS[feed], start=1)
     )
-    return rf"""
-    SELECT file_id, exported_at, {fields}
-    FROM (SELECT file_id, exported_at,
-                 [nullif(IF(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell), '')
-                  FOR cell IN regexp_extract_all(record || ',', '((?:"[^"]*"|[^",])*),', 1)] AS cells
-          FROM (SELECT file_id, exported_at,
-                       unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record
-                FROM csv_exports WHERE dataset = '{feed}'))
-    WHERE len(cells) = {len(SOURCE_FIELDS[feed])}"""
+    return f"""
+    SELECT file_id, exported_at, {fields} FROM ({csv_records(feed)})
+    WHERE place > 1 AND len(cells) = {len(SOURCE_FIELDS[feed])}"""
 
 
 def _landed(feed: str) -> str:

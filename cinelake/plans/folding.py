@@ -12,6 +12,7 @@ from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
 from cinelake.plans.normalise import RECENCY
 from cinelake.sources.frames import union_all
+from cinelake.sources.scratch import temporary_scratch
 from cinelake.sources.table import Table
 
 
@@ -44,11 +45,12 @@ def fold_into(
     try:
         # Counting fills the cache, so Spark plans the joins knowing the update's true size.
         if update.count() or mark:
-            table.rewrite(touched.select(keys[0]), folded, mark)
+            with temporary_scratch():
+                table.rewrite(touched.select(keys[0]), folded, mark)
     finally:
         update.unpersist()
 
 
 def keep_newest(table: Table, rows: DataFrame, keys: Sequence[str], mark: Any = None) -> None:
-    """Keep each key's most recent row. Any delivery is more recent than a row stored without one."""
+    """Keep each key's most recent row. Any delivery beats a row that was stored without one."""
     fold_into(table, rows, keys, lambda rivals: keep_greatest(rivals, keys, RECENCY), mark)

@@ -15,6 +15,7 @@ from cinelake.session import side_by_side
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import literal_rows
 from cinelake.sources.lake import Lake
+from cinelake.sources.scratch import materialize_counted, temporary_scratch
 from cinelake.sources.table import Table
 
 
@@ -47,25 +48,22 @@ def merge_table(
 
     done = Observation()
     action = F.col(merge.ACTION)
-    source = merge_source(bronze, spec).persist()
-
-    def merged(stored: DataFrame) -> DataFrame:
-        rows = merge.upsert(stored, source, spec.merge_key, RECENCY if spec.can_conflict else None)
-        return rows.observe(
-            done,
-            F.count_if(action.isin(merge.UNCHANGED, merge.UPDATED)).alias("rows_matched"),
-            F.count_if(action == merge.UPDATED).alias("rows_changed"),
-            F.count_if(action == merge.INSERTED).alias("rows_inserted"),
-        ).drop(merge.ACTION)
-
-    try:
-        # Counting fills the cache, so Spark plans the joins knowing the source's true size.
-        source_rows = source.count()
+    counts = [
+        F.count_if(action.isin(merge.UNCHANGED, merge.UPDATED)).alias("rows_matched"),
+        F.count_if(action == merge.UPDATED).alias("rows_changed"),
+        F.count_if(action == merge.INSERTED).alias("rows_inserted"),
+    ]
+    with temporary_scratch():
+        source, source_rows = materialize_counted(merge_source(bronze, spec))
         if strict:
             merge.require_unambiguous(table.read(), source, spec.merge_key)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            prefer = RECENCY if spec.can_conflict else None
+            rows = merge.upsert(stored, source, spec.merge_key, prefer)
+            return rows.observe(done, *counts).drop(merge.ACTION)
+
         table.rewrite(source.select("movie_id"), merged, mark)
-    finally:
-        source.unpersist()
     return MergeCounts(source_rows, **done.get)
 
 

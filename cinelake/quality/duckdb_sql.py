@@ -4,9 +4,11 @@ from cinelake.plans.duckdb_sql import (
     CREDIT_LISTS,
     INTEGER_FIELDS,
     LISTS,
+    MOVIE_COLUMNS,
     NEWEST_FIRST,
     SOURCE_FIELDS,
     SOURCE_NUMBERS,
+    csv_records,
     element_field,
     elements,
     silver,
@@ -67,7 +69,8 @@ def _profile(feed: str, name: str) -> str:
            count(DISTINCT "{name}") AS n_distinct, max(length(text))::INT AS max_length,
            min(number) FILTER (isfinite(number)) AS min_value,
            max(number) FILTER (isfinite(number)) AS max_value
-    FROM (SELECT "{name}", {text}::VARCHAR AS text, {number}::DOUBLE AS number FROM bronze_{feed})"""
+    FROM (SELECT "{name}", {text}::VARCHAR AS text, {number}::DOUBLE AS number
+          FROM bronze_{feed})"""
 
 
 def _conflicts(table: str) -> str:
@@ -105,12 +108,44 @@ def _integrity(table: str) -> str:
            (SELECT count(movie_id) FROM stored_movies ANTI JOIN stored_{table} USING (movie_id))
                AS n_films_missing,
            (SELECT count(movie_id) FROM (
-               SELECT movie_id FROM stored_{table} GROUP BY movie_id, {spec.key} HAVING count(*) > 1))
+               SELECT movie_id FROM stored_{table}
+               GROUP BY movie_id, {spec.key} HAVING count(*) > 1))
                AS n_repeated_keys,
            {mismatches if table in CREDIT_LISTS else "NULL::BIGINT"} AS n_title_mismatches
     FROM stored_{table} t LEFT JOIN stored_movies m ON t.movie_id = m.movie_id"""
 
 
+def _file_audit(feed: str, film: str) -> str:
+    fields = SOURCE_FIELDS[feed]
+    return f"""
+    SELECT file_id, dataset, f.exported_at,
+           count(*) FILTER (place = 1 AND cells = {fields}) > 0 AS header_matches,
+           count(*) FILTER (place > 1) AS n_records,
+           count(*) FILTER (place > 1 AND len(cells) != {len(fields)}) AS n_rejected,
+           count(*) FILTER (place > 1 AND len(cells) = {len(fields)}
+               AND TRY_CAST(cells[{fields.index(film) + 1}] AS BIGINT) IS NULL) AS n_keyless,
+           nullif(original, file_id) AS copy_of
+    FROM (SELECT *, min(file_id) OVER (PARTITION BY content) AS original
+          FROM csv_exports WHERE dataset = '{feed}') f
+    LEFT JOIN ({csv_records(feed)}) USING (file_id)
+    GROUP BY file_id, dataset, f.exported_at, original"""
+
+
+def _impact(name: str) -> str:
+    old, new = f"kept.{name}", f"delivered.{name}"
+    return f"""
+    SELECT '{name}' AS column_name, count(*) FILTER ({old} IS NOT DISTINCT FROM {new}) AS n_kept,
+           count(*) FILTER ({old} != {new}) AS n_changed,
+           count({new}) FILTER ({old} IS NULL) AS n_filled,
+           count({old}) FILTER ({new} IS NULL) AS n_erased
+    FROM stored_movies kept JOIN delivered USING (movie_id) HAVING count(*) > 0"""
+
+
+EXPORT_FILE_AUDIT = stacked([_file_audit("movies", "id"), _file_audit("credits", "movie_id")])
+MERGE_COLUMN_IMPACT = f"""
+WITH delivered AS ({silver("movies")})
+{stacked(map(_impact, MOVIE_COLUMNS.split(", ")[1:]))}
+"""
 MERGE_CONFLICTS = stacked(
     map(_conflicts, ["genres", "keywords", "production_companies", "cast", "crew"])
 )

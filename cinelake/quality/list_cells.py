@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import json_lists
+from cinelake.operators.sizing import spread
 from cinelake.plans.normalise import movie_id
 from cinelake.schema import FEEDS, LISTS, TableSpec
 from cinelake.sources.catalogue import Catalogue
@@ -64,22 +65,23 @@ def placeholder_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """List the fields and value types in the JSON lists; a null `declared_type` means dropped."""
-    record, field = ["record_no", "landed_on"], ["column_name", "field_name", "json_type"]
+    record, field = ["record_no", "landed_on"], ["column_name", "key", "json_type"]
     keys = F.map_keys("element")
     repeated_keys = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
     later_keys = F.slice("repeated_keys", F.col("pos") + 2, F.array_size("repeated_keys"))
     fields = (
-        _cells(Catalogue(spark, folder), with_causes=False)
+        spread(_cells(Catalogue(spark, folder), with_causes=False), "record_no")
         .withColumn("cell", F.monotonically_increasing_id())
         .withColumn("element", F.explode(json_lists.parse_untyped(F.col("raw_text"))))
         .withColumn("repeated_keys", repeated_keys)
         .select("*", F.posexplode("element"))
         .where(~F.coalesce(F.array_contains(later_keys, F.col("key")), F.lit(False)))
-        .withColumn("field_name", json_lists.field_name(F.col("key")))
         .withColumn("json_type", json_lists.json_type(F.col("value")))
     )
+    # The copies of a record are counted apart, which gives equal rows, and then collapse.
     per_record = fields.groupBy("cell", *record, *field).count().drop("cell").distinct()
-    found = per_record.groupBy(*field).agg(
+    field_name = json_lists.field_name(F.col("key")).alias("field_name")
+    found = per_record.groupBy("column_name", field_name, "json_type").agg(
         F.sum("count").alias("n_elements"),
         F.count("*").alias("n_records"),
         F.min("landed_on").alias("first_landed_on"),

@@ -1,20 +1,20 @@
-"""What a merge would stumble over, and what it leaves behind."""
+"""What a merge would stumble over, what it would change, and what it leaves behind."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.json_lists import parse_list
+from cinelake.functions.json_lists import with_parsed
 from cinelake.operators.dedupe import keep_greatest
 from cinelake.operators.merge import shared_keys
 from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import lookup
-from cinelake.plans.normalise import RECENCY, movie_id, recency, unpack
+from cinelake.plans.normalise import RECENCY, movie_id, recency, silver_rows, unpack
 from cinelake.quality.entries import ENTRY, entry_keys
-from cinelake.schema import FEEDS, LISTS, Feed, TableSpec
+from cinelake.schema import FEEDS, LISTS, MOVIES, MOVIES_FEED, Feed, TableSpec
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
 
@@ -23,26 +23,62 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """List the merge keys that several delivered rows share, and whether a strict merge fails."""
     catalogue = Catalogue(spark, folder)
     bronze = {feed: catalogue.bronze(feed) for feed in FEEDS}
-    specs = [spec for spec in LISTS if spec.can_conflict]
+    tables = {spec: catalogue.table(spec) for spec in LISTS if spec.can_conflict}
     delivered = union_all(
         entry_keys(unpack(bronze[spec.feed], spec).select(*spec.identity).distinct(), spec)
-        for spec in specs
+        for spec in tables
     )
-    conflicts = shared_keys(_stored_entries(catalogue, specs, bronze), delivered, ENTRY)
+    conflicts = shared_keys(_stored_entries(tables, bronze), delivered, ENTRY)
     return conflicts.withColumn("blocks_merge", F.col("target_rows") > 0)
 
 
+def merge_column_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per column of movies the stored values that a merge would keep, change, fill or erase.
+
+    A merge takes delivered nulls too, so a source that starts to send a column unreadably shows up
+    in `n_erased` before it does harm. If no delivered film is stored, there are no rows.
+    """
+    catalogue = Catalogue(spark, folder)
+    bronze = catalogue.bronze(MOVIES_FEED)
+    stored, _ = set_aside(catalogue.table(MOVIES), bronze.select(movie_id(MOVIES_FEED)))
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.equal_null(f"old.{name}", f"new.{name}").alias("is_same"),
+            F.isnull(f"old.{name}").alias("was_null"),
+            F.isnull(f"new.{name}").alias("is_null"),
+        )
+        for name in MOVIES.film_columns
+    ]
+    return (
+        stored.alias("old")
+        .join(silver_rows(bronze, MOVIES).alias("new"), F.expr("old.movie_id = new.movie_id"))
+        .select(F.inline(F.array(*comparisons)))
+        .groupBy("column_name")
+        .agg(
+            F.expr("count_if(is_same) AS n_kept"),
+            F.expr("count_if(NOT (is_same OR was_null OR is_null)) AS n_changed"),
+            F.expr("count_if(was_null AND NOT is_null) AS n_filled"),
+            F.expr("count_if(is_null AND NOT was_null) AS n_erased"),
+        )
+    )
+
+
 def stale_list_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Find stored entries that a film's newest delivery no longer lists; merges never delete them.
 
     A list that is absent or unreadable in that delivery proves nothing and is skipped.
     """
     catalogue = Catalogue(spark, folder)
+    return stale_entries(catalogue, {spec: catalogue.table(spec) for spec in LISTS})
+
+
+def stale_entries(catalogue: Catalogue, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The entries of the given list tables that are stale by the catalogue's deliveries."""
     bronze = {feed: catalogue.bronze(feed) for feed in FEEDS}
-    stored = _stored_entries(catalogue, LISTS, bronze)
     listed = union_all(_newest_lists(rows, feed) for feed, rows in bronze.items())
     return (
-        lookup(stored, listed, "table_name", "movie_id")
+        lookup(_stored_entries(tables, bronze), listed, "table_name", "movie_id")
         .where(~F.array_contains("listed_keys", F.col("entry_key")))
         .groupBy(*ENTRY, "is_placeholder")
         .agg(F.count("*").alias("stored_rows"))
@@ -51,10 +87,10 @@ def stale_list_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_entries(
-    catalogue: Catalogue, specs: Iterable[TableSpec], bronze: Mapping[Feed, DataFrame]
+    tables: Mapping[TableSpec, DataFrame], bronze: Mapping[Feed, DataFrame]
 ) -> DataFrame:
     """The entries in the stored tables, at least those of all delivered films."""
-    stored = union_all(entry_keys(catalogue.table(spec), spec) for spec in specs)
+    stored = union_all(entry_keys(rows, spec) for spec, rows in tables.items())
     films = union_all(rows.select(movie_id(feed)) for feed, rows in bronze.items())
     concerned, _ = set_aside(stored, films)
     return concerned
@@ -69,14 +105,12 @@ def _newest_lists(bronze: DataFrame, feed: Feed) -> DataFrame:
 def _listed_keys(spec: TableSpec) -> Column:
     """The keys that a cell gives, as text; null if it does not read as a list."""
     placeholder = F.lit(str(spec.placeholder))
-    keys = F.transform(
-        parse_list(spec.name, spec.element_columns),
-        lambda element: F.coalesce(element[spec.entry_key].cast("string"), placeholder),
-    )
 
-    def or_placeholder(found: Column) -> Column:
-        return F.when(F.size(found) == 0, F.array(placeholder)).otherwise(found)
+    def key(element: Column) -> Column:
+        return F.coalesce(element[spec.entry_key].cast("string"), placeholder)
+
+    def keys(parsed: Column) -> Column:
+        return F.when(F.size(parsed) == 0, F.array(placeholder)).otherwise(F.transform(parsed, key))
 
-    # The one-element array gives the parsed list a name, so that it is parsed only once.
-    never_empty = F.transform(F.array(keys), or_placeholder)[0]
-    return F.struct(F.lit(spec.name).alias("table_name"), never_empty.alias("listed_keys"))
+    listed_keys = with_parsed(spec.name, spec.element_columns, keys).alias("listed_keys")
+    return F.struct(F.lit(spec.name).alias("table_name"), listed_keys)

@@ -77,7 +77,8 @@ def id_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         key = F.col("id" if kind == "person" else spec.entry_key)
         is_real = key.isNotNull() if kind == "person" else key != spec.placeholder
         named = catalogue.table(spec).where(is_real & F.col("name").isNotNull())
-        return named.select(F.lit(kind).alias("kind"), key.cast("string").alias("entry_key"), "name")
+        entry_key = key.cast("string").alias("entry_key")
+        return named.select(F.lit(kind).alias("kind"), entry_key, "name")
 
     rows = union_all(names(spec, kind) for spec, kind in KINDS.items())
     return (

@@ -34,6 +34,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def matches_anything(self) -> bool:
+        """Whether the path, read as a pattern with wildcards, matches a file or folder."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def size(self) -> int:
         """The size of a file in bytes."""
         return self._file_system.getFileStatus(self._hadoop_path).getLen()
@@ -68,10 +72,6 @@ class Location:
         finally:
             stream.close()
 
-    def make_folder(self) -> None:
-        """Create the folder and its parents, unless they exist."""
-        self._file_system.mkdirs(self._hadoop_path)
-
     def publish_as(self, target: Location) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

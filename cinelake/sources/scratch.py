@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +16,9 @@ from cinelake.sources.location import Location
 
 _RUN_FOLDER = f"cinelake-{uuid.uuid4().hex}"
 
+_made_by_run: list[ScratchFolder] = []
+_made: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders", default=_made_by_run)
+
 
 class ScratchFolder(Location):
     """A new folder of this run's own below the cluster's `spark.checkpoint.dir`."""
@@ -20,21 +26,29 @@ class ScratchFolder(Location):
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         name = f"{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}/{name}")
-        _made.add(self)
+        _made.get().append(self)
 
     def discard(self) -> None:
         """Remove the folder. DataFrames that read from it can no longer be evaluated."""
         self._file_system.delete(self._hadoop_path, True)
-        _made.discard(self)
-
-
-_made: set[ScratchFolder] = set()
 
 
 def discard_scratch() -> None:
     """Remove the scratch folders that this run has made, once its results are saved."""
-    for folder in list(_made):
-        folder.discard()
+    folders = _made.get()
+    while folders:
+        folders.pop().discard()
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this thread made within it."""
+    outer = _made.set([])
+    try:
+        yield
+    finally:
+        discard_scratch()
+        _made.reset(outer)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

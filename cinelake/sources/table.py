@@ -9,10 +9,10 @@ job that stops leaves only files that no version lists. A table has one writer a
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -25,12 +25,14 @@ from cinelake.settings import COMPACTION_BYTES
 from cinelake.sources.frames import no_rows
 from cinelake.sources.location import Location
 
+_DATA = "data/"
+
 
 class MissingTableError(FileNotFoundError):
     """A table was used before it was created."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table.
 
@@ -39,7 +41,7 @@ class Version:
     """
 
     number: int = 0
-    files: dict[str, int] = field(default_factory=dict)
+    files: dict[str, int] = dataclasses.field(default_factory=dict)
     mark: Any = None
     blank: bool = False
 
@@ -65,7 +67,13 @@ class Table:
         names = self._versions.names()
         if not names:
             return Version()
-        return Version(**json.loads((self._versions / names[-1]).read_text()))
+        saved = Version(**json.loads((self._versions / names[-1]).read_text()))
+        root = f"{self.location.uri}/"
+        files = {
+            root + name if name.startswith(_DATA) else name: size
+            for name, size in saved.files.items()
+        }
+        return dataclasses.replace(saved, files=files)
 
     def read(self) -> DataFrame:
         """The current content. Later changes to the table do not affect the DataFrame."""
@@ -117,7 +125,7 @@ class Table:
 
     def superseded_files(self) -> list[str]:
         """The table's own files that the current version does not use, for a retention policy."""
-        return sorted((self.location / "data").file_sizes().keys() - self.version().files.keys())
+        return sorted((self.location / _DATA).file_sizes().keys() - self.version().files.keys())
 
     def _existing_version(self) -> Version:
         version = self.version()
@@ -147,13 +155,16 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         self._expect(rows.dtypes, self._stored_columns)
-        folder = self.location / "data" / uuid.uuid4().hex
+        folder = self.location / _DATA / uuid.uuid4().hex
         rows.write.parquet(folder.path)
         return folder.file_sizes()
 
     def _commit(self, version: Version) -> None:
         draft = self._versions / f"_{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(asdict(version)))
+        # The table's own files are named relative to it, so that it can be copied elsewhere.
+        root = f"{self.location.uri}/"
+        files = {uri.removeprefix(root): size for uri, size in version.files.items()}
+        draft.write_text(json.dumps(vars(version) | {"files": files}))
         draft.publish_as(self._versions / f"{version.number:012d}.json")
 
     def _expect(self, found: list[tuple[str, str]], declared: Columns) -> None:

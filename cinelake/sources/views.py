@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import HotKeys
+from cinelake.operators.skew import HotKeys, lookup
 from cinelake.schema import GENRES, MOVIES, TableSpec
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
+from cinelake.sources.scratch import materialize
 
 DIRECTOR = "Director"
 
@@ -47,15 +48,22 @@ def names(rows: DataFrame, key: str, name: str = "name") -> DataFrame:
 
 
 class Credits:
-    """The rows of cast, crew or both that have a film and a person, and their hot keys."""
+    """The rows of cast, crew or both that have a film and a person, and their hot keys.
 
-    def __init__(self, catalogue: Catalogue, *specs: TableSpec) -> None:
-        self.rows = union_all(
+    With a `name`, only the credits of the people who bear it in at least one of them are kept.
+    """
+
+    def __init__(self, catalogue: Catalogue, *specs: TableSpec, name: str | None = None) -> None:
+        rows = union_all(
             catalogue.table(spec)
             .where("movie_id IS NOT NULL AND id IS NOT NULL")
             .withColumns({"person_id": F.col("id"), "table_name": F.lit(spec.name)})
             for spec in specs
         )
+        if name is not None:
+            people = materialize(rows.where(F.col("name") == name).select("person_id").distinct())
+            rows = lookup(rows, people, "person_id", how="left_semi")
+        self.rows = rows
 
     @cached_property
     def by_film(self) -> HotKeys:
@@ -67,6 +75,17 @@ class Credits:
         """The people with very many credits."""
         return HotKeys.find(self.rows, "person_id")
 
+    @cached_property
+    def film_wise(self) -> DataFrame:
+        """The rows, placed so that an aggregate per film and a join by film share a shuffle."""
+        return self.by_film.cluster(self.rows)
+
+    def with_films(self, films: DataFrame, *figures: Column, how: str = "inner") -> DataFrame:
+        """One row per person and film, with `figures` over its credits and the film's columns."""
+        rows, keys = self.film_wise, ["person_id", "movie_id"]
+        pairs = rows.groupBy(*keys).agg(*figures) if figures else rows.select(*keys).distinct()
+        return self.by_film.join(pairs, films, how)
+
     def links(self) -> DataFrame:
         """The distinct pairs of `person_id` and `movie_id`."""
         return self.rows.select("person_id", "movie_id").distinct()
@@ -76,11 +95,6 @@ class Credits:
         directing = self.rows.where(F.col("job") == DIRECTOR)
         return directing.select(F.col("id").alias("director_id"), "movie_id").distinct()
 
-    def keep_people_named(self, name: str) -> None:
-        """Keep all credits of whoever is stored under this name in at least one of them."""
-        people = self.rows.where(F.col("name") == name).select("person_id").distinct()
-        self.rows = self.by_person.join(self.rows, people, "left_semi")
-
 
 def _real_entries(catalogue: Catalogue, spec: TableSpec) -> DataFrame:
     rows = catalogue.table(spec).select("movie_id", F.col(spec.entry_key).alias("key"))

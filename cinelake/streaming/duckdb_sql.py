@@ -70,6 +70,7 @@ films AS (
     SELECT movie_id, IF(isfinite(revenue) AND revenue > 0, revenue, NULL) AS earned
     FROM ({SILVER_MOVIES})
 )
-SELECT id AS genre_id, count(*) AS n_films, count(earned) AS n_reported, sum(earned) AS total_revenue
+SELECT id AS genre_id, count(*) AS n_films, count(earned) AS n_reported,
+       sum(earned) AS total_revenue
 FROM genres JOIN films USING (movie_id) GROUP BY ALL
 """

@@ -32,7 +32,8 @@ STORED = {
     "vote_average": [None, NAN, 0.0, 6.1, 6.1, 7.7, 9.3],
     "vote_count": [None, 0, 1, 50, 50, 2**31 - 1],
 }
-AMOUNTS = [None, "", " ", "n/a", "0", "1000000", " 1e6 ", "-3", "1,200", "$9", "NaN", "Infinity", "7d"]
+AMOUNTS = [None, "", " ", "n/a", "0", "1000000", " 1e6 ", "-3", "1,200", "$9"]
+AMOUNTS += ["NaN", "Infinity", "7d"]
 DELIVERED = {
     **TEXTS,
     "budget": AMOUNTS,
@@ -52,10 +53,12 @@ ENTRIES = {
     "cast_id": [None, 1, 2],
     "gender": [None, 0, 1, 2, 3],
     "department": [None, "Camera", "camera"],
-    "job": [None, "Director", "Director", "director", "Art Director", "Mixer", "Runner", "Émailleur"],
+    "job": [None, "Director", "Director", "director", "Art Director"]
+    + ["Mixer", "Runner", "Émailleur"],
 }
 PEOPLE = [None, -9999, 2**31 - 1, 1, 1, 1, 1, *range(2, 30)]
-BROKEN_LISTS = [None, "", " ", "null", " null ", "[]", "n/a", "7", "[1]", '[{"id": 1, "na', "[null]"]
+BROKEN_LISTS = [None, "", " ", "null", " null ", "[]", "n/a", "7"]
+BROKEN_LISTS += ["[1]", '[{"id": 1, "na', "[null]"]
 
 
 def write_hostile_extract(folder: Path, seed: int) -> str:
@@ -87,7 +90,8 @@ def _with_repeats(chance: random.Random, rows: list[dict]) -> list[dict]:
 
 def _stored_movies(chance: random.Random) -> list[dict]:
     return [
-        {name: chance.choice(STORED.get(name, NAMES)) for name in MOVIES.columns} | {"movie_id": film}
+        {name: chance.choice(STORED.get(name, NAMES)) for name in MOVIES.columns}
+        | {"movie_id": film}
         for film in [None, *map(str, range(4, 50))]
     ]
 
@@ -96,7 +100,8 @@ def _stored_list(chance: random.Random, spec) -> list[dict]:
     pools = {**ENTRIES, **TEXTS, "id": PEOPLE if "credit_id" in spec.columns else ENTRIES["id"]}
     rows = []
     for _ in range(350 if "id" in spec.columns and spec.name != "genres" else 110):
-        row, film = {name: chance.choice(pools.get(name, NAMES)) for name in spec.columns}, _film(chance)
+        row = {name: chance.choice(pools.get(name, NAMES)) for name in spec.columns}
+        film = _film(chance)
         row["movie_id"] = film and str(film)
         if chance.random() < 0.1:
             row[spec.entry_key] = spec.placeholder
@@ -136,7 +141,8 @@ def _bronze(chance: random.Random, feed) -> list[dict]:
             record = chance.choice(rows)
         else:
             record = _record(chance, feed) | {"exported_at": exported_at}
-        rows.append(record | {"record_no": record_no, "landed_on": date(2025, 3, chance.randint(2, 4))})
+        landed_on = date(2025, 3, chance.randint(2, 4))
+        rows.append(record | {"record_no": record_no, "landed_on": landed_on})
     return _with_repeats(chance, rows)
 
 

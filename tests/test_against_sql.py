@@ -14,14 +14,16 @@ from cinelake.analytics import (
     sql,
 )
 from cinelake.analytics import duckdb_sql as analytics_sql
-from cinelake.network import lookalikes, partners
 from cinelake.network import duckdb_sql as network_sql
+from cinelake.network import lookalikes, partners
 from cinelake.plans import daily, incremental, landing, loading, rebuilding, upserts
 from cinelake.plans import duckdb_sql as plans_sql
-from cinelake.quality import deliveries, list_cells, merge_effects, stored
+from cinelake.quality import deliveries, exports, list_cells, merge_effects, stored
 from cinelake.quality import duckdb_sql as quality_sql
-from cinelake.streaming import monitors, relay, silver
+from cinelake.repairs import duckdb_sql as repairs_sql
+from cinelake.repairs import pruning
 from cinelake.streaming import duckdb_sql as streaming_sql
+from cinelake.streaming import monitors, relay, silver
 from tests.support import assert_matches_sql, configured
 
 STATEMENTS = {
@@ -55,6 +57,7 @@ STATEMENTS = {
     silver.stream_upsert_movies: streaming_sql.STREAM_UPSERT_MOVIES,
     silver.stream_upsert_movie_lists: streaming_sql.STREAM_UPSERT_MOVIE_LISTS,
     silver.stream_upsert_credits: streaming_sql.STREAM_UPSERT_CREDITS,
+    exports.export_file_audit: quality_sql.EXPORT_FILE_AUDIT,
     deliveries.conversion_failures: quality_sql.CONVERSION_FAILURES,
     deliveries.bronze_column_profile: quality_sql.BRONZE_COLUMN_PROFILE,
     deliveries.delivery_audit: quality_sql.DELIVERY_AUDIT,
@@ -63,10 +66,13 @@ STATEMENTS = {
     list_cells.json_field_drift: quality_sql.JSON_FIELD_DRIFT,
     list_cells.placeholder_causes: quality_sql.PLACEHOLDER_CAUSES,
     merge_effects.merge_conflicts: quality_sql.MERGE_CONFLICTS,
+    merge_effects.merge_column_impact: quality_sql.MERGE_COLUMN_IMPACT,
     merge_effects.stale_list_rows: quality_sql.STALE_LIST_ROWS,
     stored.silver_integrity_check: quality_sql.SILVER_INTEGRITY_CHECK,
     stored.id_name_variants: quality_sql.ID_NAME_VARIANTS,
     stored.duplicate_film_entries: quality_sql.DUPLICATE_FILM_ENTRIES,
+    pruning.prune_stale_rows: repairs_sql.PRUNE_STALE_ROWS,
+    careers.cast_track_record: analytics_sql.CAST_TRACK_RECORD,
     careers.top_movie_per_actor: analytics_sql.TOP_MOVIE_PER_ACTOR,
     careers.crew_career: analytics_sql.CREW_CAREER,
     careers.person_career_summary: analytics_sql.PERSON_CAREER_SUMMARY,

@@ -17,7 +17,8 @@ def test_revenue_quantiles(spark, folder):
     exact = rows_of(run_duckdb(folder, duckdb_sql.SORTED_REVENUES_PER_GENRE_DECADE))
     groups = {(genre, decade): revenues for genre, decade, revenues in exact}
     found = rows_of(estimates.approx_revenue_quantiles(spark, folder))
-    assert [row[:3] for row in found] == rows_of((*g, p) for g in groups for p in estimates.PERCENTS)
+    wanted = rows_of((*group, percent) for group in groups for percent in estimates.PERCENTS)
+    assert [row[:3] for row in found] == wanted
     for genre, decade, percent, n_films, revenue in found:
         revenues = groups[genre, decade]
         places = [place for place, value in enumerate(revenues, start=1) if value == revenue]

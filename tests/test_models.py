@@ -43,7 +43,8 @@ def test_the_regression_is_the_exact_ridge_solution(spark, folder):
         for film in films
     ]
     counts = Counter(term for row in rows for term, value in row.items() if value)
-    x = np.array([[row.get(term, 0) for term in counts] for row in rows]).reshape(len(rows), len(counts))
+    x = np.array([[row.get(term, 0) for term in counts] for row in rows])
+    x = x.reshape(len(rows), len(counts))
     penalty = np.diag([float(term != "intercept") for term in counts])
     solution = np.linalg.solve(x.T @ x + penalty, x.T @ np.log([f["revenue"] for f in films]))
     expected = zip(counts, solution.tolist(), counts.values())
@@ -72,7 +73,8 @@ def test_every_unlabelled_film_gets_a_known_genre(spark, folder):
     films, suggestions = films_in(folder), rows_of(genre_suggestions(spark, folder))
     unlabelled = [f["movie_id"] for f in films if not (is_past(f) and f["genres"])]
     assert sorted(film for film, _ in suggestions) == sorted(unlabelled)
-    assert {genre for _, genre in suggestions} <= {g for f in films if is_past(f) for g in f["genres"]}
+    learnt = {genre for film in films if is_past(film) for genre in film["genres"]}
+    assert {genre for _, genre in suggestions} <= learnt
 
 
 def test_most_suggested_genres_are_right(spark, sample):
@@ -101,12 +103,14 @@ def test_without_a_past_there_is_no_prediction(spark, hostile, job):
 
 
 def segmented_films(folder):
-    return [f for f in films_in(folder) if known(f, "budget", "revenue", "vote_count", "vote_average")]
+    axes = ["budget", "revenue", "vote_count", "vote_average"]
+    return [film for film in films_in(folder) if known(film, *axes)]
 
 
 def test_every_complete_film_gets_a_segment(spark, folder):
     segments = rows_of(film_segments(spark, folder))
-    assert sorted(film for film, _ in segments) == sorted(f["movie_id"] for f in segmented_films(folder))
+    complete = [film["movie_id"] for film in segmented_films(folder)]
+    assert sorted(film for film, _ in segments) == sorted(complete)
     assert {segment for _, segment in segments} <= set(range(8))
 
 
@@ -163,7 +167,7 @@ def test_directors_of_an_anthology_are_offered_only_outsiders(spark, tmp_path):
         for job, people in zip(["Director", "Runner"], crew)
         for person in people
     ]
-    films = [{"movie_id": str(film), "release_date": date(2000, 1, 1)} for film in range(len(crews))]
+    films = [{"movie_id": str(n), "release_date": date(2000, 1, 1)} for n in range(len(crews))]
     checked_recommendations(spark, write_extract(tmp_path, stored_crew=rows, stored_movies=films))
 
 
@@ -173,7 +177,7 @@ def test_recommendations_beat_popularity(spark, sample):
     popular = sorted(employers, key=lambda person: (-employers[person], person))
     hits = baseline = 0
     for director, offered in checked_recommendations(spark, sample).items():
-        usual = [person for person in popular if person != director and person not in hires[director]]
+        usual = [person for person in popular if person not in hires[director] | {director}]
         baseline += len(later[director] & set(usual[:10]))
         hits += len(later[director] & set(offered))
     assert hits > 3 * baseline

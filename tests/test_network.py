@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from cinelake.network import partners, reach
 from tests.support import assert_same_rows, run_duckdb, write_extract
 from tests.test_operators import closed_by_brute_force
@@ -40,6 +42,21 @@ def credit_rows(crews):
     ]
 
 
+@pytest.fixture(params=["sample", "hostile", "empty", "lopsided"])
+def folder(request, tmp_path):
+    """The usual catalogues, and one in which a person and a film each hold a third of the credits.
+
+    Two of its film ids differ only by a leading zero.
+    """
+    if request.param in ("hostile", "lopsided"):
+        request.getfixturevalue("as_if_large")
+    if request.param != "lopsided":
+        return request.getfixturevalue(request.param)
+    rows = credit_rows([range(100, 160), *[[1, 130 + n] if n < 40 else [1] for n in range(60)]])
+    rows += [row | {"movie_id": "0" + row["movie_id"]} for row in credit_rows([[7, 8], [8, 9]])]
+    return write_extract(tmp_path, stored_cast=rows, stored_crew=rows)
+
+
 def test_components(spark, folder):
     films, people = credits(folder, "cast", "crew")
     expected = {}
@@ -75,7 +92,8 @@ def test_influence(spark, folder):
     films, people = credits(folder, "cast", "crew")
     scores = {person: 1 / len(films) for person in films}
     for _ in range(20):
-        shares = {f: sum(scores[p] / len(films[p]) for p in ps) / len(ps) for f, ps in people.items()}
+        gifts = {person: scores[person] / len(films[person]) for person in films}
+        shares = {film: sum(map(gifts.get, team)) / len(team) for film, team in people.items()}
         scores = {p: 0.15 / len(films) + 0.85 * sum(map(shares.get, films[p])) for p in films}
     expected = [(person, len(films[person]), score) for person, score in scores.items()]
     assert_same_rows(reach.person_influence_rank(spark, folder), expected)

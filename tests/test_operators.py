@@ -145,7 +145,11 @@ def closed_by_brute_force(sets, min_support, min_members):
     for group in map(frozenset, holders.values()):
         closed |= {group, *(group & other for other in closed)}
     supports = {group: sum(group <= owners for owners in holders.values()) for group in closed}
-    return [(sorted(g), n) for g, n in supports.items() if n >= min_support and len(g) >= min_members]
+    return [
+        (sorted(group), support)
+        for group, support in supports.items()
+        if support >= min_support and len(group) >= min_members
+    ]
 
 
 @pytest.mark.parametrize("min_support, min_members", [(3, 3), (2, 2)])

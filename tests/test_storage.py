@@ -1,5 +1,6 @@
 """Tables and batch folders change all at once or not at all."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from cinelake.schema import SchemaError
 from cinelake.settings import COMPACTION_BYTES
 from cinelake.sources.batch_folder import BatchFolder
 from cinelake.sources.location import Location
-from cinelake.sources.scratch import discard_scratch, materialize
+from cinelake.sources.scratch import discard_scratch, materialize, temporary_scratch
 from cinelake.sources.table import MissingTableError, Table
 from tests.support import configured, rows_of
 
@@ -51,6 +52,13 @@ def test_a_reader_keeps_its_version(table):
     assert table.superseded_files() == files
 
 
+def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
+    shutil.copytree(table.location.path, tmp_path / "copy")
+    copied = Table(Location(spark, tmp_path / "copy"), NUMBERS).read()
+    assert copied.count() == 40
+    assert all("/copy/" in uri for uri in copied.inputFiles())
+
+
 def test_a_rewrite_touches_only_the_files_that_hold_its_keys(spark, table):
     before = table.version().files
     with configured(spark, {COMPACTION_BYTES.key: 0}):
@@ -91,3 +99,11 @@ def test_scratch_lives_in_the_shared_folder_and_spares_its_neighbours(spark):
     assert written.is_relative_to(shared) and written.exists()
     discard_scratch()
     assert not written.exists() and (shared / "someone-elses").exists()
+
+
+def test_a_temporary_block_removes_only_what_it_made(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_scratch():
+        (inside,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
+    assert not Path(inside.removeprefix("file://")).exists()
+    assert earlier.count() == 3

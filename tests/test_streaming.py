@@ -1,5 +1,8 @@
 """A stream's result does not depend on batches, arrival order, replays or restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +13,7 @@ from cinelake.sources.lake import Lake
 from cinelake.streaming import duckdb_sql, monitors, relay, silver
 from cinelake.streaming.arrivals import Pace
 from tests.hostile import hostile_tables
-from tests.support import assert_matches_sql, assert_same_rows, files_below, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, files_below, landed, write_rows
 
 # Each job with the last thing it writes in a batch.
 JOBS = {
@@ -83,3 +86,21 @@ def test_a_stream_follows_the_batches_that_landing_publishes(spark, hostile, tmp
         land_exports(lake, waiting, CREDITS_FEED)
         passed_on = relay.stream_drop_redeliveries(spark, tmp_path, tmp_path)
         assert_same_rows(passed_on, lake.bronze(CREDITS_FEED).read().drop("file_id"))
+
+
+def test_a_standing_stream_takes_files_that_come_later(spark, tmp_path):
+    job, pace = relay.stream_drop_redeliveries, Pace(every="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, tmp_path, tmp_path, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2):
+                draft = tmp_path / "bronze" / "credits" / "_draft"
+                write_rows(draft, [landed(number), landed(number + 1)], CREDITS_FEED.columns)
+                draft.rename(draft.with_name(f"{number}.parquet"))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result().select("record_no"), [(1,), (2,), (3,)])

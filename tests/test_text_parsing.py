@@ -1,5 +1,6 @@
 """Typing, JSON lists and CSV text. The corrupted values are made up for the tests."""
 
+import json
 import random
 from datetime import date
 
@@ -41,6 +42,7 @@ CONVERSIONS = {
         **dict.fromkeys(["2009-02-29", "0000-00-00", "07/03/2009", "+2009-03-07", "20090307"]),
         **dict.fromkeys(["2009-03-07x", "2009-03-071", "2009-03 x", "2009T"]),
     },
+    ("string", "bigint"): {" 12 ": 12, "12.0": 12, "12.5": None, str(2**63): None},
     ("bigint", "int"): {7: 7, 2**31: None},
     ("double", "int"): {162.9: 162, 3e9: None, float("nan"): None},
 }
@@ -88,6 +90,17 @@ def test_field_types_survive_odd_quoting_and_repeated_fields(spark, tmp_path):
     )
 
 
+def test_field_names_keep_their_quotes_spaces_and_backslashes(spark, tmp_path):
+    quote_code = "\\" + "u0022"
+    names = [" a", 'b" c', "d' ", "e\\", f"f{quote_code} "]
+    cell = json.dumps(dict.fromkeys(names, "7")).replace("{", f'{{"g{quote_code} h": 7, ')
+    folder = write_extract(tmp_path, bronze_movies=[landed(1, genres=cell)])
+    assert_same_rows(
+        json_field_drift(spark, folder).select("field_name", "json_type"),
+        [('g" h', "int"), *[(name, "string") for name in names]],
+    )
+
+
 def csv_records(spark, folder, contents):
     files = [export(number, "credits", content) for number, content in enumerate(contents)]
     exports = Catalogue(spark, write_extract(folder, csv_exports=files)).exports()
@@ -96,7 +109,8 @@ def csv_records(spark, folder, contents):
 
 def test_csv_cells_come_back_character_for_character(spark, tmp_path):
     chance = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "\0", "é", "😀", "a", "null"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "\0"]
+    pieces += ["é", "😀", "a", "null"]
     files = [
         [
             [film, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3))]
@@ -115,9 +129,11 @@ def test_csv_cells_come_back_character_for_character(spark, tmp_path):
 
 
 def test_csv_blank_lines_stray_quotes_and_wrong_field_counts(spark, tmp_path):
-    content = '\na,b,c,d\r\n\r\n\n1,5" tall,,""\n#2,short\n3,a,b,c,\n4,a￿b,c,d\n,,,\npending,a,b,c'
+    content = '\na,b,c,d\r\n\r\n\n1,5" tall,,""\n#2,short\n3,a,b,c,\n'
+    content += "4,a\uffffb,c,d\n,,,\npending,a,b,c"
+    records = csv_records(spark, tmp_path, [content, "", "a,b,c,d"])
     assert_same_rows(
-        csv_records(spark, tmp_path, [content, "", "a,b,c,d"]).select("movie_id", "title", "raw_text"),
+        records.select("movie_id", "title", "raw_text"),
         [
             (1, '5" tall', None),
             (None, "short", "#2,short"),
