@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import graph
+from cinelake.operators import contraction, graph
 from cinelake.operators.skew import lookup
 from cinelake.schema import CAST, CREW
 from cinelake.sources import views
@@ -13,7 +13,6 @@ from cinelake.sources.catalogue import Catalogue
 
 RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85
-COMMUNITY_ITERATIONS = 4
 
 
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +21,7 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     A world is named after its smallest person id.
     """
     links = views.Credits(Catalogue(spark, folder), CAST, CREW).links()
-    people = graph.connected_components(links)
+    people = contraction.connected_components(links)
     return people.toDF("person_id", "component_id", "n_people", "n_films")
 
 
@@ -50,7 +49,7 @@ def crew_communities(spark: SparkSession, folder: str) -> DataFrame:
     """
     crew = views.Credits(Catalogue(spark, folder), CREW)
     links = crew.links()
-    people = graph.label_communities(links, COMMUNITY_ITERATIONS).toDF("person_id", "community")
+    people = contraction.communities(links).toDF("person_id", "community")
     colleagues = links.groupBy("movie_id").agg((F.count("*") - 1).alias("colleagues"))
     presence = crew.by_person.join(links, people).groupBy("movie_id", "community").count()
     present = F.col("count")

@@ -38,6 +38,7 @@ def closed_groups(holdings: DataFrame, min_support: int, min_members: int) -> Da
         found.append(groups.select("members", "branch.support"))
         still_open, remaining = loop.advance(_optional_company(company, tally, groups))
         if not remaining:
+            loop.finish()
             return loop.result(union_all(found).where(F.size("members") >= min_members))
         company = _extend(still_open)
 

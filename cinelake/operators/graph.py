@@ -6,18 +6,26 @@ and back, so an item with n owners costs n links, not n squared pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.loop import Loop
-from cinelake.operators.skew import SALT, HotKeys, lookup
+from cinelake.operators.skew import SALT, HotKeys
 from cinelake.settings import SHUFFLE_PARTITIONS
 from cinelake.sources.frames import union_all
 from cinelake.sources.scratch import materialize, materialize_counted
 
 _ITERATIONS_PER_WRITE = 5
-# A hub has more than this many items and more than this share of all items.
-_HUB_DEGREE, _HUB_SHARE = 100, 0.05
+
+
+def compact_links(loop: Loop, links: DataFrame) -> tuple[DataFrame, int]:
+    """Start a loop on the links. If all items spell numbers, they are joined as numbers."""
+    links, n_links = loop.advance(links.toDF("owner", "item"))
+    number = F.col("item").try_cast("bigint")
+    is_exact = number.cast("string").eqNullSafe(F.col("item").cast("string"))
+    if links.agg(F.bool_and(is_exact)).first()[0]:
+        links = links.withColumn("item", number)
+    return links, n_links
 
 
 class Bipartite:
@@ -25,7 +33,7 @@ class Bipartite:
 
     def __init__(self, links: DataFrame) -> None:
         self.loop = Loop(links.sparkSession)
-        self.links = _enter(self.loop, links)
+        self.links, _ = compact_links(self.loop, links)
         self._hot = {side: HotKeys.find(self.links, side) for side in self.links.columns}
 
     def __enter__(self) -> Bipartite:
@@ -50,18 +58,6 @@ class Bipartite:
         copies = hot.replicate(values).hint("shuffle_hash")
         return self._cached[side].join(copies, hot.join_columns).drop(SALT)
 
-    def most_votes(self, votes: DataFrame, side: str, weight: Column) -> DataFrame:
-        """Per owner or item, the `label` with the most weight, and all weights' `total`."""
-        winner = F.max(F.struct("votes", "label"))["label"]
-        return (
-            self._hot[side]
-            .cluster(votes)
-            .groupBy(side, "label")
-            .agg(F.sum(weight).alias("votes"))
-            .groupBy(side)
-            .agg(winner.alias("label"), F.sum("votes").alias("total"))
-        )
-
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `owner` with its `degree` and `score`, the scores summing to 1.
@@ -107,89 +103,3 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
             frontier = reached.join(union_all(levels[-2:]).hint("shuffle_hash"), "owner", "anti")
         everyone = union_all([*levels, graph.degrees().select("owner")])
         return graph.loop.result(everyone.groupBy("owner").agg(*nearest))
-
-
-def label_communities(links: DataFrame, iterations: int) -> DataFrame:
-    """Each `owner` with a `community`, by label propagation (Raghavan, Albert and Kumara, 2007).
-
-    An item takes the label that most of its owners have, and an owner that of most of its items.
-    Owners with more items have a little more say and win ties. An owner of a large share of all
-    items has none, or its label would flood the graph.
-    """
-    with Bipartite(links) as graph:
-        n_items = graph.links.agg(F.approx_count_distinct("item")).first()[0]
-        degree = F.col("degree")
-        is_hub = degree > max(_HUB_DEGREE, _HUB_SHARE * n_items)
-        # Whole numbers add up exactly, so a tie does not depend on the order of the rows.
-        say = F.when(is_hub, 0).otherwise(1000 - F.floor(990 / degree))
-        labels = graph.degrees().withColumn("label", F.struct(say.alias("say"), "owner"))
-        for _ in range(iterations):
-            items = graph.most_votes(graph.send(labels, "owner"), "item", say).drop("total")
-            owners = graph.most_votes(graph.send(items, "item"), "owner", F.lit(1))
-            labels = owners.withColumnRenamed("total", "degree")
-        return graph.loop.result(labels.select("owner", F.col("label.owner").alias("community")))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `owner` with its component's smallest owner as `component`, `n_owners` and `n_items`."""
-    loop = Loop(links.sparkSession)
-    links = _enter(loop, links)
-    # An owner ties each of its items to one of them, its anchor. That leaves a graph of items.
-    anchors = links.groupBy("owner").agg(_lowest_hash("item", seed=0).alias("node"))
-    edges = lookup(links, anchors, "owner").selectExpr("item AS u", "node AS v")
-    nodes = union_all([anchors, links.selectExpr("item AS node").distinct()])
-    rooted = lookup(nodes, _roots(loop, edges), "node", how="left")
-    # An item's row has no owner.
-    members = loop.result(rooted.select("owner", F.coalesce("parent", "node").alias("root")))
-    components = members.groupBy("root").agg(
-        F.min("owner").alias("component"),
-        F.count("owner").alias("n_owners"),
-        F.count_if(F.col("owner").isNull()).alias("n_items"),
-    )
-    return lookup(members.where("owner IS NOT NULL"), components, "root").drop("root")
-
-
-def _enter(loop: Loop, links: DataFrame) -> DataFrame:
-    """The links in the loop's session. If all items spell numbers, they are joined as numbers."""
-    links, _ = loop.advance(links.toDF("owner", "item"))
-    number = F.col("item").try_cast("bigint")
-    is_exact = number.cast("string").eqNullSafe(F.col("item").cast("string"))
-    (all_numbers,) = links.agg(F.bool_and(is_exact)).first()
-    return links.withColumn("item", number) if all_numbers else links
-
-
-def _roots(loop: Loop, edges: DataFrame) -> DataFrame:
-    """Each `node` that has a neighbour, with a `parent` that stands for its whole component.
-
-    Every node repeatedly joins the neighbour with the smallest hash, which shrinks the graph by a
-    constant factor whatever its shape (Bögeholz, Brand and Todor, 2020). The number of steps is
-    therefore logarithmic even for one long chain.
-    """
-    steps = []
-    edges, remaining = loop.advance(_simplified(edges))
-    while remaining or not steps:
-        options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
-        choice = _lowest_hash("option", seed=len(steps)).alias("parent")
-        steps.append(options.groupBy("node").agg(choice))
-        edges, remaining = loop.advance(_simplified(_contracted(edges, steps[-1])))
-
-    roots = steps.pop()
-    for earlier in reversed(steps):
-        followed = lookup(earlier, roots.toDF("parent", "root"), "parent", how="left")
-        roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
-    return roots
-
-
-def _lowest_hash(name: str, seed: int) -> Column:
-    return F.min_by(name, F.xxhash64(F.lit(seed), name))
-
-
-def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    renamed = edges
-    for end in edges.columns:
-        renamed = HotKeys.find(edges, end).join(renamed, parents.toDF(end, f"new_{end}"))
-    return renamed.selectExpr("new_u AS u", "new_v AS v")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("u != v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v").distinct()

@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.session import copy_session
 from cinelake.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from cinelake.sources.scratch import materialize, materialize_counted
 
@@ -33,18 +34,19 @@ class Loop:
     def __init__(self, spark: SparkSession) -> None:
         self._caller = spark
         self._most_rows = 0
-        self.spark = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-        for key, value in _OPTIONS.items():
-            self.spark.conf.set(key, value)
+        self.spark = copy_session(spark, _OPTIONS)
 
     def advance(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Write down the rows that the next steps work on, count them, and size those steps."""
         rows, n_rows = materialize_counted(rows, self.spark)
         self._most_rows = max(self._most_rows, n_rows)
-        # Without rows the loop is over, and what follows gathers the outcome of all its steps.
-        self._fit(n_rows or self._most_rows)
+        self._fit(n_rows)
         return rows, n_rows
 
+    def finish(self) -> None:
+        """Size what follows for the largest step again, as it gathers the outcome of all steps."""
+        self._fit(self._most_rows)
+
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute the outcome and hand it to the caller's session."""
         return materialize(rows, self._caller)

@@ -28,6 +28,17 @@ def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cinelake").config(map=settings).getOrCreate()
 
 
+def copy_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` with some other options, so that a job need not change the caller's.
+
+    Unlike `newSession`, it keeps what the caller has set at run time, such as storage credentials.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in options.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.sources.location import Location
@@ -62,11 +62,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def materialize_counted(
-    rows: DataFrame, reader: SparkSession | None = None
+    rows: DataFrame, reader: SparkSession | None = None, where: Column | bool = True
 ) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows while they are written."""
+    """Like `materialize`, and count the rows, or those `where` says, while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), reader)
+    stored = materialize(rows.observe(written, F.count_if(F.lit(where)).alias("rows")), reader)
     return stored, written.get["rows"]
 
 

@@ -16,6 +16,8 @@ from cinelake.operators.dedupe import keep_greatest
 from cinelake.plans.folding import fold_into, keep_newest
 from cinelake.plans.normalise import RECENCY_COLUMN, movie_id, recency
 from cinelake.schema import FEEDS, GENRES, MISSING_ID, MOVIES_FEED
+from cinelake.session import copy_session
+from cinelake.settings import SHUFFLE_PARTITIONS
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
 from cinelake.sources.lake import Lake
@@ -44,6 +46,8 @@ GENRE_TOTALS = {
     "total_revenue": "double",
 }
 
+# Tasks count their own rows first, so the hourly state is tiny however large the feeds are.
+_WINDOW_STATE_PARTITIONS = 4
 _FIRST_ROWS = {
     f"first_{feed.name}": "struct<exported_at:timestamp_ntz,record_no:bigint,title:string>"
     for feed in FEEDS
@@ -58,7 +62,8 @@ def stream_export_windows(
 
     There is no watermark, as a row counts however late it is. The state grows by 48 rows a day.
     """
-    catalogue, lake = Catalogue(spark, folder), Lake(spark, output)
+    small_state = copy_session(spark, {SHUFFLE_PARTITIONS.key: str(_WINDOW_STATE_PARTITIONS)})
+    catalogue, lake = Catalogue(small_state, folder), Lake(spark, output)
     table = lake.derived("export_windows", EXPORT_WINDOWS)
     keys = ["feed", "window_start"]
     rows = union_all(

@@ -125,7 +125,7 @@ def test_communities_have_a_high_modularity(spark, sample):
         inside += sum(n * (n - 1) for n in present.values()) / (len(crew) - 1)
         volume.update(present)
     by_chance = sum((n / volume.total()) ** 2 for n in volume.values())
-    assert inside / volume.total() - by_chance > 0.65
+    assert inside / volume.total() - by_chance > 0.75
 
 
 def test_someone_on_every_film_does_not_merge_the_studios(spark, tmp_path):

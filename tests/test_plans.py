@@ -79,6 +79,8 @@ def test_a_loop_fits_its_partitions_and_leaves_the_callers_settings(spark, monke
     for n_rows in (500, 30, 0):
         loop.advance(spark.range(n_rows))
         partitions.append(SHUFFLE_PARTITIONS.get(loop.spark))
-    assert partitions == [50, 3, 50]
+    assert partitions == [50, 3, 2]
+    loop.finish()
+    assert SHUFFLE_PARTITIONS.get(loop.spark) == 50
     assert loop.result(loop.spark.range(1)).sparkSession is spark
     assert spark.conf.getAll == settings
