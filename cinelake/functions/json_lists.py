@@ -13,6 +13,7 @@ from cinelake.schema import Columns, ddl
 _STRING_TAG = " "
 _QUOTES = ('"', "'")
 _BACKSLASH = "\\"
+_QUOTE_CODE_START = f"{_BACKSLASH}u002"
 
 # The start of an array, as far as it consists of whole objects, which may hold objects themselves.
 _FLAT_TEXT = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
@@ -49,10 +50,8 @@ def parse_untyped(cell: Column) -> Column:
     Read as text, the number 7 and the string "7" would look alike, so every string literal gets a
     leading tag first. A field that an object repeats is in its map twice.
     """
-    # Once escaped backslashes are spelt by their code, no plain text looks like a quote's code.
-    tagged = F.replace(cell, F.lit(2 * _BACKSLASH), F.lit(_by_code(_BACKSLASH)))
-    for quote in (*_QUOTES, *map(_by_code, _QUOTES)):
-        tagged = F.replace(tagged, F.lit(quote), F.lit(quote + _STRING_TAG))
+    has_other_quotes = cell.contains("'") | cell.contains(_QUOTE_CODE_START)
+    tagged = F.when(has_other_quotes, _tag_all_quotes(cell)).otherwise(_tag(cell, '"'))
     lone_object = F.array(F.from_json(tagged, "map<string,string>"))
     array = F.from_json(tagged, "array<map<string,string>>")
     return F.when(cell.rlike(r"\A\s*\{"), lone_object).otherwise(array)
@@ -79,6 +78,18 @@ def json_type(value: Column) -> Column:
     )
 
 
+def _tag(text: Column, quote: str) -> Column:
+    return F.replace(text, F.lit(quote), F.lit(quote + _STRING_TAG))
+
+
+def _tag_all_quotes(text: Column) -> Column:
+    # Once escaped backslashes are spelt by their code, no plain text looks like a quote's code.
+    text = F.replace(text, F.lit(2 * _BACKSLASH), F.lit(_by_code(_BACKSLASH)))
+    for quote in (*_QUOTES, *map(_by_code, _QUOTES)):
+        text = _tag(text, quote)
+    return text
+
+
 def _by_code(character: str) -> str:
     """A character as a JSON escape sequence."""
     return f"{_BACKSLASH}u{ord(character):04x}"

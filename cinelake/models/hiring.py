@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.models.split import CUTOFF
-from cinelake.operators.sequences import in_sequence
+from cinelake.operators.sequences import count_up_to, in_sequence
 from cinelake.operators.skew import HotKeys, lookup
 from cinelake.schema import CREW
 from cinelake.sources import views
@@ -136,8 +136,7 @@ def _eligible_offers(
     """For each director and peer, at least the ten best eligible people of the peer's roster."""
 
     def read_rosters(wanted: DataFrame) -> DataFrame:
-        positions = F.explode(F.sequence(F.lit(1), F.least("depth", "length")))
-        slots = wanted.withColumn("position", positions)
+        slots = count_up_to(wanted, F.least("depth", "length"), "position")
         offers = lookup(slots, rosters.drop("length"), "peer", "position")
         return offers.where("director_id != person_id").join(hires, _PAIR, "left_anti")
 

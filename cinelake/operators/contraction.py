@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.graph import compact_links
 from cinelake.operators.loop import Loop
+from cinelake.operators.sizing import is_small
 from cinelake.operators.skew import HotKeys, lookup
 from cinelake.sources.frames import union_all
-from cinelake.sources.scratch import materialize_counted
+from cinelake.sources.scratch import materialize, materialize_counted
 
 # Modularity alone lets any chance tie merge two communities once the graph is large enough, so a
 # tie must also exceed chance by this share of all ties of the community that joins.
@@ -33,8 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     while remaining or not steps:
         options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
-        choice = _lowest_hash("option", seed=len(steps)).alias("parent")
-        steps.append(options.groupBy("node").agg(choice))
+        parents = options.groupBy("node").agg(_lowest_hash("option", len(steps)).alias("parent"))
+        # They are needed again at the end; computing few twice costs less than writing them.
+        steps.append(parents if is_small(edges) else materialize(parents))
         edges, remaining = loop.advance(_merged(_moved(edges, steps[-1]).where("u != v")))
     loop.finish()
 

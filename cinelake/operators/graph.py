@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.loop import Loop
-from cinelake.operators.skew import SALT, HotKeys
+from cinelake.operators.skew import SALT, HotKeys, lookup
 from cinelake.settings import SHUFFLE_PARTITIONS
 from cinelake.sources.frames import union_all
 from cinelake.sources.scratch import materialize, materialize_counted
@@ -32,16 +32,14 @@ class Bipartite:
     """The links, cached once by owner and once by item, so that only values are ever shuffled."""
 
     def __init__(self, links: DataFrame) -> None:
-        self.loop = Loop(links.sparkSession)
-        self.links, _ = compact_links(self.loop, links)
-        self._hot = {side: HotKeys.find(self.links, side) for side in self.links.columns}
-
-    def __enter__(self) -> Bipartite:
-        partitions = SHUFFLE_PARTITIONS.get(self.loop.spark)
+        partitions = SHUFFLE_PARTITIONS.get(links.sparkSession)
+        self._hot = {side: HotKeys.find(links, side) for side in ("owner", "item")}
         self._cached = {
-            side: hot.scatter(self.links).repartition(partitions, *hot.join_columns).persist()
+            side: hot.scatter(links).repartition(partitions, *hot.join_columns).persist()
             for side, hot in self._hot.items()
         }
+
+    def __enter__(self) -> Bipartite:
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -64,19 +62,24 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     An owner divides its score among its items, and an item what it received among all its owners.
     """
-    owners_share = (F.col("score") / F.col("degree")).alias("share")
-    items_share = F.avg("share").alias("share")
-    degree = F.count("*").alias("degree")
-    score = (1 - damping + damping * F.sum("share")).alias("score")
-    with Bipartite(links) as graph:
-        scores = graph.degrees().withColumn("score", F.lit(1.0))
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_WRITE == 0:
-                scores = materialize(scores)
-            given = graph.send(scores.select("owner", owners_share), "owner")
-            returned = graph.send(given.groupBy("item").agg(items_share), "item")
-            scores = returned.groupBy("owner").agg(degree, score)
-        scores = graph.loop.result(scores)
+    loop = Loop(links.sparkSession)
+    links, _ = compact_links(loop, links)
+
+    def owner_scores(returned: DataFrame) -> DataFrame:
+        score = 1 - damping + damping * F.sum("share")
+        return returned.groupBy("owner").agg(F.count("*").alias("degree"), score.alias("score"))
+
+    def item_shares(scores: DataFrame) -> DataFrame:
+        given = graph.send(scores.selectExpr("owner", "score / degree AS share"), "owner")
+        return given.groupBy("item").agg(F.expr("sum(weight * share) / sum(weight) AS share"))
+
+    with Bipartite(materialize(_pool_loners(links))) as graph:
+        shares = item_shares(graph.degrees().withColumn("score", F.lit(1.0)))
+        for done in range(1, iterations):
+            if done % _ITERATIONS_PER_WRITE == 0:
+                shares = materialize(shares)
+            shares = item_shares(owner_scores(graph.send(shares, "item")))
+        scores = loop.result(owner_scores(lookup(links, shares, "item")))
     return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
 
 
@@ -86,8 +89,10 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
     `via` is its smallest neighbour that is one step nearer.
     """
     nearest = [F.min("distance").alias("distance"), F.min("via").alias("via")]
+    loop = Loop(links.sparkSession)
+    links, _ = compact_links(loop, links)
     with Bipartite(links) as graph:
-        no_owner = F.lit(None).cast(graph.links.schema["owner"].dataType)
+        no_owner = F.lit(None).cast(links.schema["owner"].dataType)
         origin = graph.degrees().orderBy(F.desc("degree"), "owner").limit(1)
         frontier = origin.select("owner", F.lit(0).alias("distance"), no_owner.alias("via"))
         levels = []
@@ -102,4 +107,12 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
             # A neighbour of the frontier that was seen before is in one of the last two levels.
             frontier = reached.join(union_all(levels[-2:]).hint("shuffle_hash"), "owner", "anti")
         everyone = union_all([*levels, graph.degrees().select("owner")])
-        return graph.loop.result(everyone.groupBy("owner").agg(*nearest))
+        return loop.result(everyone.groupBy("owner").agg(*nearest))
+
+
+def _pool_loners(links: DataFrame) -> DataFrame:
+    """An item's owners that have no other item score alike, so one stands for `weight` of them."""
+    with_degrees = lookup(links, links.groupBy("owner").count(), "owner")
+    pool = F.when(F.col("count") > 1, F.col("owner")).alias("pool")
+    pools = with_degrees.groupBy("item", pool)
+    return pools.agg(F.min("owner").alias("owner"), F.count("*").alias("weight")).drop("pool")

@@ -19,6 +19,9 @@ from cinelake.operators.skew import as_side, lookup, meet
 from cinelake.settings import CROWD_SIZE
 from cinelake.sources.scratch import materialize
 
+# A pair that is passed on costs about this many that the summaries rule out on the spot.
+_UNFILTERED_PAIR_COST = 16
+
 
 def shared_items(holdings: DataFrame, at_least: int) -> DataFrame:
     """Rows (a, b, item) for all items of all pairs of owners that share `at_least` of them.
@@ -53,7 +56,7 @@ def shared_items_between(left: DataFrame, right: DataFrame, at_least: int) -> Da
     `left` should be the side that has fewer owners per item.
     """
     left, right = left.toDF("owner", "item"), right.toDF("owner", "item")
-    crowded = _crowded_items(left)
+    crowded = _crowded_items(left, _UNFILTERED_PAIR_COST)
     if crowded.isEmpty():
         pairs = lookup(as_side(right, "b", "item"), as_side(left, "a", "item"), "item")
     else:
@@ -62,9 +65,9 @@ def shared_items_between(left: DataFrame, right: DataFrame, at_least: int) -> Da
     return pairs.selectExpr("a.owner AS a", "b.owner AS b", "item")
 
 
-def _crowded_items(holdings: DataFrame) -> DataFrame:
+def _crowded_items(holdings: DataFrame, pair_cost: int = 1) -> DataFrame:
     crowds = holdings.groupBy("item").agg(F.count("*").alias("crowd"))
-    return crowds.where(F.col("crowd") > CROWD_SIZE.get(holdings.sparkSession))
+    return crowds.where(F.col("crowd") * pair_cost > CROWD_SIZE.get(holdings.sparkSession))
 
 
 def _meet_outside_tails(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.skew import HotKeys
-from cinelake.settings import SHUFFLE_PARTITIONS
+from cinelake.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from cinelake.sources.scratch import materialize
 
 
@@ -31,6 +31,17 @@ def in_sequence(
     return ordinary.unionByName(_in_ranges(rows.where(groups.is_hot), groups, order, carry))
 
 
+def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to `last`, sharing long runs out among tasks."""
+    spark = rows.sparkSession
+    stretch, start = HOT_KEY_ROWS.get(spark), F.col(name)
+    starts = rows.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(stretch))))
+    dealt_out = starts.repartition(SHUFFLE_PARTITIONS.get(spark), *starts.columns)
+    return dealt_out.withColumn(
+        name, F.explode(F.sequence(start, F.least(start + stretch - 1, last)))
+    )
+
+
 def _windowed(
     rows: DataFrame, keys: list[str], order: Sequence[Column | str], carry: Sequence[str]
 ) -> DataFrame:
@@ -50,8 +61,7 @@ def _in_ranges(
     rows: DataFrame, groups: HotKeys, order: Sequence[Column | str], carry: Sequence[str]
 ) -> DataFrame:
     keys = list(groups.columns)
-    most_ranges = 4 * SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    n_ranges = min(groups.splits * len(groups.hashes), most_ranges)
+    n_ranges = min(sum(groups.salts.values()), 4 * SHUFFLE_PARTITIONS.get(rows.sparkSession))
     # Spark picks new range boundaries on every evaluation, so the assignment is written down.
     ranges = rows.repartitionByRange(n_ranges, *keys, *order)
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))

@@ -7,7 +7,9 @@ not so when one side was just aggregated on the join key. These joins salt the h
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,10 @@ _PAIRING_COST = 20
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the most frequent values of some columns, and how many ways to split each."""
+    """The most frequent values of some columns. `salts` says by hash how many parts each gets."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    splits: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, row_cost: int = 1) -> HotKeys:
@@ -63,11 +64,13 @@ class HotKeys:
         largest = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(most)
         if not largest:
             return cls(columns)
-        splits = min(most, 2 * math.ceil(largest[0].rows / threshold))
-        return cls(columns, tuple(row.key for row in largest), splits)
+        part = max(threshold / 2, largest[0].rows / most)
+        # Powers of two put the keys in a few classes, each of which is one set lookup per row.
+        salts = {key: 2 ** max(1, math.ceil(math.log2(rows / part))) for key, rows in largest}
+        return cls(columns, salts)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     def named(self, *columns: str) -> HotKeys:
         """The same keys in columns of other names."""
@@ -76,7 +79,7 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return self._is_among(self.salts)
 
     @property
     def join_columns(self) -> list[str]:
@@ -98,14 +101,14 @@ class HotKeys:
         """
         if not self:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.splits))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._n_salts())
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key under all of its salts."""
         if not self:
             return rows
-        last_salt = F.when(self.is_hot, self.splits - 1).otherwise(0)
+        last_salt = F.when(self.is_hot, self._n_salts() - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(self, skewed: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -113,6 +116,18 @@ class HotKeys:
         joined = self.scatter(skewed).join(self.replicate(other), self.join_columns, how)
         return joined.drop(SALT)
 
+    def _n_salts(self) -> Column:
+        classes = defaultdict(list)
+        for key, n_salts in self.salts.items():
+            classes[n_salts].append(key)
+        return F.coalesce(*[F.when(self._is_among(keys), n) for n, keys in classes.items()])
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        # As text, thousands of numbers reach the JVM in one call instead of one call each.
+        names = ", ".join(f"`{name}`" for name in self.columns)
+        numbers = ", ".join(f"{key}L" for key in hashes)
+        return F.expr(f"xxhash64({names}) IN ({numbers})")
+
 
 def lookup(rows: DataFrame, other: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """Join `other` to stored rows, splitting whichever keys are hot among them."""

@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.sizing import set_aside
 from cinelake.plans.folding import keep_newest
-from cinelake.plans.normalise import RECENCY, RECENCY_COLUMN, merge_source, unpack
+from cinelake.plans.normalise import RECENCY, RECENCY_COLUMN, merge_source, movie_id, unpack
 from cinelake.schema import MOVIES, MOVIES_FEED
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
@@ -33,6 +34,8 @@ def load_new_days(lake: Lake, bronze: DataFrame, through: date | None = None) ->
     landed = bronze.where(F.col("landed_on").between(min(days), max(days)))
     keyed = landed.where(F.col("id").isNotNull())
     lake.quarantine(JOB, MOVIES_FEED).append_new_records(landed.where(F.col("id").isNull()))
+    if table.exists():
+        before, _ = set_aside(before, keyed.select(movie_id(MOVIES_FEED)))
     mark = {"last_day": max(days).isoformat(), "rows_that_day": days[max(days)]}
     keep_newest(table, unpack(keyed, MOVIES), MOVIES.merge_key, mark)
     return _changes(before, merge_source(keyed, MOVIES))

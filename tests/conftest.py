@@ -7,11 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from cinelake import settings
 from cinelake.session import start_session
 from cinelake.sources.location import Location
 from tests.hostile import write_hostile_extract
-from tests.support import configured, write_extract
+from tests.support import AS_IF_LARGE, configured, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
             " -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -55,16 +53,8 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths meant for large data: hot keys, no broadcast joins."""
-    options = {
-        settings.HOT_KEY_ROWS.key: 4,
-        settings.SMALL_INPUT_BYTES.key: 0,
-        settings.CROWD_SIZE.key: 3,
-        settings.COMPACTION_BYTES.key: 0,
-        "spark.sql.shuffle.partitions": 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with configured(spark, options):
+    """Make small data take the paths meant for large data."""
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -13,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cinelake import settings
 from cinelake.schema import EXPORT_COLUMNS, FEEDS, TABLES
 
 EXTRACT_TABLES = {
@@ -29,6 +31,15 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# With these, a few rows have hot keys and crowded films, and no join is broadcast unasked.
+AS_IF_LARGE = {
+    settings.HOT_KEY_ROWS.key: 4,
+    settings.SMALL_INPUT_BYTES.key: 0,
+    settings.CROWD_SIZE.key: 3,
+    settings.COMPACTION_BYTES.key: 0,
+    "spark.sql.shuffle.partitions": 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def write_rows(path: Path, rows: list[dict], columns) -> None:
@@ -96,12 +107,30 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result, folder: str, sql: str) -> None:
-    """Compare a DataFrame's names, types and rows with those of a DuckDB statement."""
-    actual, expected = result.toArrow(), run_duckdb(folder, sql)
+    """Compare a result's names, types and rows with those of a DuckDB statement."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_duckdb(folder, sql)
     assert [_signature(f) for f in actual.schema] == [_signature(f) for f in expected.schema]
     assert_same_rows(actual, expected)
 
 
+def closed_by_brute_force(sets, min_support, min_members):
+    """The closed groups of owners with their support, by intersecting every item's holders."""
+    holders = defaultdict(set)
+    for owner, items in sets.items():
+        for item in items:
+            holders[item].add(owner)
+    closed = set()
+    for group in map(frozenset, holders.values()):
+        closed |= {group, *(group & other for other in closed)}
+    supports = {group: sum(group <= owners for owners in holders.values()) for group in closed}
+    return [
+        (sorted(group), support)
+        for group, support in supports.items()
+        if support >= min_support and len(group) >= min_members
+    ]
+
+
 @contextmanager
 def configured(spark, options: dict):
     """Change session options for a while."""

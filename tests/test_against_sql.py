@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must return what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cinelake.analytics import (
@@ -24,7 +26,7 @@ from cinelake.repairs import duckdb_sql as repairs_sql
 from cinelake.repairs import pruning
 from cinelake.streaming import duckdb_sql as streaming_sql
 from cinelake.streaming import monitors, relay, silver
-from tests.support import assert_matches_sql, configured
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured
 
 STATEMENTS = {
     daily.daily_movies_chain: plans_sql.DAILY_MOVIES_CHAIN,
@@ -103,22 +105,36 @@ STATEMENTS = {
     partners.costar_pairs: network_sql.COSTAR_PAIRS,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+FOREIGN_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kolkata"}
 
+# Each case is a catalogue's fixture and the session options to run with.
+CASES = {
+    "sample": ("sample", {}),
+    "hostile": ("hostile", {}),
+    "hot_keys_in_a_foreign_session": ("hostile", AS_IF_LARGE | FOREIGN_SESSION),
+    "empty": ("empty", {}),
+}
 
-def test_on_the_sample(spark, sample, job):
-    assert_matches_sql(job(spark, sample), sample, STATEMENTS[job])
 
+@pytest.fixture(scope="module", params=CASES)
+def outcomes(request, spark):
+    """A case's folder and, for each selected job, the future of its result.
 
-def test_on_hostile_rows(spark, hostile, job):
-    assert_matches_sql(job(spark, hostile), hostile, STATEMENTS[job])
+    The jobs run side by side, because one of them on so few rows leaves most cores idle.
+    """
+    catalogue, options = CASES[request.param]
+    folder = request.getfixturevalue(catalogue)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
+    def run(job):
+        return job(spark, folder).toArrow()
 
-def test_with_hot_keys_in_a_foreign_session(spark, hostile, as_if_large, job):
-    options = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kolkata"}
-    with configured(spark, options):
-        assert_matches_sql(job(spark, hostile), hostile, STATEMENTS[job])
+    with configured(spark, options), ThreadPoolExecutor(max_workers=6) as pool:
+        return folder, {job: pool.submit(run, job) for job in selected}
 
 
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_a_job_matches_its_statement(outcomes, job):
+    folder, results = outcomes
+    assert_matches_sql(results[job].result(), folder, STATEMENTS[job])

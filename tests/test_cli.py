@@ -73,7 +73,7 @@ def test_a_missing_table_gives_a_failing_status(spark, tmp_path):
 
 def test_every_job_is_listed_with_a_whole_sentence(capsys):
     assert run("jobs") == 0
-    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    described = {line[0]: line[1] for line in listed if len(line) == 2}
+    lines = capsys.readouterr().out.splitlines()
+    described = dict(line.split(maxsplit=1) for line in lines if line.startswith(" "))
     assert described.keys() == jobs.JOBS.keys()
     assert all(summary.endswith(".") for summary in described.values())

@@ -5,8 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cinelake.network import partners, reach
-from tests.support import assert_same_rows, run_duckdb, write_extract
-from tests.test_operators import closed_by_brute_force
+from tests.support import assert_same_rows, closed_by_brute_force, run_duckdb, write_extract
 
 
 def credits(folder, *tables):

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cinelake.operators import overlaps, similarity
 from cinelake.operators.closed_sets import closed_groups
 from cinelake.operators.order_stats import average_ranks, describe
-from cinelake.operators.sequences import in_sequence
+from cinelake.operators.sequences import count_up_to, in_sequence
 from cinelake.operators.skew import SALT, HotKeys
 from cinelake.settings import CROWD_SIZE
 from cinelake.sources.frames import literal_rows
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, closed_by_brute_force, configured, rows_of
 
 HOLDINGS = {"owner": "int", "item": "int"}
 
@@ -42,10 +42,16 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "'copy' AS value")
     hot = HotKeys.find(rows, "key")
     largest = hot.scatter(rows).groupBy("key", SALT).count().agg(F.max("count")).first()[0]
-    assert len(hot.hashes) == 1 and largest <= 50_000
+    assert len(hot.salts) == 1 and largest <= 50_000
     assert not HotKeys.find(spark.range(300_000), "id")
 
 
+def test_each_hot_key_is_split_by_its_own_size(spark):
+    rows = spark.range(1_000_000).selectExpr("IF(id < 30000, 'warm', 'hot') AS key")
+    copies = HotKeys.find(rows, "key").replicate(rows.distinct()).groupBy("key").count()
+    assert rows_of(copies) == [("hot", 32), ("warm", 2)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = spark.range(200).selectExpr("nullif(int(sqrt(id)), 13) AS key", "id % 3 AS value")
@@ -69,6 +75,12 @@ def test_sequences_continue_across_the_cuts_in_hot_groups(spark, as_if_large):
     )
 
 
+def test_counting_continues_across_stretches(spark, as_if_large):
+    lasts = [1, 3, 4, 5, 30]
+    counted = count_up_to(literal_rows(spark, list(zip(lasts)), {"n": "int"}), F.col("n"), "i")
+    assert_same_rows(counted, [(last, i + 1) for last in lasts for i in range(last)])
+
+
 def test_medians_are_exact(spark):
     chance = random.Random(0)
     pool = [None, 0.0, 1e-9, -3.5, 1e300, *[1e7 + n for n in range(6)], *[2.0**n for n in range(6)]]
@@ -104,7 +116,7 @@ def test_shared_items(spark, at_least, crowd):
     assert_same_rows(pairs_with(found, at_least), pairs_with(expected, at_least))
 
 
-@pytest.mark.parametrize("owners, crowd", [(5, 16), (40, 16), (40, 0)])
+@pytest.mark.parametrize("owners, crowd", [(5, 256), (40, 256), (40, 0)])
 def test_shared_items_between_two_sides(spark, owners, crowd):
     left, right = random_sets(1, owners), random_sets(2)
     expected = [(a, b, item) for a, b in product(left, right) for item in left[a] & right[b]]
@@ -136,22 +148,6 @@ def test_similar_sets(spark, monkeypatch, small, packed, threshold, min_shared,
     assert_same_rows(found, expected)
 
 
-def closed_by_brute_force(sets, min_support, min_members):
-    holders = defaultdict(set)
-    for owner, items in sets.items():
-        for item in items:
-            holders[item].add(owner)
-    closed = set()
-    for group in map(frozenset, holders.values()):
-        closed |= {group, *(group & other for other in closed)}
-    supports = {group: sum(group <= owners for owners in holders.values()) for group in closed}
-    return [
-        (sorted(group), support)
-        for group, support in supports.items()
-        if support >= min_support and len(group) >= min_members
-    ]
-
-
 @pytest.mark.parametrize("min_support, min_members", [(3, 3), (2, 2)])
 def test_closed_groups(spark, min_support, min_members):
     sets = random_sets(min_support, owners=25, items=14)
