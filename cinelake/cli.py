@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import jobs
@@ -24,6 +25,9 @@ from cinelake.streaming.arrivals import Pace
 
 log = logging.getLogger(__name__)
 
+# Failures that their message explains without a traceback.
+_REFUSALS = (AmbiguousMergeError, DailyRunError, MissingTableError, SchemaError)
+
 # How each optional parameter of a job is given on the command line.
 _JOB_OPTIONS = {
     "output": ("--output", {"help": "lake to write to; without it the job is a dry run"}),
@@ -51,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         given.action(start_session(), given)
-    except (AmbiguousMergeError, DailyRunError, MissingTableError, SchemaError) as error:
+    except (AnalysisException, *_REFUSALS) as error:
         log.error("%s", error)
         return 1
     finally:
@@ -65,8 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
 
     daily = commands.add_parser("daily", help="land the waiting exports and rebuild silver")
-    daily.add_argument("inbox", help="folder with movies/*.csv and credits/*.csv")
     daily.add_argument("lake", help="folder that holds bronze and silver")
+    daily.add_argument("--inbox", help="folder with <feed>/*.csv; the lake's inbox by default")
     daily.add_argument("--day", type=date.fromisoformat, help="landing day; today by default")
     daily.add_argument(
         "--pause", type=float, default=RETRY_PAUSE_SECONDS, help="seconds to wait before a retry"
@@ -109,8 +113,9 @@ def _list_jobs() -> None:
 
 
 def _run_daily(spark: SparkSession, given: argparse.Namespace) -> None:
-    exports = read_export_files(spark, given.inbox)
-    run_daily(Lake(spark, given.lake), exports, day=given.day, pause=given.pause)
+    lake = Lake(spark, given.lake)
+    exports = read_export_files(spark, given.inbox or lake.inbox.path)
+    run_daily(lake, exports, day=given.day, pause=given.pause)
 
 
 def _run_sql(spark: SparkSession, given: argparse.Namespace) -> None:

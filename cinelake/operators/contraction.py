@@ -35,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining or not steps:
         options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
         parents = options.groupBy("node").agg(_lowest_hash("option", len(steps)).alias("parent"))
-        # They are needed again at the end; computing few twice costs less than writing them.
-        steps.append(parents if is_small(edges) else materialize(parents))
+        # They are used several times, but computing few again costs less than writing them.
+        steps.append(_going_along(parents if is_small(edges) else materialize(parents)))
         edges, remaining = loop.advance(_merged(_moved(edges, steps[-1]).where("u != v")))
     loop.finish()
 
@@ -64,8 +64,7 @@ def communities(links: DataFrame) -> DataFrame:
         edges, _ = loop.advance(_merged(edges))
         choices = _best_neighbours(edges, total_volume=2 * n_links)
         choices, n_moves = materialize_counted(choices, where=F.expr("node != parent"))
-        # A node whose chosen neighbour moves on in the same step goes along.
-        steps.append(_follow(choices, "parent", choices))
+        steps.append(_going_along(choices))
         edges = _moved(edges, steps[-1])
     loop.finish()
 
@@ -126,6 +125,11 @@ def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
 
 
+def _going_along(parents: DataFrame) -> DataFrame:
+    """Let a node whose chosen neighbour moves on in the same step go with it."""
+    return _follow(parents, "parent", parents)
+
+
 def _composed(steps: list[DataFrame]) -> DataFrame:
     """Where each node of the first step ends up. The small last steps are joined first."""
     *earlier, parents = steps

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedupe import keep_greatest
-from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import lookup
-from cinelake.sources.frames import union_all
 
 ACTION = "_action"
 KEPT, UNCHANGED, UPDATED, INSERTED = "kept", "unchanged", "updated", "inserted"
@@ -29,27 +27,20 @@ def upsert(
     repeated target rows stay repeated, and all unmatched source rows are inserted. If source rows
     can share a key, `prefer` must name the column whose greatest value wins a match.
 
-    Target rows whose first key column has a value that the source lacks pass by without a shuffle.
-    The others take a left join and the source an anti join: unlike one full outer join, both can
-    be split where a key is hot. The source is read several times and should be written down.
+    The target takes a left join and the source an anti join: unlike one full outer join, both can
+    be split where a key is hot. The source is read twice and should be written down.
     """
     keys = list(keys)
-    concerned, unconcerned = set_aside(target, source.select(keys[0]))
     values = F.struct(*[name for name in target.columns if name not in keys])
     winners = keep_greatest(source, keys, prefer) if prefer else source
-    paired = lookup(concerned, winners.select(*keys, values.alias("_new")), *keys, how="left")
+    paired = lookup(target, winners.select(*keys, values.alias("_new")), *keys, how="left")
 
     new = F.col("_new")
     action = F.when(new.isNull(), KEPT).when(new.eqNullSafe(values), UNCHANGED).otherwise(UPDATED)
     merged = paired.select(*keys, F.coalesce(new, values).alias("_row"), action.alias(ACTION))
-    unmatched = lookup(source, concerned.select(*keys).distinct(), *keys, how="left_anti")
-    return union_all(
-        [
-            unconcerned.withColumn(ACTION, F.lit(KEPT)),
-            merged.select(*keys, "_row.*", ACTION),
-            unmatched.select(*target.columns, F.lit(INSERTED).alias(ACTION)),
-        ]
-    )
+    unmatched = lookup(source, target.select(*keys).distinct(), *keys, how="left_anti")
+    inserted = unmatched.select(*target.columns, F.lit(INSERTED).alias(ACTION))
+    return inserted.unionByName(merged.select(*keys, "_row.*", ACTION))
 
 
 def shared_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

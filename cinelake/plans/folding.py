@@ -8,11 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cinelake.operators.dedupe import keep_greatest
-from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
 from cinelake.plans.normalise import RECENCY
-from cinelake.sources.frames import union_all
-from cinelake.sources.scratch import temporary_scratch
+from cinelake.plans.rewriting import rewrite_rows
 from cinelake.sources.table import Table
 
 
@@ -37,16 +35,14 @@ def fold_into(
     touched = update.persist().select(*keys)
 
     def folded(stored: DataFrame) -> DataFrame:
-        concerned, unconcerned = set_aside(stored, touched.select(keys[0]))
-        hot = HotKeys.find(concerned, *keys)
-        rivals, others = (hot.join(concerned, touched, how) for how in ("left_semi", "left_anti"))
-        return union_all([reduce(update.unionByName(rivals)), others, unconcerned])
+        hot = HotKeys.find(stored, *keys)
+        rivals, others = (hot.join(stored, touched, how) for how in ("left_semi", "left_anti"))
+        return reduce(update.unionByName(rivals)).unionByName(others)
 
     try:
         # Counting fills the cache, so Spark plans the joins knowing the update's true size.
         if update.count() or mark:
-            with temporary_scratch():
-                table.rewrite(touched.select(keys[0]), folded, mark)
+            rewrite_rows(table, touched.select(keys[0]), folded, mark)
     finally:
         update.unpersist()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinelake.operators import merge
 from cinelake.plans.creation import take_over_tables
 from cinelake.plans.normalise import RECENCY, merge_source, silver_rows
+from cinelake.plans.rewriting import rewrite_rows
 from cinelake.schema import CREDITS_FEED, MOVIES_FEED, Feed, SchemaError, TableSpec
 from cinelake.session import side_by_side
 from cinelake.sources.catalogue import Catalogue
@@ -63,7 +64,7 @@ def merge_table(
             rows = merge.upsert(stored, source, spec.merge_key, prefer)
             return rows.observe(done, *counts).drop(merge.ACTION)
 
-        table.rewrite(source.select("movie_id"), merged, mark)
+        rewrite_rows(table, source.select("movie_id"), merged, mark)
     return MergeCounts(source_rows, **done.get)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import lookup
 from cinelake.plans.creation import take_over_tables
+from cinelake.plans.normalise import RECENCY_COLUMN
+from cinelake.plans.rewriting import rewrite_rows
 from cinelake.quality.merge_effects import stale_entries
 from cinelake.schema import LISTS, TableSpec
 from cinelake.session import side_by_side
@@ -26,13 +27,14 @@ _REPORT = {
 
 def delete_entries(lake: Lake, spec: TableSpec, keys: DataFrame) -> None:
     """Delete a table's rows whose merge key is among `keys`, all at once."""
+    # What the table's usual writer remembers, per row and in the mark, must outlast the change.
+    table = lake.silver(spec, RECENCY_COLUMN)
 
     def remaining(stored: DataFrame) -> DataFrame:
-        concerned, unconcerned = set_aside(stored, keys.select("movie_id"))
-        return unconcerned.unionByName(lookup(concerned, keys, *spec.merge_key, how="left_anti"))
+        return lookup(stored, keys, *spec.merge_key, how="left_anti")
 
     if not keys.isEmpty():
-        lake.silver(spec).rewrite(keys, remaining)
+        rewrite_rows(table, keys.select("movie_id"), remaining, table.version().mark)
 
 
 def prune_stale_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.schema import EXPORT_COLUMNS, Feed, TableSpec, ddl
+from cinelake.sources.export_files import read_export_files
 from cinelake.sources.lake import Lake
 from cinelake.sources.location import Location
 
@@ -22,8 +23,10 @@ class Catalogue:
 
     def exports(self) -> DataFrame:
         """The source's CSV files, one row each."""
-        location = self._lake.root / "csv_exports.parquet"
-        return self.spark.read.schema(ddl(EXPORT_COLUMNS)).parquet(location.path)
+        extract = self._lake.root / "csv_exports.parquet"
+        if extract.exists():
+            return self.spark.read.schema(ddl(EXPORT_COLUMNS)).parquet(extract.path)
+        return read_export_files(self.spark, self._lake.inbox.path)
 
     def bronze_location(self, feed: Feed) -> Location:
         """Where the feed's landed rows are."""

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.schema import EXPORT_COLUMNS
-from cinelake.sources.frames import no_rows
-from cinelake.sources.location import Location
-
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file `<folder>/<feed>/*.csv`, in the form that landing expects.
@@ -17,12 +13,10 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     name is a new export. A file may hold up to 2 GB of UTF-8 text. The folder must exist, but may
     be empty.
     """
-    files = Location(spark, folder) / "*" / "*.csv"
-    if Location(spark, folder).exists() and not files.matches_anything():
-        return no_rows(spark, EXPORT_COLUMNS)
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     exported_at = F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz"))
-    return spark.read.text(files.path, wholetext=True).select(
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64(F.substring_index(path, "/", -2), modified).alias("file_id"),
         F.split_part(path, F.lit("/"), F.lit(-2)).alias("dataset"),
         exported_at.alias("exported_at"),

@@ -1,5 +1,6 @@
-"""The folder that the jobs write to.
+"""The folder that the jobs work in.
 
+    inbox/<feed>/        CSV files as the source exports them
     bronze/<feed>/       landed records
     silver/<table>/      the eight tables
     derived/<name>/      tables that monitors and checks maintain
@@ -25,6 +26,7 @@ class Lake:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, folder) if folder else ScratchFolder(spark, "lake")
+        self.inbox = self.root / "inbox"
 
     def bronze(self, feed: Feed) -> BatchFolder:
         """The feed's landed records, each with the export file it came from if that is known."""

@@ -34,10 +34,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a pattern with wildcards, matches a file or folder."""
-        return bool(self._file_system.globStatus(self._hadoop_path))
-
     def size(self) -> int:
         """The size of a file in bytes."""
         return self._file_system.getFileStatus(self._hadoop_path).getLen()

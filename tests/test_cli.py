@@ -27,13 +27,14 @@ def run(*arguments):
 @pytest.fixture(scope="module")
 def lake(spark, tmp_path_factory):
     """A lake after two daily runs, the second of which corrects a revenue."""
-    inbox, folder = tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("lake")
+    folder = tmp_path_factory.mktemp("lake")
+    inbox = folder / "inbox"
     films = [{"id": n, "title": f"Film {n}", "revenue": 100 * n, "genres": DRAMA} for n in (1, 2)]
     deliver(inbox, MOVIES_FEED, "1.csv", *films)
     deliver(inbox, CREDITS_FEED, "1.csv", *[{"movie_id": n, "cast": CAST} for n in (1, 2)])
-    assert run("daily", inbox, folder, "--day", "2025-03-01") == 0
+    assert run("daily", folder, "--day", "2025-03-01") == 0
     deliver(inbox, MOVIES_FEED, "2.csv", films[0] | {"revenue": 900})
-    assert run("daily", inbox, folder, "--day", "2025-03-02") == 0
+    assert run("daily", folder, "--day", "2025-03-02") == 0
     return folder
 
 
@@ -51,6 +52,17 @@ def test_a_job_takes_its_options_and_prints_its_result(lake, capsys):
     assert capsys.readouterr().out.count("Film 1") == 1
 
 
+def test_a_check_reads_the_lakes_inbox(spark, lake, tmp_path):
+    assert run("run", "export_file_audit", lake, "--save", tmp_path / "audit") == 0
+    audit = spark.read.parquet(str(tmp_path / "audit")).select("dataset", "n_records")
+    assert_same_rows(audit, [("movies", 2), ("movies", 1), ("credits", 2)])
+
+
+def test_a_mistake_in_a_statement_gives_a_failing_status(lake, caplog):
+    assert run("sql", lake, "SELECT no_such_column FROM movies") == 1
+    assert "no_such_column" in caplog.text
+
+
 def test_superseded_files_are_listed_but_kept(lake, capsys):
     assert run("superseded", lake) == 0
     listed = {line.removeprefix("file:") for line in capsys.readouterr().out.splitlines()}
@@ -60,11 +72,11 @@ def test_superseded_files_are_listed_but_kept(lake, capsys):
 def test_a_failed_chain_gives_a_failing_status(spark, tmp_path, fail_publishing):
     deliver(tmp_path / "inbox", CREDITS_FEED, "1.csv", {"movie_id": 1})
     fail_publishing("bronze/credits", times=2)
-    assert run("daily", tmp_path / "inbox", tmp_path / "lake", "--pause", 0) == 1
+    assert run("daily", tmp_path / "lake", "--inbox", tmp_path / "inbox", "--pause", 0) == 1
 
 
 def test_an_empty_inbox_is_not_an_error(spark, tmp_path):
-    assert run("daily", tmp_path, tmp_path / "lake", "--pause", 0) == 0
+    assert run("daily", tmp_path / "lake", "--inbox", tmp_path, "--pause", 0) == 0
 
 
 def test_a_missing_table_gives_a_failing_status(spark, tmp_path):

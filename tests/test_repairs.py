@@ -2,12 +2,15 @@
 
 import json
 
+from cinelake.plans.creation import create_tables
 from cinelake.quality.exports import export_file_audit
 from cinelake.repairs.pruning import prune_stale_rows
 from cinelake.repairs.recovery import recoverable_values, salvaged_list_entries
-from cinelake.schema import GENRES
+from cinelake.schema import CREDITS_FEED, GENRES, MOVIES_FEED
+from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
-from tests.support import assert_same_rows, export, files_below, landed, write_extract
+from cinelake.streaming.silver import follow_feed
+from tests.support import assert_same_rows, export, files_below, landed, write_extract, write_rows
 
 PROPOSALS = {
     "budget": {"1,200,000": "1200000", " $9 ": "9", "$1,000.50": "1000.50", "1,20": None},
@@ -83,6 +86,23 @@ def test_pruning_deletes_only_what_a_readable_list_dropped(spark, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_a_stream_still_knows_late_rows_after_pruning(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+
+    def deliver(number, hour, genres):
+        row = landed(number, hour, id=1, genres=json.dumps(genres))
+        write_rows(tmp_path / "bronze/movies" / f"{number}.parquet", [row], MOVIES_FEED.columns)
+        follow_feed(Catalogue(spark, tmp_path), lake, "genres", [GENRES])
+
+    create_tables(lake)
+    write_rows(tmp_path / "bronze/credits/none.parquet", [], CREDITS_FEED.columns)
+    deliver(1, 1, [{"id": 6, "name": "dropped"}])
+    deliver(2, 3, [{"id": 5, "name": "newest"}])
+    prune_stale_rows(spark, tmp_path, tmp_path)
+    deliver(3, 2, [{"id": 5, "name": "late"}])
+    assert_same_rows(lake.silver(GENRES).read(), [("1", 5, "newest")])
+
+
 def test_the_audit_notices_other_headers_and_copies(spark, tmp_path):
     good = "movie_id,title,cast,crew\n1,a,[],[]\nx,a,[],[]\n2,short\n"
     contents = [good, "title,movie_id,cast,crew\na,1,[],[]", good, ""]
