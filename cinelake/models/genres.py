@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.split import CUTOFF
@@ -17,14 +17,16 @@ from cinelake.sources.scratch import materialize
 _WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 # A clue's evidence is averaged with this many imagined films that have the usual mix of genres.
 _PRIOR_FILMS = 3
+# How much a genre's usual share counts next to the evidence; it mainly breaks ties.
+_USUAL_SHARE_WEIGHT = 0.1
 
 
 def genre_suggestions(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Suggest a genre for each film that is undated, has no genre or is from `cutoff` or later.
 
     A film's clues are the distinct words of its plot and its keywords. The other films show by how
-    much each clue raises or lowers each genre's usual share, and a film gets the genre whose share
-    its clues raise the highest. The model is a table, so the vocabulary may have any size.
+    much, beyond chance, each clue raises each genre's usual share, and a film gets the genre that
+    its clues raise the most. The model is a table, so the vocabulary may have any size.
     """
     catalogue = Catalogue(spark, folder)
     films = views.films(catalogue)
@@ -38,20 +40,13 @@ def genre_suggestions(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -
         return unlabelled.withColumn("genre_id", F.lit(None).cast("int"))
 
     clues = _clues(catalogue, labels)
-    shifts = {f"shift_{index}": genre for index, genre in enumerate(usual)}
-    model = clues.where("genres IS NOT NULL").groupBy("clue").agg(
-        *[
-            F.expr(
-                f"(count_if(array_contains(genres, {genre})) - count(*) * {usual[genre]}D)"
-                f" / (count(*) + {_PRIOR_FILMS}) AS {shift}"
-            )
-            for shift, genre in shifts.items()
-        ]
-    )
-    evidence = lookup(clues.where("genres IS NULL").drop("genres"), model, "clue")
+    lifts = F.array(*[_lift(genre, share) for genre, share in usual.items()]).alias("lifts")
+    model = clues.where("genres IS NOT NULL").groupBy("clue").agg(lifts)
+    telling = model.where("array_max(lifts) > 0")
+    evidence = lookup(clues.where("genres IS NULL").drop("genres"), telling, "clue")
     scores = [
-        F.expr(f"struct(sum({shift}) + {usual[genre]}D AS score, {genre} AS genre)")
-        for shift, genre in shifts.items()
+        F.expr(f"(sum(lifts[{index}]) + {_USUAL_SHARE_WEIGHT * share}D AS score, {genre} AS genre)")
+        for index, (genre, share) in enumerate(usual.items())
     ]
     best = F.array_max(F.array(*scores))["genre"].alias("genre_id")
     suggestions = unlabelled.join(evidence.groupBy("movie_id").agg(best), "movie_id", "left")
@@ -65,6 +60,15 @@ def _usual_shares(labels: DataFrame) -> dict[int, float]:
     return dict(sorted(shares.collect()))
 
 
+def _lift(genre: int, usual_share: float) -> Column:
+    """By how much a clue's films have the genre more often than usual.
+
+    Among n films, an excess up to the root of n, two standard deviations at least, is left out.
+    """
+    excess = f"count_if(array_contains(genres, {genre})) - count(*) * {usual_share}D"
+    return F.expr(f"greatest({excess} - sqrt(count(*)), 0) / (count(*) + {_PRIOR_FILMS})")
+
+
 def _clues(catalogue: Catalogue, labels: DataFrame) -> DataFrame:
     """Rows (movie_id, genres, clue); a clue is a keyword's id or the 64-bit hash of a word."""
     words = F.explode(F.array_distinct(F.split(F.lower("overview"), _WORD_BREAK)))

@@ -28,6 +28,8 @@ LIST_LENGTH = 10
 # A film with more directors than this is an anthology. It does not show who hired whom, so the
 # model does not learn from it, but its directors are still never offered its people.
 _ANTHOLOGY_DIRECTORS = 16
+# A person's standing halves with every so many years since their last film.
+_HALF_LIFE_YEARS = 10
 # Owns the roster of everyone. No person has this id.
 _EVERYONE = 1 << 32
 _PAIR = ["director_id", "person_id"]
@@ -54,15 +56,18 @@ def crew_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOFF
 
 def _past_credits(catalogue: Catalogue, cutoff: date) -> DataFrame:
     """One row per person and earlier film in which somebody hired somebody."""
+    age = cutoff.year - F.year("release_date")
+    earlier = views.films(catalogue).where(F.col("release_date") < cutoff)
+    earlier = earlier.select("movie_id", (0.5 ** (age / _HALF_LIFE_YEARS)).alias("freshness"))
     crew = views.Credits(catalogue, CREW)
-    credits = crew.rows.groupBy("movie_id", "person_id").agg(
+    credits = crew.film_wise.groupBy("movie_id", "person_id").agg(
         F.bool_or(F.col("job").eqNullSafe(views.DIRECTOR)).alias("directs")
     )
     films = (
         credits.groupBy("movie_id")
         .agg(F.count_if("directs").alias("directors"), F.count("*").alias("people"))
         .where("directors > 0 AND people > 1")
-        .join(views.films(catalogue).where(F.col("release_date") < cutoff), "movie_id", "left_semi")
+        .join(earlier, "movie_id")
     )
     return materialize(crew.by_film.join(credits, films.drop("people")))
 
@@ -77,24 +82,28 @@ def _hires(credits: DataFrame) -> DataFrame:
         lookup(credits, _directors(credits), "movie_id")
         .where("director_id != person_id")
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("films"))
+        .agg(F.count("*").alias("films"), F.max("freshness").alias("freshness"))
     )
     people = hires.groupBy("person_id").agg(
         F.count("*").alias("employers"),
         F.max_by("director_id", F.struct("films", F.xxhash64(*_PAIR))).alias("main_employer"),
+        F.max("freshness").alias("freshness"),
     )
-    return lookup(hires, people, "person_id")
+    return lookup(hires.drop("freshness"), people, "person_id")
 
 
 def _rosters(credits: DataFrame, hires: DataFrame) -> DataFrame:
     """Rows (peer, position, person_id, standing, length)."""
     own = hires.selectExpr(
-        "bigint(director_id) AS peer", "person_id", "sqrt(films * employers) AS standing"
+        "bigint(director_id) AS peer",
+        "person_id",
+        "sqrt(films * employers) * freshness AS standing",
     )
     everyone = (
         credits.where("directors > int(directs)")
         .groupBy("person_id")
-        .agg(F.lit(_EVERYONE).alias("peer"), F.sqrt(F.count("*")).alias("standing"))
+        .agg(F.expr("sqrt(count(*)) * max(freshness) AS standing"))
+        .withColumn("peer", F.lit(_EVERYONE))
     )
     entries = own.unionByName(everyone)
     ranked = in_sequence(entries, HotKeys.find(entries, "peer"), [F.desc("standing"), "person_id"])

@@ -69,16 +69,12 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         score = 1 - damping + damping * F.sum("share")
         return returned.groupBy("owner").agg(F.count("*").alias("degree"), score.alias("score"))
 
-    def item_shares(scores: DataFrame) -> DataFrame:
-        given = graph.send(scores.selectExpr("owner", "score / degree AS share"), "owner")
-        return given.groupBy("item").agg(F.expr("sum(weight * share) / sum(weight) AS share"))
-
     with Bipartite(materialize(_pool_loners(links))) as graph:
-        shares = item_shares(graph.degrees().withColumn("score", F.lit(1.0)))
+        shares = _item_shares(graph, graph.degrees().withColumn("score", F.lit(1.0)))
         for done in range(1, iterations):
             if done % _ITERATIONS_PER_WRITE == 0:
                 shares = materialize(shares)
-            shares = item_shares(owner_scores(graph.send(shares, "item")))
+            shares = _item_shares(graph, owner_scores(graph.send(shares, "item")))
         scores = loop.result(owner_scores(lookup(links, shares, "item")))
     return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
 
@@ -110,6 +106,12 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
         return loop.result(everyone.groupBy("owner").agg(*nearest))
 
 
+def _item_shares(graph: Bipartite, scores: DataFrame) -> DataFrame:
+    """What each item returns to every one of its owners: the mean of what they gave it."""
+    given = graph.send(scores.selectExpr("owner", "score / degree AS share"), "owner")
+    return given.groupBy("item").agg(F.expr("sum(weight * share) / sum(weight) AS share"))
+
+
 def _pool_loners(links: DataFrame) -> DataFrame:
     """An item's owners that have no other item score alike, so one stands for `weight` of them."""
     with_degrees = lookup(links, links.groupBy("owner").count(), "owner")

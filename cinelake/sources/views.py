@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import HotKeys, lookup
+from cinelake.operators.skew import HotKeys
 from cinelake.schema import GENRES, MOVIES, TableSpec
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
@@ -62,7 +62,7 @@ class Credits:
         )
         if name is not None:
             people = materialize(rows.where(F.col("name") == name).select("person_id").distinct())
-            rows = lookup(rows, people, "person_id", how="left_semi")
+            rows = rows.join(people, "person_id", "left_semi")
         self.rows = rows
 
     @cached_property
