@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.split import CUTOFF
-from cinelake.operators.skew import HotKeys, lookup
+from cinelake.operators.skew import HotKeys
 from cinelake.schema import GENRES, KEYWORDS
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
@@ -42,8 +42,9 @@ def genre_suggestions(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -
     clues = _clues(catalogue, labels)
     lifts = F.array(*[_lift(genre, share) for genre, share in usual.items()]).alias("lifts")
     model = clues.where("genres IS NOT NULL").groupBy("clue").agg(lifts)
-    telling = model.where("array_max(lifts) > 0")
-    evidence = lookup(clues.where("genres IS NULL").drop("genres"), telling, "clue")
+    # Written down, the model is broadcast if it is small; otherwise Spark can split common clues.
+    telling = materialize(model.where("array_max(lifts) > 0"))
+    evidence = clues.where("genres IS NULL").join(telling, "clue")
     scores = [
         F.expr(f"(sum(lifts[{index}]) + {_USUAL_SHARE_WEIGHT * share}D AS score, {genre} AS genre)")
         for index, (genre, share) in enumerate(usual.items())

@@ -1,10 +1,12 @@
 """The network jobs against plain Python on the same credits."""
 
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
 
 from cinelake.network import partners, reach
+from cinelake.operators.loop import Loop
 from tests.support import assert_same_rows, closed_by_brute_force, run_duckdb, write_extract
 
 
@@ -127,6 +129,19 @@ def test_communities_have_a_high_modularity(spark, sample):
     assert inside / volume.total() - by_chance > 0.75
 
 
+@pytest.mark.parametrize("job", [reach.collaboration_components, reach.crew_communities])
+def test_a_long_chain_takes_few_steps(spark, tmp_path, monkeypatch, job):
+    advance, steps = Loop.advance, count(1)
+
+    def counted(loop, rows):
+        assert next(steps) <= 15
+        return advance(loop, rows)
+
+    monkeypatch.setattr(Loop, "advance", counted)
+    folder = write_extract(tmp_path, stored_crew=credit_rows((n, n + 1) for n in range(1000)))
+    assert job(spark, folder).count() == 1001
+
+
 def test_someone_on_every_film_does_not_merge_the_studios(spark, tmp_path):
     studios = [range(start, start + 8) for start in range(100, 700, 100)]
     crews = [[1, *(p for p in studio if (p + n) % 8 < 5)] for studio in studios for n in range(24)]
