@@ -14,6 +14,10 @@ MALFORMED = "_malformed"
 # Only a doubled quote is special; Spark's defaults give a meaning to backslash and NUL as well.
 _OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": MALFORMED}
 
+# Spark's parser takes U+FFFF for a line end, so a record that holds it is parsed with a stand-in.
+_PARSER_LINE_END, _MARK = chr(0xFFFF), chr(0xFFFE)
+_STAND_INS = {_MARK: f"{_MARK}0", _PARSER_LINE_END: f"{_MARK}1"}
+
 # A quote protects commas and line breaks only at the start of a field. The quantifiers are
 # possessive so that cells of any length match without backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -28,10 +32,23 @@ def split_records(content: Column | str) -> Column:
 def parse_record(record: Column, fields: Iterable[str]) -> Column:
     """One record as a struct of text fields, empty ones null.
 
-    Its extra field `MALFORMED` holds the record if it has too few or too many fields, or if it
-    contains the non-character U+FFFF, at which Spark's parser would spill into the next record.
+    Its extra field `MALFORMED` holds the record if it has too few or too many fields.
     """
-    schema = ddl(dict.fromkeys([*fields, MALFORMED], "string"))
-    parsed = F.from_csv(record, schema, _OPTIONS)
-    unparsed = F.from_csv(F.lit(""), schema, _OPTIONS).withField(MALFORMED, record)
-    return F.when(record.contains("\uffff"), unparsed).otherwise(parsed)
+    names = [*fields, MALFORMED]
+    schema = ddl(dict.fromkeys(names, "string"))
+    swaps = [(F.lit(plain), F.lit(stand_in)) for plain, stand_in in _STAND_INS.items()]
+    swaps_back = [(stand_in, plain) for plain, stand_in in reversed(swaps)]
+
+    def restored(parsed: Column) -> Column:
+        return F.struct(*[_swapped(parsed[name], swaps_back).alias(name) for name in names])
+
+    with_stand_ins = F.from_csv(_swapped(record, swaps), schema, _OPTIONS)
+    by_detour = F.transform(F.array(with_stand_ins), restored)[0]
+    directly = F.from_csv(record, schema, _OPTIONS)
+    return F.when(record.contains(_PARSER_LINE_END), by_detour).otherwise(directly)
+
+
+def _swapped(text: Column, swaps: Iterable[tuple[Column, Column]]) -> Column:
+    for old, new in swaps:
+        text = F.replace(text, old, new)
+    return text

@@ -110,7 +110,7 @@ def csv_records(spark, folder, contents):
 def test_csv_cells_come_back_character_for_character(spark, tmp_path):
     chance = random.Random(0)
     pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "\0"]
-    pieces += ["é", "😀", "a", "null"]
+    pieces += ["é", "😀", "a", "null", chr(0xFFFF), chr(0xFFFE), "0", "1"]
     files = [
         [
             [film, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3))]
@@ -138,7 +138,7 @@ def test_csv_blank_lines_stray_quotes_and_wrong_field_counts(spark, tmp_path):
             (1, '5" tall', None),
             (None, "short", "#2,short"),
             (3, "a", "3,a,b,c,"),
-            (None, None, "4,a\uffffb,c,d"),
+            (4, "a\uffffb", None),
             (None, None, None),
             (None, "a", None),
         ],
