@@ -24,25 +24,14 @@ _WEAKEST_TIE = 0.01
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `owner` with its component's smallest owner as `component`, `n_owners` and `n_items`.
-
-    A node joins the neighbour with the smallest hash (Bögeholz, Brand and Todor, 2020).
-    """
+    """Each `owner` with its component's smallest owner as `component`, `n_owners` and `n_items`."""
     loop = Loop(links.sparkSession)
     links, _ = compact_links(loop, links)
-    edges, remaining = loop.advance(_merged(_item_edges(links).where("u != v")))
-    steps = []
-    while remaining or not steps:
-        options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
-        parents = options.groupBy("node").agg(_lowest_hash("option", len(steps)).alias("parent"))
-        # They are used several times, but computing few again costs less than writing them.
-        steps.append(_going_along(parents if is_small(edges) else materialize(parents)))
-        edges, remaining = loop.advance(_merged(_moved(edges, steps[-1]).where("u != v")))
-    loop.finish()
+    roots = _contracted(loop, _item_edges(links))
 
     # An item's row has no owner.
     nodes = union_all([_anchors(links), links.selectExpr("item AS node").distinct()])
-    members = loop.result(_follow(nodes, "node", _composed(steps)))
+    members = loop.result(_follow(nodes, "node", roots))
     components = members.groupBy("node").agg(
         F.min("owner").alias("component"),
         F.count("owner").alias("n_owners"),
@@ -51,6 +40,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(members.where("owner IS NOT NULL"), components, "node").drop("node")
 
 
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """Each `node` that is paired with another, and a `group`: one node of its component."""
+    loop = Loop(pairs.sparkSession)
+    roots = _contracted(loop, pairs.toDF("u", "v").withColumn("weight", F.lit(1)))
+    return loop.result(roots.selectExpr("node", "parent AS group"))
+
+
 def communities(links: DataFrame) -> DataFrame:
     """Each `owner` with a label of the `community` that holds most of its items.
 
@@ -73,6 +69,23 @@ def communities(links: DataFrame) -> DataFrame:
     return loop.result(votes.groupBy("owner").agg(winner.alias("community")))
 
 
+def _contracted(loop: Loop, edges: DataFrame) -> DataFrame:
+    """Rows (node, parent) that take the ends of all edges to one node per component.
+
+    A node joins the neighbour with the smallest hash (Bögeholz, Brand and Todor, 2020).
+    """
+    edges, remaining = loop.advance(_merged(edges.where("u != v")))
+    steps = []
+    while remaining or not steps:
+        options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
+        parents = options.groupBy("node").agg(_lowest_hash("option", len(steps)).alias("parent"))
+        # They are used several times, but computing few again costs less than writing them.
+        steps.append(_going_along(parents if is_small(edges) else materialize(parents)))
+        edges, remaining = loop.advance(_merged(_moved(edges, steps[-1]).where("u != v")))
+    loop.finish()
+    return _composed(steps)
+
+
 def _lowest_hash(name: str, seed: int) -> Column:
     return F.min_by(name, F.xxhash64(F.lit(seed), name))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -93,15 +93,15 @@ class HotKeys:
         """
         return rows if self else rows.repartition(*self.columns)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Give each row of a hot key one of its salts.
 
-        The salt depends on the row and on its partition, so copies of one row spread too and a
-        task that is run again sends its rows to the same places.
+        The salt depends on the row, or its columns `by`, and on its partition, so copies of one row
+        spread too and a task that is run again sends its rows to the same places.
         """
         if not self:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._n_salts())
+        salt = F.pmod(F.hash(F.spark_partition_id(), *(by or rows.columns)), self._n_salts())
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -111,9 +111,11 @@ class HotKeys:
         last_salt = F.when(self.is_hot, self._n_salts() - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    def join(self, skewed: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, skewed: DataFrame, other: DataFrame, how: str = "inner", by: Sequence[str] = ()
+    ) -> DataFrame:
         """An inner, left, semi or anti join on the columns; a plain one if no key is hot."""
-        joined = self.scatter(skewed).join(self.replicate(other), self.join_columns, how)
+        joined = self.scatter(skewed, by).join(self.replicate(other), self.join_columns, how)
         return joined.drop(SALT)
 
     def _n_salts(self) -> Column:
