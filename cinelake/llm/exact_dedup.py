@@ -110,7 +110,7 @@ class ExactDeduplicator:
     def decisions(self) -> DataFrame:
         """Per row taken in so far: doc_id, keep_id, group_size, kept, text_sha256 and locator."""
         rows, collisions = self._ledger("rows"), self._ledger("collisions")
-        documents = rows.where("locator IS NOT NULL").select("digest", "doc_id", "sha256", "locator")
+        documents = rows.where("locator IS NOT NULL").drop("first_copy", "keeper", "count")
         # Keeper and count only grow, so the greatest of a digest's entries is its current one.
         groups = (
             rows.where("locator IS NULL")

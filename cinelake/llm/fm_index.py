@@ -116,7 +116,7 @@ class FmIndex:
         sampled = (order % _SAMPLE_PERIOD == 0) | (before == 0)
         self._sampled, self._samples = BitVector(sampled), order[sampled]
 
-        # How much each row shares with the one above, and the intervals of rows that share a prefix.
+        # How much each row shares with the one above, and the intervals of rows with one prefix.
         self._shared = np.zeros(len(text) + 1, np.min_scalar_type(depth))
         rows = np.arange(1, len(text))
         for length in range(depth):
@@ -155,7 +155,7 @@ class FmIndex:
         return lengths, firsts
 
     def _search(self, query: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per position: the match's length, first row, rows, and whether it extends a full match."""
+        """Per position: the match's length, first row, rows, and whether it extends a full one."""
         lengths, rows, widths = np.zeros((3, len(query)), np.int64)
         continued = np.zeros(len(query), bool)
         known = (query > 0) & (query < self._tree.n_symbols)

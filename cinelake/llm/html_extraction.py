@@ -74,7 +74,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for row in rows:
             root, dropped = parse(row["html"] or "", FURNITURE), set()
             if row["template"]:
-                slots, template = slots_of(json.dumps(root.layout), row["model"]), {*row["template"]}
+                slots = slots_of(json.dumps(root.layout), row["model"])
+                template = set(row["template"])
                 for leaf, node in numbered_texts(root):
                     if slots[leaf] in template or slots[leaf] ^ _hash(node.text) in template:
                         dropped.add(node)
@@ -104,7 +105,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     blocks = "array<struct<leaf: int, text: bigint, chars: bigint, linked: bigint>>"
     hosted = columns_for_all_cores(pages, _host(), "html").dropna()
-    outlines = store(_map_rows(hosted, outline, f"host string, layout string, blocks {blocks}").distinct())
+    outlined = _map_rows(hosted, outline, f"host string, layout string, blocks {blocks}")
+    outlines = store(outlined.distinct())
     layouts = store(outlines.groupBy("host", "layout").count())
     hosts = layouts.groupBy("host").agg(
         F.sum("count").alias("n_pages"), F.max(F.struct("count", "layout"))["layout"].alias("model")

@@ -66,7 +66,7 @@ class JaccardJoin:
         return self._members.select("doc_id", F.col("size").alias("n_shingles"), "class_id")
 
     def links(self) -> DataFrame:
-        """All links between classes: `class_a` below `class_b`, their `overlap` and `similarity`."""
+        """All links between classes: `class_a` below `class_b`, `overlap` and `similarity`."""
         verified = self._verified(self._candidates(self._postings, self._postings))
         return verified.dropna().toDF("class_a", "class_b", "overlap", "similarity")
 
@@ -82,7 +82,8 @@ class JaccardJoin:
         groups = linked_groups(spokes.dropna().select("a", "b")).toDF("doc_id", "group")
 
         grouped = self._postings.drop("group").join(groups, "doc_id", "left")
-        unsettled = store(_with_majority(grouped.withColumn("group", F.coalesce("group", "doc_id"))))
+        grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+        unsettled = store(_with_majority(grouped))
         others = self._candidates(unsettled.where("group != majority"), unsettled)
         bridges = self._verified(others.join(spokes, ["a", "b"], "left_anti")).dropna()
         if not bridges.isEmpty():
@@ -116,7 +117,7 @@ class JaccardJoin:
                         "size": sizes,
                         "sum_a": np.diff(offsets_of(grams.view(np.int64))[first]),
                         "sum_b": np.diff(offsets_of(scrambled.view(np.int64))[first]),
-                        "prefix": lists(grams.view(np.int64)[first[owner] + position], prefix_sizes),
+                        "prefix": lists(grams[first[owner] + position].view("i8"), prefix_sizes),
                         "bitmap": lists(bitmaps, np.full(len(chunk), _BITMAP_WORDS)),
                     }
                 )
@@ -256,7 +257,7 @@ def _frequency_levels(texts: DataFrame, gram_words: int, counter_bits: int) -> n
 def _ordered_sets(
     texts: pa.Array, gram_words: int, levels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' sets and their sizes. An n-gram's top byte is its level, so rare ones sort first."""
+    """All texts' sets and their sizes. An n-gram's top byte is its level, so rare ones lead."""
     hashes, counts = _shingles(texts, gram_words)
     grams = levels.take(hashes.view(np.int64) & (len(levels) - 1)).astype(np.uint64) << 56
     grams |= hashes >> 8

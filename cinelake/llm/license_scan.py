@@ -70,7 +70,7 @@ def _words() -> Column:
 def _catalogue(
     spark: SparkSession, templates: Sequence[Template], gram_words: int
 ) -> tuple[DataFrame, list[int]]:
-    """The templates as a table, and the k-gram widths in use; a short template is its own k-gram."""
+    """The templates as a table, and the k-gram widths in use; a short template is one k-gram."""
     rows, widths = [], set()
     for number, (label, text, min_similarity) in enumerate(templates):
         wording = [word for word in re.split(_SEPARATORS, text.encode().lower().decode()) if word]
@@ -93,9 +93,9 @@ def _gram_hash(words: str, start: Column, width: int) -> Column:
 def _ballots(texts: DataFrame, catalogue: DataFrame, widths: list[int]) -> DataFrame:
     """The votes, and for each text one row without a template, so that it is read only once."""
     offset, position = F.col("offset"), F.col("position")
-    places = catalogue.withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), F.size("wording") - F.col("width")))
-    ).select("template", "offset", F.xxhash64(F.slice("wording", offset + 1, "width")).alias("gram"))
+    offsets = F.explode(F.sequence(F.lit(0), F.size("wording") - F.col("width")))
+    gram = F.xxhash64(F.slice("wording", offset + 1, "width")).alias("gram")
+    places = catalogue.withColumn("offset", offsets).select("template", "offset", gram)
     hashes = F.array(*[_gram_hash("words", position, width) for width in widths])
     return (
         texts.select("key", _words())
@@ -131,7 +131,8 @@ def _elected_spans(votes: DataFrame, catalogue: DataFrame) -> DataFrame:
     needed = length - F.col("width") + 1 - F.col("width") * max_edits
     first = F.greatest("head", F.lit(0))
     span = F.struct("template", first.alias("first_word"), (F.col("tail") + length).alias("stop"))
-    return bands.where(F.col("votes") >= needed).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    elected = bands.where(F.col("votes") >= needed)
+    return elected.groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
 def _verified(spans: DataFrame, texts: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ LICENSE_NOTICES = (
     ),
     Template(
         "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation",
         0.8,
     ),
     Template(

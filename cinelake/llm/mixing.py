@@ -39,7 +39,8 @@ def weights_in_turn(cycle: Sequence[float]) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         as_one = sources.withColumn("everything", F.lit(0))
-        ranked = in_sequence(as_one, HotKeys.find(as_one, "everything"), [F.asc_nulls_last("source")])
+        by_name = [F.asc_nulls_last("source")]
+        ranked = in_sequence(as_one, HotKeys.find(as_one, "everything"), by_name)
         turn = ((F.col("position") - 1) % len(cycle)).cast("int")
         return ranked.select(*sources.columns, F.lit(list(cycle))[turn].alias("weight"))
 
@@ -67,7 +68,8 @@ class SourceMix:
         seed: int = 0,
     ) -> None:
         self._docs = docs
-        self._draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 2).alias("draw")
+        random_bits = F.xxhash64(F.lit(seed), "doc_id", "text")
+        self._draw = F.shiftrightunsigned(random_bits, 2).alias("draw")
         size = F.size(split_words(F.col("text"))).cast("bigint").alias("size")
         rows = columns_for_all_cores(docs, "doc_id", "text", "source")
         self._sizes = materialize(rows.select("doc_id", _source_key(), self._draw, size))

@@ -39,7 +39,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Numbers in a name count only if they are too short to be those of a page, as in "col2".
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d\d?(?!\d)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -84,7 +85,7 @@ def parse(page: str, block_names: frozenset[str] = frozenset()) -> Node:
             stack[-1].children.append(node)
         return node
 
-    parts = [*_MARKUP.split(page.removeprefix("﻿")), None, None, None, None]
+    parts = [*_MARKUP.split(page.removeprefix("\ufeff")), None, None, None, None]
     for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             pieces.append(html.unescape(text))

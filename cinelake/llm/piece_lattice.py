@@ -1,9 +1,9 @@
 """The best split of many words into pieces at once, by a Viterbi search over numpy arrays.
 
 A unigram model scores a split by the sum of its pieces' scores. A BPE model's scores are merge
-priorities instead, and its split is the only one in which every two neighbours, merged on their own,
-stay those two pieces (Berglund and van der Merwe, 2023). The same search finds it once every step
-that breaks this rule is barred.
+priorities instead, and its split is the only one in which every two neighbours, merged on their
+own, stay those two pieces (Berglund and van der Merwe, 2023). The same search finds it once every
+step that breaks this rule is barred.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class PieceLattice:
         best: np.ndarray,
         pointers: np.ndarray,
     ) -> None:
-        """Store at each character the `best` score up to it, and in `pointers` that split's last piece.
+        """Store at each character the `best` score up to it, and a pointer to its last piece.
 
         The words are sorted from the longest down, so those of one length advance and end together.
         Row k of `hashes` holds the last k + 1 characters of every word.
@@ -104,7 +104,8 @@ class PieceLattice:
             options[0] = self._unknown_score + (best[here - 1] if place else 0)
             options.put(cells, totals)
             # Of equally good splits, the one with the longest last piece wins.
-            winners = (len(options) - 1 - options[::-1].argmax(axis=0)) * n_words + np.arange(n_words)
+            best_reach = len(options) - 1 - options[::-1].argmax(axis=0)
+            winners = best_reach * n_words + np.arange(n_words)
             best[here], pointers[here] = options.take(winners), ids[winners]
 
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
@@ -139,7 +140,8 @@ class PieceLattice:
         left, right = left[pairs] * self._longest, right[pairs] * self._longest
         while len(pairs):
             tail, head = tails.take(left), heads.take(right)
-            across = self._probe(self._hashes[tail] * shifts[self._lengths[head]] + self._hashes[head])
+            joined = self._hashes[tail] * shifts[self._lengths[head]] + self._hashes[head]
+            across = self._probe(joined)
             across = np.where(across == NO_PIECE, -np.inf, self._scores[across])
             in_left, in_right = priorities.take(left), priorities.take(right)
             joins = (across > in_left) & (across >= in_right)

@@ -33,11 +33,11 @@ _STEPS = 500
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Count, for the whole `text` of each row, what the rules look at.
 
-    Returns `doc_id`, `stratum`, `n_words`, `word_chars`, `n_symbols`, `n_capitals`, `n_lines` (those
-    with a word), `n_dup_lines` (of these, equal to an earlier one), `n_repeat_words` (in 8-word
-    windows found more than once) and `base_failed`, which says that the text is too short or too
-    repetitive for any stratum. A null text counts as empty, and fails. Null and repeated ids are
-    passed through, and further columns are ignored.
+    Returns `doc_id`, `stratum`, `n_words`, `word_chars`, `n_symbols`, `n_capitals`, `n_lines`
+    (those with a word), `n_dup_lines` (of these, equal to an earlier one), `n_repeat_words` (in
+    8-word windows found more than once) and `base_failed`, which says that the text is too short or
+    too repetitive for any stratum. A null text counts as empty, and fails. Null and repeated ids
+    are passed through, and further columns are ignored.
     """
     text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
     parts = columns_for_all_cores(docs, "doc_id", F.col(stratum).alias("stratum"), "text").select(
@@ -69,9 +69,9 @@ def calibrate(
     share `risk` of a stratum's good documents that pass the base rules. Among the certified cutoffs
     of a rule, the one that makes the fewest mistakes on the holdout wins, and the laxest on a tie.
 
-    Returns `stratum`, `rule`, `cutoff`, `n_good`, `good_rejected` and `bad_rejected`. A rule gets no
-    row in a stratum where it does no good or where labels are too few for the guarantee. Null labels
-    and ids are ignored, repeated rows count once, and a document labelled both ways is good.
+    Returns `stratum`, `rule`, `cutoff`, `n_good`, `good_rejected` and `bad_rejected`. A rule gets
+    no row in a stratum where it does no good or where labels are too few for the guarantee. Null
+    labels and ids are ignored, repeated rows count once, and a document labelled both ways is good.
     """
     labels = holdout.groupBy("doc_id").agg(F.bool_or(F.col("label") == 1).alias("good")).dropna()
     signals = F.create_map(*[part for rule in RULES for part in (F.lit(rule), _step(rule))])

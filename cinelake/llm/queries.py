@@ -85,12 +85,14 @@ def piece_tokens(spark: SparkSession, folder: str, model_file: str | None = None
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the passages of 20 words or more that stand earlier, and digest what is left."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), min_words=20)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by rules whose cutoffs are calibrated per language on the labels."""
-    return apply_quality_rules(read_table(spark, folder, "documents"), _quality_labels(spark, folder))
+    docs = read_table(spark, folder, "documents")
+    return apply_quality_rules(docs, holdout=_quality_labels(spark, folder))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Streaming every document past every shard would take quadratic time, so each stretch of a document
 goes only to the shard that can hold its first occurrence:
 
-1. A window's anchor is its k-gram of lowest hash. Equal windows have equal anchors, and neighbouring
-   windows mostly share theirs. A window whose anchor is new cannot be a repeat.
+1. A window's anchor is its k-gram of lowest hash. Equal windows have equal anchors, and
+   neighbouring windows mostly share theirs. A window whose anchor is new cannot be a repeat.
 2. The other windows are streamed, as whole stretches, through the index of the shard that holds
    their anchor's first document. Its matching statistics show which of them stand earlier.
 3. A window that was not found there can only repeat another that was not found. These few are
@@ -159,7 +159,7 @@ class Shard:
         self._index = FmIndex(text, min_words)
 
     def search(self, stretches: pa.RecordBatch) -> Batches:
-        """The runs of windows that stand earlier in the shard, and each other window with its hash."""
+        """The runs of windows that stand earlier in the shard, and each other window's hash."""
         words = Words(stretches["text"])
         symbols = pc.index_in(words.spellings(), self._vocabulary).fill_null(-1).to_numpy() + 1
         _, firsts = self._index.matching_statistics(np.insert(symbols, words.first[1:], 0))
@@ -182,7 +182,7 @@ class Shard:
 
 
 def _anchored_runs(chunk: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """The runs of windows that have their lowest k-gram, the leftmost on a tie, at the same place."""
+    """The runs of windows whose lowest k-gram, the leftmost on a tie, is at the same place."""
     words, width = Words(chunk["text"]), min(_ANCHOR_WORDS, min_words)
     grams = gram_hashes(words.hashes(), width)
     lowest = grams << 32 | np.arange(len(grams), dtype=np.uint64)

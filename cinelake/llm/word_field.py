@@ -54,7 +54,7 @@ class WordField:
         return forward_backward(evidence, np.exp(self.transitions), words.counts)[0]
 
     def _features(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's kind among the distinct words, all kinds' features, and where theirs begin."""
+        """Each word's kind among the distinct words, all kinds' features, and their offsets."""
         distinct = pa.array(words.hashes()).dictionary_encode()
         kinds, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
         examples = np.empty(len(hashes), np.int64)

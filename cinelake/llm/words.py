@@ -55,8 +55,8 @@ class Words:
 
     def spellings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """The words themselves, or those that a mask chooses."""
-        bounds = np.append(np.column_stack([self.starts[chosen], self.ends[chosen]]), len(self.data))
-        words_and_gaps = cut(self.data, bounds, pa.string())
+        bounds = np.column_stack([self.starts[chosen], self.ends[chosen]])
+        words_and_gaps = cut(self.data, np.append(bounds, len(self.data)), pa.string())
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
 
@@ -123,7 +123,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the `width` words from each word on. It is of no use where they cross a text's end."""
+    """A hash of the `width` words from each word on; meaningless where they pass a text's end."""
     grams = hashes.copy()
     for shift in range(1, width):
         grams *= ODD_MULTIPLIER

@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, as doc_id, ids, n_tokens and lossless; null has no ids."""
+    """Encode every row, repeats too, as doc_id, ids, n_tokens and lossless; null has no ids."""
     return encode(docs, load_model())
 
 
