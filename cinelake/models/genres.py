@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.split import CUTOFF
-from cinelake.operators.skew import HotKeys
+from cinelake.operators.skew import HotKeys, lookup
 from cinelake.schema import GENRES, KEYWORDS
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
@@ -26,7 +26,7 @@ def genre_suggestions(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -
 
     A film's clues are the distinct words of its plot and its keywords. The other films show by how
     much, beyond chance, each clue raises each genre's usual share, and a film gets the genre that
-    its clues raise the most. The model is a table, so the vocabulary may have any size.
+    its clues raise the most. The model is a table, so words and genres may be any number.
     """
     catalogue = Catalogue(spark, folder)
     films = views.films(catalogue)
@@ -35,39 +35,50 @@ def genre_suggestions(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -
         views.entry_sets(catalogue, GENRES, "genres").join(past, "movie_id", "left_semi")
     )
     unlabelled = films.select("movie_id").join(labels, "movie_id", "left_anti")
-    usual = _usual_shares(labels)
-    if not usual:
-        return unlabelled.withColumn("genre_id", F.lit(None).cast("int"))
-
-    clues = _clues(catalogue, labels)
-    lifts = F.array(*[_lift(genre, share) for genre, share in usual.items()]).alias("lifts")
-    model = clues.where("genres IS NOT NULL").groupBy("clue").agg(lifts)
-    # Written down, the model is broadcast if it is small; otherwise Spark can split common clues.
-    telling = materialize(model.where("array_max(lifts) > 0"))
-    evidence = clues.where("genres IS NULL").join(telling, "clue")
-    scores = [
-        F.expr(f"(sum(lifts[{index}]) + {_USUAL_SHARE_WEIGHT * share}D AS score, {genre} AS genre)")
-        for index, (genre, share) in enumerate(usual.items())
-    ]
-    best = F.array_max(F.array(*scores))["genre"].alias("genre_id")
-    suggestions = unlabelled.join(evidence.groupBy("movie_id").agg(best), "movie_id", "left")
-    return suggestions.fillna({"genre_id": max(usual, key=usual.get)})
-
-
-def _usual_shares(labels: DataFrame) -> dict[int, float]:
-    """The share of the labelled films that has each genre."""
+    shares = materialize(_usual_shares(labels))
+    fallback = shares.agg(F.max(_scored(F.lit(0.0)))).scalar()
+
+    clues = materialize(_clues(catalogue, labels))
+    # Salts spare a few tasks the words that nearly every plot has.
+    evidence = (
+        lookup(clues.where("genres IS NULL"), materialize(_lifts(clues, shares)), "clue")
+        .groupBy("movie_id", "genre", "share")
+        .agg(F.sum("lift").alias("lift"))
+        .groupBy("movie_id")
+        .agg(F.max(_scored(F.col("lift"))).alias("best"))
+    )
+    suggestion = F.greatest("best", fallback)["genre"].alias("genre_id")
+    return unlabelled.join(evidence, "movie_id", "left").select("movie_id", suggestion)
+
+
+def _scored(lift: Column) -> Column:
+    return F.struct((lift + _USUAL_SHARE_WEIGHT * F.col("share")).alias("score"), "genre")
+
+
+def _usual_shares(labels: DataFrame) -> DataFrame:
+    """The `share` of the labelled films that has each `genre`."""
     counts = labels.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    shares = counts.select("genre", F.col("count") / labels.agg(F.count("*")).scalar())
-    return dict(sorted(shares.collect()))
+    share = F.col("count") / labels.agg(F.count("*")).scalar()
+    return counts.select("genre", share.alias("share"))
 
 
-def _lift(genre: int, usual_share: float) -> Column:
-    """By how much a clue's films have the genre more often than usual.
+def _lifts(clues: DataFrame, shares: DataFrame) -> DataFrame:
+    """By how much a clue's films have a genre more often than usual, where they do.
 
     Among n films, an excess up to the root of n, two standard deviations at least, is left out.
     """
-    excess = f"count_if(array_contains(genres, {genre})) - count(*) * {usual_share}D"
-    return F.expr(f"greatest({excess} - sqrt(count(*)), 0) / (count(*) + {_PRIOR_FILMS})")
+    labelled = clues.where("genres IS NOT NULL")
+    totals = labelled.groupBy("clue").agg(F.count("*").alias("films"))
+    counts = labelled.select("clue", F.explode("genres").alias("genre")).groupBy("clue", "genre")
+    lift = F.expr(f"(count - films * share - sqrt(films)) / (films + {_PRIOR_FILMS})")
+    return (
+        counts.count()
+        .join(totals, "clue")
+        .where("count > sqrt(films)")
+        .join(shares, "genre")
+        .select("clue", "genre", "share", lift.alias("lift"))
+        .where("lift > 0")
+    )
 
 
 def _clues(catalogue: Catalogue, labels: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Recommending crew members to directors.
 
-Each crew member has a main employer, the director who hired them most often. Two directors are
-peers if one hires people whose main employer the other is, which gives at most two ties per hire.
-Each director has a roster of the people they hired, best established first. A person's score is
-the best product of a peer's closeness and the person's standing on that peer's roster. A roster of
-everyone, which is close to nobody, fills the lists of directors with few peers.
+A film's crew is hired by its team: the set of its directors, usually just one. Crew are linked to
+teams and teams to their directors, so the work is linear in credits however many direct a film.
+
+Each crew member has a main employer, the team that hired them most often. Two teams are peers if
+one hires people whose main employer the other is, which gives at most two ties per hire. Each team
+has a roster of the people it hired, best established first. A person's score for a team is the best
+product of a peer's closeness and the person's standing on that peer's roster, and a director has an
+equal share in the scores of each of their teams. A roster of everyone, which is close to nobody,
+fills the lists of directors with few peers.
 """
 
 from __future__ import annotations
@@ -25,33 +29,35 @@ from cinelake.sources.scratch import materialize, materialize_counted
 
 LIST_LENGTH = 10
 
-# A film with more directors than this is an anthology. It does not show who hired whom, so the
-# model does not learn from it, but its directors are still never offered its people.
-_ANTHOLOGY_DIRECTORS = 16
 # A person's standing halves with every so many years since their last film.
 _HALF_LIFE_YEARS = 10
-# Owns the roster of everyone. No person has this id.
-_EVERYONE = 1 << 32
+# Rosters are read this deep at first, and deeper only for directors whose lists are not full.
+_FIRST_DEPTH = 64
+_DEEPENING = 8
+# Owns the roster of everyone. The ids of teams are not negative.
+_EVERYONE = -1
 _PAIR = ["director_id", "person_id"]
 
 
 def crew_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Recommend to each director ten people they had not hired before `cutoff`, best first."""
     credits = _past_credits(Catalogue(spark, folder), cutoff)
-    is_anthology = F.col("directors") > _ANTHOLOGY_DIRECTORS
-    hires = _hires(credits.where(~is_anthology))
-    rosters = _rosters(credits, hires)
-    peers = _peers(credits, hires, rosters)
-    offers = _eligible_offers(peers, rosters, hires, credits.where(is_anthology))
-
-    # Spark applies the filter on the position in each task before it shuffles by director.
-    best_first = Window.partitionBy("director_id").orderBy(F.desc("score"), "person_id")
-    return (
-        offers.groupBy(*_PAIR)
-        .agg(F.max(F.col("closeness") * F.col("standing")).alias("score"))
-        .select("director_id", F.row_number().over(best_first).alias("position"), "person_id")
-        .where(F.col("position") <= LIST_LENGTH)
-    )
+    directing = credits.where("directs").selectExpr("team", "person_id AS director_id", "directors")
+    members, hires = materialize(directing.distinct()), _hires(credits)
+    rosters, n_people = materialize_counted(_rosters(hires), where=F.col("peer") == _EVERYONE)
+    peers = materialize(_peers(hires, rosters))
+
+    lists, waiting, depth = [], members, _FIRST_DEPTH
+    while True:
+        offers = materialize(_offers(waiting, peers, rosters, hires, depth))
+        strangers = offers.join(_acquainted(offers, members, hires), _PAIR, "left_anti")
+        found = materialize(_best(strangers, "director_id", LIST_LENGTH))
+        served = found.where(F.col("position") == LIST_LENGTH).select("director_id")
+        waiting, n_waiting = materialize_counted(waiting.join(served, "director_id", "left_anti"))
+        if not n_waiting or depth >= n_people:
+            return union_all([*lists, found]).select("director_id", "position", "person_id")
+        lists.append(found.join(served, "director_id", "left_semi"))
+        depth *= _DEEPENING
 
 
 def _past_credits(catalogue: Catalogue, cutoff: date) -> DataFrame:
@@ -63,103 +69,101 @@ def _past_credits(catalogue: Catalogue, cutoff: date) -> DataFrame:
     credits = crew.film_wise.groupBy("movie_id", "person_id").agg(
         F.bool_or(F.col("job").eqNullSafe(views.DIRECTOR)).alias("directs")
     )
+    team = F.expr("shiftrightunsigned(bit_xor(xxhash64(person_id)) FILTER (WHERE directs), 1)")
     films = (
         credits.groupBy("movie_id")
-        .agg(F.count_if("directs").alias("directors"), F.count("*").alias("people"))
-        .where("directors > 0 AND people > 1")
+        .agg(team.alias("team"), F.count_if("directs").alias("directors"), F.count("*").alias("n"))
+        .where("directors > 0 AND n > 1")
         .join(earlier, "movie_id")
     )
-    return materialize(crew.by_film.join(credits, films.drop("people")))
-
-
-def _directors(credits: DataFrame) -> DataFrame:
-    return credits.where("directs").select("movie_id", F.col("person_id").alias("director_id"))
+    return materialize(crew.by_film.join(credits, films.drop("n")))
 
 
 def _hires(credits: DataFrame) -> DataFrame:
-    """Who hired whom in how many `films`, with the person's `employers` and `main_employer`."""
+    """Which team hired whom in how many `films`, with the person's `employers` and `main_employer`.
+
+    Directors who share a film count as hired by their team, that is, by each other.
+    """
     hires = materialize(
-        lookup(credits, _directors(credits), "movie_id")
-        .where("director_id != person_id")
-        .groupBy(*_PAIR)
+        credits.where("directors > int(directs)")
+        .groupBy("team", "person_id")
         .agg(F.count("*").alias("films"), F.max("freshness").alias("freshness"))
     )
+    preference = F.struct("films", F.xxhash64("team", "person_id"))
     people = hires.groupBy("person_id").agg(
         F.count("*").alias("employers"),
-        F.max_by("director_id", F.struct("films", F.xxhash64(*_PAIR))).alias("main_employer"),
+        F.max_by("team", preference).alias("main_employer"),
         F.max("freshness").alias("freshness"),
     )
-    return lookup(hires.drop("freshness"), people, "person_id")
+    return materialize(lookup(hires.drop("freshness"), people, "person_id"))
 
 
-def _rosters(credits: DataFrame, hires: DataFrame) -> DataFrame:
+def _rosters(hires: DataFrame) -> DataFrame:
     """Rows (peer, position, person_id, standing, length)."""
-    own = hires.selectExpr(
-        "bigint(director_id) AS peer",
-        "person_id",
-        "sqrt(films * employers) * freshness AS standing",
-    )
+    standing = "sqrt(films * employers) * freshness AS standing"
+    own = hires.selectExpr("team AS peer", "person_id", standing)
     everyone = (
-        credits.where("directors > int(directs)")
-        .groupBy("person_id")
-        .agg(F.expr("sqrt(count(*)) * max(freshness) AS standing"))
+        hires.groupBy("person_id")
+        .agg(F.expr("sqrt(sum(films)) * max(freshness) AS standing"))
         .withColumn("peer", F.lit(_EVERYONE))
     )
     entries = own.unionByName(everyone)
     ranked = in_sequence(entries, HotKeys.find(entries, "peer"), [F.desc("standing"), "person_id"])
-    return materialize(ranked.selectExpr(*entries.columns, "position", "group_size AS length"))
-
+    return ranked.selectExpr(*entries.columns, "position", "group_size AS length")
 
-def _peers(credits: DataFrame, hires: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Rows (director_id, peer, closeness, length, depth).
 
-    A roster's first `depth` entries hold its ten best for the director even if the director and
-    all their hires stand ahead of those.
-    """
-    both_ways = "stack(2, director_id, main_employer, main_employer, director_id) AS (own, peer)"
+def _peers(hires: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Rows (team, peer, closeness, length)."""
     ties = (
-        hires.where("director_id != main_employer")
-        .selectExpr("employers", both_ways)
-        .groupBy(F.col("own").alias("director_id"), "peer")
+        hires.where("team != main_employer")
+        .selectExpr("employers", "stack(2, team, main_employer, main_employer, team) (own, peer)")
+        .groupBy(F.col("own").alias("team"), "peer")
         .agg(F.sum(1 / F.col("employers")).alias("weight"))
     )
-    directors = _directors(credits).select("director_id").distinct()
-    fallback = directors.withColumns({"peer": F.lit(_EVERYONE), "weight": F.lit(1e-30)})
-    ties = materialize(ties.unionByName(fallback))
     lengths = rosters.where("position = 1").select("peer", "length")
-    own_hires = lengths.select(F.col("peer").try_cast("int"), "length").toDF("director_id", "hired")
-    with_lengths = lookup(ties, lengths, "peer")
-    with_own = HotKeys.find(ties, "director_id").join(with_lengths, own_hires, "left")
-    return with_own.select(
-        "director_id",
-        "peer",
-        (F.col("weight") / F.col("length")).alias("closeness"),
-        "length",
-        (F.zeroifnull("hired") + 1 + LIST_LENGTH).alias("depth"),
-    )
+    fallback = lengths.where(F.col("peer") != _EVERYONE).select(F.col("peer").alias("team"))
+    fallback = fallback.withColumns({"peer": F.lit(_EVERYONE), "weight": F.lit(1e-30)})
+    with_lengths = lookup(ties.unionByName(fallback), lengths, "peer")
+    return with_lengths.selectExpr("team", "peer", "weight / length AS closeness", "length")
 
 
-def _eligible_offers(
-    peers: DataFrame, rosters: DataFrame, hires: DataFrame, anthologies: DataFrame
+def _offers(
+    waiting: DataFrame, peers: DataFrame, rosters: DataFrame, hires: DataFrame, depth: int
 ) -> DataFrame:
-    """For each director and peer, at least the ten best eligible people of the peer's roster."""
-
-    def read_rosters(wanted: DataFrame) -> DataFrame:
-        slots = count_up_to(wanted, F.least("depth", "length"), "position")
-        offers = lookup(slots, rosters.drop("length"), "peer", "position")
-        return offers.where("director_id != person_id").join(hires, _PAIR, "left_anti")
-
-    if anthologies.isEmpty():
-        return read_rosters(peers)
-
-    # Anthologies can rule out any number of entries, so rosters are read deeper until they suffice.
-    found, pending, keys = [], True, ["director_id", "peer"]
-    while pending:
-        offers = materialize(read_rosters(peers))
-        their_films = lookup(offers.select(*_PAIR), _directors(anthologies), "director_id")
-        colleagues = lookup(their_films, anthologies, "movie_id", "person_id", how="left_semi")
-        found.append(materialize(offers.join(colleagues, _PAIR, "left_anti")))
-        served = found[-1].groupBy(*keys).count().where(F.col("count") >= LIST_LENGTH)
-        unserved = peers.where("depth < length").join(served, keys, "left_anti")
-        peers, pending = materialize_counted(unserved.withColumn("depth", F.col("depth") * 4))
-    return union_all(found)
+    """The `depth` best people for each waiting director, among those new to one of their teams."""
+    wanted = peers.join(waiting.select("team").distinct(), "team", "left_semi")
+    slots = count_up_to(wanted, F.least(F.lit(depth), "length"), "position")
+    scored = (
+        lookup(slots, rosters.drop("length"), "peer", "position")
+        .groupBy("team", "person_id")
+        .agg(F.max(F.col("closeness") * F.col("standing")).alias("score"))
+        .join(hires, ["team", "person_id"], "left_anti")
+    )
+    shared_out = (
+        lookup(waiting, _best(scored, "team", depth), "team")
+        .groupBy(*_PAIR)
+        .agg(F.max(F.col("score") / F.col("directors")).alias("score"))
+        .where("director_id != person_id")
+    )
+    return _best(shared_out, "director_id", depth)
+
+
+def _best(scored: DataFrame, owner: str, how_many: int) -> DataFrame:
+    # Spark applies the filter on the position in each task before it shuffles by owner.
+    best_first = Window.partitionBy(owner).orderBy(F.desc("score"), "person_id")
+    ranked = scored.withColumn("position", F.row_number().over(best_first))
+    return ranked.where(F.col("position") <= how_many)
+
+
+def _acquainted(offers: DataFrame, members: DataFrame, hires: DataFrame) -> DataFrame:
+    """The offers that another team of the director has hired, sought from who has fewer teams."""
+    n_teams = members.groupBy("director_id").agg(F.count("*").alias("teams"))
+    n_employers = hires.where("team = main_employer").select("person_id", "employers")
+    pairs = lookup(offers, n_employers, "person_id").join(n_teams, "director_id")
+    of_directors = pairs.where("teams <= employers").select(*_PAIR).join(members, "director_id")
+    of_people = pairs.where("teams > employers").select(*_PAIR).join(hires, "person_id")
+    found = [
+        of_directors.join(hires, ["team", "person_id"], "left_semi"),
+        of_people.join(members, ["team", "director_id"], "left_semi"),
+    ]
+    return union_all(rows.select(*_PAIR) for rows in found)

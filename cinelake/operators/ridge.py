@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.settings import LOCAL_MATRIX_CELLS
+from cinelake.sources.scratch import materialize_counted, temporary_scratch
+
 INTERCEPT = "intercept"
-MAX_TERMS = 1024
+
+# The solution is taken as found once the residual has shrunk to the rounding error of a double.
+_TOLERANCE = 1e-17
+
+Product = Callable[[np.ndarray], np.ndarray]
 
 
 class Coefficient(NamedTuple):
@@ -29,29 +39,36 @@ def fit(rows: DataFrame, terms: Column, target: Column, penalty: float) -> list[
     """Minimise the squared residuals plus `penalty` times the squared coefficients.
 
     An intercept is added and not penalised. Terms that are null count as zero. Spark sums the
-    normal equations, whose size depends only on the number of terms, and NumPy solves them.
+    normal equations, and conjugate gradients solve them. Their non-zero cells are fetched if they
+    are few, and otherwise stay a table that each step multiplies by, so any number of terms works.
     """
     present = F.filter(F.array_append(terms, term(INTERCEPT)), lambda each: each["value"] != 0)
-    cells = (
-        rows.select(present.alias("terms"), target.alias("target"))
-        .withColumn("a", F.explode("terms"))
-        .withColumn("b", F.explode("terms"))
-        .groupBy(F.col("a.name").alias("row"), F.col("b.name").alias("column"))
-        .agg(F.expr("sum(a.value * b.value)"), F.expr("sum(a.value * target)"), F.count("*"))
-        .take(MAX_TERMS**2 + 1)
-    )
-    index = {name: i for i, name in enumerate(sorted({name for c in cells for name in c[:2]}))}
-    if len(index) > MAX_TERMS:
-        raise ValueError(f"a model may have at most {MAX_TERMS} terms")
-
-    gram = np.diag([0.0 if name == INTERCEPT else penalty for name in index])
-    moments, counts = np.zeros(len(index)), {}
-    for row, column, product, moment, count in cells:
-        gram[index[row], index[column]] += product
-        if row == column:
-            moments[index[row]], counts[row] = moment, count
-    solution = np.linalg.solve(gram, moments)
-    return [Coefficient(name, float(solution[i]), counts[name]) for name, i in index.items()]
+    with temporary_scratch():
+        cells, n_cells = materialize_counted(
+            rows.select(present.alias("terms"), target.alias("target"))
+            .withColumn("a", F.explode("terms"))
+            .withColumn("b", F.explode("terms"))
+            .groupBy(F.col("a.name").alias("row"), F.col("b.name").alias("column"))
+            .agg(
+                F.expr("sum(a.value * b.value) AS product"),
+                F.expr("sum(a.value * target) AS moment"),
+                F.count("*").alias("n_rows"),
+            )
+        )
+        if not n_cells:
+            return []
+        diagonal = cells.where("row = column").toArrow().sort_by("row")
+        names = diagonal["row"].combine_chunks()
+        penalties = np.where(pc.equal(names, INTERCEPT), 0.0, penalty)
+        is_few = n_cells <= LOCAL_MATRIX_CELLS.get(rows.sparkSession)
+        times_cells = (_local_product if is_few else _distributed_product)(cells, names)
+        solution = _conjugate_gradients(
+            lambda vector: times_cells(vector) + penalties * vector,
+            diagonal["moment"].to_numpy(),
+            diagonal["product"].to_numpy() + penalties,
+        )
+    found = zip(names.to_pylist(), solution.tolist(), diagonal["n_rows"].to_pylist())
+    return [Coefficient(*each) for each in found]
 
 
 def predict(model: list[Coefficient], terms: Column) -> Column:
@@ -66,3 +83,35 @@ def predict(model: list[Coefficient], terms: Column) -> Column:
         return total + F.zeroifnull(F.try_element_at(table, each["name"]) * each["value"])
 
     return F.aggregate(terms, intercept, add)
+
+
+def _local_product(cells: DataFrame, names: pa.Array) -> Product:
+    fetched = cells.select("row", "column", "product").toArrow()
+    row, column = (pc.index_in(fetched[side], names).to_numpy() for side in ("row", "column"))
+    values = fetched["product"].to_numpy()
+    return lambda vector: np.bincount(row, values * vector[column])
+
+
+def _distributed_product(cells: DataFrame, names: pa.Array) -> Product:
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        factors = cells.sparkSession.createDataFrame(pa.table({"column": names, "factor": vector}))
+        sums = cells.join(factors, "column").groupBy("row").agg(F.expr("sum(product * factor)"))
+        return sums.toArrow().sort_by("row")[1].to_numpy()
+
+    return multiply
+
+
+def _conjugate_gradients(multiply: Product, right: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, preconditioned by its diagonal (Hestenes and Stiefel)."""
+    solution, residual = np.zeros_like(right), right.copy()
+    direction = residual / diagonal
+    error = residual @ direction
+    enough = _TOLERANCE**2 * error
+    while error > enough:
+        image = multiply(direction)
+        step = error / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        error, earlier_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / earlier_error * direction
+    return solution

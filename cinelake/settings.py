@@ -32,5 +32,8 @@ BROADCAST_KEYS = Setting("spark.cinelake.broadcastKeys", 2_000_000)
 # Pair searches avoid pairing the people of a film that has more of them than this.
 CROWD_SIZE = Setting("spark.cinelake.crowdSize", 256)
 
-# Each merge also rewrites a table's smallest files, up to this total, so that they do not pile up.
+# A regression fetches its normal equations if they have no more non-zero cells than this.
+LOCAL_MATRIX_CELLS = Setting("spark.cinelake.localMatrixCells", 2_000_000)
+
+# Each merge also rewrites a table's loose files, up to this total, so that they do not pile up.
 COMPACTION_BYTES = Setting("spark.cinelake.compactionBytes", 128 << 20)

@@ -13,8 +13,9 @@ from cinelake.models.hiring import crew_recommendations
 from cinelake.models.revenue import revenue_drivers_regression, revenue_forecast
 from cinelake.models.segments import film_segments
 from cinelake.models.split import CUTOFF
+from cinelake.settings import LOCAL_MATRIX_CELLS
 from tests.hostile import hostile_tables
-from tests.support import assert_same_rows, rows_of, run_duckdb, write_extract
+from tests.support import assert_same_rows, configured, rows_of, run_duckdb, write_extract
 
 
 def films_in(folder):
@@ -30,7 +31,7 @@ def is_past(film):
     return film["release_date"] is not None and film["release_date"] < CUTOFF
 
 
-def test_the_regression_is_the_exact_ridge_solution(spark, folder):
+def ridge_solution(folder):
     films = [f for f in films_in(folder) if f["release_date"] and known(f, "budget", "revenue")]
     rows = [
         {
@@ -47,8 +48,24 @@ def test_the_regression_is_the_exact_ridge_solution(spark, folder):
     x = x.reshape(len(rows), len(counts))
     penalty = np.diag([float(term != "intercept") for term in counts])
     solution = np.linalg.solve(x.T @ x + penalty, x.T @ np.log([f["revenue"] for f in films]))
-    expected = zip(counts, solution.tolist(), counts.values())
-    assert_same_rows(revenue_drivers_regression(spark, folder), expected)
+    return zip(counts, solution.tolist(), counts.values())
+
+
+def test_the_regression_is_the_exact_ridge_solution(spark, folder):
+    assert_same_rows(revenue_drivers_regression(spark, folder), ridge_solution(folder))
+
+
+@pytest.mark.parametrize("n_genres, options", [(1100, {}), (3, {LOCAL_MATRIX_CELLS.key: 0})])
+def test_the_regression_takes_any_number_of_terms(spark, tmp_path, n_genres, options):
+    days = [date(1900 + n % 97, 1 + n // n_genres, 1) for n in range(2 * n_genres)]
+    films = [
+        {"movie_id": str(n), "budget": 5.0 + n % 7, "revenue": 9.0 + n, "release_date": day}
+        for n, day in enumerate(days)
+    ]
+    genres = [{"movie_id": str(n // 2), "id": n % n_genres} for n in range(4 * n_genres)]
+    folder = write_extract(tmp_path, stored_movies=films, stored_genres=genres)
+    with configured(spark, options):
+        assert_same_rows(revenue_drivers_regression(spark, folder), ridge_solution(folder))
 
 
 def test_every_newer_film_gets_a_forecast(spark, folder):
@@ -158,9 +175,8 @@ def test_recommendations_are_complete_and_new(spark, folder):
     checked_recommendations(spark, folder)
 
 
-def test_directors_of_an_anthology_are_offered_only_outsiders(spark, tmp_path):
-    crews = [(range(30), range(100, 300)), ([1], [400]), ([40], range(400, 407))]
-    crews += [([50 + n], range(100, 300)) for n in range(3)] + [([60], range(500, 512))]
+def write_crews(folder, crews):
+    """One past film for each pair of directors and other crew."""
     rows = [
         {"movie_id": str(film), "id": person, "credit_id": "c", "job": job}
         for film, crew in enumerate(crews)
@@ -168,7 +184,21 @@ def test_directors_of_an_anthology_are_offered_only_outsiders(spark, tmp_path):
         for person in people
     ]
     films = [{"movie_id": str(n), "release_date": date(2000, 1, 1)} for n in range(len(crews))]
-    checked_recommendations(spark, write_extract(tmp_path, stored_crew=rows, stored_movies=films))
+    return write_extract(folder, stored_crew=rows, stored_movies=films)
+
+
+def test_directors_of_an_anthology_are_offered_only_outsiders(spark, tmp_path):
+    crews = [(range(30), range(100, 300)), ([1], [400]), ([40], range(400, 407))]
+    crews += [([50 + n], range(100, 300)) for n in range(3)] + [([60], range(500, 512))]
+    checked_recommendations(spark, write_crews(tmp_path, crews))
+
+
+@pytest.mark.parametrize("n_directors", [17, 5000])
+def test_a_film_with_many_directors_informs_the_model(spark, tmp_path, n_directors):
+    directors, neighbours, popular = range(1000, 1000 + n_directors), range(10, 20), range(20, 30)
+    crews = [(directors, [5]), ([1], [5, *neighbours]), *[([2], popular)] * 3]
+    offered = crew_recommendations(spark, write_crews(tmp_path, crews)).where("director_id >= 1000")
+    assert_same_rows(offered.groupBy("person_id").count(), [(n, n_directors) for n in neighbours])
 
 
 def test_recommendations_beat_popularity(spark, sample):
