@@ -8,6 +8,8 @@ Kiyomi and Arimura, 2004). All groups of one depth advance together in a few joi
 A branch of the search is a struct: its `members` so far, the rank of the `pivot` added last, and
 its `support`, the number of items that all members hold. Owners are ranked from few items to many,
 so the busiest owners are added last and start almost no branches.
+
+Owners with the same items are in the same groups, so they are pooled before the search.
 """
 
 from __future__ import annotations
@@ -27,19 +29,54 @@ def closed_groups(holdings: DataFrame, min_support: int, min_members: int) -> Da
 
     `holdings` is distinct rows of two columns, an owner and an item.
     """
-    loop, found = Loop(holdings.sparkSession), []
+    with Loop(holdings.sparkSession) as loop:
+        holdings, _ = loop.advance(holdings.toDF("owner", "item"))
+        regulars = materialize(_at_least(holdings, "owner", min_support))
+        holdings = materialize(_at_least(regulars, "item", min_members))
+        pools = materialize(_pools(holdings))
+        # Two owners stand in for each pool, so that it is found even if it is a group on its own.
+        stand_ins = pools.where("owner IN (pool, last_owner)")
+        groups = _search(loop, lookup(holdings, stand_ins, "owner", how="left_semi"), min_support)
+        seats = groups.select("members", "support", F.explode("members").alias("pool"))
+        return loop.result(
+            lookup(pools, seats, "pool")
+            .groupBy("members", "support")
+            .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
+            .where(F.size("owners") >= min_members)
+            .select(F.col("owners").alias("members"), "support")
+        )
+
+
+def _at_least(holdings: DataFrame, side: str, n_rows: int) -> DataFrame:
+    counts = holdings.groupBy(side).count().where(F.col("count") >= n_rows)
+    return lookup(holdings, counts, side, how="left_semi").select("owner", "item")
+
+
+def _pools(holdings: DataFrame) -> DataFrame:
+    """Each `owner` with the first (`pool`) and `last_owner` of the same 128-bit hash of items."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (0, 1)]
+    signed = materialize(holdings.groupBy("owner").agg(F.array(*halves).alias("items")))
+    ends = signed.groupBy("items").agg(
+        F.min("owner").alias("pool"), F.max("owner").alias("last_owner")
+    )
+    return lookup(signed, ends, "items").drop("items")
+
+
+def _search(loop: Loop, holdings: DataFrame, min_support: int) -> DataFrame:
+    """The `members` and `support` of all closed groups of two or more, and of some lone owners."""
     pairs, _ = loop.advance(shared_items(holdings, min_support))
-    company = _first_branches(pairs)
+    company, found = _first_branches(pairs), []
     while True:
         tally = materialize(
             company.groupBy("branch", "rank").count().where(F.col("count") >= min_support)
         )
         groups = _close(tally)
         found.append(groups.select("members", "branch.support"))
-        still_open, remaining = loop.advance(_optional_company(company, tally, groups))
+        optional = _optional_company(company, tally, groups)
+        still_open, remaining = loop.advance(optional, replacing=True)
         if not remaining:
             loop.finish()
-            return loop.result(union_all(found).where(F.size("members") >= min_members))
+            return union_all(found)
         company = _extend(still_open)
 
 

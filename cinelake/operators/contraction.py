@@ -25,26 +25,26 @@ _WEAKEST_TIE = 0.01
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `owner` with its component's smallest owner as `component`, `n_owners` and `n_items`."""
-    loop = Loop(links.sparkSession)
-    links, _ = compact_links(loop, links)
-    roots = _contracted(loop, _item_edges(links))
-
-    # An item's row has no owner.
-    nodes = union_all([_anchors(links), links.selectExpr("item AS node").distinct()])
-    members = loop.result(_follow(nodes, "node", roots))
-    components = members.groupBy("node").agg(
-        F.min("owner").alias("component"),
-        F.count("owner").alias("n_owners"),
-        F.count_if(F.col("owner").isNull()).alias("n_items"),
-    )
-    return lookup(members.where("owner IS NOT NULL"), components, "node").drop("node")
+    with Loop(links.sparkSession) as loop:
+        links, _ = compact_links(loop, links)
+        roots = _contracted(loop, _item_edges(links))
+
+        # An item's row has no owner.
+        nodes = union_all([_anchors(links), links.selectExpr("item AS node").distinct()])
+        members = loop.result(_follow(nodes, "node", roots))
+        components = members.groupBy("node").agg(
+            F.min("owner").alias("component"),
+            F.count("owner").alias("n_owners"),
+            F.count_if(F.col("owner").isNull()).alias("n_items"),
+        )
+        return lookup(members.where("owner IS NOT NULL"), components, "node").drop("node")
 
 
 def linked_groups(pairs: DataFrame) -> DataFrame:
     """Each `node` that is paired with another, and a `group`: one node of its component."""
-    loop = Loop(pairs.sparkSession)
-    roots = _contracted(loop, pairs.toDF("u", "v").withColumn("weight", F.lit(1)))
-    return loop.result(roots.selectExpr("node", "parent AS group"))
+    with Loop(pairs.sparkSession) as loop:
+        roots = _contracted(loop, pairs.toDF("u", "v").withColumn("weight", F.lit(1)))
+        return loop.result(roots.selectExpr("node", "parent AS group"))
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -53,20 +53,20 @@ def communities(links: DataFrame) -> DataFrame:
     A node joins the neighbour that raises modularity most (Clauset, Newman and Moore, 2004). Ties
     count only as far as they exceed chance, so an owner of all items draws nothing together.
     """
-    loop = Loop(links.sparkSession)
-    links, n_links = compact_links(loop, links)
-    edges, steps, n_moves = _item_edges(links), [], None
-    while n_moves != 0:
-        edges, _ = loop.advance(_merged(edges))
-        choices = _best_neighbours(edges, total_volume=2 * n_links)
-        choices, n_moves = materialize_counted(choices, where=F.expr("node != parent"))
-        steps.append(_going_along(choices))
-        edges = _moved(edges, steps[-1])
-    loop.finish()
-
-    votes = _follow(links, "item", _composed(steps)).groupBy("owner", "item").count()
-    winner = F.max(F.struct("count", "item"))["item"]
-    return loop.result(votes.groupBy("owner").agg(winner.alias("community")))
+    with Loop(links.sparkSession) as loop:
+        links, n_links = compact_links(loop, links)
+        edges, steps, n_moves = _item_edges(links), [], None
+        while n_moves != 0:
+            edges, _ = loop.advance(_merged(edges), replacing=bool(steps))
+            choices = _best_neighbours(edges, total_volume=2 * n_links)
+            choices, n_moves = materialize_counted(choices, where=F.expr("node != parent"))
+            steps.append(_going_along(choices))
+            edges = _moved(edges, steps[-1])
+        loop.finish()
+
+        votes = _follow(links, "item", _composed(steps)).groupBy("owner", "item").count()
+        winner = F.max(F.struct("count", "item"))["item"]
+        return loop.result(votes.groupBy("owner").agg(winner.alias("community")))
 
 
 def _contracted(loop: Loop, edges: DataFrame) -> DataFrame:
@@ -80,8 +80,10 @@ def _contracted(loop: Loop, edges: DataFrame) -> DataFrame:
         options = edges.selectExpr("stack(4, u, u, u, v, v, u, v, v) AS (node, option)")
         parents = options.groupBy("node").agg(_lowest_hash("option", len(steps)).alias("parent"))
         # They are used several times, but computing few again costs less than writing them.
-        steps.append(_going_along(parents if is_small(edges) else materialize(parents)))
-        edges, remaining = loop.advance(_merged(_moved(edges, steps[-1]).where("u != v")))
+        is_large = not is_small(edges)
+        steps.append(_going_along(materialize(parents) if is_large else parents))
+        contracted = _merged(_moved(edges, steps[-1]).where("u != v"))
+        edges, remaining = loop.advance(contracted, replacing=is_large)
     loop.finish()
     return _composed(steps)
 

@@ -62,21 +62,21 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     An owner divides its score among its items, and an item what it received among all its owners.
     """
-    loop = Loop(links.sparkSession)
-    links, _ = compact_links(loop, links)
+    with Loop(links.sparkSession) as loop:
+        links, _ = compact_links(loop, links)
 
-    def owner_scores(returned: DataFrame) -> DataFrame:
-        score = 1 - damping + damping * F.sum("share")
-        return returned.groupBy("owner").agg(F.count("*").alias("degree"), score.alias("score"))
+        def owner_scores(returned: DataFrame) -> DataFrame:
+            score = 1 - damping + damping * F.sum("share")
+            return returned.groupBy("owner").agg(F.count("*").alias("degree"), score.alias("score"))
 
-    with Bipartite(materialize(_pool_loners(links))) as graph:
-        shares = _item_shares(graph, graph.degrees().withColumn("score", F.lit(1.0)))
-        for done in range(1, iterations):
-            if done % _ITERATIONS_PER_WRITE == 0:
-                shares = materialize(shares)
-            shares = _item_shares(graph, owner_scores(graph.send(shares, "item")))
-        scores = loop.result(owner_scores(lookup(links, shares, "item")))
-    return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
+        with Bipartite(materialize(_pool_loners(links))) as graph:
+            shares = _item_shares(graph, graph.degrees().withColumn("score", F.lit(1.0)))
+            for done in range(1, iterations):
+                if done % _ITERATIONS_PER_WRITE == 0:
+                    shares = materialize(shares)
+                shares = _item_shares(graph, owner_scores(graph.send(shares, "item")))
+            scores = loop.result(owner_scores(lookup(links, shares, "item")))
+        return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
 
 
 def distances_from_busiest(links: DataFrame) -> DataFrame:
@@ -85,25 +85,26 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
     `via` is its smallest neighbour that is one step nearer.
     """
     nearest = [F.min("distance").alias("distance"), F.min("via").alias("via")]
-    loop = Loop(links.sparkSession)
-    links, _ = compact_links(loop, links)
-    with Bipartite(links) as graph:
-        no_owner = F.lit(None).cast(links.schema["owner"].dataType)
-        origin = graph.degrees().orderBy(F.desc("degree"), "owner").limit(1)
-        frontier = origin.select("owner", F.lit(0).alias("distance"), no_owner.alias("via"))
-        levels = []
-        while True:
-            frontier, size = materialize_counted(frontier)
-            levels.append(frontier)
-            if not size:
-                break
-            steps = frontier.selectExpr("owner", "distance + 1 AS distance", "owner AS via")
-            items = graph.send(steps, "owner").groupBy("item").agg(*nearest)
-            reached = graph.send(items, "item").groupBy("owner").agg(*nearest)
-            # A neighbour of the frontier that was seen before is in one of the last two levels.
-            frontier = reached.join(union_all(levels[-2:]).hint("shuffle_hash"), "owner", "anti")
-        everyone = union_all([*levels, graph.degrees().select("owner")])
-        return loop.result(everyone.groupBy("owner").agg(*nearest))
+    with Loop(links.sparkSession) as loop:
+        links, _ = compact_links(loop, links)
+        with Bipartite(links) as graph:
+            no_owner = F.lit(None).cast(links.schema["owner"].dataType)
+            origin = graph.degrees().orderBy(F.desc("degree"), "owner").limit(1)
+            frontier = origin.select("owner", F.lit(0).alias("distance"), no_owner.alias("via"))
+            levels = []
+            while True:
+                frontier, size = materialize_counted(frontier)
+                levels.append(frontier)
+                if not size:
+                    break
+                steps = frontier.selectExpr("owner", "distance + 1 AS distance", "owner AS via")
+                items = graph.send(steps, "owner").groupBy("item").agg(*nearest)
+                reached = graph.send(items, "item").groupBy("owner").agg(*nearest)
+                # A neighbour of the frontier that was seen before is in one of the last two levels.
+                seen = union_all(levels[-2:]).hint("shuffle_hash")
+                frontier = reached.join(seen, "owner", "anti")
+            everyone = union_all([*levels, graph.degrees().select("owner")])
+            return loop.result(everyone.groupBy("owner").agg(*nearest))
 
 
 def _item_shares(graph: Bipartite, scores: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.session import copy_session
 from cinelake.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from cinelake.sources.scratch import materialize, materialize_counted
+from cinelake.sources.scratch import (
+    ScratchFolder,
+    materialize,
+    materialize_counted,
+    temporary_scratch,
+)
 
 # A task with fewer rows is not worth starting, and one with more might not fit in memory.
 _FEWEST_TASK_ROWS = 40_000
@@ -29,16 +34,35 @@ _OPTIONS = {
 
 
 class Loop:
-    """Holds a loop's steps in shared scratch storage, so a lost executor costs only one step."""
+    """Holds a loop's steps in shared scratch storage, so a lost executor costs only one step.
+
+    Use it in a `with` block, at the end of which all that it wrote is freed but for its `result`.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self._caller = spark
         self._most_rows = 0
+        self._outcome = ScratchFolder(spark, "outcome")
+        self._last_step: ScratchFolder | None = None
+        self._scope = temporary_scratch()
         self.spark = copy_session(spark, _OPTIONS)
 
-    def advance(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Write down the rows that the next steps work on, count them, and size those steps."""
-        rows, n_rows = materialize_counted(rows, self.spark)
+    def __enter__(self) -> Loop:
+        self._scope.__enter__()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._scope.__exit__(*failure)
+
+    def advance(self, rows: DataFrame, replacing: bool = False) -> tuple[DataFrame, int]:
+        """Write down the rows that the next steps work on, count them, and size those steps.
+
+        With `replacing`, the rows of the last advance are needed no more and are freed.
+        """
+        earlier, self._last_step = self._last_step, ScratchFolder(self.spark, "step")
+        rows, n_rows = materialize_counted(rows, self.spark, folder=self._last_step)
+        if replacing:
+            earlier.discard()
         self._most_rows = max(self._most_rows, n_rows)
         self._fit(n_rows)
         return rows, n_rows
@@ -49,7 +73,7 @@ class Loop:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute the outcome and hand it to the caller's session."""
-        return materialize(rows, self._caller)
+        return materialize(rows, self._caller, self._outcome)
 
     def _fit(self, n_rows: int) -> None:
         cores = self.spark.sparkContext.defaultParallelism

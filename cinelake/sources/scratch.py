@@ -51,23 +51,28 @@ def temporary_scratch() -> Iterator[None]:
         _made.reset(outer)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, folder: ScratchFolder | None = None
+) -> DataFrame:
     """Compute the rows once and read them back, with a short lineage and a known size.
 
     They are read in their own session unless another `reader` is given.
     """
-    folder = ScratchFolder(rows.sparkSession, "step")
+    folder = folder or ScratchFolder(rows.sparkSession, "step")
     rows.write.parquet(folder.path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_counted(
-    rows: DataFrame, reader: SparkSession | None = None, where: Column | bool = True
+    rows: DataFrame,
+    reader: SparkSession | None = None,
+    where: Column | bool = True,
+    folder: ScratchFolder | None = None,
 ) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows, or those `where` says, while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count_if(F.lit(where)).alias("rows")), reader)
-    return stored, written.get["rows"]
+    counted = rows.observe(written, F.count_if(F.lit(where)).alias("rows"))
+    return materialize(counted, reader, folder), written.get["rows"]
 
 
 def _shared_folder(spark: SparkSession) -> str:

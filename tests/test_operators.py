@@ -159,3 +159,9 @@ def test_a_large_closed_group_is_not_taken_apart(spark, as_if_large):
     sets = {owner: {1, 2, 3} for owner in range(80)} | {80: {1, 2, 3, 4}, 81: {1, 2, 3, 4, 5}}
     sets |= {82: set(range(40)), 83: {3, 4, 5}}
     assert_same_rows(closed_groups(holdings(spark, sets), 3, 3), closed_by_brute_force(sets, 3, 3))
+
+
+def test_a_huge_group_with_the_same_items_is_not_paired_up(spark):
+    shared_and_own = "explode(array(-1, -2, -3, int(id))) AS item"
+    found = closed_groups(spark.range(20_000).selectExpr("int(id) AS owner", shared_and_own), 3, 3)
+    assert rows_of(found) == [(list(range(20_000)), 3)]
