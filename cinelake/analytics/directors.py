@@ -15,6 +15,10 @@ from cinelake.sources.scratch import materialize
 
 MIN_FILMS_TOGETHER = 2
 
+# Revenues are summed in bands of this many binary orders of magnitude, so that taking the joint
+# films out of a director's sum cannot swallow much smaller ones.
+_BAND_BITS = 8
+
 
 def director_crew_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Tell whether each director keeps the same crew from one film to the next.
@@ -96,34 +100,45 @@ def director_actor_pairs(spark: SparkSession, folder: str) -> DataFrame:
     crew, cast = views.Credits(catalogue, CREW), views.Credits(catalogue, CAST)
     revenues = views.films(catalogue).select("movie_id", reported("revenue"))
     directed = materialize(crew.by_film.join(crew.directed(), revenues, "left"))
-    takings = F.struct(
-        F.count("*").alias("films"),
-        F.count("revenue").alias("reported"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-    )
-    pairs = (
-        _films_together(directed.select("director_id", "movie_id"), cast.links())
-        .join(directed, ["director_id", "movie_id"])
-        .groupBy("director_id", "person_id")
-        .agg(takings.alias("joint"))
-        .where(F.col("joint.films") >= MIN_FILMS_TOGETHER)
+    together = _films_together(directed.select("director_id", "movie_id"), cast.links())
+    joint_films = together.join(directed, ["director_id", "movie_id"])
+    pairs = _takings(joint_films, "joint", "director_id", "person_id")
+    pairs = pairs.where(F.col("joint.films") >= MIN_FILMS_TOGETHER)
+    other_bands = F.map_zip_with(
+        "total.bands",
+        "joint.bands",
+        lambda _, total, joint: F.when(total["films"] == joint["films"], 0.0).otherwise(
+            total["revenue"] - F.zeroifnull(joint["revenue"])
+        ),
     )
-    totals = directed.groupBy("director_id").agg(takings.alias("total"))
     return (
         crew.by_person.named("director_id")
-        .join(pairs, totals)
+        .join(pairs, _takings(directed, "total", "director_id"), by=["person_id"])
+        .withColumn("other", F.aggregate(F.map_values(other_bands), F.lit(0.0), lambda a, b: a + b))
         .selectExpr(
             "director_id",
             "person_id AS actor_id",
             "joint.films AS films_together",
             "total.films AS director_films",
             "try_divide(joint.revenue, joint.reported) AS mean_revenue_with",
-            "try_divide(total.revenue - joint.revenue, total.reported - joint.reported)"
-            " AS mean_revenue_without",
+            "try_divide(other, total.reported - joint.reported) AS mean_revenue_without",
         )
     )
 
 
+def _takings(films: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Per key, a struct of its `films`, the `reported` ones, and their `revenue`, also by band."""
+    band = F.zeroifnull(F.floor(F.log2("revenue") / _BAND_BITS)).alias("band")
+    banded = films.groupBy(*keys, band).agg(
+        F.count("*").alias("films"),
+        F.count("revenue").alias("reported"),
+        F.zeroifnull(F.sum("revenue")).alias("revenue"),
+    )
+    sums = [F.sum(figure).alias(figure) for figure in ("films", "reported", "revenue")]
+    bands = F.map_from_entries(F.collect_list(F.struct("band", F.struct("films", "revenue"))))
+    return banded.groupBy(*keys).agg(F.struct(*sums, bands.alias("bands")).alias(name))
+
+
 def _films_together(directed: DataFrame, credited: DataFrame) -> DataFrame:
     """The joint films of a director and another person, at least for all recurring pairs."""
     return (
