@@ -11,8 +11,8 @@ from cinelake.operators.dedupe import keep_greatest
 from cinelake.operators.merge import upsert
 from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
-from cinelake.plans.normalise import RECENCY, movie_id, silver_rows, unpack
-from cinelake.schema import CAST, CREDITS_FEED, GENRES, MISSING_ID, MOVIES, MOVIES_FEED
+from cinelake.plans.normalise import movie_id, silver_rows, unpack
+from cinelake.schema import CAST, CREDITS_FEED, GENRES, MISSING_ID, MOVIES, MOVIES_FEED, RECENCY
 from cinelake.sources import views
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all

@@ -20,7 +20,9 @@ _STAND_INS = {_MARK: f"{_MARK}0", _PARSER_LINE_END: f"{_MARK}1"}
 
 # A quote protects commas and line breaks only at the start of a field. The quantifiers are
 # possessive so that cells of any length match without backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_START = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED_START}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPEN_LINE = rf'\A(?:(?:{_QUOTED_START}"|(?!"))[^,]*+,)*+{_QUOTED_START}\z'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -29,6 +31,18 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def first_record_fields(content: Column) -> Column:
+    """The fields of the file's first record as they are written; none if it has no record."""
+    record = F.nullif(F.regexp_extract(content, _RECORD, 0), F.lit(""))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.coalesce(fields, F.array())
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field, so the record goes on."""
+    return line.rlike(_OPEN_LINE)
+
+
 def parse_record(record: Column, fields: Iterable[str]) -> Column:
     """One record as a struct of text fields, empty ones null.
 
@@ -40,12 +54,16 @@ def parse_record(record: Column, fields: Iterable[str]) -> Column:
     swaps_back = [(stand_in, plain) for plain, stand_in in reversed(swaps)]
 
     def restored(parsed: Column) -> Column:
-        return F.struct(*[_swapped(parsed[name], swaps_back).alias(name) for name in names])
+        values = [_swapped(parsed[name], swaps_back).alias(name) for name in names[:-1]]
+        return F.struct(*values, F.when(parsed[MALFORMED].isNotNull(), record).alias(MALFORMED))
 
-    with_stand_ins = F.from_csv(_swapped(record, swaps), schema, _OPTIONS)
+    # The parser fails on very wide records, so it is shown them only up to the first excess comma.
+    overlong_start = F.regexp_extract(record, rf"\A(?:{_FIELD},){{{len(names) - 1}}}", 0)
+    shown = F.when(overlong_start != "", overlong_start).otherwise(record)
+    with_stand_ins = F.from_csv(_swapped(shown, swaps), schema, _OPTIONS)
     by_detour = F.transform(F.array(with_stand_ins), restored)[0]
-    directly = F.from_csv(record, schema, _OPTIONS)
-    return F.when(record.contains(_PARSER_LINE_END), by_detour).otherwise(directly)
+    needs_detour = record.contains(_PARSER_LINE_END) | (overlong_start != "")
+    return F.when(needs_detour, by_detour).otherwise(F.from_csv(record, schema, _OPTIONS))
 
 
 def _swapped(text: Column, swaps: Iterable[tuple[Column, Column]]) -> Column:

@@ -15,10 +15,9 @@ _QUOTES = ('"', "'")
 _BACKSLASH = "\\"
 _QUOTE_CODE_START = f"{_BACKSLASH}u002"
 
-# The start of an array, as far as it consists of whole objects, which may hold objects themselves.
-_FLAT_TEXT = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
-_OBJECT = rf"\{{(?:{_FLAT_TEXT}|\{{(?:{_FLAT_TEXT})*+\}})*+\}}"
-_COMPLETE_ELEMENTS = rf"\A\s*+\[(?:\s*+,?\s*+(?:{_OBJECT}|null))*+"
+# The text from where the last match ended up to the next brace outside a string.
+_UP_TO_BRACE = r'\G(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+[{}]'
+_ELEMENT_START = r"\A(?:[\s,\[]|null)*+\{\z"
 
 
 def parse_list(cell: Column | str, fields: Columns) -> Column:
@@ -40,8 +39,19 @@ def is_absent(cell: Column) -> Column:
 
 
 def close_cut_list(cell: Column) -> Column:
-    """The text of a cut-off array up to its last complete object, closed again."""
-    return F.concat(F.regexp_extract(cell, _COMPLETE_ELEMENTS, 0), F.lit("]"))
+    """The text of a cut-off array up to its last complete object, of any depth, closed again."""
+
+    def read_on(state: Column, piece: Column) -> Column:
+        # A null depth stays null, so nothing counts after text that is not an element.
+        is_sound = (state["depth"] > 0) | piece.rlike(_ELEMENT_START)
+        depth = F.when(is_sound, state["depth"] + F.when(piece.endswith("{"), 1).otherwise(-1))
+        read = state["read"] + F.length(piece)
+        complete = F.when(depth == 0, read).otherwise(state["complete"])
+        return F.struct(depth.alias("depth"), read.alias("read"), complete.alias("complete"))
+
+    start = F.struct(*[F.lit(0).alias(name) for name in ("depth", "read", "complete")])
+    end = F.aggregate(F.regexp_extract_all(cell, F.lit(_UP_TO_BRACE), 0), start, read_on)
+    return F.concat(F.left(cell, end["complete"]), F.lit("]"))
 
 
 def parse_untyped(cell: Column) -> Column:

@@ -19,13 +19,18 @@ class AmbiguousMergeError(ValueError):
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], prefer: str | None = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    prefer: str | None = None,
+    bookkeeping: Sequence[str] = (),
 ) -> DataFrame:
     """The target's rows after the merge, with the column `ACTION` saying what happened to each.
 
     A null key matches nothing. Every matched target row takes all columns of its source row, so
     repeated target rows stay repeated, and all unmatched source rows are inserted. If source rows
-    can share a key, `prefer` must name the column whose greatest value wins a match.
+    can share a key, `prefer` must name the column whose greatest value wins a match. A row that
+    differs only in `bookkeeping` columns counts as unchanged.
 
     The target takes a left join and the source an anti join: unlike one full outer join, both can
     be split where a key is hot. The source is read twice and should be written down.
@@ -36,7 +41,9 @@ def upsert(
     paired = lookup(target, winners.select(*keys, values.alias("_new")), *keys, how="left")
 
     new = F.col("_new")
-    action = F.when(new.isNull(), KEPT).when(new.eqNullSafe(values), UNCHANGED).otherwise(UPDATED)
+    compared = [name for name in target.columns if name not in {*keys, *bookkeeping}]
+    is_same = F.struct(*[new[name].alias(name) for name in compared]) == F.struct(*compared)
+    action = F.when(new.isNull(), KEPT).when(is_same, UNCHANGED).otherwise(UPDATED)
     merged = paired.select(*keys, F.coalesce(new, values).alias("_row"), action.alias(ACTION))
     unmatched = lookup(source, target.select(*keys).distinct(), *keys, how="left_anti")
     inserted = unmatched.select(*target.columns, F.lit(INSERTED).alias(ACTION))

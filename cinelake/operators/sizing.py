@@ -20,7 +20,7 @@ _ROW_GROUP_BYTES = 128 << 20
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind the rows are so small that one task could handle them all."""
-    return _input_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
+    return input_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -29,7 +29,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     A large input has enough row groups for every core and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _input_bytes(rows) >= cores * _ROW_GROUP_BYTES:
+    if input_bytes(rows) >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, *columns)
 
@@ -49,7 +49,8 @@ def set_aside(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rows.limit(0)
 
 
-def _input_bytes(rows: DataFrame) -> float:
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files behind the rows; infinite if there are none to measure, or many."""
     files = rows.inputFiles()
     if not files or len(files) > _FEW_FILES:
         return math.inf

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.schema import TABLES, TableSpec
+from cinelake.schema import TABLES, TableSpec, feeds_named
 from cinelake.session import side_by_side
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import literal_rows
@@ -33,23 +33,25 @@ def create_tables(lake: Lake, specs: Iterable[TableSpec] = TABLES, mark: Any = N
 def take_over_tables(lake: Lake, catalogue: Catalogue, specs: Iterable[TableSpec]) -> None:
     """Start the tables that the lake lacks from the catalogue's, without copying any data."""
     lacking = [spec for spec in specs if not lake.silver(spec).exists()]
-    files = {spec: catalogue.table_files(spec) for spec in lacking}
-    missing = [spec.name for spec in lacking if not files[spec]]
+    versions = {spec: catalogue.table_version(spec) for spec in lacking}
+    missing = [spec.name for spec in lacking if not versions[spec].files]
     if missing:
         raise MissingTableError(f"the catalogue has no table {', '.join(missing)}")
     for spec in lacking:
-        lake.silver(spec).start_from(files[spec])
+        lake.silver(spec).start_from(versions[spec])
 
 
-def create_silver_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Create all eight tables empty in the lake `output` and report their columns as written.
+def create_silver_tables(
+    spark: SparkSession, folder: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
+    """Create the tables of one `feed` or both empty, and report their columns as written.
 
     `matches_stored` tells whether the catalogue's table has the same name and type at a position.
     """
     lake, catalogue = Lake(spark, output), Catalogue(spark, folder)
 
     def create_and_report(spec: TableSpec) -> list[tuple]:
-        files = catalogue.table_files(spec)
+        files = catalogue.table_version(spec).files
         stored = dict(enumerate(spark.read.parquet(*files).dtypes, start=1)) if files else {}
         lake.silver(spec).create()
         reopened = lake.silver(spec)
@@ -61,5 +63,6 @@ def create_silver_tables(spark: SparkSession, folder: str, output: str | None =
             report.append((spec.name, position, *column, field.nullable, matches, n_rows))
         return report
 
-    reports = side_by_side(spark, create_and_report, TABLES)
+    specs = [spec for chosen in feeds_named(feed) for spec in chosen.tables]
+    reports = side_by_side(spark, create_and_report, specs)
     return literal_rows(spark, [row for report in reports for row in report], _SCHEMA_REPORT)

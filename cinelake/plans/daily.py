@@ -52,11 +52,16 @@ def run_daily(
     day = day or today()
 
     def land(feed: Feed) -> None:
+        lake.bronze(feed).settle()
         land_exports(lake, exports, feed, day, rows_per_file)
 
     def create(feed: Feed) -> None:
         created, loaded = _marks(lake, feed, day)
         due = [s for s in feed.tables if lake.silver(s).version().mark not in (created, loaded)]
+        folder = lake.bronze(feed).location
+        if due and folder.names():
+            # Tables are not emptied for a load that is bound to fail.
+            read_bronze(folder, due)
         create_tables(lake, due, created)
 
     def load(feed: Feed) -> None:

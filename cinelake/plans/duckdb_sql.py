@@ -287,3 +287,28 @@ SELECT movie_id, record_no,
        IF(action = 'updated', differing, []) AS changed_columns
 FROM compared
 """
+
+
+def _strictly(feed: str, turn: int, table: str) -> str:
+    keys = f"movie_id, {LISTS[table].key}" if table in LISTS else "movie_id"
+    shared = f"SELECT {keys} FROM ({silver(table)}) GROUP BY ALL HAVING count(*) > 1"
+    return f"""
+    SELECT *, '{feed}' AS feed, {turn} AS turn,
+           (SELECT count(*) FROM ({shared}) SEMI JOIN stored_{table} USING ({keys}))
+               AS ambiguous_keys
+    FROM ({_load(table)})"""
+
+
+_TURNS = stacked(
+    _strictly(feed, turn, table)
+    for feed, tables in {"movies": ["movies", *FILM_LISTS], "credits": CREDIT_LISTS}.items()
+    for turn, table in enumerate(tables)
+)
+STRICT_FEED_LOAD = f"""
+SELECT table_name,
+       IF(turn = stop, 'failed', IF(turn > stop, 'skipped', 'merged')) AS status,
+       ambiguous_keys, rows_before, IF(turn >= stop, 0, rows_changed) AS rows_changed,
+       IF(turn >= stop, rows_before, rows_after) AS rows_after
+FROM (SELECT *, min(turn) FILTER (ambiguous_keys > 0) OVER (PARTITION BY feed) AS stop
+      FROM ({_TURNS}))
+"""

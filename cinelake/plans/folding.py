@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cinelake.operators.dedupe import keep_greatest
-from cinelake.operators.skew import HotKeys
-from cinelake.plans.normalise import RECENCY
+from cinelake.operators.skew import HotKeys, lookup
 from cinelake.plans.rewriting import rewrite_rows
+from cinelake.schema import RECENCY
+from cinelake.sources.scratch import materialize_counted, temporary_scratch
 from cinelake.sources.table import Table
 
 
-def fold_into(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    mark: Any = None,
-) -> None:
-    """For each key in `rows`, store what `reduce` makes of its new and its stored rows.
+def fold_into(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """For each of the table's keys in `rows`, store what `reduce` makes of its new and stored rows.
 
     `reduce` returns one row per key. If its result does not depend on the order or the repetition
     of its input, like a minimum, then neither does the table: rows may come late or twice. A table
     that does not exist is created.
     """
-    keys = list(keys)
-    update = reduce(rows)
-    if not table.exists():
-        table.replace(update, mark)
-        return
-    touched = update.persist().select(*keys)
-
-    def folded(stored: DataFrame) -> DataFrame:
-        hot = HotKeys.find(stored, *keys)
+
+    def folded(stored: DataFrame, update: DataFrame) -> DataFrame:
+        hot, touched = HotKeys.find(stored, *table.keys), update.select(*table.keys)
         rivals, others = (hot.join(stored, touched, how) for how in ("left_semi", "left_anti"))
         return reduce(update.unionByName(rivals)).unionByName(others)
 
-    try:
-        # Counting fills the cache, so Spark plans the joins knowing the update's true size.
-        if update.count() or mark:
-            rewrite_rows(table, touched.select(keys[0]), folded, mark)
-    finally:
-        update.unpersist()
+    _update(table, reduce(rows), folded)
 
 
-def keep_newest(table: Table, rows: DataFrame, keys: Sequence[str], mark: Any = None) -> None:
-    """Keep each key's most recent row. Any delivery beats a row that was stored without one."""
-    fold_into(table, rows, keys, lambda rivals: keep_greatest(rivals, keys, RECENCY), mark)
+def keep_newest(table: Table, rows: DataFrame, mark: Any = None) -> None:
+    """Store each key's most recent row, unless the table has one that is at least as recent.
+
+    Any delivery beats a row that was stored without one. A table that does not exist is created.
+    """
+    keys = table.keys
+
+    def newest(stored: DataFrame, update: DataFrame) -> DataFrame:
+        latest = stored.groupBy(*keys).agg(F.max(RECENCY).alias("_latest"))
+        is_newer = F.coalesce(F.col(RECENCY) > F.col("_latest"), F.lit(True))
+        newer = update.join(latest, keys, "left").where(is_newer).drop("_latest")
+        return lookup(stored, newer.select(*keys), *keys, how="left_anti").unionByName(newer)
+
+    _update(table, keep_greatest(rows, keys, RECENCY), newest, mark)
+
+
+def _update(
+    table: Table,
+    update: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    mark: Any = None,
+) -> None:
+    with temporary_scratch():
+        # Once the update is written down, Spark plans the joins knowing its true size.
+        update, n_rows = materialize_counted(update, table.spark)
+        if not table.exists():
+            table.replace(update, mark)
+        elif n_rows or mark:
+            rewrite_rows(table, update, lambda stored: combine(stored, update), mark)

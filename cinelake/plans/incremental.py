@@ -1,7 +1,8 @@
-"""Loading only the days that have landed since the last run into the movies table."""
+"""Loading only what has landed since the last run into the movies table."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,62 +10,93 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.sizing import set_aside
 from cinelake.plans.folding import keep_newest
-from cinelake.plans.normalise import RECENCY, RECENCY_COLUMN, merge_source, movie_id, unpack
-from cinelake.schema import MOVIES, MOVIES_FEED
+from cinelake.plans.normalise import merge_source, movie_id, unpack
+from cinelake.schema import MOVIES, MOVIES_FEED, RECENCY
+from cinelake.sources.batch_folder import BATCH
 from cinelake.sources.catalogue import Catalogue
+from cinelake.sources.frames import no_rows, union_all
 from cinelake.sources.lake import Lake
+from cinelake.sources.location import Location
+from cinelake.sources.parquet_files import read_with_columns
 
 JOB = "incremental_movies"
 
+# The table's mark lists the parts of bronze under the last landing day that is loaded from them.
+_PROGRESS = "loaded_through"
+_NOTHING, _EVERYTHING = date.min.isoformat(), date.max.isoformat()
 
-def load_new_days(lake: Lake, bronze: DataFrame, through: date | None = None) -> DataFrame:
-    """Load the landing days that the table lacks, up to `through`, and report on each film.
 
-    The last loaded day is committed together with the table, so a run that stopped can simply be
-    repeated. Rows without a film id go to quarantine.
+def load_new_deliveries(lake: Lake, bronze: Location, through: date | None = None) -> DataFrame:
+    """Load the rows that the table lacks, up to the landing day `through`, and report on each film.
+
+    The table remembers which batches and files it has loaded, so these are not opened again, and a
+    new one is loaded whichever day it claims. That memory is committed together with the rows, so a
+    run that stopped can simply be repeated. Rows without a film id go to quarantine.
     """
-    table = lake.silver(MOVIES, RECENCY_COLUMN)
-    before = table.read_or_empty(bookkeeping=True)
-    if through:
-        bronze = bronze.where(F.col("landed_on") <= through)
-    days = _new_days(bronze, table.version().mark)
-    if not days:
-        return _changes(before, before.where(F.lit(False)))
-
-    landed = bronze.where(F.col("landed_on").between(min(days), max(days)))
+    table, progress = lake.silver(MOVIES), _progress(lake, bronze)
+    last_day = through.isoformat() if through else _EVERYTHING
+    landed = _pending(bronze, progress, last_day)
     keyed = landed.where(F.col("id").isNotNull())
-    lake.quarantine(JOB, MOVIES_FEED).append_new_records(landed.where(F.col("id").isNull()))
+    films = keyed.select(movie_id(MOVIES_FEED))
+    before = table.read_around(films)
     if table.exists():
-        before, _ = set_aside(before, keyed.select(movie_id(MOVIES_FEED)))
-    mark = {"last_day": max(days).isoformat(), "rows_that_day": days[max(days)]}
-    keep_newest(table, unpack(keyed, MOVIES), MOVIES.merge_key, mark)
+        before, _ = set_aside(before, films)
+
+    if min(progress, default=_EVERYTHING) < last_day:
+        reached = defaultdict(list)
+        for day, parts in progress.items():
+            reached[max(day, last_day)] += parts
+        lake.quarantine(JOB, MOVIES_FEED).append_new_records(landed.where(F.col("id").isNull()))
+        keep_newest(table, unpack(keyed, MOVIES), {_PROGRESS: reached})
     return _changes(before, merge_source(keyed, MOVIES))
 
 
 def incremental_daily_load(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Load the latest landing day on top of the earlier ones and report what it did to each film.
+    """Load the latest new landing day on top of all others and report what it did to each film.
 
     A film is `inserted`, `updated` (with the columns that changed), `unchanged`, or `late` if the
     table already holds a newer row.
     """
-    lake, bronze = Lake(spark, output), Catalogue(spark, folder).bronze(MOVIES_FEED)
-    latest_day = bronze.agg(F.max("landed_on")).first()[0]
-    if latest_day:
-        load_new_days(lake, bronze, through=latest_day - timedelta(days=1))
-    return load_new_days(lake, bronze)
-
-
-def _new_days(bronze: DataFrame, mark: object) -> dict[date, int]:
-    """Row counts of the days to load. The last loaded day is due again if it has grown since."""
-    loaded = {}
-    if isinstance(mark, dict):
-        last_day = date.fromisoformat(mark["last_day"])
-        loaded[last_day] = mark["rows_that_day"]
-        bronze = bronze.where(F.col("landed_on") >= last_day)
-    counts = bronze.groupBy("landed_on").count().collect()
-    return {day: rows for day, rows in counts if loaded.get(day) != rows}
+    lake, bronze = Lake(spark, output), Catalogue(spark, folder).bronze_location(MOVIES_FEED)
+    waiting = _pending(bronze, _progress(lake, bronze), _EVERYTHING)
+    if latest_day := waiting.agg(F.max("landed_on")).first()[0]:
+        load_new_deliveries(lake, bronze, through=latest_day - timedelta(days=1))
+    return load_new_deliveries(lake, bronze)
+
+
+def _progress(lake: Lake, bronze: Location) -> dict[str, list[tuple[str, int | None]]]:
+    """The parts of bronze, each as its path below the folder and its size, by last loaded day.
+
+    A batch never changes, so it is one part and is not even listed. Any other file is a part of its
+    own, and a new one if it is written again with another size.
+    """
+    mark = lake.silver(MOVIES).version().mark
+    remembered = mark.get(_PROGRESS, {}) if isinstance(mark, dict) else {}
+    loaded = {tuple(part): day for day, parts in remembered.items() for part in parts}
+    names, root = bronze.names(), bronze.uri
+    others = [bronze / name for name in names if not name.startswith(BATCH)]
+    parts = [(f"/{name}", None) for name in names if name.startswith(BATCH)]
+    for other in others if parts else [bronze]:
+        parts += [(uri.removeprefix(root), size) for uri, size in other.file_sizes().items()]
+    progress = defaultdict(list)
+    for part in parts:
+        progress[loaded.get(part, _NOTHING)].append(part)
+    return progress
+
+
+def _pending(bronze: Location, progress: dict[str, list[tuple]], last_day: str) -> DataFrame:
+    """The rows up to `last_day` that are not loaded yet."""
+    needed, landed_on = [*MOVIES.bronze_columns, "landed_on"], F.col("landed_on")
+    frames = [
+        read_with_columns(bronze.spark, [bronze.path + path for path, _ in parts], needed).where(
+            (landed_on > F.lit(day).cast("date")) & (landed_on <= F.lit(last_day).cast("date"))
+        )
+        for day, parts in progress.items()
+        if day < last_day
+    ]
+    return union_all(frames) if frames else no_rows(bronze.spark, MOVIES_FEED.columns)
 
 
 def _changes(before: DataFrame, delivered: DataFrame) -> DataFrame:

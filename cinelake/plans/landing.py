@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.conversions import convert
-from cinelake.functions.csv_text import MALFORMED, parse_record, split_records
+from cinelake.functions.csv_text import MALFORMED, parse_record
 from cinelake.operators.sizing import spread
 from cinelake.schema import CREDITS_FEED, MOVIES_FEED, Feed
 from cinelake.sources.catalogue import Catalogue
+from cinelake.sources.export_files import csv_records
 from cinelake.sources.lake import Lake
+from cinelake.sources.scratch import materialize, materialize_counted, temporary_scratch
 
 ROWS_PER_FILE = 500
 
@@ -22,10 +24,11 @@ _LEDGER_COLUMNS = {
     "n_quarantined": "bigint",
     "last_record_no": "bigint",
 }
+_CONTENT_COLUMNS = {"name": "string", "digest": "string", "last_record_no": "bigint"}
 _QUARANTINE_COLUMNS = {
     "file_id": "bigint",
     "exported_at": "timestamp_ntz",
-    "position": "int",
+    "position": "bigint",
     "raw_text": "string",
 }
 
@@ -46,48 +49,70 @@ def land_exports(
 
     The rows, the records set aside for a wrong field count and the list of files are published
     together as one batch. A run that stops has therefore landed all of its files or none.
+
+    Files that have landed are not opened again. One that has only been touched or copied since is
+    opened once, found unchanged, and noted without landing anything.
     """
-    waiting = exports.where(F.col("dataset") == feed.name).join(
-        landed_files(lake, feed), "file_id", "left_anti"
-    )
+    waiting = waiting_exports(lake, exports, feed)
     if waiting.isEmpty():
         return
     record_no = F.monotonically_increasing_id() + (_last_record_no(lake, feed) + 1)
-    records = read_records(spread(waiting, "file_id"), feed).withColumn("record_no", record_no)
-    records.persist()
-    accepted = (F.col("position") > 0) & F.col("raw_text").isNull()
-    rejected = (F.col("position") > 0) & F.col("raw_text").isNotNull()
-    ledger = records.groupBy("file_id").agg(
-        F.count_if(accepted).alias("n_landed"),
-        F.count_if(rejected).alias("n_quarantined"),
-        F.max("record_no").alias("last_record_no"),
-    )
-    try:
+    with temporary_scratch():
+        records = materialize(read_records(waiting, feed).withColumn("record_no", record_no))
+        entries = _ledger_entries(lake, feed, waiting, records)
+        ledger, n_unchanged = materialize_counted(entries, where=~F.col("is_new"))
+        unchanged = ledger.where("NOT is_new")
+        new = records.join(unchanged, "file_id", "left_anti") if n_unchanged else records
         lake.bronze(feed).append(
-            records.where(accepted).withColumn("landed_on", F.lit(day or today())),
-            {"files": ledger, "quarantine": records.where(rejected).select(*_QUARANTINE_COLUMNS)},
+            new.where(_is_record(malformed=False)).withColumn("landed_on", F.lit(day or today())),
+            {
+                "files": ledger.drop("is_new"),
+                "quarantine": new.where(_is_record(malformed=True)).select(*_QUARANTINE_COLUMNS),
+            },
             rows_per_file,
         )
-    finally:
-        records.unpersist()
+
+
+def waiting_exports(lake: Lake, exports: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's exports that no landing has seen, each with a `name` if it is a file."""
+    own = exports.where(F.col("dataset") == feed.name)
+    waiting = own.join(landed_files(lake, feed), "file_id", "left_anti")
+    if "name" in exports.columns:
+        return waiting
+    return spread(waiting, "file_id").withColumn("name", F.lit(None).cast("string"))
+
+
+def with_novelty(lake: Lake, feed: Feed, files: DataFrame) -> DataFrame:
+    """Add `is_new`: false where a file's `digest` is the one last seen under its `name`."""
+    seen = lake.bronze(feed).attached("files", _CONTENT_COLUMNS).dropna()
+    latest = seen.groupBy("name").agg(F.max_by("digest", "last_record_no").alias("_seen"))
+    is_new = F.coalesce(F.col("digest") != F.col("_seen"), F.lit(True))
+    return files.join(latest, "name", "left").select(*files.columns, is_new.alias("is_new"))
 
 
 def read_records(exports: DataFrame, feed: Feed) -> DataFrame:
     """One row per CSV record with the feed's typed fields and its `position`; the header's is 0.
 
-    `raw_text` is set only for records with a wrong field count.
+    `raw_text` is set only for records with a wrong field count. `checksum` is for `file_digest`.
     """
-    records = exports.select(
-        "file_id",
-        "exported_at",
-        F.posexplode_outer(split_records("content")).alias("position", "record"),
-    ).withColumn("record", parse_record(F.col("record"), feed.fields))
+    parsed = F.col("parsed")
     fields = [
-        convert(F.col(f"record.{name}"), "string", data_type).alias(name)
+        convert(parsed[name], "string", data_type).alias(name)
         for name, data_type in feed.fields.items()
     ]
-    raw_text = F.col(f"record.{MALFORMED}").alias("raw_text")
-    return records.select("file_id", "exported_at", "position", *fields, raw_text)
+    others = [parsed[MALFORMED].alias("raw_text"), record_checksum().alias("checksum")]
+    records = csv_records(exports).withColumn("parsed", parse_record(F.col("record"), feed.fields))
+    return records.select("file_id", "exported_at", "position", *fields, *others)
+
+
+def record_checksum() -> Column:
+    """Two hashes of a `record` in its `position`."""
+    return F.array(F.xxhash64("position", "record"), F.xxhash64("record", "position"))
+
+
+def file_digest(checksum: Column) -> Column:
+    """An aggregate of 128 bits over the checksums of a file's records."""
+    return F.concat_ws("-", *[F.hex(F.bit_xor(checksum[half])) for half in (0, 1)])
 
 
 def landed_files(lake: Lake, feed: Feed) -> DataFrame:
@@ -116,6 +141,25 @@ def _ingest(spark: SparkSession, folder: str, output: str | None, feed: Feed) ->
     return lake.bronze(feed).read().select("file_id", "exported_at", *feed.fields)
 
 
+def _is_record(malformed: bool) -> Column:
+    return (F.col("position") > 0) & (F.col("raw_text").isNotNull() == malformed)
+
+
+def _ledger_entries(lake: Lake, feed: Feed, waiting: DataFrame, records: DataFrame) -> DataFrame:
+    contents = records.groupBy("file_id").agg(
+        F.count_if(_is_record(malformed=False)).alias("n_landed"),
+        F.count_if(_is_record(malformed=True)).alias("n_quarantined"),
+        F.max("record_no").alias("last_record_no"),
+        file_digest(F.col("checksum")).alias("digest"),
+    )
+    files = waiting.select("file_id", "name").join(contents, "file_id", "left")
+    counts = {
+        name: F.when(F.col("is_new"), F.zeroifnull(name)).otherwise(0)
+        for name in ("n_landed", "n_quarantined")
+    }
+    return with_novelty(lake, feed, files).withColumns(counts)
+
+
 def _last_record_no(lake: Lake, feed: Feed) -> int:
     """The greatest number in use. Only the first landing has to look at the rows themselves."""
     bronze = lake.bronze(feed)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import merge
 from cinelake.plans.creation import take_over_tables
-from cinelake.plans.normalise import RECENCY, merge_source, silver_rows
+from cinelake.plans.normalise import merge_source, movie_id, silver_rows
 from cinelake.plans.rewriting import rewrite_rows
-from cinelake.schema import CREDITS_FEED, MOVIES_FEED, Feed, SchemaError, TableSpec
+from cinelake.schema import CREDITS_FEED, MOVIES_FEED, RECENCY, Feed, SchemaError, TableSpec
 from cinelake.session import side_by_side
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import literal_rows
@@ -45,7 +45,7 @@ def merge_table(
     """
     table = lake.silver(spec)
     if table.version().blank:
-        return _fill(table, silver_rows(bronze, spec), mark)
+        return _fill(table, merge_source(bronze, spec), mark)
 
     done = Observation()
     action = F.col(merge.ACTION)
@@ -57,14 +57,14 @@ def merge_table(
     with temporary_scratch():
         source, source_rows = materialize_counted(merge_source(bronze, spec))
         if strict:
-            merge.require_unambiguous(table.read(), source, spec.merge_key)
+            merge.require_unambiguous(table.read_around(source), source, spec.merge_key)
 
         def merged(stored: DataFrame) -> DataFrame:
             prefer = RECENCY if spec.can_conflict else None
-            rows = merge.upsert(stored, source, spec.merge_key, prefer)
+            rows = merge.upsert(stored, source, spec.merge_key, prefer, bookkeeping=[RECENCY])
             return rows.observe(done, *counts).drop(merge.ACTION)
 
-        rewrite_rows(table, source.select("movie_id"), merged, mark)
+        rewrite_rows(table, source.select("movie_id").dropna(), merged, mark)
     return MergeCounts(source_rows, **done.get)
 
 
@@ -86,7 +86,8 @@ def load_feed(
         if not table.version().blank:
             table.check_schema()
         if strict and spec.can_conflict:
-            merge.require_unambiguous(table.read(), silver_rows(bronze, spec), spec.merge_key)
+            stored = table.read_around(bronze.select(movie_id(feed)))
+            merge.require_unambiguous(stored, silver_rows(bronze, spec), spec.merge_key)
 
     def load(spec: TableSpec) -> tuple[str, MergeCounts]:
         counts = merge_table(lake, bronze, spec, mark=mark)
@@ -98,28 +99,41 @@ def load_feed(
     return dict(side_by_side(lake.spark, load, due))
 
 
-def load_movie_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the movies feed into the six film tables and report the row counts of each."""
-    return _load_and_report(spark, folder, output, MOVIES_FEED)
+def load_movie_tables(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Merge the movies feed into the six film tables and report the row counts of each.
+
+    With `strict`, no table is merged if a stored row in any of them has several delivered matches.
+    """
+    return _load_and_report(spark, folder, output, MOVIES_FEED, strict)
 
 
-def load_credit_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the credits feed into cast and crew and report the row counts of each."""
-    return _load_and_report(spark, folder, output, CREDITS_FEED)
+def load_credit_tables(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Merge the credits feed into cast and crew and report the row counts of each.
+
+    With `strict`, neither is merged if a stored row in one of them has several delivered matches.
+    """
+    return _load_and_report(spark, folder, output, CREDITS_FEED, strict)
 
 
 def _fill(table: Table, rows: DataFrame, mark: Any) -> MergeCounts:
     """Merge into an empty table, which needs no join: every row is an insert."""
-    written = Observation()
-    table.replace(rows.observe(written, F.count("*").alias("rows")), mark)
-    return MergeCounts(written.get["rows"], 0, 0, written.get["rows"])
+    table.replace(rows, mark)
+    n_rows = table.read().count()
+    return MergeCounts(n_rows, 0, 0, n_rows)
 
 
-def _load_and_report(spark: SparkSession, folder: str, output: str | None, feed: Feed) -> DataFrame:
+def _load_and_report(
+    spark: SparkSession, folder: str, output: str | None, feed: Feed, strict: bool
+) -> DataFrame:
     lake, catalogue = Lake(spark, output), Catalogue(spark, folder)
+    bronze = catalogue.bronze(feed, feed.tables)
     take_over_tables(lake, catalogue, feed.tables)
     before = {spec: lake.silver(spec).read() for spec in feed.tables}
-    counts = load_feed(lake, catalogue.bronze(feed), feed)
+    counts = load_feed(lake, bronze, feed, strict)
 
     def report(spec: TableSpec) -> tuple:
         after = lake.silver(spec).read()

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.conversions import convert
 from cinelake.functions.json_lists import parse_list
 from cinelake.operators.dedupe import keep_greatest
-from cinelake.schema import Feed, TableSpec
-
-RECENCY = "_recency"
-RECENCY_COLUMN = {RECENCY: "struct<exported_at:timestamp_ntz,record_no:bigint,precedence:int>"}
+from cinelake.schema import RECENCY, Feed, TableSpec
 
 
 def recency(position: Column | None = None) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import schema
-from cinelake.plans.normalise import silver_rows
+from cinelake.plans.normalise import merge_source
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
 
@@ -64,5 +64,5 @@ def _rebuild(
     spark: SparkSession, folder: str, output: str | None, spec: schema.TableSpec
 ) -> DataFrame:
     table = Lake(spark, output).silver(spec)
-    table.replace(silver_rows(Catalogue(spark, folder).bronze(spec.feed), spec))
+    table.replace(merge_source(Catalogue(spark, folder).bronze(spec.feed, [spec]), spec))
     return table.read()

@@ -1,29 +1,122 @@
-"""Changing a few rows of a large table."""
+"""Changing a few rows of a large table at a cost that follows the change, not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cinelake.operators.sizing import set_aside
-from cinelake.sources.scratch import temporary_scratch
-from cinelake.sources.table import Table
+from cinelake.operators.sequences import count_up_to
+from cinelake.operators.sizing import is_small, set_aside
+from cinelake.settings import COMPACTION_BYTES
+from cinelake.sources.location import without_scheme
+from cinelake.sources.scratch import materialize, temporary_scratch
+from cinelake.sources.table import HOME, Table, Version
 
+Change = Callable[[DataFrame], DataFrame]
 
-def rewrite_rows(
-    table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Any = None
-) -> None:
-    """Replace the rows that have one of the keys by what `change` makes of them.
+_LEADING_KEY = "_leading_key"
 
-    Files without such rows stay as they are, and the other rows of a rewritten file are copied
-    without a shuffle. `change` may be given rows of other keys as well and must keep those.
-    """
 
-    def changed(stored: DataFrame) -> DataFrame:
-        concerned, unconcerned = set_aside(stored, keys)
-        return unconcerned.unionByName(change(concerned))
+def rewrite_rows(table: Table, keys: DataFrame, change: Change, mark: Any = None) -> None:
+    """Replace the rows that have one of the leading keys by what `change` makes of them.
 
+    Only files whose range has such a key are opened, and only those that lose a row are rewritten.
+    A changed row stays in its file. New rows are appended, together with the small loose files of
+    earlier changes. `change` may be given rows of other keys as well and must keep those; its
+    result is evaluated exactly once.
+    """
+    base = table.existing_version()
+    gathered = _smallest_loose_files(table, base)
     with temporary_scratch():
-        table.rewrite(keys, changed, mark)
+        searched = table.files_spanning(base, keys) - gathered
+        if searched:
+            differences = _differences(table, searched | gathered, keys, change)
+            _apply(table, base, gathered, differences, mark)
+            return
+        stored = table.scan(gathered)
+        concerned, unconcerned = _set_aside(table, stored, keys)
+        changed = change(concerned)
+        if table.would_sort(changed):
+            changed = materialize(changed)
+        table.exchange(base, gathered, unconcerned.unionByName(changed), mark=mark)
+
+
+def _smallest_loose_files(table: Table, version: Version) -> set[str]:
+    by_size = sorted(version.files.keys() - version.ranges.keys(), key=version.files.get)
+    totals = accumulate(version.files[uri] for uri in by_size)
+    budget = COMPACTION_BYTES.get(table.spark)
+    return {uri for uri, total in zip(by_size, totals) if total <= budget}
+
+
+def _set_aside(table: Table, rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    keyed = rows.withColumn(_LEADING_KEY, table.leading_key)
+    parts = set_aside(keyed, keys.select(table.leading_key.alias(_LEADING_KEY)))
+    return [part.drop(_LEADING_KEY) for part in parts]
+
+
+def _with_homes(table: Table, files: set[str]) -> DataFrame:
+    home = F.col("_metadata.file_path") if files else F.lit("")
+    return table.scan(files).withColumn(HOME, home)
+
+
+def _differences(table: Table, files: set[str], keys: DataFrame, change: Change) -> DataFrame:
+    """Each `row` that has other counts `before` and `after` the change, and its `homes` before."""
+    concerned, _ = _set_aside(table, _with_homes(table, files), keys)
+    if not is_small(concerned):
+        concerned = materialize(concerned)
+    before = concerned.drop(HOME)
+    row = F.struct(*before.columns).alias("row")
+    return materialize(
+        concerned.select(row, HOME)
+        .unionByName(change(before).select(row), allowMissingColumns=True)
+        .groupBy("row")
+        .agg(
+            F.count(HOME).alias("before"),
+            F.count_if(F.isnull(HOME)).alias("after"),
+            F.collect_set(HOME).alias("homes"),
+        )
+        .where("before != after")
+    )
+
+
+def _apply(
+    table: Table, base: Version, gathered: set[str], differences: DataFrame, mark: Any
+) -> None:
+    """Rewrite the files that lose a row, and put each new row where a row of its key has been."""
+    lost = differences.where("after < before")
+    key = F.struct(*[F.col("row")[name].alias(name) for name in table.keys]).alias("key")
+    vacated = lost.select(key, F.explode("homes").alias(HOME))
+    uris = {without_scheme(uri): uri for uri in base.files}
+    paths = vacated.select(HOME).distinct().toArrow()[0].to_pylist()
+    dirty = {path: uris[without_scheme(unquote(path))] for path in paths}
+    settled = set(dirty.values()) & base.ranges.keys()
+    loose = gathered | set(dirty.values()) - settled
+
+    def survivors(files: set[str]) -> DataFrame:
+        suspects, others = _set_aside(table, _with_homes(table, files), lost.select("row.*"))
+        row = F.struct(*suspects.drop(HOME).columns)
+        return suspects.join(lost, row == lost["row"], "left_anti").unionByName(others)
+
+    copies = F.expr("if(after < before, after, after - before)")
+    gained = count_up_to(differences.where(copies > 0).drop("homes"), copies, "copy")
+    loose_paths = [path for path, uri in dirty.items() if uri in loose]
+    places = vacated.where(~F.col(HOME).isin(loose_paths) if settled else F.lit(False))
+    placed = materialize(
+        gained.select("row", key)
+        .join(places.groupBy("key").agg(F.min(HOME).alias(HOME)), "key", "left")
+        .select("row.*", HOME)
+    )
+    homeless, housed = placed.where(F.isnull(HOME)), placed.where(F.isnotnull(HOME))
+    appended = survivors(loose).unionByName(homeless).drop(HOME)
+    table.exchange(
+        base,
+        loose | settled,
+        appended if loose or not homeless.isEmpty() else None,
+        survivors(settled).unionByName(housed) if settled else None,
+        mark,
+    )

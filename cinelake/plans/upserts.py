@@ -79,6 +79,7 @@ def _upsert(
     strict: bool = False,
 ) -> DataFrame:
     lake, catalogue = Lake(spark, output), Catalogue(spark, folder)
+    bronze = catalogue.bronze(spec.feed, [spec])
     take_over_tables(lake, catalogue, [spec])
-    merge_table(lake, catalogue.bronze(spec.feed), spec, strict)
+    merge_table(lake, bronze, spec, strict)
     return lake.silver(spec).read()

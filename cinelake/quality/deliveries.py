@@ -9,8 +9,8 @@ from cinelake.functions.conversions import convert
 from cinelake.functions.figures import is_finite
 from cinelake.operators.sequences import in_sequence
 from cinelake.operators.skew import HotKeys
-from cinelake.plans.normalise import RECENCY, movie_id, recency, unpack
-from cinelake.schema import FEEDS, MOVIES, MOVIES_FEED
+from cinelake.plans.normalise import movie_id, recency, unpack
+from cinelake.schema import FEEDS, MOVIES, MOVIES_FEED, RECENCY
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import literal_rows, union_all
 

@@ -117,7 +117,7 @@ def _integrity(table: str) -> str:
 
 def _file_audit(feed: str, film: str) -> str:
     fields = SOURCE_FIELDS[feed]
-    return f"""
+    return rf"""
     SELECT file_id, dataset, f.exported_at,
            count(*) FILTER (place = 1 AND cells = {fields}) > 0 AS header_matches,
            count(*) FILTER (place > 1) AS n_records,
@@ -125,7 +125,8 @@ def _file_audit(feed: str, film: str) -> str:
            count(*) FILTER (place > 1 AND len(cells) = {len(fields)}
                AND TRY_CAST(cells[{fields.index(film) + 1}] AS BIGINT) IS NULL) AS n_keyless,
            nullif(original, file_id) AS copy_of
-    FROM (SELECT *, min(file_id) OVER (PARTITION BY content) AS original
+    FROM (SELECT *, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS records,
+                 min(file_id) OVER (PARTITION BY records) AS original
           FROM csv_exports WHERE dataset = '{feed}') f
     LEFT JOIN ({csv_records(feed)}) USING (file_id)
     GROUP BY file_id, dataset, f.exported_at, original"""

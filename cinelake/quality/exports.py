@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.conversions import convert
-from cinelake.functions.csv_text import MALFORMED, parse_record, split_records
-from cinelake.operators.sizing import spread
+from cinelake.functions.csv_text import MALFORMED, first_record_fields, parse_record
 from cinelake.operators.skew import lookup
+from cinelake.plans.landing import file_digest, record_checksum, waiting_exports, with_novelty
 from cinelake.schema import FEEDS, Feed
 from cinelake.sources.catalogue import Catalogue
+from cinelake.sources.export_files import csv_records
 from cinelake.sources.frames import union_all
 from cinelake.sources.scratch import materialize
 
 _FILE = ["file_id", "dataset", "exported_at"]
-_FINDINGS = ["header_matches", "n_records", "n_rejected", "n_keyless"]
+_NO_FINDINGS = {"header_matches": False, "n_records": 0, "n_rejected": 0, "n_keyless": 0}
 
 
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,30 +24,80 @@ def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     Landing reads fields by position, so a file without `header_matches` may put values in the
     wrong columns. `n_rejected` records would be quarantined and `n_keyless` land without a film id.
-    `copy_of` is the smallest other `file_id` with the same content, if one is smaller.
+    `copy_of` is the smallest other `file_id` with the same records, if one is smaller. Files that
+    have landed are not listed.
     """
-    exports = Catalogue(spark, folder).exports()
-    files = materialize(union_all(_audit(exports, feed) for feed in FEEDS))
+    catalogue = Catalogue(spark, folder)
+    files = materialize(union_all(_audit(catalogue, feed) for feed in FEEDS))
     originals = files.groupBy("dataset", "digest").agg(F.min("file_id").alias("original"))
     return lookup(files, originals, "dataset", "digest").select(
-        *_FILE, *_FINDINGS, F.nullif("original", "file_id").alias("copy_of")
+        *_FILE, *_NO_FINDINGS, F.nullif("original", "file_id").alias("copy_of")
     )
 
 
-def _audit(exports: DataFrame, feed: Feed) -> DataFrame:
-    records = (
-        spread(exports.where(F.col("dataset") == feed.name), "file_id")
-        .withColumn("digest", F.sha2("content", 256))
-        .select(*_FILE, "digest", F.posexplode_outer(split_records("content")).alias("at", "text"))
-        .withColumn("record", parse_record(F.col("text"), feed.fields))
+def upload_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Say of each hand-sent file whether it is safe to land, and if not, why.
+
+    The `verdict` is the first that applies of `unknown_feed`, `empty`, `already_exported` and
+    `sent_before` (the same text, line ends at its end aside), `no_header`, `other_fields`,
+    `reordered`, and `ok`. Header names are compared without case, surrounding space and a byte
+    order mark. `missing_fields` are the feed's fields that the header does not name.
+    """
+    catalogue = Catalogue(spark, folder)
+    expected = F.coalesce(
+        *[F.when(F.col("dataset") == feed.name, F.lit(list(feed.fields))) for feed in FEEDS]
+    )
+    fields = first_record_fields(F.ltrim("content", F.lit("\ufeff")))
+    header = F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit('" '))))
+    uploads = materialize(
+        catalogue.uploads().select(*_FILE, _text_digest(), header.alias("header"))
+    ).withColumn("expected", expected)
+
+    sendings = uploads.select("dataset", "digest", F.struct("exported_at", "file_id").alias("sent"))
+    exported = catalogue.exports().select("dataset", _text_digest())
+    history = (
+        union_all([sendings, exported])
+        .groupBy("dataset", "digest")
+        .agg(F.min("sent")["file_id"].alias("first"), F.bool_or(F.isnull("sent")).alias("exported"))
+    )
+    verdict = (
+        F.when(F.isnull("expected"), "unknown_feed")
+        .when(F.size("header") == 0, "empty")
+        .when(F.col("exported"), "already_exported")
+        .when(F.col("first") != F.col("file_id"), "sent_before")
+        .when(~F.arrays_overlap("header", "expected"), "no_header")
+        .when(F.sort_array("header") != F.sort_array("expected"), "other_fields")
+        .when(F.col("header") != F.col("expected"), "reordered")
+        .otherwise("ok")
     )
-    is_header, is_whole = F.col("at") == 0, F.col(f"record.{MALFORMED}").isNull()
-    cells = F.array(*[F.col(f"record.{name}") for name in feed.fields])
+    missing = F.array_except("expected", "header").alias("missing_fields")
+    judged = lookup(uploads, history, "dataset", "digest")
+    return judged.select(*_FILE, verdict.alias("verdict"), missing)
+
+
+def _text_digest() -> Column:
+    return F.sha2(F.rtrim("content", F.lit("\r\n")), 256).alias("digest")
+
+
+def _audit(catalogue: Catalogue, feed: Feed) -> DataFrame:
+    waiting = waiting_exports(catalogue.lake, catalogue.exports(), feed)
+    parsed = F.col("parsed")
+    is_header, is_whole = F.col("position") == 0, parsed[MALFORMED].isNull()
+    cells = F.array(*[parsed[name] for name in feed.fields])
     names_the_fields = is_header & is_whole & (cells == F.lit(list(feed.fields)))
-    film = convert(F.col(f"record.{feed.film_id}"), "string", "bigint")
-    return records.groupBy(*_FILE, "digest").agg(
-        (F.count_if(names_the_fields) > 0).alias("header_matches"),
-        F.count_if(~is_header).alias("n_records"),
-        F.count_if(~is_header & ~is_whole).alias("n_rejected"),
-        F.count_if(~is_header & is_whole & film.isNull()).alias("n_keyless"),
+    film = convert(parsed[feed.film_id], "string", "bigint")
+    findings = (
+        csv_records(waiting)
+        .withColumn("parsed", parse_record(F.col("record"), feed.fields))
+        .groupBy("file_id")
+        .agg(
+            (F.count_if(names_the_fields) > 0).alias("header_matches"),
+            F.count_if(~is_header).alias("n_records"),
+            F.count_if(~is_header & ~is_whole).alias("n_rejected"),
+            F.count_if(~is_header & is_whole & film.isNull()).alias("n_keyless"),
+            file_digest(record_checksum()).alias("digest"),
+        )
     )
+    files = waiting.select(*_FILE, "name").join(findings, "file_id", "left")
+    changed = with_novelty(catalogue.lake, feed, files).where("is_new")
+    return changed.fillna(_NO_FINDINGS | {"digest": ""})

@@ -12,9 +12,9 @@ from cinelake.operators.dedupe import keep_greatest
 from cinelake.operators.merge import shared_keys
 from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import lookup
-from cinelake.plans.normalise import RECENCY, movie_id, recency, silver_rows, unpack
+from cinelake.plans.normalise import movie_id, recency, silver_rows, unpack
 from cinelake.quality.entries import ENTRY, entry_keys
-from cinelake.schema import FEEDS, LISTS, MOVIES, MOVIES_FEED, Feed, TableSpec
+from cinelake.schema import FEEDS, LISTS, MOVIES, MOVIES_FEED, RECENCY, Feed, TableSpec
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
 
@@ -70,11 +70,7 @@ def stale_list_rows(spark: SparkSession, folder: str) -> DataFrame:
     A list that is absent or unreadable in that delivery proves nothing and is skipped.
     """
     catalogue = Catalogue(spark, folder)
-    return stale_entries(catalogue, {spec: catalogue.table(spec) for spec in LISTS})
-
-
-def stale_entries(catalogue: Catalogue, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """The entries of the given list tables that are stale by the catalogue's deliveries."""
+    tables = {spec: catalogue.table(spec) for spec in LISTS}
     bronze = {feed: catalogue.bronze(feed) for feed in FEEDS}
     listed = union_all(_newest_lists(rows, feed) for feed, rows in bronze.items())
     return (

@@ -1,15 +1,66 @@
 """What each repair gives, stated in DuckDB SQL for the tests to compare with."""
 
-from cinelake.plans.duckdb_sql import LISTS, stacked
-from cinelake.quality.duckdb_sql import STALE_LIST_ROWS
-
-_TABLE_SIZES = stacked(
-    f"SELECT '{table}' AS table_name, count(*) AS rows_before FROM stored_{table}"
-    for table in LISTS
+from cinelake.plans.duckdb_sql import (
+    LISTS,
+    NEWEST_FIRST,
+    SOURCE_FIELDS,
+    elements,
+    silver,
+    stacked,
 )
-PRUNE_STALE_ROWS = f"""
-SELECT table_name, rows_before, coalesce(sum(stored_rows), 0)::BIGINT AS rows_deleted,
-       rows_before - rows_deleted AS rows_after
-FROM ({_TABLE_SIZES}) LEFT JOIN ({STALE_LIST_ROWS}) USING (table_name)
-GROUP BY table_name, rows_before
-"""
+
+
+def _pruned(table: str) -> str:
+    spec = LISTS[table]
+    keys = f"movie_id, {spec.key}"
+    return f"""
+    WITH newest AS (
+        FROM {spec.bronze} WHERE {spec.film} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {spec.film} ORDER BY {NEWEST_FIRST}) = 1),
+    emptied AS (SELECT {spec.film}::VARCHAR FROM newest WHERE len({elements(table)}) = 0),
+    listed AS (
+        FROM ({silver(table, "newest")})
+        QUALIFY bool_and({spec.key} != {spec.placeholder}) OVER (PARTITION BY movie_id)
+                OR movie_id IN (FROM emptied)),
+    deleted AS (FROM stored_{table} SEMI JOIN listed a USING (movie_id)
+                ANTI JOIN listed b USING ({keys})),
+    added AS (FROM listed SEMI JOIN deleted USING (movie_id)
+              ANTI JOIN stored_{table} USING ({keys}))
+    SELECT *, rows_before - rows_deleted + rows_added AS rows_after
+    FROM (SELECT '{table}' AS table_name, (SELECT count(*) FROM stored_{table}) AS rows_before,
+                 (SELECT count(*) FROM deleted) AS rows_deleted,
+                 (SELECT count(*) FROM added) AS rows_added)"""
+
+
+def retraction(day: str) -> str:
+    """The films whose rows change when a landing day is withdrawn."""
+
+    def differences(table: str) -> str:
+        bronze = LISTS[table].bronze if table in LISTS else "bronze_movies"
+        return f"""
+        WITH remaining AS (FROM {bronze} WHERE landed_on != '{day}'),
+        earlier AS ({silver(table)}), later AS ({silver(table, "remaining")})
+        SELECT '{table}' AS table_name, movie_id,
+               count(*) FILTER (side = 'removed') AS rows_removed,
+               count(*) FILTER (side = 'restored') AS rows_restored,
+               count(*) FILTER (side = 'after') AS rows_after
+        FROM (SELECT movie_id, 'removed' AS side FROM (FROM earlier EXCEPT FROM later)
+              UNION ALL SELECT movie_id, 'restored' FROM (FROM later EXCEPT FROM earlier)
+              UNION ALL SELECT movie_id, 'after' FROM later)
+        GROUP BY movie_id HAVING rows_removed + rows_restored > 0"""
+
+    return stacked(map(differences, ["movies", *LISTS]))
+
+
+def _compacted(feed: str, film: str) -> str:
+    content = ", ".join(f'"{name}"' for name in SOURCE_FIELDS[feed])
+    return f"""
+    SELECT '{feed}' AS feed, record_no, exported_at, landed_on, {film}::VARCHAR AS movie_id,
+           count(*) OVER alike AS n_rows, min(exported_at) OVER alike AS first_exported_at
+    FROM bronze_{feed} WINDOW alike AS (PARTITION BY {content})
+    QUALIFY row_number() OVER (alike ORDER BY {NEWEST_FIRST}) = 1"""
+
+
+PRUNE_STALE_ROWS = stacked(map(_pruned, LISTS))
+RETRACT_LANDING_DAY = retraction("2025-03-07")
+COMPACT_BRONZE = stacked([_compacted("movies", "id"), _compacted("credits", "movie_id")])

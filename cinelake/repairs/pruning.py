@@ -2,57 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.json_lists import parse_list
+from cinelake.operators.dedupe import keep_greatest
+from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import lookup
 from cinelake.plans.creation import take_over_tables
-from cinelake.plans.normalise import RECENCY_COLUMN
+from cinelake.plans.normalise import merge_source, recency
 from cinelake.plans.rewriting import rewrite_rows
-from cinelake.quality.merge_effects import stale_entries
-from cinelake.schema import LISTS, TableSpec
+from cinelake.schema import FEEDS, LISTS, RECENCY, Feed, TableSpec
 from cinelake.session import side_by_side
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import literal_rows
 from cinelake.sources.lake import Lake
-from cinelake.sources.scratch import materialize
+from cinelake.sources.scratch import materialize, temporary_scratch
+from cinelake.sources.table import Table
 
 _REPORT = {
     "table_name": "string",
-    "rows_before": "bigint",
-    "rows_deleted": "bigint",
-    "rows_after": "bigint",
+    **dict.fromkeys(["rows_before", "rows_deleted", "rows_added", "rows_after"], "bigint"),
 }
 
 
-def delete_entries(lake: Lake, spec: TableSpec, keys: DataFrame) -> None:
-    """Delete a table's rows whose merge key is among `keys`, all at once."""
-    # What the table's usual writer remembers, per row and in the mark, must outlast the change.
-    table = lake.silver(spec, RECENCY_COLUMN)
-
-    def remaining(stored: DataFrame) -> DataFrame:
-        return lookup(stored, keys, *spec.merge_key, how="left_anti")
-
-    if not keys.isEmpty():
-        rewrite_rows(table, keys.select("movie_id"), remaining, table.version().mark)
-
-
 def prune_stale_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delete the entries that a film's newest delivery no longer lists, and count them per table.
 
-    The rows are those that `stale_list_rows` reports. They are deleted in the lake `output`, where
-    a missing table starts as the catalogue's. A second run deletes nothing.
+    Only a list in which every element has a readable key is believed, as an element without one may
+    be any stored entry. A film that loses rows gets what the table lacks of its newest list, or the
+    placeholder for an empty one, in the same change, so no film leaves a table.
+
+    The tables are those of the lake `output`, where a missing one starts as the catalogue's. A
+    second run changes nothing. A load that reads older deliveries brings their entries back, so
+    pruning must follow each load.
     """
     lake, catalogue = Lake(spark, output), Catalogue(spark, folder)
+    bronze = {feed: catalogue.bronze(feed, feed.lists) for feed in FEEDS}
     take_over_tables(lake, catalogue, LISTS)
-    tables = {spec: lake.silver(spec).read() for spec in LISTS}
-    stale = materialize(stale_entries(catalogue, tables))
 
     def prune(spec: TableSpec) -> tuple:
-        key = F.col("entry_key").try_cast(spec.columns[spec.entry_key]).alias(spec.entry_key)
-        keys = stale.where(F.col("table_name") == spec.name).select("movie_id", key)
-        delete_entries(lake, spec, keys)
-        before, after = tables[spec].count(), lake.silver(spec).read().count()
-        return spec.name, before, before - after, after
+        table = lake.silver(spec)
+        before = table.read().count()
+        with temporary_scratch():
+            deleted = _prune_table(table, spec, newest[spec.feed])
+        after = table.read().count()
+        return spec.name, before, deleted, after - before + deleted, after
+
+    with temporary_scratch():
+        newest = {feed: materialize(_newest_records(rows, feed)) for feed, rows in bronze.items()}
+        return literal_rows(spark, side_by_side(spark, prune, LISTS), _REPORT)
+
+
+def _newest_records(bronze: DataFrame, feed: Feed) -> DataFrame:
+    needed = dict.fromkeys(name for spec in feed.lists for name in spec.bronze_columns)
+    records = bronze.select(*needed, recency()).dropna(subset=feed.film_id)
+    return keep_greatest(records, [feed.film_id], RECENCY).drop(RECENCY)
+
+
+def _is_believed(spec: TableSpec) -> Column:
+    keys = parse_list(spec.name, spec.element_columns)[spec.entry_key]
+    return F.forall(keys, lambda key: key != spec.placeholder)
+
+
+def _prune_table(table: Table, spec: TableSpec, newest: DataFrame) -> int:
+    """Prune one table, and return the number of rows deleted."""
+    listed = materialize(merge_source(newest.where(_is_believed(spec)), spec))
+    listed_films = listed.select("movie_id")
+    concerned, _ = set_aside(table.read_around(listed_films), listed_films)
+    films = materialize(
+        concerned.groupBy(*spec.merge_key)
+        .count()
+        .join(listed, spec.merge_key, "left_anti")
+        .groupBy("movie_id")
+        .agg(F.sum("count").alias("stale_rows"))
+        .join(listed_films.distinct(), "movie_id", "left_semi")
+    )
+
+    def pruned(stored: DataFrame) -> DataFrame:
+        current = lookup(listed, films, "movie_id", how="left_semi")
+        others = lookup(stored, films, "movie_id", how="left_anti")
+        staying = lookup(stored, current, *spec.merge_key, how="left_semi")
+        lacking = current.join(stored.select(*spec.merge_key).distinct(), spec.merge_key, "anti")
+        return others.unionByName(staying).unionByName(lacking)
 
-    return literal_rows(spark, side_by_side(spark, prune, LISTS), _REPORT)
+    deleted = films.agg(F.sum("stale_rows")).first()[0] or 0
+    if deleted:
+        # What the table's usual writer remembers in the mark must outlast the change.
+        rewrite_rows(table, films, pruned, table.version().mark)
+    return deleted

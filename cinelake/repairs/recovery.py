@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.conversions import convert
-from cinelake.functions.json_lists import close_cut_list, parse_list, with_parsed
-from cinelake.plans.normalise import movie_id
+from cinelake.functions.json_lists import close_cut_list, parse_list
+from cinelake.operators.dedupe import keep_greatest
+from cinelake.operators.sizing import set_aside
+from cinelake.plans.normalise import unpack
 from cinelake.quality.deliveries import conversion_failures
-from cinelake.quality.entries import ENTRY
-from cinelake.schema import FEEDS, MOVIES, TableSpec
+from cinelake.quality.entries import ENTRY, entry_keys
+from cinelake.schema import FEEDS, LISTS, MOVIES, RECENCY, TableSpec
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
+from cinelake.sources.scratch import materialize
 
 _DECORATED_AMOUNT = r"^\s*\$?\s*((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)\s*$"
 _MINUTES = r"(?i)^\s*(\d+)\s*min(?:utes|s)?\.?\s*$"
 _SLASHED_DATE = r"^\s*(\d\d?)/(\d\d?)/(\d{4})\s*$"
+_ENTRY_FIELDS = ("id", "name", "title", "cast_id", "character", "gender", "department", "job")
 
 
 def recoverable_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,23 +46,23 @@ def recoverable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salvaged_list_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the entries that stand complete in cut-off lists and that no readable list gives.
+    """Recover the entries that stand complete in cut-off lists and that silver would lack.
 
-    The load turns a cut-off list into one placeholder row, so silver lacks these entries.
+    The load turns a cut-off list into one placeholder row. Entries that are stored already, or that
+    a readable list gives, are left out. Each of the others comes with the fields of its latest
+    element, null where its table has no such column, and with the `record_no` that holds it.
     """
     catalogue = Catalogue(spark, folder)
-    cells = union_all(
-        catalogue.bronze(feed).select(movie_id(feed), F.inline(F.array(*map(_keys, feed.lists))))
-        for feed in FEEDS
-    )
-    return (
-        cells.withColumn("entry_key", F.explode("keys"))
-        .where("movie_id IS NOT NULL AND entry_key IS NOT NULL")
-        .groupBy(*ENTRY)
-        .agg(F.bool_and("is_salvaged").alias("only_salvaged"))
-        .where("only_salvaged")
-        .select(*ENTRY)
+    bronze = {feed: catalogue.bronze(feed).dropna(subset=feed.film_id) for feed in FEEDS}
+    cut_off = materialize(union_all(_cut_off_entries(bronze[spec.feed], spec) for spec in LISTS))
+    known = union_all(
+        entry_keys(rows, spec)
+        for spec in LISTS
+        for rows in (catalogue.table(spec), unpack(bronze[spec.feed], spec))
     )
+    known, _ = set_aside(known, cut_off.select("movie_id"))
+    lacking = keep_greatest(cut_off, ENTRY, RECENCY).join(known.distinct(), list(ENTRY), "anti")
+    return lacking.select(*ENTRY, *_ENTRY_FIELDS, f"{RECENCY}.record_no")
 
 
 def _only_reading(text: Column) -> Column:
@@ -70,16 +74,9 @@ def _only_reading(text: Column) -> Column:
     return F.when(F.least(*readings) == F.greatest(*readings), F.coalesce(*readings))
 
 
-def _keys(spec: TableSpec) -> Column:
-    """A struct of the `keys` that a cell gives, as text, and whether it had to be closed first."""
-    cell = F.col(spec.name)
-
-    def described(parsed: Column) -> Column:
-        elements = F.coalesce(parsed, parse_list(close_cut_list(cell), spec.element_columns))
-        return F.struct(
-            F.lit(spec.name).alias("table_name"),
-            elements[spec.entry_key].cast("array<string>").alias("keys"),
-            parsed.isNull().alias("is_salvaged"),
-        )
-
-    return with_parsed(cell, spec.element_columns, described)
+def _cut_off_entries(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    cell, key = F.col(spec.name), F.col(spec.entry_key)
+    unreadable = bronze.where(parse_list(cell, spec.element_columns).isNull())
+    rows = unpack(unreadable.withColumn(spec.name, close_cut_list(cell)), spec)
+    labels = {"table_name": F.lit(spec.name), "entry_key": key.cast("string")}
+    return rows.where(key != spec.placeholder).withColumns(labels)

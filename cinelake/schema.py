@@ -16,6 +16,9 @@ MISSING_CODE = "XX"
 MISSING_CREDIT = "0000000000"
 
 LANDING_COLUMNS = {"record_no": "bigint", "exported_at": "timestamp_ntz", "landed_on": "date"}
+# Each silver row remembers, unseen by readers, which delivery it came from.
+RECENCY = "_recency"
+RECENCY_COLUMN = {RECENCY: "struct<exported_at:timestamp_ntz,record_no:bigint,precedence:int>"}
 EXPORT_COLUMNS = {
     "file_id": "bigint",
     "dataset": "string",
@@ -135,6 +138,14 @@ CREDITS_FEED = Feed(
 FEEDS = (MOVIES_FEED, CREDITS_FEED)
 
 
+def feeds_named(name: str | None) -> list[Feed]:
+    """The feed with this name, or both if there is no name."""
+    chosen = [feed for feed in FEEDS if name in (None, feed.name)]
+    if not chosen:
+        raise ValueError(f"there is no feed {name}")
+    return chosen
+
+
 def _id_list(name: str) -> TableSpec:
     columns = {"movie_id": "string", "id": "int", "name": "string"}
     return TableSpec(name, MOVIES_FEED, columns, tuple(columns), "id", MISSING_ID)

@@ -1,15 +1,18 @@
-"""An append-only folder of plain Parquet files that any batch or streaming reader can follow.
+"""A growing folder of plain Parquet files that any batch or streaming reader can follow.
 
     <folder>/batch-<number>/part-*.parquet          the rows
     <folder>/batch-<number>/_attached/<name>/       what belongs to the batch but is not a row
+    <folder>/batch-<number>/_replaces.json          the earlier entries that it stands for, if any
+    <folder>/_retired/                              those entries, where readers do not look
 
 A batch is written under a hidden name and then renamed, so it appears whole or not at all.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +22,14 @@ from cinelake.session import side_by_side
 from cinelake.sources.frames import no_rows
 from cinelake.sources.location import Location
 
-_BATCH = "batch-"
+BATCH = "batch-"
+
+_REPLACES = "_replaces.json"
+_RETIRED = "_retired"
 
 
 class BatchFolder:
-    """A folder that grows by whole batches. It has one writer at a time."""
+    """A folder that changes by whole batches. It has one writer at a time."""
 
     def __init__(self, location: Location, columns: Columns) -> None:
         self.spark = location.spark
@@ -32,7 +38,7 @@ class BatchFolder:
 
     def batches(self) -> list[str]:
         """The names of the batches, oldest first."""
-        return [name for name in self.location.names() if name.startswith(_BATCH)]
+        return [name for name in self.location.names() if name.startswith(BATCH)]
 
     def read(self) -> DataFrame:
         """All rows in the folder, including those of files that other programs put there."""
@@ -42,9 +48,9 @@ class BatchFolder:
         return reader.parquet(self.location.path, recursiveFileLookup=True)
 
     def attached(self, name: str, columns: Columns) -> DataFrame:
-        """The rows attached under `name` to any of the batches."""
-        folders = [self.location / batch / "_attached" / name for batch in self.batches()]
-        paths = [folder.path for folder in folders if folder.exists()]
+        """The rows attached under `name` to any of the batches, retired ones included."""
+        pattern = f"{BATCH}*/_attached/{name}"
+        paths = self.location.matching(pattern) + self.location.matching(f"{_RETIRED}/{pattern}")
         if not paths:
             return no_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
@@ -56,17 +62,7 @@ class BatchFolder:
         rows_per_file: int = 0,
     ) -> None:
         """Add one batch. Its files hold at most `rows_per_file` rows; 0 sets no limit."""
-        batches = self.batches()
-        number = int(batches[-1].removeprefix(_BATCH)) + 1 if batches else 1
-        draft = self.location / f"_draft-{uuid.uuid4().hex}"
-        writer = rows.select(*self.columns).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(draft.path)
-        side_by_side(
-            self.spark,
-            lambda name: attached[name].write.parquet((draft / "_attached" / name).path),
-            attached or {},
-        )
-        draft.publish_as(self.location / f"{_BATCH}{number:012d}")
+        self._publish(rows.select(*self.columns), attached or {}, rows_per_file, replaces=[])
 
     def append_new_records(self, rows: DataFrame) -> None:
         """Add each `record_no` that the folder lacks, once. Repeating the call adds nothing.
@@ -82,3 +78,49 @@ class BatchFolder:
         if self.location.names() and numbers.join(known, "record_no", "left_anti").isEmpty():
             return
         self.append(rows.dropDuplicates(["record_no"]).join(known, "record_no", "left_anti"))
+
+    def replace(
+        self,
+        entries: Iterable[str],
+        rows: DataFrame,
+        attached: Mapping[str, DataFrame] | None = None,
+        rows_per_file: int = 0,
+    ) -> None:
+        """Add a batch that stands for the named entries, and retire those. Nothing is deleted.
+
+        A stop between the two steps leaves rows twice but loses none; `settle` finishes the work.
+        """
+        self._publish(rows, attached or {}, rows_per_file, replaces=sorted(entries))
+        self.settle()
+
+    def settle(self) -> None:
+        """Retire the entries that a batch has replaced, if they are still in view."""
+        lists = self.location.matching(f"{BATCH}*/{_REPLACES}")
+        present = set(self.location.names()) if lists else set()
+        for uri in lists:
+            replacement = uri.split("/")[-2]
+            for name in present.intersection(json.loads(Location(self.spark, uri).read_text())):
+                # Other programs may use a name again, and what they put there then stays in view.
+                home = name if name.startswith(BATCH) else f"before-{replacement}-{name}"
+                if not (self.location / _RETIRED / home).exists():
+                    (self.location / name).publish_as(self.location / _RETIRED / home)
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        attached: Mapping[str, DataFrame],
+        rows_per_file: int,
+        replaces: list[str],
+    ) -> None:
+        batches = self.batches()
+        number = int(batches[-1].removeprefix(BATCH)) + 1 if batches else 1
+        draft = self.location / f"_draft-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
+        side_by_side(
+            self.spark,
+            lambda name: attached[name].write.parquet((draft / "_attached" / name).path),
+            attached,
+        )
+        if replaces:
+            (draft / _REPLACES).write_text(json.dumps(replaces))
+        draft.publish_as(self.location / f"{BATCH}{number:012d}")

@@ -6,12 +6,16 @@ A flat extract is a folder with `csv_exports.parquet`, `bronze_<feed>.parquet` a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.schema import EXPORT_COLUMNS, Feed, TableSpec, ddl
 from cinelake.sources.export_files import read_export_files
 from cinelake.sources.lake import Lake
 from cinelake.sources.location import Location
+from cinelake.sources.parquet_files import read_with_columns
+from cinelake.sources.table import Version
 
 
 class Catalogue:
@@ -19,39 +23,46 @@ class Catalogue:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._lake = Lake(spark, folder)
+        self.lake = Lake(spark, folder)
 
     def exports(self) -> DataFrame:
         """The source's CSV files, one row each."""
-        extract = self._lake.root / "csv_exports.parquet"
+        extract = self.lake.root / "csv_exports.parquet"
         if extract.exists():
             return self.spark.read.schema(ddl(EXPORT_COLUMNS)).parquet(extract.path)
-        return read_export_files(self.spark, self._lake.inbox.path)
+        return read_export_files(self.spark, self.lake.inbox.path)
+
+    def uploads(self) -> DataFrame:
+        """The CSV files of an extract that were sent by hand, in the form of the exports."""
+        extract = self.lake.root / "csv_uploads.parquet"
+        return self.spark.read.schema(ddl(EXPORT_COLUMNS)).parquet(extract.path)
 
     def bronze_location(self, feed: Feed) -> Location:
         """Where the feed's landed rows are."""
-        extract = self._lake.root / f"bronze_{feed.name}.parquet"
-        return extract if extract.exists() else self._lake.bronze(feed).location
+        extract = self.lake.root / f"bronze_{feed.name}.parquet"
+        return extract if extract.exists() else self.lake.bronze(feed).location
 
-    def bronze(self, feed: Feed) -> DataFrame:
-        """The feed's landed rows."""
-        return read_bronze(self.bronze_location(feed))
+    def bronze(self, feed: Feed, needed_for: Iterable[TableSpec] = ()) -> DataFrame:
+        """The feed's landed rows, checked as by `read_bronze`."""
+        return read_bronze(self.bronze_location(feed), needed_for)
 
     def table(self, spec: TableSpec) -> DataFrame:
         """A silver table as it stands."""
         extract = self._extract(spec)
         if extract.exists():
             return self.spark.read.schema(ddl(spec.columns)).parquet(extract.path)
-        return self._lake.silver(spec).read()
+        return self.lake.silver(spec).read()
 
-    def table_files(self, spec: TableSpec) -> dict[str, int]:
-        """The files of a silver table with their sizes; none if there is no such table."""
-        return self._extract(spec).file_sizes() or self._lake.silver(spec).version().files
+    def table_version(self, spec: TableSpec) -> Version:
+        """The files of a silver table; none if there is no such table."""
+        files = self._extract(spec).file_sizes()
+        return Version(files=files) if files else self.lake.silver(spec).version()
 
     def _extract(self, spec: TableSpec) -> Location:
-        return self._lake.root / f"stored_{spec.name}.parquet"
+        return self.lake.root / f"stored_{spec.name}.parquet"
 
 
-def read_bronze(location: Location) -> DataFrame:
-    """Landed rows with the columns and types that their files have, so that gaps can be noticed."""
-    return location.spark.read.parquet(location.path, recursiveFileLookup=True)
+def read_bronze(location: Location, needed_for: Iterable[TableSpec] = ()) -> DataFrame:
+    """Landed rows, typed as in their files. Fail if a file lacks a column that the tables need."""
+    needed = [name for spec in needed_for for name in spec.bronze_columns]
+    return read_with_columns(location.spark, [location.path], needed)

@@ -1,24 +1,147 @@
-"""CSV exports that lie in storage as files."""
+"""CSV exports, as rows of a table or as files in storage, and the records in them.
+
+A file is read line by line and in splits, so it may have any size. Whether a line ends a record
+depends on whether it began inside a quoted field. Each split therefore works out both cases, and
+one summary row per split then tells which of them holds.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cinelake.functions.csv_text import ends_in_quotes, split_records
+from cinelake.sources.frames import no_rows
+from cinelake.sources.location import Location, literal_pattern, without_scheme
+from cinelake.sources.scratch import materialize
+
+_RECORD_COLUMNS = {
+    "file_id": "bigint",
+    "exported_at": "timestamp_ntz",
+    "position": "bigint",
+    "record": "string",
+}
+_SPLIT = ["file_id", "split"]
+# Where a line or a split may begin: outside or inside a quoted field.
+_CASES = ("outside", "inside")
+
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file `<folder>/<feed>/*.csv`, in the form that landing expects.
+    """List the `*.csv` files anywhere below `<folder>/<feed>/`, without opening them.
 
-    A file's modification time is its export time, so a file that is written again under the same
-    name is a new export. A file may hold up to 2 GB of UTF-8 text. The folder must exist, but may
-    be empty.
+    Each has a `path`, its `name` below the folder, its feed as `dataset`, and its modification time
+    as `exported_at`. Its `file_id` changes with its name, time or size. The folder must exist.
     """
     reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    exported_at = F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz"))
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64(F.substring_index(path, "/", -2), modified).alias("file_id"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("dataset"),
-        exported_at.alias("exported_at"),
-        F.col("value").alias("content"),
+    depth = without_scheme(Location(spark, folder).uri).rstrip("/").count("/")
+    below_folder = rf"^\w+:(?://[^/]*)?+(?:/[^/]*){{{depth}}}/(.*)"
+    name = F.regexp_extract("_metadata.file_path", below_folder, 1)
+    modified = F.col("_metadata.file_modification_time")
+    return reader.load(str(folder), "binaryFile").select(
+        F.xxhash64(name, modified, "_metadata.file_size").alias("file_id"),
+        F.substring_index(name, "/", 1).alias("dataset"),
+        F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz")).alias("exported_at"),
+        name.alias("name"),
+        _state().alias("file"),
+    )
+
+
+def csv_records(exports: DataFrame) -> DataFrame:
+    """Each export's `file_id` and `exported_at` with every `record` and its `position`, from 0.
+
+    The exports either carry their `content` or come from `read_export_files`. A file's records come
+    in their order.
+    """
+    if "content" in exports.columns:
+        records = F.posexplode(split_records("content")).alias("position", "record")
+        numbered = exports.select("file_id", "exported_at", records)
+        return numbered.withColumn("position", F.col("position").cast("bigint"))
+
+    spark = exports.sparkSession
+    files = materialize(exports.select("file_id", "exported_at", "name", "file"))
+    paths = files.select("file.path").toArrow()[0].to_pylist()
+    if not paths:
+        return no_rows(spark, _RECORD_COLUMNS)
+    patterns = [literal_pattern(unquote(path)) for path in paths]
+    lines = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
+        _stamp(_state()).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    records = _assembled(lines).withColumnRenamed("file_id", "stamp")
+    # A file that has changed since it was listed matches no listed one, and waits for the next run.
+    listed = files.withColumn("stamp", _stamp(F.col("file")))
+    return records.join(listed, "stamp").orderBy("name", "position").select(*_RECORD_COLUMNS)
+
+
+def _state() -> Column:
+    fields = {"file_path": "path", "file_modification_time": "modified", "file_size": "size"}
+    return F.struct(*[F.col(f"_metadata.{field}").alias(name) for field, name in fields.items()])
+
+
+def _stamp(file: Column) -> Column:
+    path = F.regexp_replace(file["path"], r"^\w+:(//[^/]*)?", "")
+    return F.xxhash64(path, file["modified"], file["size"])
+
+
+def _assembled(lines: DataFrame) -> DataFrame:
+    """Rows (file_id, position, record) from the lines of the files' splits."""
+    text, down = F.col("text"), Window.partitionBy(*_SPLIT).orderBy("line")
+    exits = [ends_in_quotes(text), ends_in_quotes(F.concat(F.lit('"'), text))]
+    lines = _with_entries(lines.withColumns(dict(zip(_CASES, exits))), down)
+    opened = {
+        f"records_{case}": F.count_if(~F.col(f"entry_{case}") & ~text.isin("", "\r")).over(down)
+        for case in _CASES
+    }
+    lines = materialize(lines.withColumns(opened))
+
+    def actual(name: str) -> Column:
+        inside = F.when(F.col("begins_inside"), F.col(f"{name}inside"))
+        return inside.otherwise(F.col(f"{name}outside"))
+
+    onward = Window.partitionBy("file_id").orderBy("split")
+    ends = [F.max_by(name, "line").alias(name) for name in [*_CASES, *opened]]
+    splits = (
+        _with_entries(lines.groupBy(*_SPLIT).agg(*ends), onward)
+        .withColumn("begins_inside", F.col("entry_outside"))
+        .withColumn("before", F.sum(actual("records_")).over(onward) - actual("records_"))
+        .select(*_SPLIT, "begins_inside", "before")
+    )
+    placed = lines.join(splits, _SPLIT).select(
+        "file_id",
+        (F.col("before") + actual("records_") - 1).alias("position"),
+        (actual("entry_") | actual("")).alias("is_part"),
+        F.struct("split", "line", "text").alias("line"),
+    )
+    whole = placed.where("NOT is_part").select("file_id", "position", "line.text")
+    joined = (
+        placed.where("is_part")
+        .groupBy("file_id", "position")
+        .agg(F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n").alias("text"))
+    )
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = whole.unionByName(joined).select("file_id", "position", record.alias("record"))
+    return records.where("record != ''")
+
+
+def _with_entries(items: DataFrame, order: WindowSpec) -> DataFrame:
+    """Follow the quoting through items that say, for each case, whether they end inside quotes.
+
+    Afterwards the cases are those of the first item, and `entry_<case>` is the state before each.
+    An item keeps the state, flips it or sets it, so the last setting and the flips since decide.
+    """
+    outside, inside = (F.col(case) for case in _CASES)
+    flipped = F.col("flipped")
+    setting = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
+    starts = {case: F.lit(case == "inside") for case in _CASES}
+    return (
+        items.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+        .withColumns({c: F.coalesce(setting, start) != flipped for c, start in starts.items()})
+        .withColumns(
+            {f"entry_{c}": F.coalesce(F.lag(c).over(order), start) for c, start in starts.items()}
+        )
+        .drop("flipped")
     )

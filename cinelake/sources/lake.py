@@ -11,9 +11,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from cinelake.schema import Columns, Feed, TableSpec
+from cinelake.schema import RECENCY_COLUMN, Columns, Feed, TableSpec
 from cinelake.sources.batch_folder import BatchFolder
 from cinelake.sources.location import Location
 from cinelake.sources.scratch import ScratchFolder
@@ -21,24 +23,32 @@ from cinelake.sources.table import Table
 
 
 class Lake:
-    """The tables and folders below `folder`, or below a new scratch folder if none is given."""
+    """The tables and folders below `folder`, or below a new scratch folder if none is given.
+
+    With `silver_lake`, the eight tables are those of that other lake, perhaps in another store.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, silver_lake: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = Location(spark, folder) if folder else ScratchFolder(spark, "lake")
         self.inbox = self.root / "inbox"
+        self._silver = (Location(spark, silver_lake) if silver_lake else self.root) / "silver"
 
     def bronze(self, feed: Feed) -> BatchFolder:
         """The feed's landed records, each with the export file it came from if that is known."""
         return BatchFolder(self.root / "bronze" / feed.name, {**feed.columns, "file_id": "bigint"})
 
-    def silver(self, spec: TableSpec, bookkeeping: Columns | None = None) -> Table:
+    def silver(self, spec: TableSpec) -> Table:
         """One of the eight tables."""
-        return Table(self.root / "silver" / spec.name, spec.columns, bookkeeping)
+        return Table(self._silver / spec.name, spec.columns, RECENCY_COLUMN, spec.merge_key)
 
-    def derived(self, name: str, columns: Columns, bookkeeping: Columns | None = None) -> Table:
+    def derived(
+        self, name: str, columns: Columns, keys: Sequence[str], bookkeeping: Columns | None = None
+    ) -> Table:
         """A table that a monitor or check maintains."""
-        return Table(self.root / "derived" / name, columns, bookkeeping)
+        return Table(self.root / "derived" / name, columns, bookkeeping, keys)
 
     def quarantine(self, job: str, feed: Feed) -> BatchFolder:
         """The bronze rows that `job` could not use."""

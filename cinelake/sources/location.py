@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Separates the paths of a listing, which crosses from the JVM as one text. No path contains it.
+_BETWEEN_PATHS = "\n//\n"
+
+
+def without_scheme(uri: str) -> str:
+    """The path of a URI, which is the part that Spark and Hadoop spell alike."""
+    return re.sub(r"^\w+:(//[^/]*)?", "", uri)
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path, since Spark takes all paths for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
 
 class Location:
     """A path, with the few file operations that DataFrames do not offer."""
@@ -34,13 +48,28 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isFile()
+
+    def total_size(self) -> int:
+        """The size in bytes of everything in a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def size(self) -> int:
         """The size of a file in bytes."""
         return self._file_system.getFileStatus(self._hadoop_path).getLen()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's visible entries; none if it does not exist."""
-        return sorted(uri.rpartition("/")[2] for uri, _ in self._entries())
+        listing = self._file_system.listStatus(self._hadoop_path) if self.exists() else None
+        names = (uri.rpartition("/")[2] for uri in self._uris(listing))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs below this folder, hidden ones too, that match a pattern."""
+        own = Location(self.spark, literal_pattern(self.path))
+        return self._uris(self._file_system.globStatus((own / pattern)._hadoop_path))
 
     def file_sizes(self) -> dict[str, int]:
         """The size in bytes of each visible file at or below this path, by URI."""
@@ -70,9 +99,17 @@ class Location:
 
     def publish_as(self, target: Location) -> None:
         """Give a finished file or folder its final name, which must still be free."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"{target.path} was written by another job in the meantime")
 
+    def _uris(self, listing) -> list[str]:
+        if listing is None or not len(listing):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        sequence = getattr(self.spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        return sequence.mkString(_BETWEEN_PATHS).split(_BETWEEN_PATHS)
+
     def _entries(self) -> list[tuple]:
         if not self.exists():
             return []

@@ -1,10 +1,14 @@
 """A Parquet table whose content changes all at once or not at all.
 
-    <table>/data/<random name>/part-*.parquet   written once and never changed
-    <table>/_versions/<number>.json             the files that make up the table
+    <table>/data/<random name>/        files that are written once and never changed
+    <table>/_versions/<number>.json    the files that make up the table, with their ranges of keys
 
 A change writes new files and then the next version. Until then readers see the old content, and a
 job that stops leaves only files that no version lists. A table has one writer at a time.
+
+Rows are written in the order of their keys, so the rows of one film lie in one file or a few
+neighbouring ones, and the list alone tells which. Files that are still small enough to be gathered
+by the next change are loose: they have no range.
 """
 
 from __future__ import annotations
@@ -12,19 +16,24 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Iterable
-from itertools import accumulate
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelake.operators.sizing import input_bytes
 from cinelake.schema import Columns, SchemaError, ddl
-from cinelake.settings import COMPACTION_BYTES
+from cinelake.settings import BROADCAST_KEYS, COMPACTION_BYTES, SMALL_INPUT_BYTES
 from cinelake.sources.frames import no_rows
 from cinelake.sources.location import Location
 
+# The column that tells `Table.exchange` which file a row has come from.
+HOME = "home_file"
+
 _DATA = "data/"
 
 
@@ -36,57 +45,105 @@ class MissingTableError(FileNotFoundError):
 class Version:
     """One state of a table.
 
-    `files` maps URIs to sizes. `mark` is whatever the writing job wants to remember together with
-    the data, such as how far it got. `blank` is true for a table that was just created.
+    `files` maps URIs to sizes, and `ranges` maps them to their least and greatest leading key.
+    `mark` is whatever the writing job wants to remember together with the data, such as how far it
+    got. `blank` is true for a table that was just created.
     """
 
     number: int = 0
     files: dict[str, int] = dataclasses.field(default_factory=dict)
     mark: Any = None
     blank: bool = False
+    ranges: dict[str, Sequence[str]] = dataclasses.field(default_factory=dict)
 
 
 class Table:
-    """A table with declared `columns`, and `bookkeeping` columns that only its writer sees."""
+    """A table with declared `columns`, and `bookkeeping` columns that only its writers see.
+
+    It is laid out by `keys`, by default its first column.
+    """
 
     def __init__(
-        self, location: Location, columns: Columns, bookkeeping: Columns | None = None
+        self,
+        location: Location,
+        columns: Columns,
+        bookkeeping: Columns | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         self.spark = location.spark
         self.location = location
         self.columns = columns
+        self.keys = list(keys) or list(columns)[:1]
         self._stored_columns = {**columns, **(bookkeeping or {})}
         self._versions = location / "_versions"
 
+    @property
+    def leading_key(self) -> Column:
+        """The first key as the ranges have it: as text, and null as the empty text."""
+        return F.coalesce(F.col(self.keys[0]).cast("string"), F.lit(""))
+
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._versions.names())
+        return self._latest_number() > 0
 
     def version(self) -> Version:
         """The current version; number 0 if the table does not exist."""
-        names = self._versions.names()
-        if not names:
+        number = self._latest_number()
+        if not number:
             return Version()
-        saved = Version(**json.loads((self._versions / names[-1]).read_text()))
-        root = f"{self.location.uri}/"
-        files = {
-            root + name if name.startswith(_DATA) else name: size
-            for name, size in saved.files.items()
-        }
-        return dataclasses.replace(saved, files=files)
+        saved, root = json.loads(self._version_file(number).read_text()), f"{self.location.uri}/"
+        for part in ("files", "ranges"):
+            entries = saved.get(part, {}).items()
+            saved[part] = {root * name.startswith(_DATA) + name: value for name, value in entries}
+        return Version(**saved)
+
+    def existing_version(self) -> Version:
+        """The current version of a table that must exist."""
+        version = self.version()
+        if not version.number:
+            raise MissingTableError(f"there is no table at {self.location.path}")
+        return version
 
     def read(self) -> DataFrame:
         """The current content. Later changes to the table do not affect the DataFrame."""
-        return self._scan(self._existing_version().files, self.columns)
+        return self.scan(self.existing_version().files).select(*self.columns)
 
-    def read_or_empty(self, bookkeeping: bool = False) -> DataFrame:
+    def read_or_empty(self) -> DataFrame:
         """The current content, or no rows if nothing has been written yet."""
-        columns = self._stored_columns if bookkeeping else self.columns
-        return self._scan(self.version().files, columns)
+        return self.scan(self.version().files).select(*self.columns)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows, with their bookkeeping, of the files that may hold one of the leading keys."""
+        return self.scan(self.files_spanning(self.version(), keys))
+
+    def scan(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files, with their bookkeeping."""
+        files = sorted(files)
+        if not files:
+            return no_rows(self.spark, self._stored_columns)
+        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*files)
+
+    def files_spanning(self, version: Version, keys: DataFrame) -> set[str]:
+        """The files that have no range, or one of the leading keys in it.
+
+        No more keys are fetched than may be broadcast. If there are more, all files are returned.
+        """
+        if not version.ranges:
+            return set(version.files)
+        most = BROADCAST_KEYS.get(self.spark)
+        wanted = keys.select(self.leading_key).distinct().limit(most + 1).toArrow()[0]
+        if len(wanted) > most:
+            return set(version.files)
+        wanted = sorted(wanted.to_pylist())
+        return version.files.keys() - {
+            uri
+            for uri, (least, greatest) in version.ranges.items()
+            if bisect_left(wanted, least) == bisect_right(wanted, greatest)
+        }
 
     def written_schema(self) -> StructType:
         """The schema that the table's files carry."""
-        return self.spark.read.parquet(*self._existing_version().files).schema
+        return self.spark.read.parquet(min(self.existing_version().files)).schema
 
     def check_schema(self) -> None:
         """Fail unless the table exists and its files have the declared columns, in order."""
@@ -95,80 +152,120 @@ class Table:
 
     def create(self, mark: Any = None) -> None:
         """Make the table empty, whether or not it exists."""
-        base = self.version()
-        files = self._write(no_rows(self.spark, self._stored_columns))
-        self._commit(Version(base.number + 1, files, mark, blank=True))
+        number, folder = self._latest_number() + 1, self._new_folder()
+        no_rows(self.spark, self.columns).write.parquet(folder.path)
+        self._commit(Version(number, folder.file_sizes(), mark, blank=True))
 
-    def start_from(self, files: dict[str, int]) -> None:
+    def start_from(self, other: Version) -> None:
         """Let existing Parquet files be the content. They are neither copied nor ever changed."""
-        self._commit(Version(self.version().number + 1, files))
+        self._commit(Version(self._latest_number() + 1, other.files, ranges=other.ranges))
 
     def replace(self, rows: DataFrame, mark: Any = None) -> None:
-        """Make `rows` the content, whether or not the table exists."""
-        base = self.version()
-        self._commit(Version(base.number + 1, self._write(rows), mark))
-
-    def rewrite(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Any = None
+        """Make `rows` the content, whether or not the table exists. Bookkeeping may be left out."""
+        self.exchange(Version(self._latest_number()), set(), rows, mark=mark)
+
+    def exchange(
+        self,
+        base: Version,
+        old_files: set[str],
+        rows: DataFrame | None,
+        in_place: DataFrame | None = None,
+        mark: Any = None,
     ) -> None:
-        """Replace part of the table by what `change` makes of it.
+        """Publish the version after `base`, in which new rows stand for some of its files.
 
-        The part consists of whole files and includes every row that agrees with a row of `keys`.
-        Other files stay as they are, so a small change to a large table writes little.
+        `rows` are laid out afresh. Rows `in_place` get one file for each value of their `HOME`, so
+        that scattered files which are rewritten together keep their narrow ranges.
         """
-        base = self._existing_version()
-        affected = self._smallest(base.files)
-        affected |= self._holding(keys, base.files.keys() - affected)
-        written = self._write(change(self._scan(affected, self._stored_columns)))
-        untouched = {uri: size for uri, size in base.files.items() if uri not in affected}
-        self._commit(Version(base.number + 1, {**untouched, **written}, mark))
+        parts = [dataclasses.replace(base, files=_without(base.files, old_files))]
+        if rows is not None:
+            parts.append(self._write_afresh(rows))
+        if in_place is not None:
+            parts.append(self._write_in_place(in_place))
+        files = {uri: size for part in parts for uri, size in part.files.items()}
+        ranges = {uri: span for part in parts for uri, span in part.ranges.items() if uri in files}
+        if not files:
+            files = self._write_afresh(no_rows(self.spark, self.columns)).files
+        self._commit(Version(base.number + 1, files, mark, ranges=ranges))
+
+    def would_sort(self, rows: DataFrame) -> bool:
+        """Whether the rows may be too many to stay loose. Sorting evaluates them twice."""
+        few_bytes = min(SMALL_INPUT_BYTES.get(self.spark), COMPACTION_BYTES.get(self.spark))
+        return input_bytes(rows) >= few_bytes
 
     def superseded_files(self) -> list[str]:
         """The table's own files that the current version does not use, for a retention policy."""
         return sorted((self.location / _DATA).file_sizes().keys() - self.version().files.keys())
 
-    def _existing_version(self) -> Version:
-        version = self.version()
-        if not version.number:
-            raise MissingTableError(f"there is no table at {self.location.path}")
-        return version
-
-    def _scan(self, files: Iterable[str], columns: Columns) -> DataFrame:
-        files = sorted(files)
-        if not files:
-            return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*files)
-
-    def _smallest(self, files: dict[str, int]) -> set[str]:
-        by_size = sorted(files, key=files.get)
-        totals = accumulate(files[uri] for uri in by_size)
-        budget = COMPACTION_BYTES.get(self.spark)
-        return {uri for uri, total in zip(by_size, totals) if total <= budget}
-
-    def _holding(self, keys: DataFrame, files: set[str]) -> set[str]:
-        if not files:
-            return set()
-        stored = self._scan(files, self.columns).select(*keys.columns, "_metadata.file_path")
-        hits = stored.distinct().join(keys.distinct(), keys.columns, "left_semi")
-        found = {unquote(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        return {uri if uri in files else Location(self.spark, uri).uri for uri in found}
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        self._expect(rows.dtypes, self._stored_columns)
-        folder = self.location / _DATA / uuid.uuid4().hex
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:012d}.json"
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+        if not self._version_file(1).exists():
+            numbers = (int(name.removesuffix(".json")) for name in self._versions.names())
+            return max(numbers, default=0)
+        found = 1
+        while self._version_file(2 * found).exists():
+            found *= 2
+        later = range(found + 1, 2 * found)
+        return found + bisect_left(later, True, key=lambda n: not self._version_file(n).exists())
+
+    def _new_folder(self) -> Location:
+        return self.location / _DATA / uuid.uuid4().hex
+
+    def _write_afresh(self, rows: DataFrame) -> Version:
+        has_bookkeeping = len(rows.columns) > len(self.columns)
+        self._expect(rows.dtypes, self._stored_columns if has_bookkeeping else self.columns)
+        folder, loose_bytes = self._new_folder(), COMPACTION_BYTES.get(self.spark)
+        if self.would_sort(rows):
+            # The hash lets even the rows of a single key span files.
+            order = [self.leading_key, *self.keys[1:], F.hash(*self.columns)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order[:-1])
         rows.write.parquet(folder.path)
-        return folder.file_sizes()
+        if folder.total_size() > loose_bytes and (measured := self._measured(folder)).files:
+            return measured
+        return Version(files=folder.file_sizes())
+
+    def _write_in_place(self, rows: DataFrame) -> Version:
+        self._expect(rows.drop(HOME).dtypes, self._stored_columns)
+        folder = self._new_folder()
+        homes = rows.withColumn(HOME, F.hex(F.xxhash64(HOME))).repartition(HOME)
+        ordered = homes.sortWithinPartitions(HOME, self.leading_key, *self.keys[1:])
+        ordered.write.partitionBy(HOME).parquet(folder.path)
+        return self._measured(folder)
+
+    def _measured(self, folder: Location) -> Version:
+        """The sizes and ranges of the files just written, from a scan of their leading key."""
+        reader = self.spark.read.schema(ddl(self.columns))
+        name = F.substring_index("_metadata.file_path", f"/{folder.path.rpartition('/')[2]}/", -1)
+        found = (
+            reader.parquet(folder.path, recursiveFileLookup=True)
+            .groupBy(name, "_metadata.file_size")
+            .agg(F.array(F.min(self.leading_key), F.max(self.leading_key)))
+            .collect()
+        )
+        root = folder.uri
+        return Version(
+            files={f"{root}/{unquote(name)}": size for name, size, _ in found},
+            ranges={f"{root}/{unquote(name)}": span for name, _, span in found},
+        )
 
     def _commit(self, version: Version) -> None:
-        draft = self._versions / f"_{uuid.uuid4().hex}"
         # The table's own files are named relative to it, so that it can be copied elsewhere.
-        root = f"{self.location.uri}/"
-        files = {uri.removeprefix(root): size for uri, size in version.files.items()}
-        draft.write_text(json.dumps(vars(version) | {"files": files}))
-        draft.publish_as(self._versions / f"{version.number:012d}.json")
+        saved, root = dict(vars(version)), f"{self.location.uri}/"
+        for part in ("files", "ranges"):
+            saved[part] = {uri.removeprefix(root): value for uri, value in saved[part].items()}
+        draft = self._versions / f"_{uuid.uuid4().hex}"
+        draft.write_text(json.dumps(saved))
+        draft.publish_as(self._version_file(version.number))
 
     def _expect(self, found: list[tuple[str, str]], declared: Columns) -> None:
         if found != list(declared.items()):
             raise SchemaError(
                 f"{self.location.path} is declared as ({ddl(declared)}), not ({ddl(dict(found))})"
             )
+
+
+def _without(files: dict[str, int], unwanted: set[str]) -> dict[str, int]:
+    return {uri: size for uri, size in files.items() if uri not in unwanted}

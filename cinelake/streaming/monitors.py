@@ -13,14 +13,17 @@ from cinelake.functions.conversions import convert
 from cinelake.functions.figures import reported
 from cinelake.functions.json_lists import parse_list
 from cinelake.operators.dedupe import keep_greatest
+from cinelake.operators.sizing import set_aside
 from cinelake.plans.folding import fold_into, keep_newest
-from cinelake.plans.normalise import RECENCY_COLUMN, movie_id, recency
-from cinelake.schema import FEEDS, GENRES, MISSING_ID, MOVIES_FEED
+from cinelake.plans.normalise import movie_id, recency
+from cinelake.plans.rewriting import rewrite_rows
+from cinelake.schema import FEEDS, GENRES, MISSING_ID, MOVIES_FEED, RECENCY_COLUMN
 from cinelake.session import copy_session
 from cinelake.settings import SHUFFLE_PARTITIONS
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import union_all
 from cinelake.sources.lake import Lake
+from cinelake.sources.scratch import materialize, temporary_scratch
 from cinelake.streaming.arrivals import CATCH_UP, Pace, arrivals, run_stream
 
 EXPORT_WINDOWS = {
@@ -52,7 +55,9 @@ _FIRST_ROWS = {
     f"first_{feed.name}": "struct<exported_at:timestamp_ntz,record_no:bigint,title:string>"
     for feed in FEEDS
 }
-_FILM_TAKINGS = {"movie_id": "string", "revenue": "double", "genre_ids": "array<int>"}
+# Films are dealt into this many lots by hash, and each lot has its own subtotals.
+_FILM_LOTS = 1 << 16
+_FILM_TAKINGS = {"lot": "int", "movie_id": "string", "revenue": "double", "genre_ids": "array<int>"}
 
 
 def stream_export_windows(
@@ -64,8 +69,8 @@ def stream_export_windows(
     """
     small_state = copy_session(spark, {SHUFFLE_PARTITIONS.key: str(_WINDOW_STATE_PARTITIONS)})
     catalogue, lake = Catalogue(small_state, folder), Lake(spark, output)
-    table = lake.derived("export_windows", EXPORT_WINDOWS)
-    keys = ["feed", "window_start"]
+    keys = ["window_start", "feed"]
+    table = lake.derived("export_windows", EXPORT_WINDOWS, keys)
     rows = union_all(
         arrivals(catalogue, feed, pace).select(
             F.lit(feed.name).alias("feed"), "exported_at", "landed_on", movie_id(feed)
@@ -86,7 +91,7 @@ def stream_export_windows(
 
     def write_batch(changed: DataFrame) -> None:
         # Counts only grow, so the larger one is the later one.
-        fold_into(table, changed, keys, lambda rivals: keep_greatest(rivals, keys, "n_rows"))
+        fold_into(table, changed, lambda rivals: keep_greatest(rivals, keys, "n_rows"))
 
     run_stream(counts, write_batch, lake.checkpoint("export_windows"), pace)
     return table.read_or_empty()
@@ -100,7 +105,7 @@ def stream_feed_match(
     The table keeps each feed's earliest row, so a partner completes the match whenever it comes.
     """
     catalogue, lake = Catalogue(spark, folder), Lake(spark, output)
-    table = lake.derived("feed_match", FEED_MATCH, _FIRST_ROWS)
+    table = lake.derived("feed_match", FEED_MATCH, ["movie_id", "export_date"], _FIRST_ROWS)
     sightings = union_all(
         arrivals(catalogue, feed, pace).select(
             movie_id(feed),
@@ -111,7 +116,7 @@ def stream_feed_match(
     ).where("movie_id IS NOT NULL")
 
     def write_batch(batch: DataFrame) -> None:
-        fold_into(table, batch, ["movie_id", "export_date"], _match_first_rows)
+        fold_into(table, batch, _match_first_rows)
 
     run_stream(sightings, write_batch, lake.checkpoint("feed_match"), pace)
     return table.read_or_empty()
@@ -122,30 +127,46 @@ def stream_genre_revenue(
 ) -> DataFrame:
     """Keep films and revenue per genre current, counting each film as its newest delivery has it.
 
-    The totals are summed anew from a narrow table with one row per film. Subtracting old revenues
-    instead would let floating-point errors build up, and one absurd figure spoil a total for good.
+    A batch sums anew only the lots of films that it touches, and then adds up the lots. Subtracting
+    old revenues instead would let rounding errors build up, and one absurd figure spoil a total.
     """
     lake = Lake(spark, output)
-    films = lake.derived("film_takings", _FILM_TAKINGS, RECENCY_COLUMN)
-    totals = lake.derived("genre_totals", GENRE_TOTALS)
+    films = lake.derived("film_takings", _FILM_TAKINGS, ["lot", "movie_id"], RECENCY_COLUMN)
+    subtotals = lake.derived("genre_subtotals", {"lot": "int", **GENRE_TOTALS}, ["lot", "genre_id"])
+    totals = lake.derived("genre_totals", GENRE_TOTALS, ["genre_id"])
     genre_ids = F.array_distinct(parse_list(GENRES.name, GENRES.element_columns)["id"])
     deliveries = arrivals(Catalogue(spark, folder), MOVIES_FEED, pace).select(
+        F.pmod(F.hash("id"), _FILM_LOTS).alias("lot"),
         movie_id(MOVIES_FEED),
         convert(F.col("revenue"), "string", "double").alias("revenue"),
         F.filter(genre_ids, lambda genre: genre != MISSING_ID).alias("genre_ids"),
         recency(),
     )
 
-    def write_batch(batch: DataFrame) -> None:
-        keep_newest(films, batch.where("movie_id IS NOT NULL"), ["movie_id"])
-        takings = films.read().select(F.explode("genre_ids").alias("genre_id"), reported("revenue"))
-        totals.replace(
-            takings.groupBy("genre_id").agg(
+    def sum_lots(lots: DataFrame) -> None:
+        nearby, _ = set_aside(films.read_around(lots), lots)
+        fresh = (
+            nearby.join(lots, "lot", "left_semi")
+            .select("lot", F.explode("genre_ids").alias("genre_id"), reported("revenue"))
+            .groupBy("lot", "genre_id")
+            .agg(
                 F.count("*").alias("n_films"),
                 F.count("revenue").alias("n_reported"),
                 F.sum("revenue").alias("total_revenue"),
             )
         )
+        if subtotals.exists():
+            rewrite_rows(subtotals, lots, lambda old: old.join(lots, "lot", "anti").union(fresh))
+        else:
+            subtotals.replace(fresh)
+
+    def write_batch(batch: DataFrame) -> None:
+        keyed = batch.where("movie_id IS NOT NULL")
+        keep_newest(films, keyed)
+        with temporary_scratch():
+            sum_lots(materialize(keyed.select("lot").distinct(), spark))
+        sums = [F.sum(name).alias(name) for name in list(GENRE_TOTALS)[1:]]
+        totals.replace(subtotals.read().groupBy("genre_id").agg(*sums))
 
     run_stream(deliveries, write_batch, lake.checkpoint("genre_totals"), pace)
     return totals.read_or_empty()

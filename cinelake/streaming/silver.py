@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.creation import take_over_tables
 from cinelake.plans.folding import keep_newest
-from cinelake.plans.normalise import RECENCY_COLUMN, unpack
+from cinelake.plans.normalise import unpack
 from cinelake.schema import CREDITS_FEED, MOVIES, MOVIES_FEED, TableSpec
 from cinelake.session import side_by_side
 from cinelake.sources.catalogue import Catalogue
@@ -36,7 +36,7 @@ def follow_feed(
 
     def merge(spec: TableSpec, batch: DataFrame) -> None:
         rows = unpack(batch.where(has_film), spec)
-        keep_newest(lake.silver(spec, RECENCY_COLUMN), rows, spec.merge_key)
+        keep_newest(lake.silver(spec), rows)
 
     def write_batch(batch: DataFrame) -> None:
         writers = [quarantine, *[partial(merge, spec) for spec in specs]]

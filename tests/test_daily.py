@@ -6,7 +6,7 @@ import pytest
 
 from cinelake.plans import duckdb_sql
 from cinelake.plans.daily import DailyRunError, lake_totals, run_daily, take_over_bronze
-from cinelake.plans.incremental import JOB, load_new_days
+from cinelake.plans.incremental import JOB, load_new_deliveries
 from cinelake.schema import CAST, MOVIES, MOVIES_FEED, TABLES
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
@@ -82,17 +82,21 @@ def test_a_first_run_without_exports_leaves_empty_tables(spark, lake, empty):
 
 
 def test_loading_day_by_day_equals_a_rebuild(spark, lake, hostile, fail_publishing):
-    bronze = Catalogue(spark, hostile).bronze(MOVIES_FEED)
-    load_new_days(lake, bronze, through=date(2025, 3, 2))
-    load_new_days(lake, bronze.where("landed_on < '2025-03-04' OR record_no < 80"))
+    rows = Catalogue(spark, hostile).bronze(MOVIES_FEED).selectExpr("*", "0L AS file_id")
+    folder, early = lake.bronze(MOVIES_FEED), "landed_on < '2025-03-04' OR record_no < 80"
+    bronze = folder.location
+    folder.append(rows.where(early))
+    load_new_deliveries(lake, bronze, through=date(2025, 3, 2))
+    load_new_deliveries(lake, bronze)
+    folder.append(rows.where(f"NOT ({early})"))
     fail_publishing("silver/movies")
     with pytest.raises(OSError):
-        load_new_days(lake, bronze)
-    load_new_days(lake, bronze)
+        load_new_deliveries(lake, bronze)
+    load_new_deliveries(lake, bronze)
     assert_matches_sql(lake.silver(MOVIES).read(), hostile, KEYED_MOVIES)
     keyless = "SELECT DISTINCT * FROM bronze_movies WHERE id IS NULL"
     assert_matches_sql(lake.quarantine(JOB, MOVIES_FEED).read(), hostile, keyless)
 
     before = files_below(lake.root.path)
-    assert load_new_days(lake, bronze).isEmpty()
+    assert load_new_deliveries(lake, bronze).isEmpty()
     assert files_below(lake.root.path) == before

@@ -1,15 +1,27 @@
 """Each export file lands once, whatever happens."""
 
+import os
+import random
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cinelake.plans.daily import take_over_bronze
 from cinelake.plans.landing import land_exports, landed_files, quarantined_records
 from cinelake.schema import CREDITS_FEED
 from cinelake.sources.catalogue import Catalogue
-from cinelake.sources.export_files import read_export_files
+from cinelake.sources.export_files import csv_records, read_export_files
 from cinelake.sources.lake import Lake
-from tests.support import assert_same_rows, csv_text, export, files_below, landed, write_extract
+from tests.support import (
+    assert_same_rows,
+    configured,
+    csv_text,
+    export,
+    files_below,
+    landed,
+    write_extract,
+)
 
 HEADER = list(CREDITS_FEED.fields)
 
@@ -78,3 +90,47 @@ def test_files_in_a_folder_land_like_rows_of_a_table(spark, lake, tmp_path):
         lake.bronze(CREDITS_FEED).read().select(*HEADER),
         [(film, "Été,\nencore", "[]", None) for film in (1, 2)],
     )
+
+
+def test_a_very_wide_record_is_quarantined_while_its_neighbours_land(spark, lake, tmp_path):
+    content = csv_text([HEADER, [1, "t", "[]", "[]"], ["x"] * 30_000, [2, "t", "[]", "[]"]])
+    folder = write_extract(tmp_path / "in", csv_exports=[export(1, "credits", content)])
+    land_exports(lake, Catalogue(spark, folder).exports(), CREDITS_FEED)
+    assert_same_rows(lake.bronze(CREDITS_FEED).read().select("movie_id"), [(1,), (2,)])
+    rejected = quarantined_records(lake, CREDITS_FEED).select("position", "raw_text")
+    assert_same_rows(rejected, [(2, ",".join("x" * 30_000))])
+
+
+def test_a_nested_file_lands_again_only_if_its_content_changes(spark, lake, tmp_path, monkeypatch):
+    file = tmp_path / "in box/credits/2025-03-02/100% [new].csv"
+    file.parent.mkdir(parents=True)
+
+    def land(title, modified):
+        file.write_text(csv_text([HEADER, [1, title, "[]", "[]"]]))
+        os.utime(file, (modified, modified))
+        land_exports(lake, read_export_files(spark, str(tmp_path / "in box")), CREDITS_FEED)
+        return [row.title for row in lake.bronze(CREDITS_FEED).read().sort("record_no").collect()]
+
+    assert land("first", 1000) == ["first"]
+    assert land("first", 2000) == ["first"]
+    assert land("other", 3000) == ["first", "other"]
+    monkeypatch.delattr(DataFrameReader, "text")
+    assert land("other", 3000) == ["first", "other"]
+
+
+def test_a_file_read_in_splits_gives_the_records_of_its_whole_text(spark, tmp_path):
+    chance, pieces = random.Random(0), ['"', '""', ",", "\n", "\r\n", "\n\n", "é", "abc", "\\"]
+    cells = [
+        ["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in HEADER] for _ in range(300)
+    ]
+    cells[100][1] = "a cell that is longer than a split\n" * 100
+    content = csv_text(cells[:150], "\r\n") + '\r\n\n1,5" tall,,\n' + csv_text(cells[150:]) + "last"
+    (tmp_path / "inbox/credits").mkdir(parents=True)
+    (tmp_path / "inbox/credits/all.csv").write_bytes(content.encode())
+
+    folder = write_extract(tmp_path / "in", csv_exports=[export(1, "credits", content)])
+    expected = csv_records(Catalogue(spark, folder).exports()).select("position", "record")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        found = csv_records(read_export_files(spark, str(tmp_path / "inbox")))
+    assert_same_rows(found.select("position", "record"), expected)
+    assert expected.count() == 302

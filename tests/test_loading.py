@@ -17,7 +17,14 @@ from cinelake.schema import MOVIES_FEED, SchemaError
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
 from cinelake.sources.table import MissingTableError
-from tests.support import assert_matches_sql, assert_same_rows, files_below, landed, write_extract
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_below,
+    landed,
+    write_extract,
+    write_rows,
+)
 
 
 def genres(*entries):
@@ -117,3 +124,15 @@ def test_reports_read_a_lake_like_an_extract(spark, sample, tmp_path):
         genre_revenue(spark, tmp_path).drop("genre_name", "revenue_share"),
         genre_revenue_from_bronze(spark, sample).drop("genre_name"),
     )
+
+
+@pytest.mark.parametrize("column", ["revenue", "vote_count", "popularity", "exported_at"])
+def test_one_bronze_file_without_a_column_stops_the_load(spark, tmp_path, column):
+    for spec in MOVIES_FEED.tables:
+        write_rows(tmp_path / f"stored_{spec.name}.parquet", [], spec.columns)
+    for number in (1, 2, 3):
+        columns = {k: v for k, v in MOVIES_FEED.columns.items() if (number, k) != (2, column)}
+        write_rows(tmp_path / f"bronze/movies/{number}.parquet", [landed(number, id=1)], columns)
+    with pytest.raises(SchemaError, match=f"2.parquet lacks the columns {column}"):
+        load_movie_tables(spark, tmp_path, tmp_path / "lake")
+    assert not (tmp_path / "lake").exists()

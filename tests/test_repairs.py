@@ -3,10 +3,12 @@
 import json
 
 from cinelake.plans.creation import create_tables
-from cinelake.quality.exports import export_file_audit
+from cinelake.plans.upserts import upsert_genres
+from cinelake.quality.entries import ENTRY
+from cinelake.quality.exports import export_file_audit, upload_screening
 from cinelake.repairs.pruning import prune_stale_rows
 from cinelake.repairs.recovery import recoverable_values, salvaged_list_entries
-from cinelake.schema import CREDITS_FEED, GENRES, MOVIES_FEED
+from cinelake.schema import CREDITS_FEED, EXPORT_COLUMNS, GENRES, MOVIES_FEED
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.lake import Lake
 from cinelake.streaming.silver import follow_feed
@@ -38,7 +40,7 @@ def test_a_list_cut_anywhere_gives_its_complete_elements(spark, tmp_path):
         {"id": 1, "name": 'a "}], {" b\\'},
         None,
         {"name": "no key"},
-        {"source": {"id": 9}, "tags": ["]"], "id": 2},
+        {"source": {"id": 9, "by": {"desk": {"id": 8}}}, "tags": ["]"], "id": 2},
         {"id": 3, "name": "é"},
     ]
     text = json.dumps(elements)
@@ -51,18 +53,20 @@ def test_a_list_cut_anywhere_gives_its_complete_elements(spark, tmp_path):
         if cut >= end - 1
     ]
     folder = write_extract(tmp_path, bronze_movies=bronze)
-    assert_same_rows(salvaged_list_entries(spark, folder), expected)
+    assert_same_rows(salvaged_list_entries(spark, folder).select(*ENTRY), expected)
 
 
 def test_entries_that_silver_gets_anyway_are_not_salvaged(spark, tmp_path):
-    cut = '[{"credit_id": "a"}, {"credit_id": "b"}, {"credit_id": "c'
+    cut = '[{"credit_id": "a"}, {"credit_id": "b", "id": 7, "name": "Bo"}, {"credit_id": "s"}, {"'
     bronze = [
         *[landed(1, movie_id=1, cast=cut, crew="n/a")] * 2,
         landed(2, movie_id=1, cast='[{"credit_id": "a"}]', crew='[{"credit_id": "b"}]'),
         landed(3, movie_id=None, cast=cut),
     ]
-    folder = write_extract(tmp_path, bronze_credits=bronze)
-    assert_same_rows(salvaged_list_entries(spark, folder), [("cast", "1", "b")])
+    stored = [{"movie_id": "1", "credit_id": "s"}]
+    folder = write_extract(tmp_path, bronze_credits=bronze, stored_cast=stored)
+    found = salvaged_list_entries(spark, folder).select(*ENTRY, "id", "name", "record_no")
+    assert_same_rows(found, [("cast", "1", "b", 7, "Bo", 1)])
 
 
 def test_pruning_deletes_only_what_a_readable_list_dropped(spark, tmp_path):
@@ -86,6 +90,31 @@ def test_pruning_deletes_only_what_a_readable_list_dropped(spark, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_pruning_spares_sloppy_lists_and_loses_no_film(spark, tmp_path):
+    sloppy = ['[{"id": "28"}, {"id": 5}]', '[{"ID": 28}]', "[null]"]
+    lists = [*sloppy, "[]", '[{"id": 5, "name": "new"}]']
+    folder = write_extract(
+        tmp_path / "in",
+        stored_genres=[{"movie_id": str(film), "id": 28, "name": "old"} for film in range(5)],
+        bronze_movies=[landed(film, id=film, genres=cell) for film, cell in enumerate(lists)],
+    )
+    report = prune_stale_rows(spark, folder, tmp_path / "lake")
+    assert_same_rows(report.where("table_name = 'genres'"), [("genres", 5, 2, 2, 5)])
+    assert_same_rows(
+        Lake(spark, tmp_path / "lake").silver(GENRES).read(),
+        [*[(film, 28, "old") for film in "012"], ("3", -9999, None), ("4", 5, "new")],
+    )
+
+
+def test_pruning_after_a_load_takes_out_what_old_deliveries_brought_back(spark, tmp_path):
+    bronze = [landed(n, hour=n, id=1, genres=json.dumps([{"id": n}])) for n in (1, 2)]
+    folder, lake = write_extract(tmp_path / "in", bronze_movies=bronze), tmp_path / "lake"
+    for _ in range(2):
+        assert upsert_genres(spark, folder, lake).count() == 2
+        prune_stale_rows(spark, folder, lake)
+        assert_same_rows(Lake(spark, lake).silver(GENRES).read(), [("1", 2, None)])
+
+
 def test_a_stream_still_knows_late_rows_after_pruning(spark, tmp_path):
     lake = Lake(spark, tmp_path)
 
@@ -117,3 +146,24 @@ def test_the_audit_notices_other_headers_and_copies(spark, tmp_path):
             (3, False, 0, 0, 0, None),
         ],
     )
+
+
+def test_each_upload_gets_the_first_verdict_that_applies(spark, tmp_path):
+    header, everything = "movie_id,title,cast,crew", list(CREDITS_FEED.fields)
+    cases = [
+        ("credits", f"{header}\n1,a,[],[]", "ok", []),
+        ("credits", f"{header}\n1,a,[],[]\r\n", "sent_before", []),
+        ("credits", f"{header}\n2,b,[],[]\n", "already_exported", []),
+        ("credits", '\ufeff\r\n"MOVIE_ID",title ,cast,crew\r\n' + "," * 30_000, "ok", []),
+        ("credits", "title,movie_id,cast,crew", "reordered", []),
+        ("credits", "movie_id,name,cast,crew", "other_fields", ["title"]),
+        ("credits", f"{header},crew", "other_fields", []),
+        ("credits", '3,"c, d",[],[]', "no_header", everything),
+        ("credits", "\n", "empty", everything),
+        ("Credits", header, "unknown_feed", None),
+    ]
+    folder = write_extract(tmp_path, csv_exports=[export(0, "credits", f"{header}\n2,b,[],[]")])
+    uploads = [export(number, *case[:2]) for number, case in enumerate(cases)]
+    write_rows(tmp_path / "csv_uploads.parquet", uploads, EXPORT_COLUMNS)
+    found = upload_screening(spark, folder).select("file_id", "verdict", "missing_fields")
+    assert_same_rows(found, [(number, *case[2:]) for number, case in enumerate(cases)])

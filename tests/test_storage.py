@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cinelake.operators.loop import Loop
+from cinelake.plans.rewriting import rewrite_rows
 from cinelake.schema import SchemaError
 from cinelake.settings import COMPACTION_BYTES
 from cinelake.sources.batch_folder import BatchFolder
@@ -16,12 +18,17 @@ from cinelake.sources.table import MissingTableError, Table
 from tests.support import configured, rows_of
 
 NUMBERS = {"id": "bigint"}
+FOUR_FILES = {
+    "spark.sql.shuffle.partitions": 4,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     numbers = Table(Location(spark, tmp_path / "100% odd näme"), NUMBERS)
-    numbers.replace(spark.range(0, 40, numPartitions=4))
+    with configured(spark, FOUR_FILES):
+        numbers.replace(spark.range(40))
     return numbers
 
 
@@ -62,13 +69,13 @@ def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
 def test_a_rewrite_touches_only_the_files_that_hold_its_keys(spark, table):
     before = table.version().files
     with configured(spark, {COMPACTION_BYTES.key: 0}):
-        table.rewrite(spark.range(12, 14), lambda stored: stored.where("id NOT IN (12, 13)"))
+        rewrite_rows(table, spark.range(12, 14), lambda rows: rows.where("id NOT IN (12, 13)"))
     assert len(before.keys() & table.version().files.keys()) == 3
     assert table.read().count() == 38
 
 
 def test_a_rewrite_gathers_small_files(spark, table):
-    table.rewrite(spark.range(0), lambda stored: stored.coalesce(1))
+    rewrite_rows(table, spark.range(0), lambda stored: stored.coalesce(1))
     assert (len(table.version().files), table.read().count()) == (1, 40)
 
 
@@ -78,7 +85,7 @@ def test_a_second_writer_is_noticed(spark, table):
         return stored
 
     with pytest.raises(FileExistsError):
-        table.rewrite(spark.range(1), overtaken)
+        rewrite_rows(table, spark.range(1), overtaken)
     assert table.read().count() == 3
 
 
@@ -107,3 +114,15 @@ def test_a_temporary_block_removes_only_what_it_made(spark):
         (inside,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
     assert not Path(inside.removeprefix("file://")).exists()
     assert earlier.count() == 3
+
+
+def test_a_loop_frees_its_steps_and_keeps_its_result(spark):
+    def exists(rows):
+        return all(Path(uri.removeprefix("file://")).exists() for uri in rows.inputFiles())
+
+    with Loop(spark) as loop:
+        first, _ = loop.advance(spark.range(3))
+        second, _ = loop.advance(first.where("id > 0"), replacing=True)
+        assert not exists(first) and exists(second)
+        result = loop.result(second)
+    assert not exists(second) and result.count() == 2

@@ -104,7 +104,7 @@ def test_field_names_keep_their_quotes_spaces_and_backslashes(spark, tmp_path):
 def csv_records(spark, folder, contents):
     files = [export(number, "credits", content) for number, content in enumerate(contents)]
     exports = Catalogue(spark, write_extract(folder, csv_exports=files)).exports()
-    return read_records(exports, CREDITS_FEED).where("position > 0").drop("exported_at")
+    return read_records(exports, CREDITS_FEED).where("position > 0").drop("exported_at", "checksum")
 
 
 def test_csv_cells_come_back_character_for_character(spark, tmp_path):
