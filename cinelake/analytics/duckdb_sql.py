@@ -3,7 +3,14 @@
 Where a report may show any of an id's names, it shows the smallest, and so do these statements.
 """
 
-from cinelake.plans.duckdb_sql import SILVER_GENRES, SILVER_MOVIES, UPSERT_CAST, UPSERT_MOVIES
+from cinelake.plans.duckdb_sql import (
+    LISTS,
+    SILVER_GENRES,
+    SILVER_MOVIES,
+    UPSERT_CAST,
+    UPSERT_MOVIES,
+    stacked,
+)
 
 _EARNED = "IF(isfinite(revenue) AND revenue > 0, revenue, NULL) AS earned"
 _FIGURES = """count(*) AS n_films, count(earned) AS n_reported, sum(earned) AS total_revenue,
@@ -352,3 +359,22 @@ SELECT genre_id, decade, list(earned ORDER BY earned) AS revenues
 FROM genres JOIN films USING (movie_id)
 WHERE release_date IS NOT NULL AND earned IS NOT NULL GROUP BY ALL
 """
+
+
+def _allocated(table: str) -> str:
+    is_credit = LISTS[table].key == "credit_id"
+    member = "id" if is_credit else f"nullif({LISTS[table].key}, {LISTS[table].placeholder})"
+    credits = "(FROM stored_cast UNION ALL BY NAME FROM stored_crew)"
+    named = credits if is_credit else f"stored_{table}"
+    return f"""
+    SELECT '{table}' AS table_name, member::VARCHAR AS entry_key, name, count(*) AS n_films,
+           sum(weight) AS film_weight, sum(weight * earned) AS allocated_revenue
+    FROM (SELECT *, 1 / count(*) OVER (PARTITION BY movie_id) AS weight
+          FROM (SELECT DISTINCT movie_id, {member} AS member FROM stored_{table})
+          WHERE member IS NOT NULL)
+    JOIN films USING (movie_id)
+    JOIN (SELECT {member} AS member, min(name) AS name FROM {named} GROUP BY 1) USING (member)
+    GROUP BY member, name"""
+
+
+STAR_SCHEMA_ALLOCATIONS = f"{WITH_VIEWS} FROM ({stacked(map(_allocated, LISTS))})"

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import jobs
 from cinelake.analytics.sql import run_sql
+from cinelake.analytics.star import BrokenStarError
 from cinelake.operators.merge import AmbiguousMergeError
 from cinelake.plans.daily import RETRY_PAUSE_SECONDS, DailyRunError, run_daily
-from cinelake.schema import TABLES, SchemaError
+from cinelake.plans.strict import FAILED, strict_feed_load
+from cinelake.repairs.retraction import retract_day
+from cinelake.schema import FEEDS, TABLES, SchemaError
 from cinelake.session import start_session
 from cinelake.sources.export_files import read_export_files
 from cinelake.sources.lake import Lake
@@ -26,13 +29,16 @@ from cinelake.streaming.arrivals import Pace
 log = logging.getLogger(__name__)
 
 # Failures that their message explains without a traceback.
-_REFUSALS = (AmbiguousMergeError, DailyRunError, MissingTableError, SchemaError)
+_REFUSALS = (AmbiguousMergeError, BrokenStarError, DailyRunError, MissingTableError, SchemaError)
 
 # How each optional parameter of a job is given on the command line.
 _JOB_OPTIONS = {
     "output": ("--output", {"help": "lake to write to; without it the job is a dry run"}),
     "name": ("--name", {"help": "answer only for the people stored under this name"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail if a match is ambiguous"}),
+    "feed": ("--feed", {"choices": [feed.name for feed in FEEDS], "help": "only this feed"}),
+    "day": ("--day", {"type": date.fromisoformat, "help": "the landing day"}),
+    "rows_per_file": ("--rows-per-file", {"type": int, "help": "most rows in a written file"}),
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "learn from earlier films only"}),
     "pace": (
         "--every",
@@ -54,13 +60,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _list_jobs()
         return 0
     try:
-        given.action(start_session(), given)
+        return given.action(start_session(), given) or 0
     except (AnalysisException, *_REFUSALS) as error:
         log.error("%s", error)
         return 1
     finally:
         discard_scratch()
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
 
     daily = commands.add_parser("daily", help="land the waiting exports and rebuild silver")
-    daily.add_argument("lake", help="folder that holds bronze and silver")
+    _add_lakes(daily)
     daily.add_argument("--inbox", help="folder with <feed>/*.csv; the lake's inbox by default")
     daily.add_argument("--day", type=date.fromisoformat, help="landing day; today by default")
     daily.add_argument(
@@ -77,6 +82,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     daily.set_defaults(action=_run_daily)
 
+    retract = commands.add_parser("retract", help="take a landing day out of bronze and silver")
+    _add_lakes(retract)
+    retract.add_argument("day", type=date.fromisoformat, help="the landing day")
+    _add_result(retract)
+    retract.set_defaults(action=_retract)
+
     sql = commands.add_parser("sql", help="run Spark SQL on the eight silver tables")
     _add_input_and_result(sql)
     sql.add_argument("text", help="the statement")
@@ -98,8 +109,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_lakes(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("lake", help="folder that holds bronze and, by default, silver")
+    parser.add_argument("--silver", metavar="LAKE", help="another lake for the silver tables")
+
+
 def _add_input_and_result(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("folder", help="lake or flat extract to read")
+    _add_result(parser)
+
+
+def _add_result(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", help="new folder for the whole result, as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
 
@@ -113,18 +133,25 @@ def _list_jobs() -> None:
 
 
 def _run_daily(spark: SparkSession, given: argparse.Namespace) -> None:
-    lake = Lake(spark, given.lake)
+    lake = Lake(spark, given.lake, given.silver)
     exports = read_export_files(spark, given.inbox or lake.inbox.path)
     run_daily(lake, exports, day=given.day, pause=given.pause)
 
 
+def _retract(spark: SparkSession, given: argparse.Namespace) -> None:
+    _deliver(retract_day(Lake(spark, given.lake, given.silver), given.day), given)
+
+
 def _run_sql(spark: SparkSession, given: argparse.Namespace) -> None:
     _deliver(run_sql(spark, given.folder, given.text), given)
 
 
-def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, given: argparse.Namespace) -> int:
     options = {name: value for name, value in vars(given).items() if name in _JOB_OPTIONS}
-    _deliver(jobs.JOBS[given.job](spark, given.folder, **options), given)
+    job = jobs.JOBS[given.job]
+    result = job(spark, given.folder, **options)
+    _deliver(result, given)
+    return int(job is strict_feed_load and any(row.status == FAILED for row in result.collect()))
 
 
 def _list_superseded(spark: SparkSession, given: argparse.Namespace) -> None:

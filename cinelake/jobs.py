@@ -22,23 +22,33 @@ from cinelake.analytics import (
     producers,
     releases,
     sql,
+    star,
 )
 from cinelake.models import genres as genre_model
 from cinelake.models import hiring, revenue, segments
 from cinelake.network import lookalikes, partners, reach
-from cinelake.plans import creation, daily, incremental, landing, loading, rebuilding, upserts
+from cinelake.plans import (
+    creation,
+    daily,
+    incremental,
+    landing,
+    loading,
+    rebuilding,
+    strict,
+    upserts,
+)
 from cinelake.quality import deliveries, exports, list_cells, merge_effects, stored
-from cinelake.repairs import pruning, recovery
+from cinelake.repairs import compaction, pruning, recovery, retraction
 from cinelake.streaming import monitors, relay, silver
 
 Job = Callable[..., DataFrame]
 
 _MODULES = {
-    "loads": [landing, creation, rebuilding, upserts, loading, incremental, daily],
+    "loads": [landing, creation, rebuilding, upserts, loading, strict, incremental, daily],
     "streams": [silver, relay, monitors],
     "checks": [exports, deliveries, list_cells, merge_effects, stored],
-    "repairs": [pruning, recovery],
-    "box office": [sql, genres, releases, producers, keywords, previews],
+    "repairs": [pruning, recovery, retraction, compaction],
+    "box office": [sql, star, genres, releases, producers, keywords, previews],
     "people": [careers, directors],
     "estimates": [estimates],
     "network": [partners, lookalikes, reach],

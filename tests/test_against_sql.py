@@ -14,16 +14,17 @@ from cinelake.analytics import (
     producers,
     releases,
     sql,
+    star,
 )
 from cinelake.analytics import duckdb_sql as analytics_sql
 from cinelake.network import duckdb_sql as network_sql
 from cinelake.network import lookalikes, partners
-from cinelake.plans import daily, incremental, landing, loading, rebuilding, upserts
+from cinelake.plans import daily, incremental, landing, loading, rebuilding, strict, upserts
 from cinelake.plans import duckdb_sql as plans_sql
 from cinelake.quality import deliveries, exports, list_cells, merge_effects, stored
 from cinelake.quality import duckdb_sql as quality_sql
+from cinelake.repairs import compaction, pruning, retraction
 from cinelake.repairs import duckdb_sql as repairs_sql
-from cinelake.repairs import pruning
 from cinelake.streaming import duckdb_sql as streaming_sql
 from cinelake.streaming import monitors, relay, silver
 from tests.support import AS_IF_LARGE, assert_matches_sql, configured
@@ -36,6 +37,10 @@ STATEMENTS = {
     landing.ingest_credits_csv: plans_sql.INGEST_CREDITS_CSV,
     loading.load_movie_tables: plans_sql.LOAD_MOVIE_TABLES,
     loading.load_credit_tables: plans_sql.LOAD_CREDIT_TABLES,
+    strict.strict_feed_load: plans_sql.STRICT_FEED_LOAD,
+    retraction.retract_landing_day: repairs_sql.RETRACT_LANDING_DAY,
+    compaction.compact_bronze: repairs_sql.COMPACT_BRONZE,
+    star.publish_star_schema: analytics_sql.STAR_SCHEMA_ALLOCATIONS,
     rebuilding.silver_movies: plans_sql.SILVER_MOVIES,
     rebuilding.silver_genres: plans_sql.SILVER_GENRES,
     rebuilding.silver_keywords: plans_sql.SILVER_KEYWORDS,

@@ -52,10 +52,12 @@ def test_a_job_takes_its_options_and_prints_its_result(lake, capsys):
     assert capsys.readouterr().out.count("Film 1") == 1
 
 
-def test_a_check_reads_the_lakes_inbox(spark, lake, tmp_path):
+def test_the_audit_lists_only_the_files_that_wait_in_the_inbox(spark, lake, tmp_path):
+    (lake / "inbox/movies/1.csv").touch()
+    deliver(lake / "inbox", CREDITS_FEED, "later/2.csv", *[{"movie_id": n} for n in (1, 2, 3)])
     assert run("run", "export_file_audit", lake, "--save", tmp_path / "audit") == 0
     audit = spark.read.parquet(str(tmp_path / "audit")).select("dataset", "n_records")
-    assert_same_rows(audit, [("movies", 2), ("movies", 1), ("credits", 2)])
+    assert_same_rows(audit, [("credits", 3)])
 
 
 def test_a_mistake_in_a_statement_gives_a_failing_status(lake, caplog):
@@ -89,3 +91,30 @@ def test_every_job_is_listed_with_a_whole_sentence(capsys):
     described = dict(line.split(maxsplit=1) for line in lines if line.startswith(" "))
     assert described.keys() == jobs.JOBS.keys()
     assert all(summary.endswith(".") for summary in described.values())
+
+
+def test_bronze_and_silver_may_be_in_different_lakes(spark, tmp_path, capsys):
+    raw, refined = tmp_path / "raw", tmp_path / "refined"
+    deliver(raw / "inbox", CREDITS_FEED, "1.csv", {"movie_id": 1, "cast": CAST})
+    assert run("daily", raw, "--silver", refined, "--day", "2025-03-01") == 0
+    assert sorted(path.name for path in raw.iterdir()) == ["bronze", "inbox"]
+    assert [path.name for path in refined.iterdir()] == ["silver"]
+    assert run("sql", refined, "SELECT name FROM `cast`") == 0
+    assert "Ann" in capsys.readouterr().out
+
+    assert run("retract", raw, "2025-03-01", "--silver", refined) == 0
+    assert run("sql", refined, "SELECT name FROM `cast`") == 0
+    assert "Ann" not in capsys.readouterr().out
+
+
+def test_one_feeds_tables_can_be_created_alone(spark, tmp_path):
+    options = ["--output", tmp_path, "--feed", "credits"]
+    assert run("run", "create_silver_tables", tmp_path, *options) == 0
+    assert sorted(path.name for path in (tmp_path / "silver").iterdir()) == ["cast", "crew"]
+
+
+def test_strict_loads_fail_on_an_ambiguous_match(spark, hostile, caplog):
+    assert run("run", "load_credit_tables", hostile, "--strict") == 1
+    assert "source rows match the stored key" in caplog.text
+    assert run("run", "strict_feed_load", hostile, "--feed", "credits") == 1
+    assert "credits stopped at cast" in caplog.text
