@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, pairwise
 
 TEXT = "#text"
 
@@ -31,6 +31,8 @@ _ENDS = {
 }
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 100
+# More siblings than this are a list, in which all items of one layout share their place.
+_LIST_LENGTH = 64
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
@@ -45,14 +47,27 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Node:
-    """A block element, or one run of `text` of which `linked` characters are in links."""
+    """A block element, or one run of `text` of which `linked` characters are in links.
 
-    __slots__ = ("tag", "names", "children", "text", "linked", "layout")
+    `places` says which child of the `layout` stands for each of the `children`.
+    """
+
+    __slots__ = ("tag", "names", "children", "text", "linked", "layout", "places")
 
     def __init__(self, tag: str, names: str = "", text: str = "", linked: int = 0) -> None:
         self.tag, self.names, self.text, self.linked = tag, names, text, linked
         self.children: list[Node] = []
         self.layout: Layout = (tag, names, ())
+        self.places: list[int] = []
+
+    def close(self) -> None:
+        """Work out the layout, once all children are there."""
+        layouts = [child.layout for child in self.children]
+        self.places = list(accumulate((a != b for a, b in pairwise(layouts)), initial=0))
+        if self.places[-1] > _LIST_LENGTH:
+            numbers = {}
+            self.places = [numbers.setdefault(layout, len(numbers)) for layout in layouts]
+        self.layout = (self.tag, self.names, tuple(dict(zip(self.places, layouts)).values()))
 
     def texts(self) -> Iterator[Node]:
         """The runs of text at or below this node, in page order."""
@@ -79,8 +94,7 @@ def parse(page: str, block_names: frozenset[str] = frozenset()) -> Node:
 
     def end_element() -> Node:
         node = stack.pop()
-        layouts = tuple(layout for layout, _ in groupby(child.layout for child in node.children))
-        node.layout = (node.tag, node.names, layouts)
+        node.close()
         if stack and node.children:
             stack[-1].children.append(node)
         return node
@@ -125,12 +139,10 @@ def numbered_texts(root: Node) -> list[tuple[int, Node]]:
         if node.text:
             found.append((first, node))
             return first + 1
-        after, previous = first, None
-        for child in node.children:
-            if child.layout != previous:
-                first, previous = after, child.layout
-            after = visit(child, first)
-        return after
+        firsts = {0: first}
+        for place, child in zip(node.places, node.children):
+            firsts[place + 1] = visit(child, firsts[place])
+        return max(firsts.values())
 
     visit(root, 0)
     return found

@@ -20,6 +20,9 @@ NO_PIECE = -1
 _DIRECTORY_BITS = 18
 _MEMO_BITS = 20
 _WORDS_PER_BATCH = 8192
+# A longer word, such as a gene sequence, has too little company for steps over arrays to pay.
+_LONGEST_IN_BATCH = 256
+_CHARACTERS_AT_ONCE = 1 << 15
 # SentencePiece scores a character without a piece this much below the worst piece.
 _UNKNOWN_PENALTY = 10
 
@@ -60,7 +63,12 @@ class PieceLattice:
         best = np.empty(len(characters))
         chosen = np.zeros(len(characters), bool)
         by_length = np.argsort(-lengths, kind="stable")
-        for done in range(0, len(lengths), _WORDS_PER_BATCH):
+        n_long = np.count_nonzero(lengths > _LONGEST_IN_BATCH)
+        for word in by_length[:n_long]:
+            own = slice(first[word], first[word + 1])
+            lasts, pieces = self._split_alone(characters[own])
+            chosen[own][lasts], pointers[own][lasts] = True, pieces
+        for done in range(n_long, len(lengths), _WORDS_PER_BATCH):
             words = by_length[done : done + _WORDS_PER_BATCH]
             starts, lasts = first[words], first[words + 1] - 1
             self._advance(characters, starts, lengths[words], best, pointers)
@@ -108,6 +116,45 @@ class PieceLattice:
             winners = best_reach * n_words + np.arange(n_words)
             best[here], pointers[here] = options.take(winners), ids[winners]
 
+    def _split_alone(self, word: np.ndarray) -> tuple[list[int], list[int]]:
+        """The last place and the id of each piece of one word; only the maxima are found singly."""
+        best = [0.0] + [-np.inf] * len(word)
+        pointers, reaches = [NO_PIECE] * len(best), [0] * len(best)
+        for start in range(0, len(word), _CHARACTERS_AT_ONCE):
+            for last, reach, piece, score, barred in zip(*self._steps(word, start)):
+                total = best[last - reach] + score
+                if total >= best[last + 1] and not barred[reaches[last - reach]]:
+                    best[last + 1], pointers[last + 1], reaches[last + 1] = total, piece, reach
+        lasts, end = [], len(word)
+        while end:
+            lasts.append(end - 1)
+            end -= reaches[end] + 1
+        return lasts, [pointers[last + 1] for last in lasts]
+
+    def _steps(self, word: np.ndarray, start: int) -> list[list]:
+        """The pieces that end in one stretch of a word, by last place and then by length.
+
+        Each has its last place, its reach back, its id and score, and the reaches it cannot follow.
+        """
+        lead = min(start, 2 * self._longest)
+        characters = word[start - lead : start + _CHARACTERS_AT_ONCE]
+        ids = np.full((len(characters), self._longest), NO_PIECE)
+        hashes = np.zeros(len(characters) + 1, np.uint64)
+        for reach in range(self._longest):
+            hashes = _extended(hashes[:-1], characters[reach:])
+            ids[reach:, reach] = self._probe(hashes)
+        lasts, reaches = np.nonzero((ids[lead:] >= 0) | (np.arange(self._longest) == 0))
+        pieces = ids[lead + lasts, reaches]
+        scores = np.where(pieces >= 0, self._scores[pieces], self._unknown_score)
+        barred = np.zeros((len(pieces), self._longest), bool)
+        if self._merges:
+            before = lead + lasts - reaches - 1
+            neighbours = np.where(before[:, None] >= 0, ids[before], NO_PIECE)
+            may_meet = (neighbours >= 0) | (np.arange(self._longest) == 0)
+            step, reach = np.nonzero(may_meet & (pieces[:, None] >= 0))
+            barred[step, reach] = ~self._may_follow(neighbours[step, reach], pieces[step])
+        return [part.tolist() for part in (start + lasts, reaches, pieces, scores, barred)]
+
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash. Its top bits say where to start looking in the sorted keys."""
         places = self._directory.take((hashes >> 64 - _DIRECTORY_BITS).view(np.int64)).astype(int)

@@ -77,6 +77,15 @@ def test_lone_and_broken_pages_are_judged_by_their_markup(spark):
     assert_same_rows(extracted(spark, rows), expected)
 
 
+def test_very_long_articles_of_one_host_are_aligned(spark):
+    blocks = [[f"{n} {i}" for i in range(8000 + 2 * n)] for n in range(3)]
+    pages = ["".join(f"<{'p' if i % 2 else 'li'}>{b}" for i, b in enumerate(own)) for own in blocks]
+    pages = [page.replace("<p>", "</li><p>") + "<h2>End" * n for n, page in enumerate(pages)]
+    found = extracted(spark, [(n, "http://long.example/", page) for n, page in enumerate(pages)])
+    expected = [("\n".join(own + ["End"] * n),) for n, own in enumerate(blocks)]
+    assert_same_rows(found.select("text"), expected)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extracted(spark, []).isEmpty()
 

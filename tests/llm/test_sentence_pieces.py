@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import struct
 from pathlib import Path
 
@@ -60,6 +61,14 @@ def test_unigram_ids_are_the_librarys(unigram_file, sample):
     assert PieceModel(unigram_file).encode(pa.array(batch)).to_pylist() == expected
 
 
+def test_very_long_words_are_split_as_by_the_library(library, unigram_file):
+    chance = random.Random(0)
+    batch = ["".join(chance.choices(letters, k=40_000)) for letters in ("a", "ACGT", "etains", " ")]
+    unigram = (PieceModel(unigram_file), SentencePieceProcessor(model_proto=unigram_file))
+    for model, encoder in [(load_model(), library), unigram]:
+        assert model.encode(pa.array(batch)).to_pylist() == encoder.encode(batch)
+
+
 def test_ids_that_spell_nothing_are_decoded_as_documented():
     ids = pa.array([None, [], [1, 2], [0, None, -5, 10**6], [3 + 0xFF]], pa.list_(pa.int32()))
     assert load_model().decode(ids).to_pylist() == ["", "", "", (" ⁇ " * 4)[1:], "�"]
