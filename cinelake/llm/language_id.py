@@ -41,16 +41,22 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, per_language: int = 500, passage_chars: int = 600, seed: int = 0
+        cls,
+        docs: DataFrame,
+        per_language: int = 500,
+        max_examples: int = 50_000,
+        passage_chars: int = 600,
+        seed: int = 0,
     ) -> LanguageIdentifier:
         """Learn from `docs` (doc_id, text, lang); rows with a null in one of these are ignored.
 
         The training sample is bounded: one seeded passage of `passage_chars` characters from each
-        of at most `per_language` documents of every language. Repeated rows count once.
+        of at most `per_language` documents of every language, and of `max_examples` in all, taken
+        from the languages in turn. Repeated rows count once.
         """
         if not 0 < per_language <= _MOST_PER_LANGUAGE:
             raise ValueError(f"per_language must be from 1 to {_MOST_PER_LANGUAGE}")
-        passages = _sample_passages(docs, per_language, passage_chars, seed)
+        passages = _sample_passages(docs, per_language, max_examples, passage_chars, seed)
         languages, codes = np.unique(passages["lang"].to_numpy(), return_inverse=True)
         words = _letter_words(passages["text"].combine_chunks())
         labels = np.repeat(codes, words.counts)
@@ -125,7 +131,9 @@ def _letter_words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), _NOT_LETTERS)
 
 
-def _sample_passages(docs: DataFrame, per_language: int, n_chars: int, seed: int) -> pa.Table:
+def _sample_passages(
+    docs: DataFrame, per_language: int, max_examples: int, n_chars: int, seed: int
+) -> pa.Table:
     draw = F.xxhash64("doc_id", F.lit(seed))
     chosen = (
         docs.select("doc_id", "lang")
@@ -133,6 +141,8 @@ def _sample_passages(docs: DataFrame, per_language: int, n_chars: int, seed: int
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
         .where(F.col("rank") <= per_language)
+        .orderBy("rank", draw)
+        .limit(max_examples)
     )
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - n_chars + 1, F.lit(1))).cast("int")
     return (

@@ -8,6 +8,7 @@ spans that gather enough votes are then compared with their templates word by wo
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.license_templates import TEMPLATES, Template
 from cinelake.llm.steps import columns_for_all_cores, split_words
 from cinelake.operators.sizing import set_aside
-from cinelake.sources.frames import literal_rows
+from cinelake.schema import ddl
 from cinelake.sources.scratch import materialize
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -81,7 +82,9 @@ def _catalogue(
         alphabet = [chr(0x10000 + i) for i in range(len(wording) + 1)]
         rows.append((number, label, wording, width, max_edits, alphabet))
         widths.add(width)
-    return literal_rows(spark, rows, _TEMPLATE_COLUMNS), sorted(widths)
+    listing = F.lit(json.dumps([dict(zip(_TEMPLATE_COLUMNS, row)) for row in rows]))
+    parsed = F.from_json(listing, f"array<struct<{ddl(_TEMPLATE_COLUMNS)}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed)), sorted(widths)
 
 
 def _gram_hash(words: str, start: Column, width: int) -> Column:

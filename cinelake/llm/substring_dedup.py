@@ -10,7 +10,8 @@ goes only to the shard that can hold its first occurrence:
 3. A window that was not found there can only repeat another that was not found. These few are
    routed once more, now with the hash of the whole window as their anchor.
 
-Hashes only choose the shard. Whatever is removed has been matched word for word in an index.
+Hashes only choose the shard. Whatever is removed has been matched word for word in an index. A
+repeat could be missed only in step 3, if an earlier, different window had the same 64-bit hash.
 """
 
 from __future__ import annotations

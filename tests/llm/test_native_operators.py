@@ -151,7 +151,8 @@ def test_cutoffs_apply_only_where_the_holdout_certifies_them(spark):
     cutoffs = calibrate(measure(docs), holdout).drop("cutoff")
     assert rows_of(cutoffs.where("rule = 'symbols'")) == [(None, "symbols", 700, 0, 30)]
     rejected = apply_quality_rules(docs, holdout).where("NOT kept AND NOT base_failed")
-    assert sorted(row.doc_id for row in rejected.collect()) == list(range(700, 730))
+    junk = [(doc_id, ["symbols", "long_words"]) for doc_id in range(700, 730)]
+    assert_same_rows(rejected.select("doc_id", "failed_rules"), [*junk, (9006, ["long_words"])])
 
 
 def test_no_documents_give_no_rows(spark):
