@@ -56,6 +56,9 @@ def merge_table(
     ]
     with temporary_scratch():
         source, source_rows = materialize_counted(merge_source(bronze, spec))
+        if not source_rows:
+            table.exchange(table.existing_version(), set(), None, mark=mark)
+            return MergeCounts(0, 0, 0, 0)
         if strict:
             merge.require_unambiguous(table.read_around(source), source, spec.merge_key)
 
