@@ -45,7 +45,11 @@ class Lake:
         return Table(self._silver / spec.name, spec.columns, RECENCY_COLUMN, spec.merge_key)
 
     def derived(
-        self, name: str, columns: Columns, keys: Sequence[str], bookkeeping: Columns | None = None
+        self,
+        name: str,
+        columns: Columns,
+        keys: Sequence[str] = (),
+        bookkeeping: Columns | None = None,
     ) -> Table:
         """A table that a monitor or check maintains."""
         return Table(self.root / "derived" / name, columns, bookkeeping, keys)
