@@ -1,9 +1,10 @@
 """Rule-based quality filtering whose cutoffs come with a guarantee on false rejections.
 
 Every rule measures a share of the text that is suspect when high. Its cutoff is chosen per stratum
-on labelled holdout documents, among the cutoffs that an exact binomial test certifies (Angelopoulos
-and others, "Learn then Test", 2021). A rule's cutoffs are nested, so they are tested in sequence at
-no cost; the tests of all rules and strata share the error probability by Bonferroni's correction.
+on labelled holdout documents. An exact binomial bound says how many of a stratum's good documents
+the cutoffs may reach, at an error probability that the strata share by Bonferroni's correction. The
+rules get equal parts of that number, which bounds the share that they reject together (Wald, 1943).
+Any laxer cutoff is safe as well, so the most useful one may be picked without a further test.
 """
 
 from __future__ import annotations
@@ -83,8 +84,10 @@ def calibrate(
         .groupBy("stratum", "rule", "step")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
-    n_tests = max(histograms.select("stratum", "rule").distinct().count(), 1)
-    allowed = most_failures(F.col("n_good"), risk / len(RULES), (1 - confidence) / n_tests)
+    n_strata = max(histograms.select("stratum").distinct().count(), 1)
+    reach = most_failures(F.col("n_good"), risk, (1 - confidence) / n_strata) + 1
+    # A cutoff reaches the good documents that it rejects, and the first one that it keeps.
+    allowed = F.floor(reach / len(RULES)) - 1
 
     ladder = Window.partitionBy("stratum", "rule")
     downwards = ladder.orderBy(F.desc("step"))

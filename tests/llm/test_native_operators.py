@@ -155,6 +155,21 @@ def test_cutoffs_apply_only_where_the_holdout_certifies_them(spark):
     assert_same_rows(rejected.select("doc_id", "failed_rules"), [*junk, (9006, ["long_words"])])
 
 
+def test_no_stratum_exceeds_the_risk_even_where_rejecting_more_would_pay(spark):
+    # Good documents are uniform in each signal, and the bad ones crowd its upper fifth.
+    def share(seed):
+        uniform = F.pmod(F.xxhash64("id", F.lit(seed)), 10**6) / 10**6
+        return F.when(F.col("id") % 2 == 1, uniform).otherwise(0.8 + uniform / 5)
+
+    rows = spark.range(40 * 2000).withColumn("doc_id", F.col("id"))
+    counts = {"n_symbols": share(1), "n_capitals": share(2), "n_dup_lines": share(3)}
+    counts |= {"n_words": 1 - share(4), "word_chars": F.lit(1), "n_lines": F.lit(1)}
+    measures = rows.withColumns(counts).selectExpr("*", "id div 2000 stratum", "false base_failed")
+    cutoffs = calibrate(measures, rows.withColumn("label", F.col("id") % 2), risk=0.1)
+    rejected = [row[1] for row in cutoffs.groupBy("stratum").agg(1 - F.product("cutoff")).collect()]
+    assert len(rejected) == 40 and 0.03 < min(rejected) < max(rejected) <= 0.1
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     assert training_mix(nothing).allocation().isEmpty()
