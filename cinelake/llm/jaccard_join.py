@@ -18,9 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.steps import Batches, columns_for_all_cores, count_over_texts, store, with_texts
+from cinelake.llm.components import linked_groups
+from cinelake.llm.steps import (
+    Batches,
+    columns_for_all_cores,
+    count_over_texts,
+    store,
+    with_texts,
+    without,
+)
 from cinelake.llm.words import Words, chunks, cut, expand, gram_hashes, lists, mix, offsets_of
-from cinelake.operators.contraction import linked_groups
 from cinelake.operators.skew import HotKeys, lookup, meet
 
 _BITMAP_WORDS = 8
@@ -63,7 +70,7 @@ class JaccardJoin:
 
     def members(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles`, and as `class_id` the smallest id with that set."""
-        return self._members.select("doc_id", F.col("size").alias("n_shingles"), "class_id")
+        return self._members
 
     def links(self) -> DataFrame:
         """All links between classes: `class_a` below `class_b`, `overlap` and `similarity`."""
@@ -90,7 +97,7 @@ class JaccardJoin:
             groups = linked_groups(groups.union(bridges.select("a", "b")))
 
         groups = groups.toDF("class_id", "group")
-        smallest = groups.groupBy("group").agg(F.min("class_id").alias("component_id"))
+        smallest = store(groups.groupBy("group").agg(F.min("class_id").alias("component_id")))
         named = lookup(self.members(), lookup(groups, smallest, "group"), "class_id", how="left")
         component = F.coalesce("component_id", "class_id").alias("component_id")
         return named.select("doc_id", "n_shingles", component, "class_id")
@@ -130,8 +137,8 @@ class JaccardJoin:
         An n-gram's `centre` is the document with the fewest rarer n-grams before it.
         """
         p, q = self._threshold.as_integer_ratio()
-        representatives = self._members.where("doc_id = class_id")
-        sets = summaries.join(representatives, ["doc_id", "sum_a"], "left_semi")
+        classes = self._members.groupBy("doc_id").agg(F.max("class_id").alias("class_id"))
+        sets = without(summaries, classes.where("class_id < doc_id"))
         postings = sets.select("doc_id", "size", F.posexplode("prefix").alias("position", "gram"))
         centrality = F.shiftleft(F.col("position").cast("bigint"), 33) + F.hash("doc_id")
         # The smaller set of a pair must have the common n-gram in a still shorter prefix.
@@ -275,10 +282,14 @@ def _classes(summaries: DataFrame) -> DataFrame:
     """Each document with the smallest id that has the same set, or its own if the set is empty."""
     identity = ["size", "sum_a", "sum_b"]
     sets = summaries.select("doc_id", *identity)
-    smallest = sets.groupBy(*identity).agg(F.min("doc_id").alias("smallest"))
-    class_id = F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-    members = lookup(sets, smallest, *identity)
-    return members.select("doc_id", "size", "sum_a", class_id.alias("class_id")).distinct()
+    classes = store(
+        sets.groupBy(*identity)
+        .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("count"))
+        .where("size > 0 AND count > 1")
+    )
+    members = HotKeys.counted(classes, *identity).join(sets, classes, "left")
+    columns = ["doc_id", "size AS n_shingles", "coalesce(smallest, doc_id) AS class_id"]
+    return members.selectExpr(*columns).distinct()
 
 
 def _with_majority(postings: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from cinelake.sources.scratch import materialize, materialize_counted
 Batches = Iterator[pa.RecordBatch]
 
 _STEP_OPTIONS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_COUNTER_BLOCKS = 256
+_COUNTER_BLOCKS = 1024
 _BLOCK_COLUMNS = "block bigint, kind string, counters binary"
 
 
@@ -97,11 +97,10 @@ def count_over_texts(
                 sums[row["block"]] += np.frombuffer(row["counters"], row["kind"]).astype(np.int64)
         yield from _packed(sums.items())
 
-    n_tasks = min(_COUNTER_BLOCKS, docs.sparkSession.sparkContext.defaultParallelism)
     partial = docs.select("text").mapInArrow(count_partition, _BLOCK_COLUMNS)
     total = np.zeros(size, np.int64)
     blocks = np.array_split(total, _COUNTER_BLOCKS)
-    for row in partial.repartition(n_tasks, "block").mapInArrow(add_up, _BLOCK_COLUMNS).collect():
+    for row in partial.repartition("block").mapInArrow(add_up, _BLOCK_COLUMNS).collect():
         blocks[row.block][:] = np.frombuffer(row.counters, row.kind)
     return total
 

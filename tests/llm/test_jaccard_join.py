@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from cinelake.llm.components import linked_groups
 from cinelake.llm.jaccard_join import JaccardJoin
 from cinelake.llm.queries import near_copy_components
+from cinelake.sources.frames import literal_rows
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, sample_texts
 from tests.support import assert_same_rows
@@ -68,5 +70,17 @@ def test_a_large_group_is_connected_without_verifying_all_its_pairs(spark, monke
     assert len(verified) == len(set(verified)) < 30 * 1000
 
 
+def test_components_are_merged_across_tasks(spark):
+    chance = random.Random(0)
+    chain, star = [(n, n + 1) for n in range(150)], [(-1, -n) for n in range(2, 100)]
+    links = chain + star + [tuple(chance.sample(range(200, 400), 2)) for _ in range(110)]
+    pairs = literal_rows(spark, links, {"a": "bigint", "b": "bigint"})
+    groups = dict(linked_groups(pairs, task_links=60).collect())
+    expected = brute_force.components({end for link in links for end in link}, links)
+    assert groups.keys() == expected.keys()
+    assert all(expected[group] == expected[node] for node, group in groups.items())
+    assert len(set(groups.values())) == len(set(expected.values()))
+
+
 def test_no_documents_give_no_components(spark):
     assert JaccardJoin(documents(spark, [])).components().isEmpty()
