@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.steps import Batches, broadcast_model, columns_for_all_cores
@@ -21,8 +21,6 @@ from cinelake.llm.words import Words, lists, portions, text_bytes
 UNDETERMINED = "und"
 
 _NOT_LETTERS = bytes(byte for byte in range(0x80) if not chr(byte).isalpha())
-# Spark finds the first rows of each group before the shuffle only up to this many.
-_MOST_PER_LANGUAGE = 1000
 # The bytes of text that are labelled at once, times the number of languages.
 _CHUNK_BUDGET = 12 << 20
 
@@ -51,11 +49,9 @@ class LanguageIdentifier:
         """Learn from `docs` (doc_id, text, lang); rows with a null in one of these are ignored.
 
         The training sample is bounded: one seeded passage of `passage_chars` characters from each
-        of at most `per_language` documents of every language, and of `max_examples` in all, taken
-        from the languages in turn. Repeated rows count once.
+        of about `per_language` documents of every language, and of at most `max_examples` in all.
+        Repeated rows give one passage.
         """
-        if not 0 < per_language <= _MOST_PER_LANGUAGE:
-            raise ValueError(f"per_language must be from 1 to {_MOST_PER_LANGUAGE}")
         passages = _sample_passages(docs, per_language, max_examples, passage_chars, seed)
         languages, codes = np.unique(passages["lang"].to_numpy(), return_inverse=True)
         words = _letter_words(passages["text"].combine_chunks())
@@ -135,13 +131,14 @@ def _sample_passages(
     docs: DataFrame, per_language: int, max_examples: int, n_chars: int, seed: int
 ) -> pa.Table:
     draw = F.xxhash64("doc_id", F.lit(seed))
+    labelled = docs.select("doc_id", "lang").dropna()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    # Where a document would stand among its language's in random order, without sorting those.
+    expected_rank = (draw / 2.0**64 + 0.5) * F.col("count")
     chosen = (
-        docs.select("doc_id", "lang")
-        .dropna()
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
-        .where(F.col("rank") <= per_language)
-        .orderBy("rank", draw)
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(expected_rank <= per_language)
+        .orderBy(expected_rank)
         .limit(max_examples)
     )
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - n_chars + 1, F.lit(1))).cast("int")
