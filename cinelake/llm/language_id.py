@@ -32,9 +32,13 @@ _COLUMNS = (
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages in order of name, and the field that tells them apart."""
+    """The learned languages in order of name, and the field that tells them apart.
+
+    `scripts` says which first bytes of a word, each a block of Unicode, occurred in training.
+    """
 
     languages: tuple[str, ...]
+    scripts: np.ndarray
     field: WordField
 
     @classmethod
@@ -56,21 +60,24 @@ class LanguageIdentifier:
         languages, codes = np.unique(passages["lang"].to_numpy(), return_inverse=True)
         words = _letter_words(passages["text"].combine_chunks())
         labels = np.repeat(codes, words.counts)
-        return cls(tuple(languages), WordField.fit(words, labels, max(len(languages), 1), seed))
+        field = WordField.fit(words, labels, max(len(languages), 1), seed)
+        return cls(tuple(languages), np.bincount(_scripts(words), minlength=256) > 0, field)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Label the whole `text` of each row, and return the row's `doc_id` with its languages.
 
         `segments` are the runs of words in one language, `lang_pred` is the language expected to
-        have the most words (the first by name on a tie), and `score` is its share of them. A text
-        that is null or has no letter gets `und`, 0 and no segments, as does every text if nothing
-        was learned. Null and repeated ids are passed through, and further columns are ignored.
+        have the most words (the first by name on a tie), and `score` is its share of them. Words in
+        a script that was not learned count for no language. A text that is null or has no letter
+        gets `und`, 0 and no segments, as does every text if nothing was learned. Null and repeated
+        ids are passed through, and further columns are ignored.
         """
-        languages, field = self.languages, broadcast_model(docs.sparkSession, self.field)
+        languages, scripts = self.languages, self.scripts
+        field = broadcast_model(docs.sparkSession, self.field)
 
         def label(batches: Batches) -> Batches:
             for chunk in _of_similar_length(batches, len(languages)):
-                results = _labelled(chunk["text"], field.value, languages)
+                results = _labelled(chunk["text"], field.value, languages, scripts)
                 yield pa.record_batch({"doc_id": chunk["doc_id"], **results})
 
         texts = columns_for_all_cores(docs, F.col("doc_id").cast("bigint"), "text")
@@ -81,11 +88,12 @@ class LanguageIdentifier:
 
         Texts that are null or have no letter go. If nothing was learned, all others stay.
         """
-        languages, field = self.languages, broadcast_model(docs.sparkSession, self.field)
+        languages, scripts = self.languages, self.scripts
+        field = broadcast_model(docs.sparkSession, self.field)
 
         def keep(batches: Batches) -> Batches:
             for chunk in _of_similar_length(batches, len(languages)):
-                scores = _labelled(chunk["text"], field.value, languages)["score"]
+                scores = _labelled(chunk["text"], field.value, languages, scripts)["score"]
                 yield chunk.filter(pa.array(scores >= min_score))
 
         lettered = columns_for_all_cores(docs, "*").where(F.col("text").rlike(r"\p{L}"))
@@ -102,16 +110,19 @@ def _of_similar_length(batches: Batches, n_languages: int) -> Batches:
             yield batch.take(by_size[start:stop])
 
 
-def _labelled(texts: pa.Array, field: WordField, languages: tuple[str, ...]) -> dict:
+def _labelled(
+    texts: pa.Array, field: WordField, languages: tuple[str, ...], scripts: np.ndarray
+) -> dict:
     words = _letter_words(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""))
     marginals = field.marginals(words)
 
     names = pa.array([*languages, UNDETERMINED])
     known = (words.counts > 0) & bool(languages)
-    expected = np.add.reduceat(marginals, words.first[:-1][known], dtype=np.float64)
+    counted = marginals * scripts.take(_scripts(words))[:, None]
+    expected = np.add.reduceat(counted, words.first[:-1][known], dtype=np.float64)
     winners, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
     winners[known] = expected.argmax(axis=1)
-    scores[known] = expected.max(axis=1) / expected.sum(axis=1)
+    scores[known] = np.minimum(expected.max(axis=1) / words.counts[known], 1)
 
     labels = marginals.argmax(axis=1)
     starts = np.union1d(words.first[:-1][known], np.flatnonzero(np.diff(labels)) + 1)
@@ -127,6 +138,11 @@ def _letter_words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), _NOT_LETTERS)
 
 
+def _scripts(words: Words) -> np.ndarray:
+    """The first byte of each word, and one number for all of ASCII."""
+    return np.maximum(words.data.take(words.starts), 0x7F)
+
+
 def _sample_passages(
     docs: DataFrame, per_language: int, max_examples: int, n_chars: int, seed: int
 ) -> pa.Table:

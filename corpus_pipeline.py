@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or have less than 40% in any one language.
 
     The languages are learned from the documents' own labels, but each row, labelled or not, is
-    judged by its text. If no row has a label, all texts with a letter stay.
+    judged by its text, so one in a script that no labelled row uses goes. If no row has a label,
+    all texts with a letter stay.
     """
     return LanguageIdentifier.fit(docs).keep_recognised(docs, min_score=0.4)
 

@@ -106,6 +106,11 @@ def test_texts_without_letters_are_undetermined(spark, identifier):
             assert row.lang_pred in ("qa", "qb") and row.segments
 
 
+def test_a_text_in_an_unlearned_script_is_not_recognised(spark, identifier):
+    docs = documents(spark, [(1, "ломи тара нуко"), (2, "kota ломи tika noma"), (3, "ka ло ми та")])
+    assert rows_of(identifier.keep_recognised(docs).select("doc_id")) == [(2,)]
+
+
 def test_nothing_is_identified_if_nothing_was_learned(spark):
     unlearned = LanguageIdentifier.fit(documents(spark, []))
     assert unlearned.identify(documents(spark, [])).isEmpty()
