@@ -40,13 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         return lookup(members.where("owner IS NOT NULL"), components, "node").drop("node")
 
 
-def linked_groups(pairs: DataFrame) -> DataFrame:
-    """Each `node` that is paired with another, and a `group`: one node of its component."""
-    with Loop(pairs.sparkSession) as loop:
-        roots = _contracted(loop, pairs.toDF("u", "v").withColumn("weight", F.lit(1)))
-        return loop.result(roots.selectExpr("node", "parent AS group"))
-
-
 def communities(links: DataFrame) -> DataFrame:
     """Each `owner` with a label of the `community` that holds most of its items.
 
@@ -58,10 +51,11 @@ def communities(links: DataFrame) -> DataFrame:
         edges, steps, n_moves = _item_edges(links), [], None
         while n_moves != 0:
             edges, _ = loop.advance(_merged(edges), replacing=bool(steps))
-            choices = _best_neighbours(edges, total_volume=2 * n_links)
+            hot = _hot_nodes(edges)
+            choices = _best_neighbours(edges, hot, total_volume=2 * n_links)
             choices, n_moves = materialize_counted(choices, where=F.expr("node != parent"))
             steps.append(_going_along(choices))
-            edges = _moved(edges, steps[-1])
+            edges = _moved(edges, hot, steps[-1])
         loop.finish()
 
         votes = _follow(links, "item", _composed(steps)).groupBy("owner", "item").count()
@@ -82,7 +76,7 @@ def _contracted(loop: Loop, edges: DataFrame) -> DataFrame:
         # They are used several times, but computing few again costs less than writing them.
         is_large = not is_small(edges)
         steps.append(_going_along(materialize(parents) if is_large else parents))
-        contracted = _merged(_moved(edges, steps[-1]).where("u != v"))
+        contracted = _merged(_moved(edges, _hot_nodes(edges), steps[-1]).where("u != v"))
         edges, remaining = loop.advance(contracted, replacing=is_large)
     loop.finish()
     return _composed(steps)
@@ -108,19 +102,22 @@ def _merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
-def _moved(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _hot_nodes(edges: DataFrame) -> HotKeys:
+    return HotKeys.find(edges.selectExpr("stack(2, u, v) AS node"), "node")
+
+
+def _moved(edges: DataFrame, hot: HotKeys, parents: DataFrame) -> DataFrame:
     """The edges between the parents of their ends."""
     moved = edges
     for end in ("u", "v"):
-        moved = HotKeys.find(edges, end).join(moved, parents.toDF(end, f"new_{end}"))
+        moved = hot.named(end).join(moved, parents.toDF(end, f"new_{end}"))
     return moved.selectExpr("new_u AS u", "new_v AS v", "weight")
 
 
-def _best_neighbours(edges: DataFrame, total_volume: int) -> DataFrame:
+def _best_neighbours(edges: DataFrame, hot: HotKeys, total_volume: int) -> DataFrame:
     """Rows (node, parent). A node stays unless its best neighbour is larger, so no two swap."""
     ties = edges.selectExpr("stack(2, u, v, v, u) AS (node, other)", "weight")
     volumes = ties.groupBy("node").agg(F.sum("weight").alias("volume"))
-    hot = HotKeys.find(ties, "node")
     ties = hot.named("other").join(ties, volumes.toDF("other", "other_volume"))
     by_chance = F.col("other_volume") / total_volume
     excess = F.when(F.expr("node != other"), F.col("weight") / F.col("volume") - by_chance)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.loop import Loop
+from cinelake.operators.sizing import is_small
 from cinelake.operators.skew import SALT, HotKeys, lookup
 from cinelake.settings import SHUFFLE_PARTITIONS
 from cinelake.sources.frames import union_all
@@ -84,27 +85,41 @@ def distances_from_busiest(links: DataFrame) -> DataFrame:
 
     `via` is its smallest neighbour that is one step nearer.
     """
-    nearest = [F.min("distance").alias("distance"), F.min("via").alias("via")]
     with Loop(links.sparkSession) as loop:
         links, _ = compact_links(loop, links)
-        with Bipartite(links) as graph:
-            no_owner = F.lit(None).cast(links.schema["owner"].dataType)
-            origin = graph.degrees().orderBy(F.desc("degree"), "owner").limit(1)
-            frontier = origin.select("owner", F.lit(0).alias("distance"), no_owner.alias("via"))
-            levels = []
-            while True:
-                frontier, size = materialize_counted(frontier)
-                levels.append(frontier)
-                if not size:
-                    break
-                steps = frontier.selectExpr("owner", "distance + 1 AS distance", "owner AS via")
-                items = graph.send(steps, "owner").groupBy("item").agg(*nearest)
-                reached = graph.send(items, "item").groupBy("owner").agg(*nearest)
-                # A neighbour of the frontier that was seen before is in one of the last two levels.
-                seen = union_all(levels[-2:]).hint("shuffle_hash")
-                frontier = reached.join(seen, "owner", "anti")
-            everyone = union_all([*levels, graph.degrees().select("owner")])
-            return loop.result(everyone.groupBy("owner").agg(*nearest))
+        degrees, n_owners = materialize_counted(links.groupBy("owner").count())
+        no_owner = F.lit(None).cast(links.schema["owner"].dataType)
+        origin = degrees.orderBy(F.desc("count"), "owner").limit(1)
+        start = origin.select("owner", F.lit(0).alias("distance"), no_owner.alias("via"))
+        frontier, size = materialize_counted(start)
+        levels, n_unreached = [frontier], n_owners - size
+        while size:
+            with Bipartite(links) as graph:
+                # Once half of the remaining owners are reached, it pays to drop their links.
+                worth_pruning = -1 if is_small(links) else n_unreached // 2
+                while True:
+                    frontier, size = materialize_counted(_next_level(graph, levels))
+                    levels.append(frontier)
+                    n_unreached -= size
+                    if not size or n_unreached <= worth_pruning:
+                        break
+            if size:
+                unvisited = lookup(links, union_all(levels[:-1]), "owner", how="left_anti")
+                links, _ = loop.advance(unvisited, replacing=True)
+        loop.finish()
+        return loop.result(_nearest(union_all([*levels, degrees.select("owner")]), "owner"))
+
+
+def _next_level(graph: Bipartite, levels: list[DataFrame]) -> DataFrame:
+    steps = levels[-1].selectExpr("owner", "distance + 1 AS distance", "owner AS via")
+    items = _nearest(graph.send(steps, "owner"), "item")
+    reached = _nearest(graph.send(items, "item"), "owner")
+    # A neighbour of the frontier that was seen before is in one of the last two levels.
+    return reached.join(union_all(levels[-2:]).hint("shuffle_hash"), "owner", "anti")
+
+
+def _nearest(paths: DataFrame, end: str) -> DataFrame:
+    return paths.groupBy(end).agg(F.min("distance").alias("distance"), F.min("via").alias("via"))
 
 
 def _item_shares(graph: Bipartite, scores: DataFrame) -> DataFrame:

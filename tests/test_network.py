@@ -133,9 +133,9 @@ def test_communities_have_a_high_modularity(spark, sample):
 def test_a_long_chain_takes_few_steps(spark, tmp_path, monkeypatch, job):
     advance, steps = Loop.advance, count(1)
 
-    def counted(loop, rows):
+    def counted(loop, rows, **options):
         assert next(steps) <= 15
-        return advance(loop, rows)
+        return advance(loop, rows, **options)
 
     monkeypatch.setattr(Loop, "advance", counted)
     folder = write_extract(tmp_path, stored_crew=credit_rows((n, n + 1) for n in range(1000)))
