@@ -8,7 +8,6 @@ When a digest is hit again, both texts are fetched through their locators and co
 
 from __future__ import annotations
 
-import re
 import uuid
 from urllib.parse import unquote
 
@@ -19,7 +18,7 @@ from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
 from cinelake.session import copy_session
 from cinelake.sources.frames import no_rows
-from cinelake.sources.location import Location
+from cinelake.sources.location import Location, literal_pattern
 from cinelake.sources.scratch import ScratchFolder, materialize, temporary_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -119,7 +118,8 @@ class ExactDeduplicator:
         )
         if not collisions.isEmpty():
             documents, groups = _told_apart(documents, groups, collisions)
-        return HotKeys.find(documents, "digest").join(documents, groups).select(
+        groups = materialize(groups)
+        return HotKeys.counted(groups, "digest").join(documents, groups).select(
             "doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
             F.col("count").alias("group_size"),
@@ -203,8 +203,8 @@ def _collisions(rows: DataFrame) -> DataFrame:
     files = [unquote(row.file) for row in wanted.select("locator.file").distinct().collect()]
     if not files:
         return no_rows(spark, _LEDGER["collisions"])
-    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in files]
-    stored = spark.read.schema(_DOCUMENT_COLUMNS).parquet(*literal, recursiveFileLookup=True)
+    reader = spark.read.schema(_DOCUMENT_COLUMNS)
+    stored = reader.parquet(*map(literal_pattern, files), recursiveFileLookup=True)
     texts, _ = _at(stored.select(_locator(F.col("_metadata")), _text()), wanted)
 
     originals = repeated.join(texts.toDF("first_copy", "original"), "first_copy")
