@@ -29,6 +29,7 @@ from cinelake.llm.steps import (
 )
 from cinelake.llm.words import Words, chunks, cut, expand, gram_hashes, lists, mix, offsets_of
 from cinelake.operators.skew import HotKeys, lookup, meet
+from cinelake.sources.scratch import ScratchFolder, temporary_scratch
 
 _BITMAP_WORDS = 8
 _SUFFIX_PARTS = 16
@@ -36,6 +37,7 @@ _SUMMARY_COLUMNS = (
     "doc_id bigint, size bigint, sum_a bigint, sum_b bigint, "
     "prefix array<bigint>, bitmap array<bigint>"
 )
+_PAIR_COLUMNS = "a bigint, b bigint, overlap bigint, similarity double"
 
 
 class JaccardJoin:
@@ -64,9 +66,11 @@ class JaccardJoin:
         self._rarity = docs.sparkSession.sparkContext.broadcast(
             _frequency_levels(texts, gram_words, counter_bits)
         )
-        summaries = store(self._summaries(texts))
-        self._members = store(_classes(summaries))
-        self._postings = store(self._shared_postings(summaries))
+        members, postings = (ScratchFolder(docs.sparkSession, "step") for _ in range(2))
+        with temporary_scratch():
+            summaries = store(self._summaries(texts))
+            self._members = store(_classes(summaries), members)
+            self._postings = store(self._shared_postings(summaries), postings)
 
     def members(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles`, and as `class_id` the smallest id with that set."""
@@ -143,14 +147,16 @@ class JaccardJoin:
         centrality = F.shiftleft(F.col("position").cast("bigint"), 33) + F.hash("doc_id")
         # The smaller set of a pair must have the common n-gram in a still shorter prefix.
         is_early = (p + q) * (F.col("size") - F.col("position")) >= 2 * p * F.col("size")
+        # Most n-grams that are shared at all join just two sets, and by chance.
+        alike_in_length = q * F.min("size") >= p * F.max("size")
         shared = store(
             postings.groupBy("gram")
             .agg(
                 F.count("*").alias("count"),
-                F.bool_or(is_early).alias("early"),
+                (F.bool_or(is_early) & (alike_in_length | (F.count("*") > 2))).alias("promising"),
                 F.min_by("doc_id", centrality).alias("centre"),
             )
-            .where("count > 1 AND early")
+            .where("count > 1 AND promising")
         )
         centres = shared.select("gram", "centre").hint("shuffle_hash")
         return (
@@ -206,15 +212,16 @@ class JaccardJoin:
                 names = ["a", "b", "overlap", "similarity"]
                 yield pa.record_batch([batch["a"], batch["b"], *results], names)
 
-        pairs = loaded = store(candidates)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = with_texts(wanted, self._docs)
-        sets = store(texts.mapInArrow(to_sets, "doc_id bigint, grams binary"))
-        for side in ("a", "b"):
-            loaded = HotKeys.find(pairs, side).join(
-                loaded, sets.toDF(side, f"grams_{side}"), by=["a", "b"]
-            )
-        return store(loaded.mapInArrow(verify, "a long, b long, overlap long, similarity double"))
+        outcome = ScratchFolder(candidates.sparkSession, "step")
+        with temporary_scratch():
+            pairs = loaded = store(candidates)
+            wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            texts = with_texts(wanted, self._docs)
+            sets = store(texts.mapInArrow(to_sets, "doc_id bigint, grams binary"))
+            for side in ("a", "b"):
+                own_sets = sets.toDF(side, f"grams_{side}")
+                loaded = HotKeys.find(pairs, side).join(loaded, own_sets, by=["a", "b"])
+            return store(loaded.mapInArrow(verify, _PAIR_COLUMNS), outcome)
 
 
 def overlap_if_similar(x: np.ndarray, y: np.ndarray, threshold: Fraction) -> int | None:

@@ -17,7 +17,7 @@ from cinelake.llm.words import chunks
 from cinelake.operators.sizing import set_aside, spread
 from cinelake.session import copy_session
 from cinelake.settings import BROADCAST_KEYS
-from cinelake.sources.scratch import materialize, materialize_counted
+from cinelake.sources.scratch import ScratchFolder, materialize, materialize_counted
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,13 +33,13 @@ def columns_for_all_cores(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return spread(chosen) if len(rows.inputFiles()) < cores else chosen
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Write a large step to shared scratch storage, and free its shuffle files at once."""
     spark, view = rows.sparkSession, f"step_{uuid.uuid4().hex}"
     rows.createTempView(view)
     in_own_session = copy_session(spark, _STEP_OPTIONS).table(view)
     spark.catalog.dropTempView(view)
-    return materialize(in_own_session, reader=spark)
+    return materialize(in_own_session, spark, folder)
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
