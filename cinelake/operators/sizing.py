@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -49,9 +50,14 @@ def set_aside(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rows.limit(0)
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The files behind the rows. Unlike `inputFiles`, it fetches a name only when that is used."""
+    return rows._jdf.inputFiles()
+
+
 def input_bytes(rows: DataFrame) -> float:
     """The size of the files behind the rows; infinite if there are none to measure, or many."""
-    files = rows.inputFiles()
-    if not files or len(files) > _FEW_FILES:
+    files = input_files(rows)
+    if not 0 < len(files) <= _FEW_FILES:
         return math.inf
     return sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.sequences import count_up_to
 from cinelake.operators.sizing import is_small, set_aside
-from cinelake.settings import COMPACTION_BYTES
+from cinelake.settings import BROADCAST_KEYS, COMPACTION_BYTES
 from cinelake.sources.location import without_scheme
-from cinelake.sources.scratch import materialize, temporary_scratch
+from cinelake.sources.scratch import materialize, materialize_counted, temporary_scratch
 from cinelake.sources.table import HOME, Table, Version
 
 Change = Callable[[DataFrame], DataFrame]
@@ -27,21 +27,25 @@ def rewrite_rows(table: Table, keys: DataFrame, change: Change, mark: Any = None
 
     Only files whose range has such a key are opened, and only those that lose a row are rewritten.
     A changed row stays in its file. New rows are appended, together with the small loose files of
-    earlier changes. `change` may be given rows of other keys as well and must keep those; its
-    result is evaluated exactly once.
+    earlier changes. With more keys than may be broadcast, the whole table is laid out afresh.
+
+    `change` may be given rows of other keys as well and must keep those. Its result is evaluated
+    exactly once.
     """
     base = table.existing_version()
     gathered = _smallest_loose_files(table, base)
     with temporary_scratch():
-        searched = table.files_spanning(base, keys) - gathered
-        if searched:
-            differences = _differences(table, searched | gathered, keys, change)
-            _apply(table, base, gathered, differences, mark)
-            return
-        stored = table.scan(gathered)
-        concerned, unconcerned = _set_aside(table, stored, keys)
+        if gathered != base.files.keys():
+            keys, n_keys = materialize_counted(keys.select(table.keys[0]).distinct())
+            if n_keys > BROADCAST_KEYS.get(table.spark):
+                gathered = set(base.files)
+            elif searched := table.files_spanning(base, keys) - gathered:
+                differences = _differences(table, searched | gathered, keys, change)
+                _apply(table, base, gathered, differences, mark)
+                return
+        concerned, unconcerned = _set_aside(table, table.scan(gathered), keys)
         changed = change(concerned)
-        if table.would_sort(changed):
+        if table.would_sort(unconcerned.unionByName(changed)):
             changed = materialize(changed)
         table.exchange(base, gathered, unconcerned.unionByName(changed), mark=mark)
 
