@@ -89,7 +89,7 @@ def take_over_bronze(lake: Lake, catalogue: Catalogue, feeds: Sequence[Feed] = F
     """Start the lake's empty bronze folders with the rows that the catalogue has landed."""
 
     def copy(feed: Feed) -> None:
-        if not lake.bronze(feed).location.names():
+        if not lake.bronze(feed).location.names() and catalogue.bronze_location(feed).names():
             unknown_file = F.lit(None).cast("bigint")
             lake.bronze(feed).append(catalogue.bronze(feed).withColumn("file_id", unknown_file))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def compact_feed(lake: Lake, feed: Feed, rows_per_file: int = COMPACT_FILE_ROWS)
     folder = lake.bronze(feed)
     folder.settle()
     entries = folder.location.names()
-    rows = lake.spark.read.parquet(folder.location.path, recursiveFileLookup=True, mergeSchema=True)
+    reader = lake.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+    rows = reader.parquet(folder.location.path) if entries else folder.read()
 
     content = [name for name in rows.columns if name not in {*LANDING_COLUMNS, "file_id"}]
     # Grouping turns -0.0 into 0.0, so only text is taken from the group and all else from its row.
@@ -41,8 +44,8 @@ def compact_feed(lake: Lake, feed: Feed, rows_per_file: int = COMPACT_FILE_ROWS)
     columns = [f"newest.{name}" if name in own else name for name in rows.columns]
     kept, n_kept = materialize_counted(groups.select(*columns, "n_rows", "first_exported_at"))
 
-    n_files = max(-(-n_kept // rows_per_file), 1)
-    folder.replace(entries, kept.select(*rows.columns).repartition(n_files), {}, rows_per_file)
+    if n_files := math.ceil(n_kept / rows_per_file):
+        folder.replace(entries, kept.select(*rows.columns).repartition(n_files), {}, rows_per_file)
     label = F.lit(feed.name).alias("feed")
     return kept.select(label, *LANDING_COLUMNS, movie_id(feed), "n_rows", "first_exported_at")
 

@@ -43,8 +43,7 @@ def retract_day(lake: Lake, day: date) -> DataFrame:
         _withdraw(folder, day)
         withdrawn = folder.attached(WITHDRAWN, feed.columns).where(F.col("landed_on") == day)
         films = materialize(_with_film(withdrawn.select(movie_id(feed)).distinct()))
-        remaining = read_bronze(folder.location) if folder.location.names() else folder.read()
-        keyed = remaining.withColumn("film", F.struct(movie_id(feed)))
+        keyed = _records(folder, feed).withColumn("film", F.struct(movie_id(feed)))
         records = materialize(lookup(keyed, films, "film", how="left_semi"))
         return side_by_side(lake.spark, lambda s: _correct(lake, s, films, records), feed.tables)
 
@@ -65,12 +64,16 @@ def retract_landing_day(
     take_over_bronze(lake, Catalogue(spark, folder))
 
     def build(spec: TableSpec) -> None:
-        lake.silver(spec).replace(merge_source(read_bronze(lake.bronze(spec.feed).location), spec))
+        lake.silver(spec).replace(merge_source(lake.bronze(spec.feed).read(), spec))
 
     side_by_side(spark, build, [spec for spec in TABLES if not lake.silver(spec).exists()])
     return retract_day(lake, day or EXAMPLE_DAY)
 
 
+def _records(folder: BatchFolder, feed: Feed) -> DataFrame:
+    return read_bronze(folder.location, feed.tables) if folder.location.names() else folder.read()
+
+
 def _withdraw(folder: BatchFolder, day: date) -> None:
     """Replace the batches and files that hold rows of the day, and no others."""
     folder.settle()
