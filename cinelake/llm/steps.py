@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import chunks
-from cinelake.operators.sizing import set_aside, spread
+from cinelake.operators.sizing import input_files, set_aside, spread
 from cinelake.session import copy_session
 from cinelake.settings import BROADCAST_KEYS
 from cinelake.sources.scratch import ScratchFolder, materialize, materialize_counted
@@ -30,7 +30,7 @@ def columns_for_all_cores(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Only the given columns, dealt out first if a small input has too few files for the cores."""
     chosen = rows.select(*columns)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(chosen) if len(rows.inputFiles()) < cores else chosen
+    return spread(chosen) if len(input_files(rows)) < cores else chosen
 
 
 def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:

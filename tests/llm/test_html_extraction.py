@@ -33,17 +33,28 @@ def extracted(spark, rows):
     return extract_main_text(literal_rows(spark, [(*row, 0, 0) for row in rows], COLUMNS))
 
 
-def test_the_sample_gives_its_articles(spark, sample):
-    def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
+def article(page):
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
 
+def test_the_sample_gives_its_articles(spark, sample):
     rows = table_rows(sample, "pages")
     pages = [(row["page_id"], row["url"], article(row["html"])) for row in rows]
     assert_same_rows(page_texts(spark, sample), [(*page, len(page[2])) for page in pages])
 
 
+def test_the_wrapper_alone_finds_the_samples_articles(spark, sample):
+    def anonymous(page):
+        without_hints = re.sub('</?article>| class="ad"', "", page.replace("</article>", "</p>"))
+        return re.sub("(</?)(?:nav|footer)>(?:&copy; \\S+)?", r"\1div>", without_hints)
+
+    pages = [(row["page_id"], row["html"]) for row in table_rows(sample, "pages")]
+    found = extracted(spark, [(n, "http://one.example/", anonymous(page)) for n, page in pages])
+    assert_same_rows(found.drop("url"), [(n, article(page)) for n, page in pages])
+
+
 def test_a_template_is_found_without_any_help_from_the_markup(spark, as_if_large):
     chance, rows, expected = random.Random(0), [], []
     for number in range(30):
