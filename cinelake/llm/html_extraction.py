@@ -12,6 +12,7 @@ elements that the markup itself declares to be such furniture are left out as we
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched
@@ -23,18 +24,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
+from cinelake.llm.page_regions import FURNITURE, Evidence, main_blocks
 from cinelake.llm.page_trees import Node, numbered_texts, parse, slot_paths
 from cinelake.llm.steps import Batches, columns_for_all_cores, store
 from cinelake.operators.skew import HotKeys, lookup
 
-# The tags, and the words of classes, ids and roles, that mark what surrounds an article.
-FURNITURE = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer form header hidden masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related share "
-    "sidebar social sponsor sponsored subscribe".split()
-)
-
 # A text is constant if this share of a host's pages has it in the same slot.
 _CONSTANT_SHARE = 0.8
 # A slot is judged if this share of the pages fills it, which also bounds the size of a wrapper.
@@ -43,10 +37,6 @@ _REGULAR_SHARE = 0.05
 _FRESH_SHARE = 0.1
 # or if more than this share of its characters is in links.
 _LINK_SHARE = 0.8
-# Within a declared article, fewer pages could be near copies and prove no template.
-_PAGES_TO_OVERRULE_MARKUP = 5
-# An element stands for its parent if it has this share of the parent's content.
-_MAIN_SHARE = 0.6
 
 _BROADCAST_BYTES = 32 << 20
 _ROWS_AT_ONCE = 256
@@ -62,7 +52,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     wrappers = store(induce_wrappers(pages))
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", "html", _host())
-    n_bytes = F.octet_length("host") + F.octet_length("model") + 8 * F.size("template") + 64
+    n_bytes = F.octet_length(F.to_json(F.struct(*wrappers.columns)))
     spread_out = columns_for_all_cores(hosted, "*")
     if (wrappers.agg(F.sum(n_bytes)).first()[0] or 0) <= _BROADCAST_BYTES:
         wrapped = spread_out.join(F.broadcast(wrappers), "host", "left")
@@ -72,24 +62,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(rows: Iterator[dict]) -> Iterator[dict]:
         slots_of = lru_cache(maxsize=1024)(_slots)
         for row in rows:
-            root, dropped = parse(row["html"] or "", FURNITURE), set()
-            if row["template"]:
-                slots = slots_of(json.dumps(root.layout), row["model"])
-                template = set(row["template"])
-                for leaf, node in numbered_texts(root):
-                    if slots[leaf] in template or slots[leaf] ^ _hash(node.text) in template:
-                        dropped.add(node)
-            blocks = _main_blocks(root, dropped, row["n_pages"] or 0)
-            yield {"page_id": row["page_id"], "url": row["url"], "text": "\n".join(blocks)}
+            root, evidence = parse(row["html"] or "", FURNITURE), Evidence()
+            if row["model"]:
+                evidence = _evidence(root, slots_of(json.dumps(root.layout), row["model"]), row)
+            text = "\n".join(main_blocks(root, evidence))
+            yield {"page_id": row["page_id"], "url": row["url"], "text": text}
 
     return _map_rows(wrapped, extract, "page_id bigint, url string, text string")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Per `host` with a template: its distinct `n_pages`, its `model` layout and the `template`.
+    """Per `host` with several pages: `n_pages`, its `model` layout, `template` and `sizes`.
 
-    The template lists the hashes of whole slots and of single texts in their slots. Pages with the
-    same visible content count once.
+    The template lists the hashes of whole slots and of single texts in their slots. The sizes are
+    the characters per page of the regular slots. Pages with the same visible content count once.
     """
 
     def outline(rows: Iterator[dict]) -> Iterator[dict]:
@@ -134,12 +120,28 @@ def _templates(fillings: DataFrame) -> DataFrame:
     rotates = F.count_if(pages == 1) < _FRESH_SHARE * F.sum(pages)
     is_links = F.sum("linked") > _LINK_SHARE * F.sum("chars")
     entries = F.when(is_regular & (rotates | is_links), F.array("slot"))
+    size = F.when(is_regular, F.struct("slot", F.sum("chars") / n_pages))
     return (
         fillings.groupBy("host", "n_pages", "slot")
-        .agg(entries.otherwise(F.collect_list(constant)).alias("entries"))
-        .where(F.size("entries") > 0)
+        .agg(entries.otherwise(F.collect_list(constant)).alias("entries"), size.alias("size"))
+        .where("size(entries) > 0 OR size IS NOT NULL")
         .groupBy("host")
-        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("template"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("entries"))).alias("template"),
+            F.map_from_entries(F.collect_list("size")).alias("sizes"),
+        )
+    )
+
+
+def _evidence(root: Node, slots: list[int], wrapper: dict) -> Evidence:
+    """Apply a host's wrapper to one of its pages, whose layout has these slots."""
+    template, sizes = set(wrapper["template"]), dict(wrapper["sizes"])
+    runs = {run: slots[leaf] for leaf, run in numbered_texts(root)}
+    fillings = Counter(runs.values())
+    return Evidence(
+        wrapper["n_pages"],
+        {run for run, slot in runs.items() if template & {slot, slot ^ _hash(run.text)}},
+        {run: sizes[slot] / fillings[slot] for run, slot in runs.items() if slot in sizes},
     )
 
 
@@ -172,71 +174,3 @@ def _map_rows(
             yield pa.RecordBatch.from_pylist(results, schema)
 
     return rows.mapInArrow(run, columns)
-
-
-def _main_blocks(root: Node, template: set[Node], n_pages: int) -> list[str]:
-    """The content of the page's main region.
-
-    If the template would take everything, the host's pages are copies of one article.
-    """
-    page = _content(root, template, n_pages) or _content(root, set(), n_pages)
-    if page is None:
-        return []
-    if articles := list(_declared(page, "article")):
-        region = max(articles, key=lambda node: (_has(node, "h1"), _size(node)))
-    else:
-        region = max(_declared(page, "main"), key=_size, default=page)
-        while inner := _main_child(region):
-            region = inner
-    return [node.text for node in region.texts()]
-
-
-def _content(root: Node, template: set[Node], n_pages: int) -> Node | None:
-    """A copy of the tree without furniture and template, or None if no text is left."""
-
-    def prune(node: Node, in_article: bool) -> Node | None:
-        if node.text:
-            is_proven = not in_article or n_pages >= _PAGES_TO_OVERRULE_MARKUP
-            return None if is_proven and node in template else node
-        marks = FURNITURE.intersection([node.tag, *node.names.split()])
-        # An article's own header has its title, and a wrapper may be named after what it holds.
-        if marks and not (in_article and marks == {"header"}):
-            holds_story = _has(node, "h1") and _has(node, "p") and 2 * _size(node) > _size(root)
-            if not (holds_story or _has(node, "main")):
-                return None
-        kept = Node(node.tag, node.names)
-        children = (prune(child, in_article or node.tag == "article") for child in node.children)
-        kept.children = [child for child in children if child]
-        return kept if kept.children else None
-
-    return prune(root, False)
-
-
-def _main_child(node: Node) -> Node | None:
-    """The container to narrow down to, unless the title or more of the story lies beside it."""
-    titled = [child for child in node.children if _has(child, "h1")]
-    inner = max(titled or node.children, key=_size)
-    beside = [child for child in node.children if child is not inner]
-    if all(child.text for child in inner.children):
-        return None
-    if any(n.tag == "p" or n.text or (n.tag, n.names) == (inner.tag, inner.names) for n in beside):
-        return None
-    is_whole_story = bool(titled) and sum(1 for _ in _declared(inner, "p")) > 1
-    return inner if is_whole_story or _size(inner) >= _MAIN_SHARE * _size(node) else None
-
-
-def _declared(node: Node, tag: str) -> Iterator[Node]:
-    """The outermost elements with a tag."""
-    if node.tag == tag:
-        yield node
-    else:
-        for child in node.children:
-            yield from _declared(child, tag)
-
-
-def _has(node: Node, tag: str) -> bool:
-    return any(_declared(node, tag))
-
-
-def _size(node: Node) -> int:
-    return sum(len(text.text) for text in node.texts())

@@ -20,6 +20,8 @@ _BLOCKS = frozenset(
     "section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Text that stands directly in these has no other paragraphs than those that line breaks make.
+_BROKEN_INTO_LINES = frozenset("article body center div main section td".split())
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDS = {
     "li": {"li"},
@@ -108,7 +110,9 @@ def parse(page: str, block_names: frozenset[str] = frozenset()) -> Node:
             continue
         if tag == "a":
             in_link = not closes
-        if tag == "br":
+        if tag == "br" and stack[-1].tag in _BROKEN_INTO_LINES:
+            end_text()
+        elif tag == "br":
             pieces.append(" ")
         elif closes:
             if stack[-1].tag == tag or (tag in _BLOCKS and any(n.tag == tag for n in stack)):
@@ -151,14 +155,15 @@ def numbered_texts(root: Node) -> list[tuple[int, Node]]:
 def slot_paths(layout: Layout, model: Layout) -> list[str]:
     """For each leaf of `layout`, its slot: the path of the node of `model` that it is aligned with.
 
-    Below the last aligned node, the path goes on with the layout's own tags and names.
+    Below the last aligned node, the path goes on with the layout's own tags and names. The names
+    of the leaf's own element end it, so that a story's text never shares the slot of a notice.
     """
 
     def walk(node: Layout, matching: dict, path: str) -> Iterator[str]:
-        if node[0] == TEXT:
-            yield path
         for number, child in enumerate(node[2]):
             step, below = matching.get(number, (f"{child[0]} {child[1]}", {}))
+            if child[0] == TEXT:
+                yield f"{path}/{step} {node[1]}"
             yield from walk(child, below, f"{path}/{step}")
 
     return list(walk(layout, simple_tree_matching(layout, model)[1], ""))

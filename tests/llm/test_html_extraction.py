@@ -23,6 +23,7 @@ LONE_PAGES = {
     "<header>site</header><nav>menu</nav><p>story</p><aside>more</aside><form>join</form>": "story",
     '<article><header><h1>T</h1></header>a<span class="ad">buy</span><p hidden>x<p>b': "T\na\nb",
     '<div class="hasSidebar"><main>story</main></div><div id=comments><article>long reply': "story",
+    "<h1>T</h1><table><tr><td class=a>x<td class=b>one story<br><br>more": "T\none story\nmore",
     "<div>" * 3000 + "deep": "deep",
     f"<article>{LONG_TEXT}": LONG_TEXT,
     "<article>" + "<p>again" * 5000: "\n".join(["again"] * 5000),
@@ -73,6 +74,20 @@ def test_a_template_is_found_without_any_help_from_the_markup(spark, as_if_large
     assert_same_rows(extracted(spark, rows + rows[:1] * 50), expected + expected[:1] * 50)
 
 
+def test_a_short_story_is_not_outweighed_by_its_comments(spark):
+    chance, rows, expected = random.Random(0), [], []
+    for number in range(12):
+        title, story = prose(chance, 5), prose(chance, 300 if number else 3)
+        replies = f"<article><p>{prose(chance, 30)}</article>" * (number % 3 == 0)
+        page = (
+            f"<div class=post-header><h1>{title}</h1></div>"
+            f"<div class=k1><p>{story}</div><div class=k2>{replies}</div>"
+        )
+        rows.append((number, "http://blog.example/", page))
+        expected.append((f"{title}\n{story}",))
+    assert_same_rows(extracted(spark, rows).select("text"), expected)
+
+
 def test_copies_of_an_article_are_not_taken_for_a_template(spark):
     pages = [f"<nav>{n}</nav><article><h1>Title</h1><p>Same story" for n in range(8)]
     rows = [(n, "http://copies.example/", page) for n, page in enumerate(pages)]
