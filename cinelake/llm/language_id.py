@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 _NOT_LETTERS = bytes(byte for byte in range(0x80) if not chr(byte).isalpha())
 # The bytes of text that are labelled at once, times the number of languages.
-_CHUNK_BUDGET = 12 << 20
+_CHUNK_BUDGET = 6 << 20
 
 _COLUMNS = (
     "doc_id bigint, lang_pred string, score double, "

@@ -27,7 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 # The larger a chunk, the fewer of its words are new.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 
 
 class PieceModel:

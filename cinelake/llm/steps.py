@@ -21,7 +21,11 @@ from cinelake.sources.scratch import ScratchFolder, materialize, materialize_cou
 
 Batches = Iterator[pa.RecordBatch]
 
-_STEP_OPTIONS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow's buffers lie outside the heap, several times over, in both the JVM and the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _COUNTER_BLOCKS = 1024
 _BLOCK_COLUMNS = "block bigint, kind string, counters binary"
 
@@ -33,13 +37,21 @@ def columns_for_all_cores(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return spread(chosen) if len(input_files(rows)) < cores else chosen
 
 
-def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
-    """Write a large step to shared scratch storage, and free its shuffle files at once."""
+def as_step(rows: DataFrame) -> DataFrame:
+    """The rows in a session of their own, which writes them with little memory and disk.
+
+    Batches are small, and shuffle files are freed at once. The caller's session keeps its settings.
+    """
     spark, view = rows.sparkSession, f"step_{uuid.uuid4().hex}"
     rows.createTempView(view)
     in_own_session = copy_session(spark, _STEP_OPTIONS).table(view)
     spark.catalog.dropTempView(view)
-    return materialize(in_own_session, spark, folder)
+    return in_own_session
+
+
+def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
+    """Write a large step to shared scratch storage, and read it back."""
+    return materialize(as_step(rows), rows.sparkSession, folder)
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:

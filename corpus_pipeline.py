@@ -16,7 +16,7 @@ from cinelake.llm.jaccard_join import JaccardJoin
 from cinelake.llm.language_id import LanguageIdentifier
 from cinelake.llm.queries import read_table, training_mix
 from cinelake.llm.sentence_pieces import encode, load_model
-from cinelake.llm.steps import without
+from cinelake.llm.steps import as_step, without
 from cinelake.session import start_session
 from cinelake.sources.scratch import ScratchFolder, temporary_scratch
 
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     judged by its text, so one in a script that no labelled row uses goes. If no row has a label,
     all texts with a letter stay.
     """
-    return LanguageIdentifier.fit(docs).keep_recognised(docs, min_score=0.4)
+    return as_step(LanguageIdentifier.fit(docs).keep_recognised(docs, min_score=0.4))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats too, as doc_id, ids, n_tokens and lossless; null has no ids."""
-    return encode(docs, load_model())
+    return as_step(encode(docs, load_model()))
 
 
 STAGES = [
