@@ -35,6 +35,9 @@ _STREAM_OPTIONS = {
 # Bounds the work that is lost when a stream with a long backlog stops.
 _BYTES_PER_BATCH = 1 << 40
 
+# Vectored reads keep a copy of a whole text column outside the heap in each of their threads.
+_READ_OPTIONS = {"recursiveFileLookup": "true", "parquet.hadoop.vectored.io.enabled": "false"}
+
 _DOCUMENT_COLUMNS = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 # What each batch leaves behind. A row with a `locator` is a document, any other a state entry.
@@ -83,7 +86,8 @@ class ExactDeduplicator:
         parent, _, name = self._source.uri.rpartition("/")
         sha256 = F.unhex(F.sha2(_text(), 256)).alias("sha256")
         documents = (
-            reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
+            reader.options(**_READ_OPTIONS)
+            .parquet(f"{parent}/{{{name}}}")
             .select("doc_id", _locator(F.col("_metadata")), sha256)
             .withColumn("digest", F.substring("sha256", 1, self._digest_bytes))
         )
@@ -163,7 +167,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     decisions = ExactDeduplicator(spark, source.path).catch_up().decisions()
     dropped = materialize(decisions.where(~F.col("kept")).select("locator"))
-    rows = spark.read.schema(staged.schema).parquet(source.path)
+    rows = spark.read.schema(staged.schema).options(**_READ_OPTIONS).parquet(source.path)
     suspects, others = _at(rows.select(*names, _locator(F.col("_metadata"))), dropped)
     kept = suspects.join(dropped, "locator", "left_anti").unionByName(others)
     return kept.select(*names).toDF(*docs.columns)
@@ -203,8 +207,8 @@ def _collisions(rows: DataFrame) -> DataFrame:
     files = [unquote(row.file) for row in wanted.select("locator.file").distinct().collect()]
     if not files:
         return no_rows(spark, _LEDGER["collisions"])
-    reader = spark.read.schema(_DOCUMENT_COLUMNS)
-    stored = reader.parquet(*map(literal_pattern, files), recursiveFileLookup=True)
+    reader = spark.read.schema(_DOCUMENT_COLUMNS).options(**_READ_OPTIONS)
+    stored = reader.parquet(*map(literal_pattern, files))
     texts, _ = _at(stored.select(_locator(F.col("_metadata")), _text()), wanted)
 
     originals = repeated.join(texts.toDF("first_copy", "original"), "first_copy")

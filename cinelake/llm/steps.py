@@ -109,7 +109,7 @@ def count_over_texts(
                 sums[row["block"]] += np.frombuffer(row["counters"], row["kind"]).astype(np.int64)
         yield from _packed(sums.items())
 
-    partial = docs.select("text").mapInArrow(count_partition, _BLOCK_COLUMNS)
+    partial = as_step(docs.select("text").mapInArrow(count_partition, _BLOCK_COLUMNS))
     total = np.zeros(size, np.int64)
     blocks = np.array_split(total, _COUNTER_BLOCKS)
     for row in partial.repartition("block").mapInArrow(add_up, _BLOCK_COLUMNS).collect():

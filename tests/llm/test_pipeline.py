@@ -38,6 +38,7 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name):
     docs = documents(spark, ODD_ROWS)
     result = STAGES[name](spark, docs, str(tmp_path))
     rows = result.collect()
+    assert len(result.collect()) == len(rows)
     if name in ODD_SURVIVORS:
         assert Counter(row.doc_id for row in rows) == ODD_SURVIVORS[name]
     if name != "sentencepiece":
