@@ -14,12 +14,18 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.steps import without_keys
 from cinelake.operators.sizing import set_aside
 from cinelake.operators.skew import HotKeys
 from cinelake.session import copy_session
 from cinelake.sources.frames import no_rows
 from cinelake.sources.location import Location, literal_pattern
-from cinelake.sources.scratch import ScratchFolder, materialize, temporary_scratch
+from cinelake.sources.scratch import (
+    ScratchFolder,
+    materialize,
+    materialize_counted,
+    temporary_scratch,
+)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAM_OPTIONS = {
@@ -157,20 +163,33 @@ class ExactDeduplicator:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, of each distinct text: the one that `ExactDeduplicator` keeps.
 
-    A stream reads files, so the rows are first written to scratch storage.
+    A stream reads files, so the rows are written to scratch storage until it has decided. Rows then
+    go by their id and text, and a row that stays is put back if it shares those with one that goes.
     """
-    spark = docs.sparkSession
-    source = ScratchFolder(spark, "documents")
+    spark, doc_id = docs.sparkSession, docs["doc_id"].cast("bigint")
     names = [name if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)]
-    staged = docs.select("*", F.col("doc_id").cast("bigint")).toDF(*names, "doc_id")
-    staged.write.parquet(source.path)
-
-    decisions = ExactDeduplicator(spark, source.path).catch_up().decisions()
-    dropped = materialize(decisions.where(~F.col("kept")).select("locator"))
-    rows = spark.read.schema(staged.schema).options(**_READ_OPTIONS).parquet(source.path)
-    suspects, others = _at(rows.select(*names, _locator(F.col("_metadata"))), dropped)
-    kept = suspects.join(dropped, "locator", "left_anti").unionByName(others)
-    return kept.select(*names).toDF(*docs.columns)
+    staged = docs.select("*", doc_id).toDF(*names, "doc_id")
+    dropped_folder, tied_folder = (ScratchFolder(spark, "step") for _ in range(2))
+    with temporary_scratch():
+        source = ScratchFolder(spark, "documents")
+        staged.write.parquet(source.path)
+        decisions = ExactDeduplicator(spark, source.path).catch_up().decisions()
+        identity = _identity(F.col("doc_id"), F.col("text_sha256")).alias("identity")
+        copies = materialize(decisions.where("group_size > 1").select(identity, "kept", "locator"))
+        losers = copies.where("NOT kept").select("identity").distinct()
+        dropped, n_dropped = materialize_counted(losers, folder=dropped_folder)
+
+        winners = copies.where("kept").join(dropped, "identity", "left_semi")
+        rows = spark.read.schema(staged.schema).options(**_READ_OPTIONS).parquet(source.path)
+        suspects, _ = _at(rows.select(*names, _locator(F.col("_metadata"))), winners)
+        tied = suspects.join(winners, "locator", "left_semi").select(*names)
+        tied = materialize(tied, folder=tied_folder)
+    own_identity = _identity(doc_id, F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+    return without_keys(docs, own_identity, dropped, n_dropped).union(tied)
+
+
+def _identity(doc_id: Column, sha256: Column) -> Column:
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(sha256).alias("content"))
 
 
 def _text() -> Column:

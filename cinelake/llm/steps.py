@@ -71,10 +71,14 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not among the unwanted, which are counted to be broadcast."""
-    ids, n_ids = materialize_counted(unwanted.select("doc_id"))
-    few = n_ids <= BROADCAST_KEYS.get(docs.sparkSession)
-    return docs.join(F.broadcast(ids) if few else ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    """The documents whose `doc_id` is not among the unwanted."""
+    return without_keys(docs, docs["doc_id"], *materialize_counted(unwanted.select("doc_id")))
+
+
+def without_keys(docs: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The documents whose `key` is not among some short keys, which are broadcast if few."""
+    few = n_keys <= BROADCAST_KEYS.get(docs.sparkSession)
+    return docs.join(F.broadcast(keys) if few else keys, key == keys[0], "left_anti")
 
 
 def split_words(text: Column, separators: str = r"[\x20\x09-\x0D]+") -> Column:
