@@ -2,18 +2,25 @@
 
 Values are counted in narrow bands on a logarithmic scale. Only a group's band counts meet in one
 task, and the range of a double allows no more than a few million bands. They tell how many values
-precede each band, so that each band can be ranked on its own.
+precede each band, so that each band can be ranked on its own. Values may bunch in one band, so a
+large input's bands are first cut again, into parts that hold a few million doubles at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A band's values differ by about one part in this number.
-_BAND_RESOLUTION = 1024
+from cinelake.operators.sizing import is_small
+
+# The bands, and the parts of bands, between a value and its double.
+_BANDS = 2.0**10
+_PARTS = 2.0**31
+# Lifts the binary logarithm of every positive double above zero.
+_LOG_OFFSET = 1075
 
 
 def describe(
@@ -26,7 +33,7 @@ def describe(
     sums = {"n_rows": F.lit(1), "n_values": F.col(value).isNotNull().cast("int"), **(sums or {})}
     group = Window.partitionBy("place.group")
     middle_bands = (
-        rows.groupBy(*keys, _band(value))
+        rows.groupBy(*keys, _band(value, _BANDS))
         .agg(*[F.sum(term).alias(f"band_{name}") for name, term in sums.items()])
         .withColumn("place", _place(keys, F.col("band")))
         .select(
@@ -37,15 +44,9 @@ def describe(
         )
         .where(_holds_middle("band_n_values"))
     )
-    in_band = Window.partitionBy("place").orderBy("value")
-    middle_values = (
-        _value_counts(rows, keys, value)
-        .join(middle_bands, "place")
-        .withColumn("before", F.col("before") + _preceding("copies", in_band))
-        .where(_holds_middle("copies"))
-    )
     return (
-        middle_values.groupBy("place.group")
+        _values_within(middle_bands, rows, keys, value, wanted=_holds_middle("copies"))
+        .groupBy("place.group")
         .agg(*[F.max(name).alias(name) for name in sums], F.avg("value").alias("median"))
         .select("group.*", *sums, "median")
     )
@@ -53,20 +54,44 @@ def describe(
 
 def average_ranks(rows: DataFrame, value: str) -> DataFrame:
     """Each distinct `value` with its `rank` from 1; copies share the mean of their ranks."""
-    counts = _value_counts(rows, [], value)
     across = Window.partitionBy("place.group").orderBy("place.band")
     bands = (
-        counts.groupBy("place")
-        .agg(F.sum("copies").alias("band_rows"))
-        .select("place", _preceding("band_rows", across).alias("before"))
+        rows.groupBy(_place([], _band(value, _BANDS)))
+        .count()
+        .select("place", _preceding("count", across).alias("before"))
     )
-    in_band = Window.partitionBy("place").orderBy("value")
-    rank = F.col("before") + _preceding("copies", in_band) + (F.col("copies") + 1) / 2
-    return counts.join(bands, "place").select(F.col("value").alias(value), rank.alias("rank"))
+    values = _values_within(bands, rows, [], value, wanted=F.lit(True))
+    rank = F.col("before") + (F.col("copies") + 1) / 2
+    return values.select(F.col("value").alias(value), rank.alias("rank"))
+
+
+def _values_within(
+    bands: DataFrame, rows: DataFrame, keys: Sequence[str], value: str, wanted: Column
+) -> DataFrame:
+    """Narrow bands down to each `value`, its `copies` and the values `before` it in its group.
+
+    At each step, only the `wanted` parts are cut further.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    scales = [_BANDS] if is_small(rows) else [_BANDS, _PARTS]
+    in_band = Window.partitionBy("place").orderBy("part")
+    for band, part in pairwise([*(_band(value, scale) for scale in scales), F.col(value)]):
+        parts = (
+            counts.groupBy(*keys, band, part.alias("part"))
+            .agg(F.sum("copies").alias("copies"))
+            .select(_place(keys, F.col("band")), "part", "copies")
+            .join(bands, "place")
+            .withColumn("before", F.col("before") + _preceding("copies", in_band))
+            .where(wanted)
+        )
+        narrower = F.struct("place.group", F.col("part").alias("band"))
+        bands = parts.withColumn("place", narrower).drop("part", "copies")
+    return parts.withColumnRenamed("part", "value")
 
 
-def _band(value: str) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION).alias("band")
+def _band(value: str, scale: float) -> Column:
+    magnitude = F.coalesce(F.log2(F.abs(value)) + _LOG_OFFSET, F.lit(0.0))
+    return F.floor(F.signum(value) * magnitude * scale).alias("band")
 
 
 def _place(keys: Sequence[str], band: Column) -> Column:
@@ -74,12 +99,6 @@ def _place(keys: Sequence[str], band: Column) -> Column:
     return F.struct(F.struct(*keys).alias("group"), band).alias("place")
 
 
-def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row (place, value, copies) per group and value."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    return counts.select(_place(keys, _band(value)), F.col(value).alias("value"), "copies")
-
-
 def _preceding(count: str, window: WindowSpec) -> Column:
     return F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(count)
 

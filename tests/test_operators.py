@@ -101,6 +101,24 @@ def test_copies_share_their_mean_rank(spark):
     assert_same_rows(average_ranks(frame, "amount"), expected)
 
 
+def test_ranks_and_medians_span_all_doubles(spark):
+    sizes = [5e-324, 1e-300, 1e-9, 1.0, 1 + 2**-52, 1 + 2**-20, 1e300]
+    values = sorted([0.0, *sizes, *(-size for size in sizes[:3])])
+    frame = literal_rows(spark, [(1, value) for value in values], {"key": "int", "x": "double"})
+    assert dict(average_ranks(frame, "x").collect()) == {v: i + 1 for i, v in enumerate(values)}
+    assert describe(frame, ["key"], "x").first().median == statistics.median(values)
+
+
+def test_bunched_values_are_ranked_by_many_tasks(spark):
+    bunched = spark.range(4000).select((F.col("id") + 10**9).alias("amount"))
+    as_planned = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, as_planned):
+        ranks = average_ranks(bunched, "amount").withColumn("task", F.spark_partition_id())
+        rows = ranks.collect()
+    assert {row.amount: row.rank for row in rows} == {10**9 + i: i + 1 for i in range(4000)}
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
 @pytest.mark.parametrize("crowd", [0, 6, 1000])
 @pytest.mark.parametrize("at_least", [2, 3, 5])
 def test_shared_items(spark, at_least, crowd):
