@@ -12,8 +12,8 @@ elements that the markup itself declares to be such furniture are left out as we
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
 
@@ -24,19 +24,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-from cinelake.llm.page_regions import FURNITURE, Evidence, main_blocks
+from cinelake.llm.page_regions import FURNITURE, Evidence, main_blocks, own_texts
 from cinelake.llm.page_trees import Node, numbered_texts, parse, slot_paths
 from cinelake.llm.steps import Batches, columns_for_all_cores, store
 from cinelake.operators.skew import HotKeys, lookup
 
-# A text is constant if this share of a host's pages has it in the same slot.
+# A text is constant if this share of a host's pages, and most stories, have it in the same slot.
 _CONSTANT_SHARE = 0.8
 # A slot is judged if this share of the pages fills it, which also bounds the size of a wrapper.
 _REGULAR_SHARE = 0.05
-# A slot is template if less than this share of its texts stand on one page only,
+# A slot is template if less than this share of the stories that fill it have their own text there,
 _FRESH_SHARE = 0.1
 # or if more than this share of its characters is in links.
 _LINK_SHARE = 0.8
+# Pages tell one story if their titles agree, and their largest parts up to this share of the text.
+_STORY_SHARE = 0.8
 
 _BROADCAST_BYTES = 32 << 20
 _ROWS_AT_ONCE = 256
@@ -75,55 +77,101 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host` with several pages: `n_pages`, its `model` layout, `template` and `sizes`.
 
     The template lists the hashes of whole slots and of single texts in their slots. The sizes are
-    the characters per page of the regular slots. Pages with the same visible content count once.
+    the characters per page of the regular slots. Pages that differ only in furniture count once,
+    and near copies count as one story, so that repeating an article does not make it template.
     """
 
     def outline(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             root = parse(row["html"], FURNITURE)
-            blocks = [(n, _hash(t.text), len(t.text), t.linked) for n, t in numbered_texts(root)]
-            if blocks:
-                layout = json.dumps(root.layout)
-                yield {"host": row["host"], "layout": layout, "blocks": sorted(set(blocks))}
+            if runs := numbered_texts(root):
+                blocks = sorted({(n, _hash(t.text), len(t.text), t.linked) for n, t in runs})
+                page = {"host": row["host"], "layout": json.dumps(root.layout), "blocks": blocks}
+                yield page | _fingerprints(root, runs)
 
     def align(rows: Iterator[dict]) -> Iterator[dict]:
         return (row | {"slots": _slots(row["layout"], row["model"])} for row in rows)
 
     blocks = "array<struct<leaf: int, text: bigint, chars: bigint, linked: bigint>>"
     hosted = columns_for_all_cores(pages, _host(), "html").dropna()
-    outlined = _map_rows(hosted, outline, f"host string, layout string, blocks {blocks}")
-    outlines = store(outlined.distinct())
+    columns = f"host string, content bigint, story bigint, layout string, blocks {blocks}"
+    outlines = store(
+        _map_rows(hosted, outline, columns)
+        .groupBy("host", "content")
+        .agg(F.min(F.struct("story", "layout", "blocks")).alias("page"))
+        .select("host", "page.*")
+    )
     layouts = store(outlines.groupBy("host", "layout").count())
     hosts = layouts.groupBy("host").agg(
         F.sum("count").alias("n_pages"), F.max(F.struct("count", "layout"))["layout"].alias("model")
     )
+    stories = outlines.groupBy("host").agg(F.count_distinct("story").alias("n_stories"))
     aligned = _map_rows(
-        lookup(layouts, hosts.where("n_pages > 1"), "host"),
+        lookup(layouts, store(hosts.where("n_pages > 1").join(stories, "host")), "host"),
         align,
-        "host string, layout string, n_pages bigint, slots array<bigint>",
-    )
-    fillings = (
-        HotKeys.counted(layouts, "host", "layout")
-        .join(outlines, aligned)
-        .select("host", "n_pages", "slots", F.inline("blocks"))
-        .groupBy("host", "n_pages", F.col("slots")[F.col("leaf")].alias("slot"), "text")
-        .agg(F.count("*").alias("pages"), *[F.sum(n).alias(n) for n in ("chars", "linked")])
+        "host string, layout string, n_pages bigint, n_stories bigint, slots array<bigint>",
     )
-    return hosts.join(_templates(fillings), "host")
+    slotted = HotKeys.counted(layouts, "host", "layout").join(outlines, store(aligned))
+    return hosts.join(_templates(slotted), "host")
+
+
+def _fingerprints(root: Node, runs: list[tuple[int, Node]]) -> dict[str, int]:
+    """Hashes of a page without its furniture: copies share `content`, near copies `story`."""
+
+    def digest(chosen: Iterable[Node]) -> int:
+        return _hash("\n".join(sorted({run.text for run in chosen})))
+
+    def size(part: list[Node]) -> int:
+        return sum(len(run.text) - run.linked for run in part)
+
+    title, content = own_texts(root)
+    leaves, parts = {run: leaf for leaf, run in runs}, defaultdict(list)
+    for run in content:
+        parts[leaves[run]].append(run)
+    story, missing = list(title), _STORY_SHARE * size(content)
+    for part in sorted(parts.values(), key=size, reverse=True):
+        story += part
+        missing -= size(part)
+        if missing < 0:
+            break
+    return {"content": digest(content), "story": digest(story)}
 
 
-def _templates(fillings: DataFrame) -> DataFrame:
-    """Judge the slots by how many pages have each of their texts."""
-    pages, n_pages = F.col("pages"), F.col("n_pages")
-    constant = F.when(pages >= _CONSTANT_SHARE * n_pages, F.col("slot").bitwiseXOR(F.col("text")))
+def _templates(slotted: DataFrame) -> DataFrame:
+    """Judge the slots by how many pages and stories have each of their texts."""
+    keys = ["host", "n_pages", "n_stories"]
+    fillings = (
+        slotted.select(*keys, "story", "slots", F.inline("blocks"))
+        .groupBy(*keys, F.col("slots")[F.col("leaf")].alias("slot"), "text")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_distinct("story").alias("stories"),
+            F.min("story").alias("story"),
+            *[F.sum(n).alias(n) for n in ("chars", "linked")],
+        )
+    )
+    filled = (
+        slotted.select("host", "story", F.explode("slots").alias("slot"))
+        .groupBy("host", "slot")
+        .agg(F.count_distinct("story").alias("filled"))
+    )
+    pages, n_pages, stories = F.col("pages"), F.col("n_pages"), F.col("stories")
+    is_constant = (pages >= _CONSTANT_SHARE * n_pages) & (2 * stories > F.col("n_stories"))
+    constant = F.when(is_constant, F.col("slot").bitwiseXOR(F.col("text")))
     is_regular = F.sum(pages) >= F.greatest(_REGULAR_SHARE * n_pages, F.least(n_pages, F.lit(5)))
-    rotates = F.count_if(pages == 1) < _FRESH_SHARE * F.sum(pages)
+    rotates = F.col("fresh") < _FRESH_SHARE * F.col("filled")
     is_links = F.sum("linked") > _LINK_SHARE * F.sum("chars")
-    entries = F.when(is_regular & (rotates | is_links), F.array("slot"))
-    size = F.when(is_regular, F.struct("slot", F.sum("chars") / n_pages))
+    entries = F.when(F.isnotnull("size") & (rotates | F.col("is_links")), F.array("slot"))
     return (
         fillings.groupBy("host", "n_pages", "slot")
-        .agg(entries.otherwise(F.collect_list(constant)).alias("entries"), size.alias("size"))
+        .agg(
+            F.count_distinct(F.when(stories == 1, F.col("story"))).alias("fresh"),
+            F.collect_list(constant).alias("constants"),
+            is_links.alias("is_links"),
+            F.when(is_regular, F.struct("slot", F.sum("chars") / n_pages)).alias("size"),
+        )
+        .join(filled, ["host", "slot"])
+        .withColumn("entries", entries.otherwise(F.col("constants")))
         .where("size(entries) > 0 OR size IS NOT NULL")
         .groupBy("host")
         .agg(

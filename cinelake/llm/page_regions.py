@@ -44,27 +44,50 @@ class Evidence:
 def main_blocks(root: Node, evidence: Evidence) -> list[str]:
     """The content of the page's main region, after its title if that stands just outside.
 
-    If the template would take everything, the host's pages are copies of one article.
+    If the template would take everything, the host's pages are copies of one article. Nor may it
+    take most of the article that the page declares.
     """
     page = _content(root, evidence) or _content(root, Evidence())
     if page is None:
         return []
-    articles = [
-        node
-        for node in _declared(page, "article")
-        if _has(node, "h1") or evidence.size(node) >= (1 - _MAIN_SHARE) * evidence.size(page)
-    ]
     parts = []
-    if articles:
-        region = max(articles, key=lambda node: (_has(node, "h1"), evidence.size(node)))
-    else:
+    if not (region := _main_article(page, evidence)):
         region = max(_declared(page, "main"), key=evidence.size, default=page)
         while inner := _main_child(region, evidence):
             parts += [n for n in region.children[: region.children.index(inner)] if n.tag == "h2"]
             region = inner
     title = region if _has(region, "h1") else next(_declared(page, "h1"), region)
     chosen = {run for part in [title, *parts, region] for run in part.texts()}
-    return [run.text for run in page.texts() if run in chosen]
+    chosen.update(_overruled_article(root, evidence))
+    return [run.text for run in root.texts() if run in chosen]
+
+
+def own_texts(root: Node) -> tuple[list[Node], list[Node]]:
+    """What a page is compared with others by: its title's runs, and all runs outside furniture."""
+    page = _content(root, Evidence(n_pages=2)) or root
+    return [run for title in _declared(page, "h1") for run in title.texts()], list(page.texts())
+
+
+def _main_article(page: Node, evidence: Evidence) -> Node | None:
+    """The declared article that has the title or much of the content, unlike a teaser or reply."""
+    articles = [
+        node
+        for node in _declared(page, "article")
+        if _has(node, "h1") or evidence.size(node) >= (1 - _MAIN_SHARE) * evidence.size(page)
+    ]
+    return max(articles, key=lambda node: (_has(node, "h1"), evidence.size(node)), default=None)
+
+
+def _overruled_article(root: Node, evidence: Evidence) -> list[Node]:
+    """The runs of the declared article, if the template claims most of its characters."""
+    markup = Evidence(evidence.n_pages)
+    page = _content(root, markup) if evidence.template and _has(root, "article") else None
+    article = page and _main_article(page, markup)
+    if not article:
+        return []
+    runs = list(article.texts())
+    claimed = sum(len(run.text) for run in runs if run in evidence.template)
+    return runs if 2 * claimed > sum(len(run.text) for run in runs) else []
 
 
 def _content(root: Node, evidence: Evidence) -> Node | None:

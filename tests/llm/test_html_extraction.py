@@ -4,6 +4,8 @@ import html
 import random
 import re
 
+import pytest
+
 from cinelake.llm.html_extraction import extract_main_text
 from cinelake.llm.page_trees import parse, simple_tree_matching, slot_paths
 from cinelake.llm.queries import page_texts
@@ -96,6 +98,35 @@ def test_copies_of_an_article_are_not_taken_for_a_template(spark):
     assert_same_rows(extracted(spark, rows).select("text"), expected)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_repeated_articles_erase_nothing_from_their_host(spark, tag):
+    chance, rows, expected = random.Random(0), [], []
+
+    def publish(host, n_paragraphs, n_urls, around="<nav>Menu {}</nav>", suffix=""):
+        name, *story = [prose(chance, 12) for _ in range(1 + n_paragraphs)]
+        for number in range(len(rows), len(rows) + n_urls):
+            title = name + suffix.format(number)
+            page = f"<{tag}><h1>{title}</h1><p>{'<p>'.join(story)}<p>Thanks for reading.</{tag}>"
+            rows.append((number, f"http://{host}.example/{number}", around.format(number) + page))
+            expected.append((number, "\n".join([title, *story])))
+
+    for _ in range(8):
+        for host in ("twice", "retitled", "flooded"):
+            publish(host, 9, 1)
+        publish("mirrored", 9, 2, around="<div>Visitor {}</div>")
+    publish("twice", 400, 2)
+    publish("retitled", 400, 2, suffix=" {}")
+    publish("flooded", 9, 100, around="<nav>Menu</nav><h6>Visitor {}</h6>")
+    assert_same_rows(extracted(spark, rows).drop("url"), expected)
+
+
+def test_the_template_never_takes_most_of_a_declared_article(spark):
+    story = prose(random.Random(0), 50)
+    pages = [f"<article><h1>Edition {n}</h1><p>{story}<p class=ad>Buy" for n in range(8)]
+    found = extracted(spark, [(n, "http://wire.example/", page) for n, page in enumerate(pages)])
+    assert_same_rows(found.select("text"), [(f"Edition {n}\n{story}",) for n in range(8)])
+
+
 def test_lone_and_broken_pages_are_judged_by_their_markup(spark):
     urls = [None, "not a url", *[f"http://{n}.example/" for n in range(len(LONE_PAGES))]]
     rows = [(None, url, page) for url, page in zip(urls, reversed(LONE_PAGES))]
