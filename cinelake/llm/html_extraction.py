@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-from cinelake.llm.page_regions import FURNITURE, Evidence, main_blocks, own_texts
+from cinelake.llm.page_regions import FURNITURE, LINK_SHARE, Evidence, main_blocks, own_texts
 from cinelake.llm.page_trees import Node, numbered_texts, parse, slot_paths
 from cinelake.llm.steps import Batches, columns_for_all_cores, store
 from cinelake.operators.skew import HotKeys, lookup
@@ -33,10 +33,8 @@ from cinelake.operators.skew import HotKeys, lookup
 _CONSTANT_SHARE = 0.8
 # A slot is judged if this share of the pages fills it, which also bounds the size of a wrapper.
 _REGULAR_SHARE = 0.05
-# A slot is template if less than this share of the stories that fill it have their own text there,
+# A slot is template if less than this share of the stories that fill it have their own text there.
 _FRESH_SHARE = 0.1
-# or if more than this share of its characters is in links.
-_LINK_SHARE = 0.8
 # Pages tell one story if their titles agree, and their largest parts up to this share of the text.
 _STORY_SHARE = 0.8
 
@@ -160,7 +158,7 @@ def _templates(slotted: DataFrame) -> DataFrame:
     constant = F.when(is_constant, F.col("slot").bitwiseXOR(F.col("text")))
     is_regular = F.sum(pages) >= F.greatest(_REGULAR_SHARE * n_pages, F.least(n_pages, F.lit(5)))
     rotates = F.col("fresh") < _FRESH_SHARE * F.col("filled")
-    is_links = F.sum("linked") > _LINK_SHARE * F.sum("chars")
+    is_links = F.sum("linked") > LINK_SHARE * F.sum("chars")
     entries = F.when(F.isnotnull("size") & (rotates | F.col("is_links")), F.array("slot"))
     return (
         fillings.groupBy("host", "n_pages", "slot")

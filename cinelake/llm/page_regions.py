@@ -14,6 +14,8 @@ FURNITURE = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# Text is a menu, and its slot template, if more than this share of its characters is in links.
+LINK_SHARE = 0.8
 
 # Within a declared article, fewer pages could be near copies and prove no template.
 _PAGES_TO_OVERRULE_MARKUP = 5
@@ -22,6 +24,9 @@ _MAIN_SHARE = 0.6
 # The elements that lay a page out, and those that a story is made of.
 _CONTAINERS = frozenset("center div form section table tbody td tr".split())
 _PROSE = frozenset([TEXT, "blockquote", "p", "pre"])
+# The elements that belong to a story even where they stand beside its container.
+_INSERTS = frozenset("dl figure ol table ul".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 
 @dataclass(frozen=True)
@@ -50,14 +55,9 @@ def main_blocks(root: Node, evidence: Evidence) -> list[str]:
     page = _content(root, evidence) or _content(root, Evidence())
     if page is None:
         return []
-    parts = []
-    if not (region := _main_article(page, evidence)):
-        region = max(_declared(page, "main"), key=evidence.size, default=page)
-        while inner := _main_child(region, evidence):
-            parts += [n for n in region.children[: region.children.index(inner)] if n.tag == "h2"]
-            region = inner
-    title = region if _has(region, "h1") else next(_declared(page, "h1"), region)
-    chosen = {run for part in [title, *parts, region] for run in part.texts()}
+    article = _main_article(page, evidence)
+    parts = [_title(page, article), article] if article else _story_parts(page, evidence)
+    chosen = {run for part in parts for run in part.texts()}
     chosen.update(_overruled_article(root, evidence))
     return [run.text for run in root.texts() if run in chosen]
 
@@ -90,6 +90,54 @@ def _overruled_article(root: Node, evidence: Evidence) -> list[Node]:
     return runs if 2 * claimed > sum(len(run.text) for run in runs) else []
 
 
+def _story_parts(page: Node, evidence: Evidence) -> list[Node]:
+    """The main container, its title, the text between the two, and lists and tables beside it."""
+    region = max(_declared(page, "main"), key=evidence.size, default=page)
+    headings, inserts, margins = [], [], set()
+    while inner := _main_child(region, evidence):
+        place = region.children.index(inner)
+        before, after = region.children[:place], region.children[place + 1 :]
+        headings += [node for node in before if node.tag == "h2"]
+        if region.tag != "tr":
+            inserts += _inserts(after) + ([] if _has(page, "h1") else _inserts(before))
+        elif evidence.n_pages == 1:
+            # Nothing shows that the column to the left of a lone page's story varies.
+            margins.update(run for node in before for run in node.texts())
+        region = inner
+    headings.append(_title(page, region))
+    runs = list(page.texts())
+    places = {run: place for place, run in enumerate(runs)}
+    *starts, stop = (places[next(node.texts())] for node in [*headings, region])
+    lead = [run for run in runs[min(starts) : stop] if run not in margins and not _is_links(run)]
+    return [*headings, *lead, region, *inserts]
+
+
+def _title(page: Node, region: Node) -> Node:
+    """The page's title, or the region itself if that has one or the page has none."""
+    return region if _has(region, "h1") else next(_declared(page, "h1"), region)
+
+
+def _inserts(siblings: list[Node]) -> list[Node]:
+    """The lists, tables and figures among some siblings, with the subheadings just above them."""
+    found, is_above_one = [], False
+    for node in reversed(siblings):
+        is_above_one = _is_insert(node) and (is_above_one or any(_has(node, t) for t in _INSERTS))
+        if is_above_one:
+            found.append(node)
+    return found
+
+
+def _is_insert(node: Node) -> bool:
+    """Whether an element is only lists, tables, figures and subheadings, and no menu."""
+    if node.tag in _INSERTS | _SUBHEADINGS:
+        return not _is_links(node)
+    return node.tag in _CONTAINERS and all(map(_is_insert, node.children))
+
+
+def _is_links(node: Node) -> bool:
+    return sum(run.linked - LINK_SHARE * len(run.text) for run in node.texts()) > 0
+
+
 def _content(root: Node, evidence: Evidence) -> Node | None:
     """A copy of the tree without furniture and template, or None if no text is left."""
 

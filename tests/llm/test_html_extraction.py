@@ -127,6 +127,21 @@ def test_the_template_never_takes_most_of_a_declared_article(spark):
     assert_same_rows(found.select("text"), [(f"Edition {n}\n{story}",) for n in range(8)])
 
 
+def test_the_lead_and_the_lists_and_tables_beside_the_body_are_kept(spark):
+    chance, rows, expected = random.Random(0), [], []
+    for number, host in enumerate(["news"] * 8 + ["lone"]):
+        blocks = [prose(chance, n_words) for n_words in (5, 20, 10, 200, 6, 4, 6)]
+        page = (
+            "<h1>{}</h1><div><a>Print</a></div><div class=lead>{}</div><div class=outer>"
+            "<div class=intro>{}</div><div class=body><p>{}</div><ul><li>{}</ul></div>"
+            "<div class=facts><h3>{}</h3><table><tr><td>{}</table></div>"
+            "<h3>More</h3><ul><li><a>Home</a></ul><div class=comments>{}</div>"
+        ).format(*blocks, prose(chance, 20))
+        rows.append((number, f"http://{host}.example/", page))
+        expected.append((number, "\n".join(blocks)))
+    assert_same_rows(extracted(spark, rows).drop("url"), expected)
+
+
 def test_lone_and_broken_pages_are_judged_by_their_markup(spark):
     urls = [None, "not a url", *[f"http://{n}.example/" for n in range(len(LONE_PAGES))]]
     rows = [(None, url, page) for url, page in zip(urls, reversed(LONE_PAGES))]
