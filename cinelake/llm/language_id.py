@@ -13,10 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from cinelake.llm.steps import Batches, broadcast_model, columns_for_all_cores
+from cinelake.llm.steps import Batches, as_step, broadcast_model, columns_for_all_cores, store
 from cinelake.llm.word_field import WordField
-from cinelake.llm.words import Words, lists, portions, text_bytes
+from cinelake.llm.words import Words, chunks, expand, lists, portions, text_bytes
+from cinelake.sources.scratch import temporary_scratch
 
 UNDETERMINED = "und"
 
@@ -34,7 +36,7 @@ _COLUMNS = (
 class LanguageIdentifier:
     """The learned languages in order of name, and the field that tells them apart.
 
-    `scripts` says which first bytes of a word, each a block of Unicode, occurred in training.
+    `scripts` says which first bytes of a word, each a block of Unicode, any labelled text has.
     """
 
     languages: tuple[str, ...]
@@ -53,15 +55,19 @@ class LanguageIdentifier:
         """Learn from `docs` (doc_id, text, lang); rows with a null in one of these are ignored.
 
         The training sample is bounded: one seeded passage of `passage_chars` characters from each
-        of about `per_language` documents of every language, and of at most `max_examples` in all.
-        Repeated rows give one passage.
+        of about `per_language` documents for every script of every language, and at most
+        `max_examples` passages in all. The scripts are gathered from all labelled texts, so a rare
+        one is learned too. Repeated rows give the same passages as one.
         """
-        passages = _sample_passages(docs, per_language, max_examples, passage_chars, seed)
+        with temporary_scratch():
+            uses = store(_script_uses(docs))
+            scripts = np.isin(np.arange(256), uses.select("script").distinct().toArrow()[0])
+            passages = _sample_passages(docs, uses, per_language, max_examples, passage_chars, seed)
         languages, codes = np.unique(passages["lang"].to_numpy(), return_inverse=True)
         words = _letter_words(passages["text"].combine_chunks())
         labels = np.repeat(codes, words.counts)
         field = WordField.fit(words, labels, max(len(languages), 1), seed)
-        return cls(tuple(languages), np.bincount(_scripts(words), minlength=256) > 0, field)
+        return cls(tuple(languages), scripts, field)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Label the whole `text` of each row, and return the row's `doc_id` with its languages.
@@ -143,27 +149,73 @@ def _scripts(words: Words) -> np.ndarray:
     return np.maximum(words.data.take(words.starts), 0x7F)
 
 
+def _script_uses(docs: DataFrame) -> DataFrame:
+    """The `doc_id` and `lang` of each labelled text with a letter, once for each `script` in it."""
+
+    def find(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            words = _letter_words(chunk["text"])
+            used = np.zeros((len(chunk), 256), bool)
+            used[expand(words.counts)[0], _scripts(words)] = True
+            rows, scripts = np.nonzero(used)
+            yield chunk.drop_columns("text").take(rows).append_column("script", pa.array(scripts))
+
+    labelled = columns_for_all_cores(docs, "doc_id", "lang", "text").dropna()
+    columns = StructType([*labelled.drop("text").schema, StructField("script", LongType())])
+    return labelled.where(F.col("text").rlike(r"\p{L}")).mapInArrow(find, columns)
+
+
 def _sample_passages(
-    docs: DataFrame, per_language: int, max_examples: int, n_chars: int, seed: int
+    docs: DataFrame, uses: DataFrame, per_script: int, max_examples: int, n_chars: int, seed: int
 ) -> pa.Table:
     draw = F.xxhash64("doc_id", F.lit(seed))
-    labelled = docs.select("doc_id", "lang").dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
-    # Where a document would stand among its language's in random order, without sorting those.
-    expected_rank = (draw / 2.0**64 + 0.5) * F.col("count")
+    sizes = (
+        uses.groupBy("lang", "script")
+        .agg(F.count("*").alias("count"), F.min(draw).alias("least"))
+        .orderBy(F.desc("count"), "lang", "script")
+        .limit(max_examples)
+    )
+    # Where a document would stand among those of its language and script in random order, without
+    # sorting them. The first stands at 0, so every pair is drawn.
+    expected_rank = (draw / 2.0**64 - F.col("least") / 2.0**64) * F.col("count")
     chosen = (
-        labelled.join(F.broadcast(sizes), "lang")
-        .where(expected_rank <= per_language)
-        .orderBy(expected_rank)
+        uses.join(F.broadcast(sizes), ["lang", "script"])
+        .where(expected_rank <= per_script)
+        .orderBy(expected_rank, "lang", "script")
         .limit(max_examples)
+        .groupBy("doc_id", "lang")
+        .agg(F.collect_set("script").alias("scripts"))
     )
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - n_chars + 1, F.lit(1))).cast("int")
-    return (
+
+    def cut(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            rows = chunk.select(["text", "start", "script"]).to_pylist()
+            passages = pa.array([_passage(**row, n_chars=n_chars) for row in rows], pa.string())
+            yield chunk.drop_columns("text").append_column("text", passages)
+
+    start = F.pmod(draw, F.greatest(F.length("text") - n_chars + 1, F.lit(1))).alias("start")
+    drawn = (
         docs.select("doc_id", "lang", "text")
-        .join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
-        .groupBy("doc_id", "lang")
-        .agg(F.min(F.substring("text", start, n_chars)).alias("text"))
+        .join(F.broadcast(chosen), ["doc_id", "lang"])
+        .select("doc_id", "lang", start, F.explode("scripts").alias("script"), "text")
+        .dropna()
+    )
+    passages = (
+        drawn.mapInArrow(cut, drawn.schema)
         .where(F.col("text").rlike(r"\p{L}"))
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("lang", "ascending")])
+        .groupBy("doc_id", "lang", "script")
+        .agg(F.min("text").alias("text"))
+        .drop("script")
+        .distinct()
     )
+    return as_step(passages).toArrow().sort_by([(name, "ascending") for name in passages.columns])
+
+
+def _passage(text: str, start: int, script: int, n_chars: int) -> str | None:
+    """The passage at `start` if it has the script, or else that at the script's first word."""
+    passage = text[start : start + n_chars]
+    if script in _scripts(_letter_words(pa.array([passage]))):
+        return passage
+    words = _letter_words(pa.array([text]))
+    starts = words.starts[_scripts(words) == script]
+    return words.data[starts[0] :].tobytes().decode()[:n_chars] if len(starts) else None

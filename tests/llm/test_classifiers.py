@@ -111,6 +111,17 @@ def test_a_text_in_an_unlearned_script_is_not_recognised(spark, identifier):
     assert rows_of(identifier.keep_recognised(docs).select("doc_id")) == [(2,)]
 
 
+@pytest.mark.parametrize("n_words_before", [0, 5000])
+def test_a_rare_second_script_of_a_language_is_learned(spark, n_words_before):
+    chance, rare = random.Random(0), "ломи тара нуко мира лота кино " * 5
+    rows = [(n, prose(chance, 20, lang), lang) for n, lang in enumerate(["qa", "qb"] * 1000)]
+    rows.append((2000, f"{prose(chance, n_words_before, 'qb')} {rare}", "qb"))
+    learned = LanguageIdentifier.fit(documents(spark, rows), per_language=20)
+    docs = documents(spark, [(1, "тара кино ломи"), (2, "λομι ταρα νυκο")])
+    assert rows_of(learned.keep_recognised(docs).select("doc_id")) == [(1,)]
+    assert learned.identify(docs).where("doc_id = 1").first().lang_pred == "qb"
+
+
 def test_nothing_is_identified_if_nothing_was_learned(spark):
     unlearned = LanguageIdentifier.fit(documents(spark, []))
     assert unlearned.identify(documents(spark, [])).isEmpty()
