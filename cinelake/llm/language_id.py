@@ -51,6 +51,7 @@ class LanguageIdentifier:
         max_examples: int = 50_000,
         passage_chars: int = 600,
         seed: int = 0,
+        epochs: int = 1,
     ) -> LanguageIdentifier:
         """Learn from `docs` (doc_id, text, lang); rows with a null in one of these are ignored.
 
@@ -58,6 +59,8 @@ class LanguageIdentifier:
         of about `per_language` documents for every script of every language, and at most
         `max_examples` passages in all. The scripts are gathered from all labelled texts, so a rare
         one is learned too. Repeated rows give the same passages as one.
+
+        Training reads every word of the sample `epochs` times, and a small sample more often.
         """
         with temporary_scratch():
             uses = store(_script_uses(docs))
@@ -66,7 +69,7 @@ class LanguageIdentifier:
         languages, codes = np.unique(passages["lang"].to_numpy(), return_inverse=True)
         words = _letter_words(passages["text"].combine_chunks())
         labels = np.repeat(codes, words.counts)
-        field = WordField.fit(words, labels, max(len(languages), 1), seed)
+        field = WordField.fit(words, labels, max(len(languages), 1), seed, epochs)
         return cls(tuple(languages), scripts, field)
 
     def identify(self, docs: DataFrame) -> DataFrame:

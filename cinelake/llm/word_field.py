@@ -7,6 +7,7 @@ McCallum and Pereira, 2001).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,8 @@ _LEXICON_MIN_COUNT = 3
 _MEAN_RUN_WORDS = 30
 _SEQUENCE_WORDS = 40
 _BATCH_SEQUENCES = 100
-_TRAINING_STEPS = 50
+# However small the sample, the weights need this many updates to settle.
+_MIN_STEPS = 50
 _LEARNING_RATE = 0.2
 
 
@@ -36,15 +38,20 @@ class WordField:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, words: Words, labels: np.ndarray, n_labels: int, seed: int) -> WordField:
-        """Learn from labelled words, which are spliced into sequences whose label changes."""
+    def fit(
+        cls, words: Words, labels: np.ndarray, n_labels: int, seed: int, epochs: int = 1
+    ) -> WordField:
+        """Learn from labelled words, which are spliced into sequences whose label changes.
+
+        Every word is read at least `epochs` times, so the steps grow with the sample.
+        """
         field = cls(
             *_lexicon(words.hashes(), labels, n_labels),
             weights=np.zeros((n_labels, 1 << _FEATURE_BITS), np.float32),
             transitions=np.zeros((n_labels, n_labels), np.float32),
         )
         if len(words):
-            field._train(words, labels, np.random.default_rng(seed))
+            field._train(words, labels, epochs, np.random.default_rng(seed))
         return field
 
     def marginals(self, words: Words) -> np.ndarray:
@@ -80,14 +87,15 @@ class WordField:
         scores = np.stack([np.add.reduceat(row.take(features), first) for row in self.weights])
         return np.exp(np.maximum(scores - scores.max(axis=0), -30)).T.copy()
 
-    def _train(self, words: Words, labels: np.ndarray, random: np.random.Generator) -> None:
+    def _train(
+        self, words: Words, labels: np.ndarray, epochs: int, random: np.random.Generator
+    ) -> None:
         """Raise the likelihood of spliced sequences with AdaGrad, changing the model in place."""
         kinds, features, first = self._features(words)
         identity = np.eye(len(self.weights), dtype=np.float32)
         parameters = (self.weights, self.transitions)
         squares = [np.ones_like(parameter) for parameter in parameters]
-        for _ in range(_TRAINING_STEPS):
-            sequences = _spliced(len(words), random)
+        for sequences in _spliced(len(words), epochs, random):
             chosen, truth = kinds[sequences.ravel()], identity[labels[sequences]]
             n_features = first[chosen + 1] - first[chosen]
             word, place = expand(n_features)
@@ -161,8 +169,20 @@ def _lexicon(hashes: np.ndarray, labels: np.ndarray, n_labels: int) -> tuple[np.
     return np.append(distinct[common], last), np.append(entries[common], 0).astype(np.uint64)
 
 
-def _spliced(n_words: int, random: np.random.Generator) -> np.ndarray:
-    """Rows of word numbers that read on through the sample and now and then jump elsewhere."""
-    shape = (_BATCH_SEQUENCES, _SEQUENCE_WORDS)
-    jumps = (random.random(shape) < 1 / _MEAN_RUN_WORDS) * random.integers(n_words, size=shape)
-    return np.cumsum(1 + jumps).reshape(shape) % n_words
+def _spliced(n_words: int, epochs: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """For each step, rows of word numbers that read on and now and then jump elsewhere."""
+    size, waiting = _BATCH_SEQUENCES * _SEQUENCE_WORDS, np.empty(0, np.int64)
+    for _ in range(max(-(-epochs * n_words // size), _MIN_STEPS)):
+        if len(waiting) < size:
+            whole_passes = -(-size // n_words) * n_words
+            waiting = np.append(waiting, _shuffled_runs(whole_passes, random) % n_words)
+        yield waiting[:size].reshape(_BATCH_SEQUENCES, _SEQUENCE_WORDS)
+        waiting = waiting[size:]
+
+
+def _shuffled_runs(n_words: int, random: np.random.Generator) -> np.ndarray:
+    """Every word number once, in runs of random lengths that come in random order."""
+    starts = np.union1d(0, np.flatnonzero(random.random(n_words) < 1 / _MEAN_RUN_WORDS))
+    order = random.permutation(len(starts))
+    run, place = expand(np.diff(starts, append=n_words)[order])
+    return starts[order][run] + place

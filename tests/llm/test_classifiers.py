@@ -4,11 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinelake.llm.language_id import LanguageIdentifier
 from cinelake.llm.quality_classifier import Network, QualityClassifier
 from cinelake.llm.queries import document_languages, quality_scores
+from cinelake.llm.word_field import WordField, _spliced
+from cinelake.llm.words import Words
 from cinelake.sources.frames import literal_rows
 from tests.llm.corpus import COLUMNS, ODD_ROWS, documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of, write_rows
@@ -122,6 +125,20 @@ def test_a_rare_second_script_of_a_language_is_learned(spark, n_words_before):
     assert learned.identify(docs).where("doc_id = 1").first().lang_pred == "qb"
 
 
+def test_every_part_of_a_large_sample_reaches_the_weights():
+    rare, labels = [chr(0x4E00 + n) for n in range(100)], np.tile([0] * 9999 + [1], 100)
+    words = Words(pa.array(["a " * 9999 + word for word in rare]))
+    field = WordField.fit(words, labels, n_labels=2, seed=0)
+    _, features, _ = field._features(Words(pa.array(rare)))
+    assert np.mean(field.weights[1, features] != 0) == 1
+
+
+@pytest.mark.parametrize("n_words", [1, 3999, 250_001])
+def test_each_epoch_reads_every_word(n_words):
+    read = np.concatenate(list(_spliced(n_words, 3, np.random.default_rng(0))), axis=None)
+    assert np.bincount(read, minlength=n_words).min() >= 3
+
+
 def test_nothing_is_identified_if_nothing_was_learned(spark):
     unlearned = LanguageIdentifier.fit(documents(spark, []))
     assert unlearned.identify(documents(spark, [])).isEmpty()
