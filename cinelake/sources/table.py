@@ -16,8 +16,9 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from os.path import commonprefix
 from typing import Any
 from urllib.parse import unquote
 
@@ -27,14 +28,15 @@ from pyspark.sql.types import StructType
 
 from cinelake.operators.sizing import input_bytes
 from cinelake.schema import Columns, SchemaError, ddl
-from cinelake.settings import BROADCAST_KEYS, COMPACTION_BYTES, SMALL_INPUT_BYTES
-from cinelake.sources.frames import no_rows
+from cinelake.settings import COMPACTION_BYTES, SMALL_INPUT_BYTES
+from cinelake.sources.frames import literal_rows, no_rows
 from cinelake.sources.location import Location
 
 # The column that tells `Table.exchange` which file a row has come from.
 HOME = "home_file"
 
 _DATA = "data/"
+_RANGE_COLUMNS = dict.fromkeys(["uri", "least", "greatest", "prefix"], "string")
 
 
 class MissingTableError(FileNotFoundError):
@@ -126,20 +128,24 @@ class Table:
     def files_spanning(self, version: Version, keys: DataFrame) -> set[str]:
         """The files that have no range, or one of the leading keys in it.
 
-        No more keys are fetched than may be broadcast. If there are more, all files are returned.
+        The keys are joined with the ranges on the cluster, however many they are. A key in a range
+        starts with what the range's ends have in common, so it is compared with few ranges only.
         """
         if not version.ranges:
             return set(version.files)
-        most = BROADCAST_KEYS.get(self.spark)
-        wanted = keys.select(self.leading_key).distinct().limit(most + 1).toArrow()[0]
-        if len(wanted) > most:
-            return set(version.files)
-        wanted = sorted(wanted.to_pylist())
-        return version.files.keys() - {
-            uri
-            for uri, (least, greatest) in version.ranges.items()
-            if bisect_left(wanted, least) == bisect_right(wanted, greatest)
-        }
+        spans = [(uri, *span, commonprefix(span)) for uri, span in version.ranges.items()]
+        ranges, key = literal_rows(self.spark, spans, _RANGE_COLUMNS), F.col("key")
+        prefixes = [F.substring(key, 1, n) for n in sorted({len(span[-1]) for span in spans})]
+        hit = (
+            keys.select(self.leading_key.alias("key"))
+            .distinct()
+            .select(key, F.explode(F.array(prefixes)).alias("prefix"))
+            .join(F.broadcast(ranges), "prefix")
+            .where(key.between(F.col("least"), F.col("greatest")))
+            .select("uri")
+            .distinct()
+        )
+        return (version.files.keys() - version.ranges.keys()) | {row.uri for row in hit.collect()}
 
     def written_schema(self) -> StructType:
         """The schema that the table's files carry."""

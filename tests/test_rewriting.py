@@ -11,12 +11,12 @@ from cinelake.plans.rebuilding import silver_genres, silver_movies
 from cinelake.plans.rewriting import rewrite_rows
 from cinelake.plans.upserts import upsert_movies
 from cinelake.schema import CAST, CREDITS_FEED, GENRES, MOVIES, MOVIES_FEED
-from cinelake.settings import COMPACTION_BYTES
+from cinelake.settings import BROADCAST_KEYS, COMPACTION_BYTES
 from cinelake.sources.catalogue import Catalogue
 from cinelake.sources.frames import literal_rows
 from cinelake.sources.lake import Lake
 from cinelake.sources.location import Location
-from cinelake.sources.table import Table
+from cinelake.sources.table import Table, Version
 from cinelake.streaming.silver import follow_feed
 from tests.support import assert_same_rows, configured, landed, rows_of, write_rows
 
@@ -98,6 +98,17 @@ def test_one_key_may_span_files(spark, tmp_path, many_files):
     assert keyless.where("film IS NULL").count() == 333
 
 
+def test_files_are_chosen_for_more_keys_than_may_be_broadcast(spark, tmp_path):
+    table = Table(Location(spark, tmp_path), {"film": "string"})
+    hit = {"a": ["", "0"], "b": ["10", "12"], "c": ["199", "21"], "d": ["é7", "é7"]}
+    ranges = hit | {"e": ["120", "19"], "f": ["30", "39"]}
+    version = Version(1, dict.fromkeys([*ranges, "loose"], 1), ranges=ranges)
+    keys = literal_rows(spark, [(None,), ("12",), ("2",), ("3",), ("é7",)], table.columns)
+    with configured(spark, {BROADCAST_KEYS.key: 2}):
+        assert table.files_spanning(version, keys) == {*hit, "loose"}
+        assert table.files_spanning(version, keys.limit(0)) == {"loose"}
+
+
 @pytest.mark.parametrize("n_versions", [2, 1023, 1024, 1500])
 def test_a_long_history_is_not_listed(spark, tmp_path, monkeypatch, n_versions):
     table, versions = Table(Location(spark, tmp_path), {"id": "bigint"}), tmp_path / "_versions"
