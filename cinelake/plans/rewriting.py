@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -29,6 +29,9 @@ def rewrite_rows(table: Table, keys: DataFrame, change: Change, mark: Any = None
     A changed row stays in its file. New rows are appended, together with the small loose files of
     earlier changes. With more keys than may be broadcast, the whole table is laid out afresh.
 
+    If only loose files can have the keys, as in a table that was taken over, there is no layout to
+    keep. Those that have one are laid out afresh, however large, without comparing their rows.
+
     `change` may be given rows of other keys as well and must keep those. Its result is evaluated
     exactly once.
     """
@@ -40,9 +43,11 @@ def rewrite_rows(table: Table, keys: DataFrame, change: Change, mark: Any = None
             if n_keys > BROADCAST_KEYS.get(table.spark):
                 gathered = set(base.files)
             elif searched := table.files_spanning(base, keys) - gathered:
-                differences = _differences(table, searched | gathered, keys, change)
-                _apply(table, base, gathered, differences, mark)
-                return
+                if searched & base.ranges.keys():
+                    differences = _differences(table, searched | gathered, keys, change)
+                    _apply(table, base, gathered, differences, mark)
+                    return
+                gathered |= _files_holding(table, searched, keys)
         concerned, unconcerned = _set_aside(table, table.scan(gathered), keys)
         changed = change(concerned)
         if table.would_sort(unconcerned.unionByName(changed)):
@@ -68,6 +73,21 @@ def _with_homes(table: Table, files: set[str]) -> DataFrame:
     return table.scan(files).withColumn(HOME, home)
 
 
+def _home_files(rows: DataFrame, files: Iterable[str]) -> dict[str, str]:
+    """For each `HOME` of the rows, which of the files it is."""
+    uris = {without_scheme(uri): uri for uri in files}
+    paths = rows.select(HOME).distinct().toArrow()[0].to_pylist()
+    return {path: uris[without_scheme(unquote(path))] for path in paths}
+
+
+def _files_holding(table: Table, files: set[str], keys: DataFrame) -> set[str]:
+    """The files that have one of the leading keys, from a scan of that column alone."""
+    key = table.leading_key.alias(_LEADING_KEY)
+    stored = _with_homes(table, files).select(key, HOME)
+    held = stored.join(F.broadcast(keys.select(key)), _LEADING_KEY, "left_semi")
+    return set(_home_files(held, files).values())
+
+
 def _differences(table: Table, files: set[str], keys: DataFrame, change: Change) -> DataFrame:
     """Each `row` that has other counts `before` and `after` the change, and its `homes` before."""
     concerned, _ = _set_aside(table, _with_homes(table, files), keys)
@@ -95,9 +115,7 @@ def _apply(
     lost = differences.where("after < before")
     key = F.struct(*[F.col("row")[name].alias(name) for name in table.keys]).alias("key")
     vacated = lost.select(key, F.explode("homes").alias(HOME))
-    uris = {without_scheme(uri): uri for uri in base.files}
-    paths = vacated.select(HOME).distinct().toArrow()[0].to_pylist()
-    dirty = {path: uris[without_scheme(unquote(path))] for path in paths}
+    dirty = _home_files(vacated, base.files)
     settled = set(dirty.values()) & base.ranges.keys()
     loose = gathered | set(dirty.values()) - settled
 

@@ -3,13 +3,15 @@
 import json
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cinelake.plans.incremental import incremental_daily_load
 from cinelake.plans.loading import merge_table
 from cinelake.plans.rebuilding import silver_genres, silver_movies
 from cinelake.plans.rewriting import rewrite_rows
-from cinelake.plans.upserts import upsert_movies
+from cinelake.plans.upserts import upsert_cast, upsert_movies
 from cinelake.schema import CAST, CREDITS_FEED, GENRES, MOVIES, MOVIES_FEED
 from cinelake.settings import BROADCAST_KEYS, COMPACTION_BYTES
 from cinelake.sources.catalogue import Catalogue
@@ -18,7 +20,7 @@ from cinelake.sources.lake import Lake
 from cinelake.sources.location import Location
 from cinelake.sources.table import Table, Version
 from cinelake.streaming.silver import follow_feed
-from tests.support import assert_same_rows, configured, landed, rows_of, write_rows
+from tests.support import assert_same_rows, configured, files_below, landed, rows_of, write_rows
 
 N_FILES = 32
 
@@ -47,6 +49,19 @@ def opened(monkeypatch):
     return files
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows of each write, to a table or to scratch."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        counts.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts
+
+
 def frame(spark, feed, rows):
     values = [[row.get(name) for name in feed.columns] for row in rows]
     return literal_rows(spark, values, feed.columns)
@@ -81,6 +96,38 @@ def test_a_small_merge_opens_few_files_and_keeps_the_layout(spark, tmp_path, man
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+def test_a_large_table_is_taken_over_in_few_passes(spark, tmp_path, as_if_large, written):
+    stored, delivered = tmp_path / "stored_cast.parquet", range(30)
+    for part in range(4):
+        roles = [
+            {"movie_id": str(film), "credit_id": str(role), "id": role, "name": "first"}
+            for film in range(10 * part, 10 * part + 10)
+            for role in range(4)
+        ]
+        write_rows(stored / f"{part}.parquet", roles, CAST.columns)
+    delivery, given = [credits(film, "second") for film in delivered], files_below(stored)
+    write_rows(tmp_path / "bronze_credits.parquet", delivery, CREDITS_FEED.columns)
+
+    merged = upsert_cast(spark, tmp_path, tmp_path / "lake")
+    expected = [(str(film), "second" if film in delivered else "first") for film in range(40)] * 4
+    assert_same_rows(merged.select("movie_id", "name"), expected)
+    # Each role is written as delivered, as merged and into the table, and each film's id twice.
+    assert sum(written) <= (3 * 4 + 2) * len(delivered)
+    assert [Path(uri).name for uri in merged.inputFiles() if stored.name in uri] == ["3.parquet"]
+    assert files_below(stored) == given
+
+
+def test_null_and_repeated_keys_are_found_in_loose_files(spark, tmp_path, as_if_large):
+    table, given = Table(Location(spark, tmp_path / "t"), {"film": "string"}), tmp_path / "100% a"
+    for name, films in {"a": [None, "1"], "b": ["2", "2", "3"], "c": ["2"], "d": ["4"]}.items():
+        write_rows(given / f"{name}.parquet", [{"film": film} for film in films], table.columns)
+    table.start_from(Version(files=Location(spark, given).file_sizes()))
+    before, keys = table.version().files, literal_rows(spark, [(None,), ("2",)], table.columns)
+    rewrite_rows(table, keys, lambda stored: stored.where("film != '2'"))
+    assert rows_of(table.read()) == [("1",), ("3",), ("4",)]
+    assert before.keys() & table.version().files.keys() == {max(before)}
+
+
 def test_new_rows_are_appended_without_rewriting_anything(spark, tmp_path, many_files):
     table = Table(Location(spark, tmp_path), {"id": "bigint"})
     table.replace(spark.range(100, 900, 2))
